@@ -7,15 +7,18 @@ logarithm but accepts zero and negative days::
 
 Effects are group means, shrunk towards zero as far as their own spread suggests (empirical Bayes),
 and found by backfitting (Hastie and Tibshirani, 1990). Outlying days are weighted down. The level
-is re-estimated every four weeks, so a lasting jump moves the forecast instead of tilting the trend.
+is re-estimated every four weeks, so a lasting jump moves the forecast instead of tilting the trend,
+and a week of the year gets an effect only as far as different years agree on it.
 """
 
 from __future__ import annotations
 
+from statistics import NormalDist
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,14 +39,13 @@ _MODEL_COLUMNS = """
     >>
 """
 
-_PASSES = 8
+_PASSES = 5
 _LEVEL_DAYS = 28
-_TREND_STEPS = 13
+_LEVELS_PER_YEAR = 13
 _MIN_TREND_STEPS = 4
 _PRIOR_VARIANCE = 0.25
 _MIN_VARIANCE = 1e-12
 _OUTLIER_SIGMAS = 2.5
-_SIGMAS_AT_90_PERCENT = 1.645
 
 
 def fit_each_series(daily: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -110,6 +112,32 @@ class _Effects:
         }
 
 
+class _Season(_Effects):
+    """Effects for which each year, not each day, counts as one piece of evidence."""
+
+    def __init__(self, groups: np.ndarray, year: np.ndarray):
+        super().__init__(groups)
+        cells, self.cell = np.unique(year * len(self.groups) + self.index, return_inverse=True)
+        self.cell_group = cells % len(self.groups)
+        self.years = np.bincount(self.cell_group)
+        self.prior = _MIN_VARIANCE
+
+    def refit(self, residual: np.ndarray, weight: np.ndarray, noise: float) -> np.ndarray:
+        repeats = self.years - 1
+        if not repeats.any():
+            return residual
+        leftover = residual + self.fitted
+        yearly = np.bincount(self.cell, weight * leftover) / np.bincount(self.cell, weight)
+        mean = np.bincount(self.cell_group, yearly) / self.years
+        scatter = np.bincount(self.cell_group, (yearly - mean[self.cell_group]) ** 2)
+        doubt = (scatter + scatter.sum() / repeats.sum()) / self.years**2
+        self.prior = max(np.average(mean**2 - doubt, weights=repeats), _MIN_VARIANCE)
+        trust = self.prior / (self.prior + doubt)
+        self.effect, self.variance = trust * mean, trust * doubt
+        self.fitted = self.effect[self.index]
+        return leftover - self.fitted
+
+
 def _describe(days: pa.Table, term_count: int, min_points: int) -> dict[str, Any]:
     """One row of the model table, from a series' usable days in order."""
     columns = {name: days[name].to_numpy() for name in days.column_names}
@@ -120,56 +148,71 @@ def _describe(days: pa.Table, term_count: int, min_points: int) -> dict[str, Any
     if len(target) < min_points:
         return {**row, "reason": f"needs {min_points} days with a value, but has {len(target)}"}
 
-    terms = [_Effects(columns[f"_group{i}"], columns.get(f"_value{i}")) for i in range(term_count)]
+    age = (dates[-1] - dates).astype(int)
+    *plain, last = range(term_count)
+    terms = [_Effects(columns[f"_group{index}"], columns.get(f"_value{index}")) for index in plain]
     with np.errstate(all="ignore"):
-        model = _backfit((dates - dates[-1]).astype(int), target, terms)
+        model = _backfit(age, target, terms, _Season(columns[f"_group{last}"], age // 365))
     if not np.isfinite(model["train_rmse"]):
         return {**row, "reason": "its values are too large to fit"}
     return {**row, **model, "status": FITTED}
 
 
-def _backfit(offset: np.ndarray, target: np.ndarray, terms: list[_Effects]) -> dict[str, Any]:
-    """Fit ``terms`` and the trend to ``target``; ``offset`` counts days from the last one."""
+def _backfit(
+    age: np.ndarray, target: np.ndarray, terms: list[_Effects], season: _Season
+) -> dict[str, Any]:
+    """Fit the terms, the season and the trend; ``age`` counts days back from the last one."""
     sizes = np.abs(target[target != 0])
     unit = np.median(sizes) / 10 if len(sizes) else 1.0
     scaled = np.arcsinh(target / unit)
     base = np.median(scaled)
-    time = offset - offset.mean()
-    levels = _Effects(-offset // _LEVEL_DAYS)
+    time = age.mean() - age
+    levels = _Effects(age // _LEVEL_DAYS)
 
     residual, weight, slope = scaled - base, np.ones(len(target)), 0.0
     noise = _noise_variance(residual)
-    for _ in range(_PASSES):
+    for done in range(_PASSES):
         shift = np.average(residual, weights=weight)
         base, residual = base + shift, residual - shift
         for term in terms:
             residual = term.refit(residual, weight, noise)
+        if done:
+            # The season has the first claim on ups and downs of the level that do not last.
+            passing = (levels.effect - _yearly_median(levels.effect))[levels.index]
+            residual = season.refit(residual + passing, weight, noise) - passing
         residual += slope * time
         slope = _steady_slope(time, residual + levels.fitted, weight, levels.index)
         residual = levels.refit(residual - slope * time, weight, noise)
         noise = _noise_variance(residual)
         weight = np.minimum(1, _OUTLIER_SIGMAS**2 * noise / residual**2)
 
-    used = sum(term.parameters_used() for term in [*terms, levels])
+    used = sum(term.parameters_used() for term in [*terms, season, levels])
+    wander = _noise_variance(np.diff(levels.effect, append=levels.effect[-1]), kept=0.75)
     errors = unit * np.sinh(scaled - residual) - target
     return {
         "train_rmse": np.sqrt(np.mean(errors**2)),
         "unit": unit,
         "level": base + slope * time[-1] + levels.effect[0],
         "slope": slope,
-        "noise_variance": noise / max(1 - used / len(target), 0.25) + 2 * levels.variance[0],
+        "noise_variance": noise / max(1 - used / len(target), 0.25) + levels.variance[0] + wander,
         "trend_spread": np.std(slope * time + levels.fitted),
-        "terms": [term.stored() for term in terms],
+        "terms": [term.stored() for term in [*terms, season]],
     }
 
 
-def _noise_variance(residual: np.ndarray) -> float:
-    """The variance of the residual, blind to its most extreme tenth."""
-    rank = len(residual) * 9 // 10
-    sigma = np.partition(np.abs(residual), rank)[rank] / _SIGMAS_AT_90_PERCENT
+def _noise_variance(residual: np.ndarray, kept: float = 0.9) -> float:
+    """The variance of normal noise, judged by the smallest share ``kept`` of the residual."""
+    rank = int((len(residual) - 1) * kept)
+    sigma = np.partition(np.abs(residual), rank)[rank] / NormalDist().inv_cdf((1 + kept) / 2)
     return max(sigma**2, _MIN_VARIANCE)
 
 
+def _yearly_median(levels: np.ndarray) -> np.ndarray:
+    """A running median, which follows lasting jumps but not seasons."""
+    padded = np.pad(levels, _LEVELS_PER_YEAR // 2, mode="reflect")
+    return np.sort(sliding_window_view(padded, _LEVELS_PER_YEAR))[:, _LEVELS_PER_YEAR // 2]
+
+
 def _steady_slope(
     time: np.ndarray, values: np.ndarray, weight: np.ndarray, period: np.ndarray
 ) -> float:
@@ -177,7 +220,7 @@ def _steady_slope(
     size = np.bincount(period, weight)
     mean_value = np.bincount(period, weight * values) / size
     mean_time = np.bincount(period, weight * time) / size
-    steps = (np.diff(mean_value) / np.diff(mean_time))[:_TREND_STEPS]
+    steps = (np.diff(mean_value) / np.diff(mean_time))[:_LEVELS_PER_YEAR]
     if len(steps) < _MIN_TREND_STEPS:
         return 0.0
     slope = np.median(steps)

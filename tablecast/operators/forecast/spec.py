@@ -58,7 +58,7 @@ class SeriesSpec:
         )
 
     def terms(self) -> list[Term]:
-        """The model's terms, shared by fitting and predicting.
+        """The model's terms, shared by fitting and predicting. The season comes last.
 
         Features and the week of the year may act differently on weekends: a school holiday fills a
         Tuesday far more than a Saturday.

@@ -56,3 +56,13 @@ def awkward_data(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory):
     return awkward_tables.write_all(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["small_data", "medium_data"])
+def sample_data(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["small_data", "awkward_data"])
+def any_data(request):
+    return request.getfixturevalue(request.param)
