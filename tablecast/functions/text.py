@@ -20,6 +20,9 @@ WORD_CHARACTER = r"[\p{L}\p{N}]"
 _OTHER_CHARACTER = r"[^\p{L}\p{N}]"
 _SENTENCE_BREAK = r"\n|(?<=[.!?]) "
 
+# Up to this many words, comparing them all is quicker than sorting them.
+_FEW_WORDS = 200
+
 
 def words(text: str) -> str:
     """The lower-cased words of a text, in order."""
@@ -72,18 +75,13 @@ def summary(text: str, length: int) -> str:
     A sentence scores the mean, over its words, of how often each occurs in the whole text (after
     Luhn, 1958). The earlier sentence wins a tie, and the chosen ones keep their order.
     """
-    # Words are counted by sorting them; comparing each with all others is quadratic in long texts.
     best = _let(
-        _by_word=f"""sort_array(flatten(transform(_sentences, (_sentence, _number) ->
-            transform({words('_sentence')}, _word -> named_struct('key', _word, 'value', _number))
-        )))""",
-        _by_sentence=f"""sort_array(flatten(transform({_runs('_by_word')}, _uses ->
-            transform(_uses, _use -> named_struct('key', _use.value, 'value', size(_uses)))
-        )))""",
-        _ranked=f"""sort_array(transform({_runs('_by_sentence')}, _uses -> named_struct(
-            'cost', -aggregate(_uses, 0L, (_total, _use) -> _total + _use.value) / size(_uses),
-            'number', _uses[0].key
-        )))""",
+        _lines=f"transform(_sentences, _sentence -> {words('_sentence')})",
+        _all="flatten(_lines)",
+        _totals=f"if(size(_all) <= {_FEW_WORDS}, {_count_by_comparing()}, {_count_by_sorting()})",
+        _ranked="""sort_array(transform(_totals, (_total, _number) ->
+            named_struct('cost', -_total / size(_lines[_number]), 'number', _number)
+        ))""",
         result=f"transform(sort_array(slice(_ranked.number, 1, {length})), _at -> _sentences[_at])",
     )
     return _let(
@@ -146,6 +144,27 @@ def _entry(entries: str, word: str) -> str:
     return f"{entries}[int(crc32(binary({word})) % size({entries}))][{word}]"
 
 
+def _count_by_comparing() -> str:
+    """For each of ``_lines``, the sum of how often each of its words occurs in ``_all``."""
+    count = "size(_all) - size(array_remove(_all, _word))"
+    return f"transform(_lines, _line -> aggregate(_line, 0L, (_sum, _word) -> _sum + {count}))"
+
+
+def _count_by_sorting() -> str:
+    """The same sums without comparing every word with every other, for long texts."""
+    return _let(
+        _by_word="""sort_array(flatten(transform(_lines, (_line, _number) ->
+            transform(_line, _word -> named_struct('key', _word, 'value', _number))
+        )))""",
+        _by_line=f"""sort_array(flatten(transform({_runs('_by_word')}, _uses ->
+            transform(_uses, _use -> named_struct('key', _use.value, 'value', size(_uses)))
+        )))""",
+        result=f"""transform({_runs('_by_line')}, _uses ->
+            aggregate(_uses, 0L, (_sum, _use) -> _sum + _use.value)
+        )""",
+    )
+
+
 def _runs(pairs: str) -> str:
     """Cut a sorted array of structs into arrays that share a ``key``."""
     is_start = f"NOT (get({pairs}, _at - 1).key <=> get({pairs}, _at).key)"

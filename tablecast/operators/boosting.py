@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,7 @@ _WEIGHT = "_weight"
 _QUANTILES = 512
 
 # Boosting starts a job per tree level, so its tasks should not be much smaller than this.
-_CELLS_PER_TASK = 25_000
+_CELLS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -53,25 +53,33 @@ class BoostedTrees:
 class TrainingSet:
     """Rows binned and aggregated into cells, from which any number of models can be fitted."""
 
-    binning: Sequence[Transformer]
+    to_bins: SQLTransformer
     cells: DataFrame
+    cell_count: int
 
     @classmethod
     def prepare(cls, trees: BoostedTrees, rows: DataFrame, keep: Sequence[str] = ()) -> TrainingSet:
         """Aggregate ``rows``, keeping apart the values of the ``keep`` columns, such as a fold."""
         labelled = rows.where(is_finite(F.col(trees.label)))
-        to_bins, bins = _fit_bins(trees, labelled), _bin_columns(trees)
+        to_bins = _fit_bins(trees, labelled)
         cells = materialize(
             to_bins.transform(labelled)
-            .groupBy(*keep, *bins)
-            .agg(F.count("*").alias(_WEIGHT), F.avg(trees.label).alias(trees.label))
+            .groupBy(*keep, *_bin_columns(trees))
+            .agg(F.count("*").alias(_WEIGHT), F.sum(finite(F.col(trees.label))).alias("_total"))
         )
-        tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
-        assemble = VectorAssembler(inputCols=bins, outputCol=_FEATURES)
-        return cls([to_bins, assemble], assemble.transform(cells.repartition(tasks, *bins)))
+        return cls(to_bins, cells, cells.count())
 
     def fit(self, trees: BoostedTrees, where: Column | None = None) -> PipelineModel:
         """Boost on all cells, or on those where a condition on the kept columns holds."""
+        bins = _bin_columns(trees)
+        assemble = VectorAssembler(inputCols=bins, outputCol=_FEATURES)
+        cells = (
+            (self.cells if where is None else self.cells.where(where))
+            .repartition(math.ceil(self.cell_count / _CELLS_PER_TASK), *bins)
+            .groupBy(bins)
+            .agg(F.sum(_WEIGHT).alias(_WEIGHT), (F.sum("_total") / F.sum(_WEIGHT)).alias(trees.label))
+            .sortWithinPartitions(bins)
+        )
         booster = GBTRegressor(
             featuresCol=_FEATURES,
             labelCol=trees.label,
@@ -82,10 +90,13 @@ class TrainingSet:
             maxDepth=trees.max_depth,
             maxBins=trees.max_bins + 1,
             seed=0,
-        ).fit(self.cells if where is None else self.cells.where(where))
-        working = ", ".join([*_bin_columns(trees), _FEATURES])
+        )
+        # MLlib pairs rows with their residuals by position, so a recomputed partition must come
+        # back in the same order. Reading from a checkpoint guarantees that.
+        fitted = booster.fit(materialize(assemble.transform(cells).drop(*bins)))
+        working = ", ".join([*bins, _FEATURES])
         tidy = SQLTransformer(statement=f"SELECT * EXCEPT ({working}) FROM __THIS__")
-        return PipelineModel([*self.binning, booster, tidy])
+        return PipelineModel([self.to_bins, assemble, fitted, tidy])
 
 
 def staged_errors(
@@ -119,7 +130,7 @@ def _fit_bins(trees: BoostedTrees, labelled: DataFrame) -> SQLTransformer:
     """A stage that numbers each input's bins in order. MLlib's Bucketizer would lose that order."""
     grid = F.expr(f"array({', '.join(f'{index / _QUANTILES}D' for index in range(_QUANTILES + 1))})")
     count, *quantiles = labelled.agg(
-        F.count("*"), *[F.percentile_approx(finite(F.col(name)), grid) for name in trees.inputs]
+        F.count("*"), *[F.percentile_approx(finite(F.col(name)), grid, 2 * _QUANTILES) for name in trees.inputs]
     ).first()
     if not count:
         raise ValueError(f"no row has a finite {trees.label} to learn from")

@@ -35,10 +35,7 @@ def backtest(
     by_cutoff = replace(spec, series=(*spec.series, "cutoff"))
     daily = spec.daily(history).where(actual.isNotNull())
 
-    training = daily.where(day <= max(cutoffs))
-    if spec.series:
-        # Shuffled first, each day travels once rather than once per cutoff.
-        training = training.repartition(*spec.series)
+    training = spec.gather(daily.where(day <= max(cutoffs)))
     training = training.withColumn("cutoff", each_cutoff).where(day <= cutoff)
     models = ForecastModel(by_cutoff, fit_each_series(training, by_cutoff))
 

@@ -27,6 +27,8 @@ Levels = float | Mapping[str, float]
 # A term that moves the fit by less than this is rounding noise.
 _MIN_SPREAD = 1e-9
 
+_MAX_BROADCAST_SERIES = 500_000
+
 
 class SeriesError(ValueError):
     """A series could not be fitted, and skipping it was not allowed."""
@@ -58,7 +60,7 @@ class ForecastModel:
         """Fit every series. One that cannot be fitted stops the job, or is listed as skipped."""
         if on_error not in ("abort", "skip"):
             raise ValueError(f"on_error must be 'abort' or 'skip', not {on_error!r}")
-        table = fit_each_series(spec.daily(history), spec)
+        table = fit_each_series(spec.gather(spec.daily(history)), spec)
         if on_error == "skip":
             return cls(spec, table)
         model = cls(spec, materialize(table))
@@ -97,13 +99,14 @@ class ForecastModel:
 
     def refit(self, history: DataFrame, touched: DataFrame) -> ForecastModel:
         """Fit the series listed in ``touched`` again from ``history``, and keep all others."""
-        series = self.spec.series
-        keys = touched.select(self._key().alias("_series")).distinct()
+        keys = materialize(touched.select(self._key().alias("_series")).distinct())
+        if keys.count() <= _MAX_BROADCAST_SERIES:
+            # Spark moves a broadcast semi join below aggregations, so other series are not shuffled.
+            keys = F.broadcast(keys)
         is_touched = self._key() == F.col("_series")
-        daily = self.spec.daily(history).join(keys, is_touched, "semi")
-        refitted = fit_each_series(daily.repartition(*series) if series else daily, self.spec)
+        daily = self.spec.gather(self.spec.daily(history).join(keys, is_touched, "semi"))
         kept = self.table.join(keys, is_touched, "anti")
-        return ForecastModel(self.spec, kept.unionByName(refitted))
+        return ForecastModel(self.spec, kept.unionByName(fit_each_series(daily, self.spec)))
 
     def predict(self, rows: DataFrame, level: Levels = 0.95, how: str = "left") -> DataFrame:
         """Add ``forecast`` and its bounds to rows that give the series, time and features.

@@ -57,6 +57,10 @@ class SeriesSpec:
             *[F.max(name).alias(name) for name in self.exogenous],
         )
 
+    def gather(self, daily: DataFrame) -> DataFrame:
+        """Bring each series' days together now, before they are widened or repeated for fitting."""
+        return daily.repartition(*self.series) if self.series else daily
+
     def terms(self) -> list[Term]:
         """The model's terms, shared by fitting and predicting. The season comes last.
 

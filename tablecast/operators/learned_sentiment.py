@@ -19,7 +19,7 @@ def learn_sentiment(
     output: str = "sentiment",
     buckets: int = 2**16,
     ridge: float = 0.5,
-    max_passes: int = 25,
+    max_passes: int = 10,
 ) -> PipelineModel:
     """Fit a pipeline that scores ``text`` from -1 to 1, given a ``rating`` on the same scale.
 

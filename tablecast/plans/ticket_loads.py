@@ -63,7 +63,7 @@ def ticket_facts_from_rules(
     cinemas = read_input(spark, data_dir, "ticket_sales").select("cinema_id").dropna().distinct()
     # Each cinema becomes thousands of rows, so the short list must not be merged into few tasks.
     days = (
-        cinemas.repartition(shuffle_width(spark), "cinema_id")
+        cinemas.repartition(shuffle_width(spark))
         .withColumn("ticket_date", each_day(F.lit(CALENDAR.first_day), F.lit(today - timedelta(1))))
         .withColumn("ticket_type", F.explode(F.lit([rule.ticket_type for rule in rules])))
     )

@@ -58,17 +58,23 @@ class Table:
     def start_from(self, rows: DataFrame) -> Table:
         """Create the table as a copy of ``rows``, unless it exists."""
         if not self.exists():
-            self._replace({}, rows)
+            self._replace({}, rows, self.declared)
         return self
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._replace(self._revisions.latest(), rows)
+        return self._replace(self._revisions.latest(), rows, self.declared)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the rows by ``change`` of them; fail rather than undo a write made meanwhile."""
+        """Replace the rows by ``change`` of them; fail rather than undo a write made meanwhile.
+
+        Columns that stay keep their declared type, default and need for a value.
+        """
         manifest = self._revisions.latest()
-        return self._replace(manifest, change(self._rows(manifest)))
+        rows = change(self._rows(manifest))
+        stored = {field.name: field for field in StructType.fromJson(manifest["schema"])}
+        fields = [stored.get(field.name, field) for field in rows.schema.toNullable()]
+        return self._replace(manifest, rows, StructType(fields))
 
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
         """``UPDATE ... SET assignments WHERE condition``."""
@@ -88,7 +94,7 @@ class Table:
         """
         manifest = self._add(rows, batch_id, list(keys))
         if len(manifest["folders"]) - 1 > max_pending:
-            self._replace(manifest, self._rows(manifest))
+            self.rewrite(lambda current: current)
 
     def folders(self) -> list[str]:
         """The Parquet folders that the table is read from."""
@@ -108,9 +114,9 @@ class Table:
             return _overlay([reader.parquet(path) for path in paths], manifest["keys"])
         return reader.parquet(*paths)
 
-    def _replace(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
-        schema = self.declared or rows.schema.toNullable()
-        folders = [self._write(conform(rows, schema) if self.declared else rows)]
+    def _replace(self, manifest: Manifest, rows: DataFrame, schema: StructType | None) -> DataFrame:
+        folders = [self._write(conform(rows, schema) if schema else rows)]
+        schema = schema or rows.schema.toNullable()
         changed = {"schema": schema.jsonValue(), "folders": folders, "keys": None}
         return self._rows(self._revisions.publish(manifest, **changed))
 

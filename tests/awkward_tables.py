@@ -10,12 +10,10 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tablecast.sources.inputs import SCHEMAS
+from tests.helpers import arrow_table
 
 BIG_ID = 2**62 + 1
 NOON = datetime(2024, 6, 15, 12)
@@ -26,11 +24,9 @@ SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30, 15, 999_999)
 
 def write(data_dir: Path, name: str, rows: list[tuple]) -> None:
     """Add one file of ``rows`` to an input table."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_all(data_dir: Path, tables: dict[str, list[tuple]]) -> str:

@@ -1,11 +1,13 @@
 """Fixtures: one Spark session, a fresh store per test, and folders of input tables."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tablecast.session import default_settings
 from tablecast.sources.store import Store
 from tests import awkward_tables
 
@@ -28,6 +30,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """A function that applies session settings until the test ends."""
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(default_settings(spark, values))
+
+
+@pytest.fixture
+def shuffled_joins(settings):
+    """Plan small tables like large ones: no automatic broadcast, and no merging of partitions."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

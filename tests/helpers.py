@@ -1,4 +1,4 @@
-"""Running DuckDB over a folder of inputs, and comparing results."""
+"""Building frames, running DuckDB over a folder of inputs, and comparing results."""
 
 import math
 from pathlib import Path
@@ -6,7 +6,20 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def arrow_table(columns: str, rows: list[tuple]) -> pa.Table:
+    """``rows`` under a schema given as DDL."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
+    """A small frame. Made through Arrow, it can be read without starting Python workers."""
+    return spark.createDataFrame(arrow_table(columns, list(rows)), columns)
 
 
 def duck(data_dir: str, sql: str, **results: pa.Table) -> pa.Table:
