@@ -11,5 +11,5 @@ from pyspark.sql import functions as F
 
 
 def all_present(columns: Iterable[str]) -> Column:
-    """Whether none of ``columns`` is null. Unlike ``dropna``, this filter reaches a Parquet scan."""
+    """Whether none of ``columns`` is null. Unlike ``dropna``, it reaches a Parquet scan."""
     return reduce(and_, [F.col(name).isNotNull() for name in columns], F.lit(True))

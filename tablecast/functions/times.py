@@ -24,6 +24,11 @@ def in_weeks(day: Column, weeks: Collection[int]) -> Column:
     return F.weekofyear(day).isin(sorted(weeks))
 
 
+def month_start(moment: Column) -> Column:
+    """The first day of the month of a date or ``timestamp_ntz``, named ``month_start``."""
+    return F.trunc(moment.cast("date"), "month").alias("month_start")
+
+
 def each_day(first: Column, last: Column) -> Column:
     """A generator of one row per day from ``first`` to ``last``; none if ``last`` is earlier."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))

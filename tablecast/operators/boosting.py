@@ -73,11 +73,12 @@ class TrainingSet:
         """Boost on all cells, or on those where a condition on the kept columns holds."""
         bins = _bin_columns(trees)
         assemble = VectorAssembler(inputCols=bins, outputCol=_FEATURES)
+        mean_label = F.sum("_total") / F.sum(_WEIGHT)
         cells = (
             (self.cells if where is None else self.cells.where(where))
             .repartition(math.ceil(self.cell_count / _CELLS_PER_TASK), *bins)
             .groupBy(bins)
-            .agg(F.sum(_WEIGHT).alias(_WEIGHT), (F.sum("_total") / F.sum(_WEIGHT)).alias(trees.label))
+            .agg(F.sum(_WEIGHT).alias(_WEIGHT), mean_label.alias(trees.label))
             .sortWithinPartitions(bins)
         )
         booster = GBTRegressor(
@@ -102,7 +103,7 @@ class TrainingSet:
 def staged_errors(
     model: PipelineModel, rows: DataFrame, loss: str, weight: Column | None = None
 ) -> list[float]:
-    """The weighted mean ``squared`` or ``absolute`` error after each tree, from one pass over ``rows``."""
+    """The weighted mean ``squared`` or ``absolute`` error after each tree, in one pass."""
     *before, booster, _ = model.stages
     if not isinstance(booster, GBTRegressionModel):
         raise TypeError("the pipeline does not end in boosted trees")
@@ -128,9 +129,11 @@ def _bin_columns(trees: BoostedTrees) -> list[str]:
 
 def _fit_bins(trees: BoostedTrees, labelled: DataFrame) -> SQLTransformer:
     """A stage that numbers each input's bins in order. MLlib's Bucketizer would lose that order."""
-    grid = F.expr(f"array({', '.join(f'{index / _QUANTILES}D' for index in range(_QUANTILES + 1))})")
+    fractions = ", ".join(f"{index / _QUANTILES}D" for index in range(_QUANTILES + 1))
+    grid = F.expr(f"array({fractions})")
     count, *quantiles = labelled.agg(
-        F.count("*"), *[F.percentile_approx(finite(F.col(name)), grid, 2 * _QUANTILES) for name in trees.inputs]
+        F.count("*"),
+        *[F.percentile_approx(finite(F.col(name)), grid, 2 * _QUANTILES) for name in trees.inputs],
     ).first()
     if not count:
         raise ValueError(f"no row has a finite {trees.label} to learn from")

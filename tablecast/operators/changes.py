@@ -71,14 +71,15 @@ def update_by_key(
 def upsert(rows: DataFrame, changes: DataFrame, key: str, origin: str | None = None) -> DataFrame:
     """Replace or add whole records by ``key``, which is unique on both sides.
 
-    ``origin`` names a column that says whether the record was ``kept``, ``updated`` or ``inserted``.
+    ``origin`` names a column that says ``kept``, ``updated`` or ``inserted`` for each record.
     """
     names = [name for name in rows.columns if name != key]
     joined = rows.select(key, F.struct(*names).alias("_old")).join(
         changes.select(key, F.struct(*names).alias("_new")), key, "full"
     )
     old, new = F.col("_old"), F.col("_new")
-    columns = [key if name == key else F.coalesce(new, old)[name].alias(name) for name in rows.columns]
+    record = F.coalesce(new, old)
+    columns = [key if name == key else record[name].alias(name) for name in rows.columns]
     if origin:
         source = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
         columns.append(source.alias(origin))

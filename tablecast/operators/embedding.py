@@ -26,8 +26,8 @@ def embed(
 ) -> DataFrame:
     """Add ``word_count`` and ``embedding``, which is null for a text without words.
 
-    Without a ``model``, the vector is a signed hash of the text's distinct words (Weinberger et al.,
-    2009). Its cosines measure shared words, not shared meaning.
+    Without a ``model``, the vector is a signed hash of the text's distinct words (Weinberger et
+    al., 2009). Its cosines measure shared words, not shared meaning.
     """
     rows = rows.withColumn("_words", F.expr(text_sql.words(quoted(text))))
     word_count = F.array_size("_words").cast("long")

@@ -1,4 +1,4 @@
-"""Ordinal codes for categories, as a ``pyspark.ml`` estimator that works in pipelines and streams."""
+"""Ordinal codes for categories, as a ``pyspark.ml`` estimator for pipelines and streams."""
 
 from __future__ import annotations
 
@@ -30,7 +30,10 @@ class _EncoderParams(HasInputCols, HasOutputCols, DefaultParamsReadable, Default
         TypeConverters.toInt,
     )
     dropInputCols = Param(
-        Params._dummy(), "dropInputCols", "whether codes replace their columns", TypeConverters.toBoolean
+        Params._dummy(),
+        "dropInputCols",
+        "whether codes replace their columns",
+        TypeConverters.toBoolean,
     )
 
     def __init__(self):
@@ -66,14 +69,15 @@ class OrdinalEncoder(Estimator, _EncoderParams):
         categories = [sorted({row[name] for row in found} - {None}) for name in columns]
         for name, values in zip(columns, categories):
             if len(values) > limit:
-                raise ValueError(f"column {name} has more distinct values than the {limit} free codes")
+                raise ValueError(f"{name} has more distinct values than the {limit} free codes")
         model = OrdinalEncoderModel()._set(categories=categories)
         return self._copyValues(model)
 
     def _category_limit(self) -> int:
         """Real codes must stay below any reserved code that they could reach."""
-        reserved = [self.getOrDefault(p) for p in (self.missingCode, self.unseenCode) if self.isDefined(p)]
-        return min([self.getOrDefault(self.maxCategories), *(code for code in reserved if code >= 0)])
+        limits = (self.maxCategories, self.missingCode, self.unseenCode)
+        values = [self.getOrDefault(limit) for limit in limits if self.isDefined(limit)]
+        return min(value for value in values if value >= 0)
 
 
 class OrdinalEncoderModel(Model, _EncoderParams):
@@ -100,9 +104,11 @@ class OrdinalEncoderModel(Model, _EncoderParams):
         if self.isSet(self.unseenCode):
             unseen = F.lit(self.getOrDefault(self.unseenCode))
         else:
-            unseen = F.raise_error(F.concat(F.lit(f"unseen value in {name}: "), value.cast("string")))
+            message = F.concat(F.lit(f"unseen value in {name}: "), value.cast("string"))
+            unseen = F.raise_error(message)
         codes = F.map_from_arrays(
-            constant(values, f"array<{data_type}>"), constant(list(range(len(values))), "array<int>")
+            constant(values, f"array<{data_type}>"),
+            constant(list(range(len(values))), "array<int>"),
         )
         missing = self.getOrDefault(self.missingCode)
         return F.when(value.isNull(), missing).otherwise(F.coalesce(codes[value], unseen))
@@ -126,7 +132,7 @@ def code_shifts(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataF
     """How the codes of text ``columns`` would change if they were refitted on ``new``.
 
     Per ``column_name`` and ``category``: the old and new code and row count, and a ``status`` of
-    ``added``, ``removed``, ``same`` or ``shifted``.
+    ``added``, ``removed``, ``same`` or ``shifted``. Only the distinct categories are ranked.
     """
     sides = {"old": old, "new": new}
     tagged = [rows.select(F.lit(side).alias("side"), *columns) for side, rows in sides.items()]

@@ -201,7 +201,7 @@ def _backfit(
 
 
 def _noise_variance(residual: np.ndarray, kept: float = 0.9) -> float:
-    """The variance of normal noise, judged by the smallest share ``kept`` of the residual."""
+    """The variance of normal noise, estimated from the smallest share ``kept`` of the residual."""
     rank = int((len(residual) - 1) * kept)
     sigma = np.partition(np.abs(residual), rank)[rank] / NormalDist().inv_cdf((1 + kept) / 2)
     return max(sigma**2, _MIN_VARIANCE)

@@ -101,7 +101,7 @@ class ForecastModel:
         """Fit the series listed in ``touched`` again from ``history``, and keep all others."""
         keys = materialize(touched.select(self._key().alias("_series")).distinct())
         if keys.count() <= _MAX_BROADCAST_SERIES:
-            # Spark moves a broadcast semi join below aggregations, so other series are not shuffled.
+            # Spark moves a broadcast semi join down to the scan, so no other series is shuffled.
             keys = F.broadcast(keys)
         is_touched = self._key() == F.col("_series")
         daily = self.spec.gather(self.spec.daily(history).join(keys, is_touched, "semi"))
@@ -212,7 +212,7 @@ def forecast_columns(spec: SeriesSpec, model: Column, level: Levels) -> dict[str
 
 
 def actual_vs_forecast(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Stack actuals and forecasts under ``row_kind``, each padded with nulls. A day may have both."""
+    """Stack actuals and forecasts under ``row_kind``, padded with nulls. A day may have both."""
     return actuals.select(F.lit("Actual").alias("row_kind"), "*").unionByName(
         forecasts.select(F.lit("Forecast").alias("row_kind"), "*"), allowMissingColumns=True
     )

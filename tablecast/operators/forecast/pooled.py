@@ -41,7 +41,7 @@ class PooledModel:
         """Fit a non-negative ``target``; ``day_class`` numbers the classes from 0.
 
         Given the factors, each level follows directly, so only the factors are searched for, by
-        Newton's method. A pass reads one short row per series and returns one class-by-class matrix.
+        Newton's method. A pass reads a short row per series and returns a class-by-class matrix.
         """
         if class_count > _MAX_CLASSES:
             raise ValueError(f"at most {_MAX_CLASSES} classes can be pooled, not {class_count}")
@@ -85,7 +85,10 @@ def _exposure(factors: np.ndarray) -> Column:
 
 
 def _overlap(summaries: DataFrame, factors: np.ndarray) -> np.ndarray:
-    """Over all series, the total times its fitted shares in two classes; rows sum to class totals."""
+    """The sum of each series' total times its fitted shares in two classes.
+
+    A row of this matrix adds up to the fitted total of its class.
+    """
     first, second = F.col("first"), F.col("second")
     products = (
         summaries.where(F.col("series_total") > 0)
@@ -107,6 +110,7 @@ def _newton_step(overlap: np.ndarray, totals: np.ndarray) -> np.ndarray:
     scale = 1 / np.sqrt(np.where(fitted > 0, fitted, 1))
     curvature = (np.diag(fitted) - overlap) * np.outer(scale, scale)
     # Scale can move freely between levels and factors; the small ridge holds it still.
-    step = scale * np.linalg.solve(curvature + 1e-12 * np.eye(len(totals)), scale * (totals - fitted))
+    curvature += 1e-12 * np.eye(len(totals))
+    step = scale * np.linalg.solve(curvature, scale * (totals - fitted))
     reach = np.ptp(step)
     return step * np.log1p(reach) / reach if reach else step

@@ -71,9 +71,10 @@ class SeriesSpec:
         return [
             Term("weekday", iso_weekday(self.day)),
             *[Term(name, weekend, finite(F.col(name))) for name in self.features],
-            *[
-                Term(name, F.when(F.col(name).isNotNull(), F.xxhash64(F.col(name).cast("string"), weekend)))
-                for name in self.categories
-            ],
+            *[Term(name, _label_group(F.col(name), weekend)) for name in self.categories],
             Term("season", F.weekofyear(self.day) * 2 + weekend),
         ]
+
+
+def _label_group(label: Column, weekend: Column) -> Column:
+    return F.when(label.isNotNull(), F.xxhash64(label.cast("string"), weekend))

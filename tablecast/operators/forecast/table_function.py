@@ -32,8 +32,8 @@ def register_forecast_function(spark: SparkSession, name: str = "trend_forecast"
 
     Each series with at least ``min_points`` days (28 by default) gets one slope and one intercept
     per observed weekday, and a row for each of the ``periods`` days after its last. A weekday that
-    was never observed has null values. For one series, write ``WITH SINGLE PARTITION`` and leave out
-    ``series_cols``. Rows of one day add up, but summing them in the input view is far cheaper.
+    was never observed has null values. For one series, write ``WITH SINGLE PARTITION`` and leave
+    out ``series_cols``. Rows of one day add up, but summing them in the input view is far cheaper.
     """
     spark.udtf.register(name, F.arrow_udtf(_TrendForecast, returnType=_RESULT))
 

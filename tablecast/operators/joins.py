@@ -22,7 +22,7 @@ _MAX_SLICES = 4_096
 
 
 def inline_json(table: DataFrame, max_rows: int = MAX_INLINE_ROWS) -> str | None:
-    """The rows of a small table as a JSON array, or ``None`` if it has too many or too long rows."""
+    """A small table's rows as a JSON array, or ``None`` if they are too many or too long."""
     text = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
     short = F.when(F.length(text) <= MAX_INLINE_ROW_CHARS, text)
     texts = [row[0] for row in table.select(short).take(max_rows + 1)]

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecast.functions.times import each_day
+from tablecast.functions.times import each_day, month_start
 
 
 def fill_missing_days(
@@ -63,7 +63,7 @@ def lift_by_flags(
 def year_over_year(facts: DataFrame, series: Sequence[str], day: str, amount: str) -> DataFrame:
     """Each month's total and average per trading day, against the same month a year earlier."""
     monthly = (
-        facts.groupBy(*series, F.trunc(day, "month").alias("month_start"))
+        facts.groupBy(*series, month_start(F.col(day)))
         .agg(F.sum(amount).alias(amount), F.count_distinct(day).alias("trading_days"))
         .withColumn("daily_average", F.col(amount).cast("double") / F.col("trading_days"))
     )

@@ -12,9 +12,9 @@ from tablecast.functions.numbers import finite
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``corr`` of each ``col_a`` and ``col_b``, over the ``pair_count`` rows finite in both.
+    """Pearson's ``corr`` of each ``col_a`` and ``col_b``, over the rows that are finite in both.
 
-    It is null where there are fewer than two such rows or either column is constant on them.
+    ``pair_count`` counts them; ``corr`` is null if either column is constant on them.
     """
     both_ways = F.array(
         F.struct(F.col("later").alias("col_a"), F.col("earlier").alias("col_b")),
@@ -72,7 +72,7 @@ def grouped_summary(rows: DataFrame, keys: Sequence[str], column: str) -> DataFr
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per numeric column: how many values are missing, and the range and moments of the rest."""
+    """Per numeric column: how many values are missing, and the range and moments of the rest."""
     profiles = []
     for name in columns:
         value = finite(F.col(name))
@@ -97,7 +97,7 @@ def approximate_percentiles(
     percents: Sequence[int],
     rank_error: float = 0.0005,
 ) -> DataFrame:
-    """Per group and ``pct``: the ``row_count`` of finite values, and a ``value`` close to that rank."""
+    """Per group and ``pct``: the ``row_count`` of finite values, and a ``value`` near that rank."""
     fractions = [percent / 100 for percent in percents]
     summaries = (
         rows.where(finite(F.col(column)).isNotNull())
@@ -112,25 +112,22 @@ def approximate_percentiles(
 
 
 def approximate_distinct(
-    rows: DataFrame, key: str, value: Column, sketch_bits: int = 14
+    rows: DataFrame, key: str, value: Column, typical_error: float = 0.02
 ) -> DataFrame:
     """The ``row_count`` and estimated ``distinct_count`` per key, and overall where ``is_total``.
 
-    The total merges the groups' HyperLogLog sketches. With 14 bits the typical error is under 1%.
+    An estimate depends only on the set of values, not on their order, repeats or partitioning.
     """
-    sketches = rows.groupBy(key).agg(
-        F.count("*").alias("rows"), F.hll_sketch_agg(value, sketch_bits).alias("sketch")
-    )
-    # A rollup of nothing has no total, so add a group that changes no figure.
+    counted = rows.select(key, value.alias("value"), F.lit(1).alias("rows"))
+    # A rollup of nothing has no total, so add a row that counts for nothing.
     nothing = rows.sparkSession.range(1, numPartitions=1).toDF("rows")
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch", True))
     totals = (
-        sketches.unionByName(nothing, allowMissingColumns=True)
+        counted.unionByName(nothing, allowMissingColumns=True)
         .rollup(key)
         .agg(
             (F.grouping(key) == 1).alias("is_total"),
             F.sum("rows").alias("row_count"),
-            estimate.alias("distinct_count"),
+            F.approx_count_distinct("value", typical_error).alias("distinct_count"),
         )
     )
     return totals.where(F.col("is_total") | (F.col("row_count") > 0))

@@ -43,7 +43,7 @@ def score_sentiment(
     output: str = "sentiment",
     matched_output: str | None = None,
 ) -> DataFrame:
-    """Score from -1 to 1 by the lexicon's weights, each reversed after a negation; no match is 0."""
+    """Score from -1 to 1 by the lexicon's weights, reversed after a negation; no match is 0."""
     rows, entries = lexicon.attach(rows, row_id, text)
     result = text_sql.sentiment(quoted(text), entries)
     return _unpack(rows, result, score=output, matched=matched_output)

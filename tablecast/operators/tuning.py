@@ -1,4 +1,4 @@
-"""Splitting rows, choosing a model's settings, and judging the model on held-out rows.
+"""Splitting rows, choosing a model's settings, and measuring the model on held-out rows.
 
 ``key`` names columns that identify a row. Splits, folds and shuffles are drawn from it, so they do
 not depend on how the input is ordered or partitioned.
@@ -38,7 +38,7 @@ def random_split(
 
 
 class NegatedMapeEvaluator(Evaluator, HasLabelCol, HasPredictionCol):
-    """The score of :func:`grid_search`, for tuning other estimators with MLlib's ``CrossValidator``."""
+    """The score of :func:`grid_search`, for tuning other estimators with ``CrossValidator``."""
 
     def __init__(self, labelCol: str = "label", predictionCol: str = "prediction"):
         super().__init__()
@@ -113,11 +113,12 @@ def grid_search(
         for rank, candidate in enumerate(ranked, start=1)
     ]
     best = ranked[0]
-    return SearchResult(best, training.fit(best), spark.createDataFrame(pa.Table.from_pylist(scores)))
+    table = spark.createDataFrame(pa.Table.from_pylist(scores))
+    return SearchResult(best, training.fit(best), table)
 
 
 def boosting_curve(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
-    """``train_rmse`` and ``test_rmse`` by ``tree_count``; ``is_best`` marks the lowest test error."""
+    """``train_rmse`` and ``test_rmse`` by ``tree_count``; the lowest test error ``is_best``."""
     spark = train.sparkSession
     train_errors, test_errors = run_concurrently(
         spark, lambda rows: staged_errors(model, rows, "squared"), [train, test]

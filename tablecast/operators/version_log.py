@@ -19,8 +19,8 @@ def version_label(created_on: Column, version_name: Column) -> Column:
     return F.concat(clock_text(utc_clock(created_on)), F.lit(" - "), version_name)
 
 
-def judge_requests(log: DataFrame) -> DataFrame:
-    """Each distinct request with its ``status`` (ok, duplicate or invalid) and, if ok, its label."""
+def check_requests(log: DataFrame) -> DataFrame:
+    """Each request once, with its ``status`` (ok, duplicate or invalid) and, if ok, its label."""
     requests = _named(log).select("entry_id", "kind", "name", "version_name", "created_on")
     # Joining on the winner's id, not on the version name, keeps a much-reused name off one task.
     accepted = _accepted(log).select("entry_id", F.lit(True).alias("_accepted"))

@@ -71,7 +71,8 @@ class WordList:
         found = join_lookup(used, listed, keys, spread_by=["_row"], how="inner")
         entries = F.array(F.map_from_entries(F.collect_list(F.struct("term", "value"))))
         per_row = found.groupBy("_row").agg(entries.alias(ENTRIES))
-        return rows.withColumn("_row", F.struct(*row_id)).join(per_row, "_row", "left").drop("_row"), ENTRIES
+        keyed = rows.withColumn("_row", F.struct(*row_id))
+        return keyed.join(per_row, "_row", "left").drop("_row"), ENTRIES
 
     @cached_property
     def _inlined(self) -> str | None:

@@ -11,6 +11,8 @@ review table, because a model can be wrong and a review can try to give it order
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +27,15 @@ from tablecast.plans.offers import (
     HAPPY_DISCOUNT,
     UNHAPPY_DISCOUNT,
     completion_models,
-    draft_offers,
-    save_offers,
+    draft_offer,
+    needs_offer,
     states_terms,
 )
 from tablecast.plans.reviews import ENRICHED_COLUMNS, REVIEW_ID, ReviewEnricher, review_table
 from tablecast.session import materialize
 from tablecast.sources.inputs import read_input
 from tablecast.sources.store import Store
+from tablecast.sources.tables import Table
 
 STAND_IN = "stand-in"
 
@@ -46,11 +49,11 @@ _ENRICHMENT_TEMPLATE = (
     "the review alone, with null if it does not say. "
 ) + _MATERIAL
 _OFFER_TEMPLATE = (
-    "Judge whether the mood of this cinema review is happy or unhappy. The discount on food is "
-    f"{HAPPY_DISCOUNT} percent if happy and {UNHAPPY_DISCOUNT} if unhappy. Make an offer_code of one "
-    f"to {CODE_PREFIX_LENGTH} letters or digits of your choice followed by {{epoch}}, all inside <>. "
-    "As the offer, write the cinema's email to the customer. It gives the discount with a % sign and "
-    "the code, and asks them to show the email at reception. "
+    "Decide whether the mood of this cinema review is happy or unhappy. The discount on food is "
+    f"{HAPPY_DISCOUNT} percent if happy and {UNHAPPY_DISCOUNT} if unhappy. Make an offer_code of "
+    f"one to {CODE_PREFIX_LENGTH} letters or digits of your choice followed by {{epoch}}, all "
+    "inside <>. As the offer, write the cinema's email to the customer. It gives the discount with "
+    "a % sign and the code, and asks them to show the email at reception. "
 ) + _MATERIAL
 
 
@@ -70,20 +73,21 @@ def language_model_enrichment(
     store = Store(spark, store_dir)
     reviews = review_table(store, data_dir)
     named = reviews.read().where(all_present(["name", "review"]))
+    questions = read_input(spark, data_dir, "review_questions")
     answer = F.struct("question_id", "question", "answer")
     answers = (
-        extract_answers(named, "review", read_input(spark, data_dir, "review_questions"), "question")
+        extract_answers(named, "review", questions, "question")
         .groupBy("review_id")
         .agg(F.sort_array(F.collect_list(answer)).alias("answers"))
     )
     drafts = ReviewEnricher.from_inputs(spark, data_dir).enrich(named)
     drafts = drafts.join(answers, "review_id", "left")
 
-    replies = _ask(store, model, model_name, drafts, _ENRICHMENT_TEMPLATE, [*ENRICHED_COLUMNS, "answers"])
+    fields = [*ENRICHED_COLUMNS, "answers"]
+    replies = _ask(store, model, model_name, drafts, _ENRICHMENT_TEMPLATE, fields)
     is_valid = all_present(ENRICHED_COLUMNS) & F.col("sentiment").between(-1, 1)
-    results = store.table("model_enrichment").replace(_judged(replies, is_valid))
-    accepted = results.where(F.col("status") == "ok").select("review_id", *ENRICHED_COLUMNS)
-    reviews.rewrite(lambda rows: update_by_key(rows, accepted, "review_id", "review_id"))
+    results = store.table("model_enrichment").replace(_with_status(replies, is_valid))
+    _save_accepted(reviews, results, ENRICHED_COLUMNS)
     return results.withColumn("answers", F.to_json("answers"))
 
 
@@ -95,27 +99,24 @@ def language_model_offer_emails(
     model: CompletionModel | None = None,
     model_name: str | None = None,
 ) -> DataFrame:
-    """Have a language model judge each review that lacks an offer, and write the whole email.
+    """Have a language model read each review that lacks an offer, and write the whole email.
 
     ``model_name`` must be a listed completion model, and defaults to the first. One row per review
     asked about, also kept as the table ``model_offers``. An email is ``ok``, and is saved to the
     review table, only if its discount fits its mood and it states that discount and a proper code.
     """
-    listed = completion_models(spark, data_dir)
-    if model_name is not None:
-        listed = listed.where(F.col("model_name") == model_name)
-    chosen = listed.agg(F.min("model_name")).first()[0]
-    if chosen is None:
-        raise LookupError(f"text_models lists no completion model {model_name or 'at all'}")
-
+    model_name = _listed_model(spark, data_dir, model_name)
     store = Store(spark, store_dir)
     reviews = review_table(store, data_dir)
     mood, discount, code = F.col("mood"), F.col("discount"), F.col("offer_code")
-    drafts = draft_offers(reviews.read(), ReviewEnricher.from_inputs(spark, data_dir)).withColumns(
-        {"mood": F.when(discount == HAPPY_DISCOUNT, "happy").otherwise("unhappy"), "offer": F.col("draft")}
+    drafts = (
+        ReviewEnricher.from_inputs(spark, data_dir)
+        .score(reviews.read().where(needs_offer()))
+        .withColumns(draft_offer(F.col("sentiment")))
+        .withColumn("mood", F.when(discount == HAPPY_DISCOUNT, "happy").otherwise("unhappy"))
     )
-    fields = ["mood", "discount", "offer_code", "offer"]
-    replies = _ask(store, model, chosen, drafts, _OFFER_TEMPLATE, fields, epoch=F.col("code_epoch"))
+    fields, epoch = ["mood", "discount", "offer_code", "offer"], F.col("code_epoch")
+    replies = _ask(store, model, model_name, drafts, _OFFER_TEMPLATE, fields, epoch=epoch)
 
     due = F.when(mood == "happy", HAPPY_DISCOUNT).when(mood == "unhappy", UNHAPPY_DISCOUNT)
     ending = F.concat(F.col("epoch").cast("string"), F.lit(">"))
@@ -126,11 +127,21 @@ def language_model_offer_emails(
         & prefix.rlike(rf"\A<[A-Za-z0-9]{{1,{CODE_PREFIX_LENGTH}}}\z")
         & states_terms(F.col("offer"), code, discount)
     )
-    results = store.table("model_offers").replace(_judged(replies, is_valid).drop("epoch"))
-    save_offers(reviews, results.where(F.col("status") == "ok"))
+    results = store.table("model_offers").replace(_with_status(replies, is_valid).drop("epoch"))
+    _save_accepted(reviews, results, ["offer"])
     return results
 
 
+def _listed_model(spark: SparkSession, data_dir: str, wanted: str | None) -> str:
+    listed = completion_models(spark, data_dir)
+    if wanted is not None:
+        listed = listed.where(F.col("model_name") == wanted)
+    chosen = listed.agg(F.min("model_name")).first()[0]
+    if chosen is None:
+        raise LookupError(f"text_models lists no completion model {wanted or 'at all'}")
+    return chosen
+
+
 def _ask(
     store: Store,
     model: CompletionModel | None,
@@ -140,15 +151,15 @@ def _ask(
     fields: list[str],
     **values: Column,
 ) -> DataFrame:
-    """Per review: ``values``, ``written_by``, the raw ``completion``, and its version of ``fields``."""
+    """Per review: ``values``, ``written_by``, the raw ``completion`` and the ``fields`` in it."""
     if model is None:
         model, model_name = keep_draft, STAND_IN
     draft = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     prompt = fill_template(template, review=F.col("review"), draft=draft, **values)
-    prompts = drafts.withColumns({**values, "prompt": prompt}).select("review_id", *values, "prompt")
-    prompts = materialize(prompts)
+    prompts = drafts.withColumns({**values, "prompt": prompt})
+    prompts = materialize(prompts.select("review_id", *values, "prompt"))
 
-    answers = SavedAnswers(store.table("saved_answers"), model_name)
+    answers = SavedAnswers(store.table("saved_replies"), model_name)
     answers.complete_missing(prompts, F.col("prompt"), model)
     # Models like to wrap JSON in a code fence or a greeting.
     document = F.regexp_extract("completion", r"(?s)\{.*\}", 0)
@@ -162,6 +173,12 @@ def _ask(
     )
 
 
-def _judged(replies: DataFrame, is_valid: Column) -> DataFrame:
-    status = F.when(is_valid, "ok").when(F.col("completion").isNull(), "failed").otherwise("invalid")
+def _with_status(replies: DataFrame, is_valid: Column) -> DataFrame:
+    is_unanswered = F.col("completion").isNull()
+    status = F.when(is_valid, "ok").when(is_unanswered, "failed").otherwise("invalid")
     return replies.withColumn("status", status).drop("completion")
+
+
+def _save_accepted(reviews: Table, results: DataFrame, columns: Sequence[str]) -> None:
+    accepted = results.where(F.col("status") == "ok").select("review_id", *columns)
+    reviews.rewrite(lambda rows: update_by_key(rows, accepted, "review_id", "review_id"))

@@ -40,6 +40,7 @@ _JOBS = (
     forecasts.forecast_feature_importance,
     forecasts.forecast_backtest_metrics,
     forecasts.seasonal_naive_backtest,
+    forecasts.forecast_against_naive,
     forecasts.forecast_refit_late_postings,
     forecasts.pooled_calendar_forecast,
     forecasts.sql_forecast_function,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablecast.functions.nulls import all_present
 from tablecast.operators.calendar import Calendar
 
-# The business date that jobs use unless they are given another; sales are known up to the day before.
+# The date that jobs take for today unless given another; sales are known up to the day before.
 BUSINESS_DATE = date(2024, 7, 1)
 
 TICKET_TYPES = ("Adult", "Child", "Senior")
@@ -65,7 +65,7 @@ def rule_value(field: str, rules: Sequence[TicketRule] = TICKET_RULES) -> Column
 def once_each(postings: DataFrame, *columns: str) -> DataFrame:
     """The id and ``columns`` of each posting, once. Only these columns are shuffled.
 
-    A resent posting is an exact copy, so filter first: all copies pass a filter or fail it together.
+    Filter first: a resent posting is an exact copy, so all copies pass or fail together.
     """
     return postings.select("posting_id", *columns).distinct()
 

@@ -65,7 +65,11 @@ def score_dataset(
 
 
 def policyholder_random_split(
-    spark: SparkSession, data_dir: str, *, weights: Mapping[str, float] = SPLIT_WEIGHTS, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    weights: Mapping[str, float] = SPLIT_WEIGHTS,
+    seed: int = 0,
 ) -> DataFrame:
     """Split the clients at random, but repeatably, into training and test rows."""
     clients = read_input(spark, data_dir, "policyholders")
@@ -111,11 +115,12 @@ def claims_grid_search(
     label: str = LABEL,
     seed: int = 0,
 ) -> DataFrame:
-    """Cross-validate boosted-tree settings, and register the best, refitted on all training rows."""
+    """Cross-validate boosted-tree settings, and register the best, refitted on all train rows."""
     train = _part(_split(encoded_clients(spark, data_dir), "id", seed, label), "train")
     trees = replace(CLAIMS_TREES, inputs=tuple(inputs), label=label, output=f"{label}_prediction")
     search = tuning.grid_search(trees, grid, train, ["id"], seed=seed)
-    Store(spark, store_dir).models.save(f"tuned_{label}", search.model, inputs, remark=_remark(search))
+    models = Store(spark, store_dir).models
+    models.save(f"tuned_{label}", search.model, inputs, remark=_remark(search))
     types = {"n_estimators": "int", "learning_rate": _decimal_type(grid.get("learning_rate", ()))}
     return search.scores.withColumns(
         {name: F.col(name).cast(data_type) for name, data_type in types.items() if name in grid}
@@ -130,7 +135,7 @@ def claims_model_training(
     grid: Mapping[str, Sequence[float]] = GRID,
     seed: int = 0,
 ) -> DataFrame:
-    """From raw clients to a registered model: encode, snapshot, split, tune, register and predict."""
+    """From raw clients to a stored model: encode, snapshot, split, tune, register and predict."""
     store = Store(spark, store_dir)
     snapshot = _snapshot(store, data_dir)
     # A version holds no ids, but it never changes, so a row's place in it identifies the row.
@@ -158,7 +163,7 @@ def claims_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_by_version(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Store a dataset version and a model version, then score the one with the other by name alone."""
+    """Store a dataset version and a model version, then score one with the other by name alone."""
     store = Store(spark, store_dir)
     snapshot = _snapshot(store, data_dir)
     model = COMPACT_TREES.fit(store.datasets.read(snapshot.name, snapshot.version_name))
@@ -172,7 +177,7 @@ def score_by_version(
 def model_save_versions(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Register three sizes of the claims model, make the second the default, and check each reload."""
+    """Register three sizes of the claims model, make the second the default, and reload each."""
     models = Store(spark, store_dir).models
     clients = encoded_clients(spark, data_dir, _CODED_INPUTS)
     sizes = [replace(COMPACT_TREES, n_estimators=count) for count in (4, 7, 10)]

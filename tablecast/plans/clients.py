@@ -83,7 +83,7 @@ def encode_table(
     output_cols: Sequence[str] = CODE_COLUMNS,
     missing_code: int = MISSING_CODE,
 ) -> str:
-    """Fit codes on a frame or a stored table, replace the target with its encoded rows, and name it."""
+    """Encode a frame or a stored table with new codes, replace the target, and return its name."""
     raw = store.table(raw_table).read() if isinstance(raw_table, str) else raw_table
     encoder = OrdinalEncoder(
         inputCols=list(input_cols), outputCols=list(output_cols), missingCode=missing_code
@@ -93,7 +93,7 @@ def encode_table(
 
 
 def rebuild_features(store: Store) -> DataFrame:
-    """Refit the codes on the stored clients and replace the feature table; safe to call on a schedule."""
+    """Refit the codes on the stored clients and replace the feature table. Safe to schedule."""
     clients = store.table(CLIENT_TABLE).read().select(*CLIENT_COLUMNS)
     return store.table(encode_table(store, clients, FEATURE_TABLE)).read()
 
@@ -143,9 +143,9 @@ def encode_with_frozen_codes(
     store_dir: str | None = None,
     unseen_code: int | None = UNSEEN_CODE,
 ) -> DataFrame:
-    """Encode the feed with the saved encoder ``client_encoder``, telling unseen values from missing.
+    """Encode the feed with a saved encoder, telling unseen values from missing ones.
 
-    The encoder is fitted on the clients the first time only. If it has no ``unseen_code``, an unseen
+    Only the first run fits and saves ``client_encoder``. If it has no ``unseen_code``, an unseen
     value fails the job.
     """
     models = Store(spark, store_dir).models
@@ -154,7 +154,8 @@ def encode_with_frozen_codes(
         models.save("client_encoder", encoder, CATEGORY_COLUMNS)
     encoded = models.apply(read_input(spark, data_dir, "policyholder_feed"), "client_encoder")
     unseen = sum(F.col(name).eqNullSafe(unseen_code).cast("int") for name in CODE_COLUMNS)
-    return encoded.select("change_id", "id", *CODE_COLUMNS).distinct().withColumn("unseen_count", unseen)
+    changes = encoded.select("change_id", "id", *CODE_COLUMNS).distinct()
+    return changes.withColumn("unseen_count", unseen)
 
 
 def encoder_code_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +173,15 @@ def claims_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each pair of different encoded client columns, once."""
     columns = [*NUMERIC_COLUMNS, *CODE_COLUMNS]
-    return statistics.correlation_pairs(encoded_clients(spark, data_dir), columns).drop("pair_count")
+    pairs = statistics.correlation_pairs(encoded_clients(spark, data_dir), columns)
+    return pairs.drop("pair_count")
 
 
 def claims_grouped_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, mean and count of total claims by smoker code, age and number of children."""
     clients = encoded_clients(spark, data_dir, ["smoker"])
-    return statistics.grouped_summary(clients, ["smoker_encoded", "age", "children"], "total_claims")
+    keys = ["smoker_encoded", "age", "children"]
+    return statistics.grouped_summary(clients, keys, "total_claims")
 
 
 def claims_quantiles_approx(
@@ -192,7 +195,7 @@ def claims_quantiles_approx(
 
 
 def claims_baseline_mape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage error of predicting each smoker and age group's mean, with and without zeros."""
+    """The percentage error of predicting the mean by smoker and age, with and without zeros."""
     claims, predicted = F.col("total_claims"), F.col("group_mean")
     labelled = encoded_clients(spark, data_dir, ["smoker"]).where(is_finite(claims))
     # Inside a struct, a null age is a key like any other.

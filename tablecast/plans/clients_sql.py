@@ -6,7 +6,8 @@ _RECORD = "id, first_name, last_name, gender, smoker, county, age, children, bmi
 
 def _codes(table: str, column: str) -> str:
     return f"""(
-        SELECT {column}, (row_number() OVER (ORDER BY {column}) - 1)::INT AS code, count(*) AS people
+        SELECT {column}, (row_number() OVER (ORDER BY {column}) - 1)::INT AS code,
+               count(*) AS people
         FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}
     )"""
 
@@ -14,11 +15,12 @@ def _codes(table: str, column: str) -> str:
 def encoded(rows: str, fitted_on: str) -> str:
     """``rows`` with the codes of the table ``fitted_on``: 999 for null, -1 for an unseen value."""
     columns = ", ".join(
-        f"CASE WHEN {name} IS NULL THEN 999 ELSE coalesce({name}_codes.code, -1) END AS {name}_encoded"
+        f"if({name} IS NULL, 999, coalesce({name}_codes.code, -1)) AS {name}_encoded"
         for name in _CATEGORIES
     )
     joins = " ".join(
-        f"LEFT JOIN {_codes(fitted_on, name)} AS {name}_codes USING ({name})" for name in _CATEGORIES
+        f"LEFT JOIN {_codes(fitted_on, name)} AS {name}_codes USING ({name})"
+        for name in _CATEGORIES
     )
     return f"(SELECT given.*, {columns} FROM {rows} AS given {joins})"
 
@@ -78,7 +80,8 @@ FROM ({_CODE_PAIRS})
 _CORRELATIONS = f"""
 names AS (
     SELECT unnest(range(1, 8)) AS place, unnest([
-        'age', 'children', 'bmi', 'total_claims', 'gender_encoded', 'smoker_encoded', 'county_encoded'
+        'age', 'children', 'bmi', 'total_claims',
+        'gender_encoded', 'smoker_encoded', 'county_encoded'
     ]) AS name
 ),
 cells AS (

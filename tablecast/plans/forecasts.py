@@ -116,7 +116,7 @@ def ticket_type_forecast_report(
 def ticket_type_feature_importance(
     spark: SparkSession, data_dir: str, *, today: date = BUSINESS_DATE
 ) -> DataFrame:
-    """Which single calendar fields matter to each ticket type, when a model is given all of them."""
+    """Which calendar fields matter to each ticket type, when a model is given all of them."""
     day = F.col("ticket_date")
     history = daily_tickets(read_input(spark, data_dir, "ticket_sales"), today, by=["ticket_type"])
     history = history.where(TimeSplit(today).is_training(day)).withColumns(CALENDAR.fields(day))
@@ -253,6 +253,24 @@ def seasonal_naive_backtest(
     return seasonal_naive_errors(history, FROM_DATES, TimeSplit(today).last_training_day)
 
 
+def forecast_against_naive(
+    spark: SparkSession, data_dir: str, *, today: date = BUSINESS_DATE
+) -> DataFrame:
+    """Each cinema forecast's held-out error beside the naive one's, to find models not worth using.
+
+    ``skill`` is the share of the naive error that the model removes; below 0 the model is worse.
+    """
+    history = materialize(_cinema_history(spark, data_dir, today))
+    split = TimeSplit(today)
+    model = backtest(history, WITH_HOLIDAYS, [split.last_training_day], split.holdout_days)
+    naive = seasonal_naive_errors(history, FROM_DATES, split.last_training_day)
+    return (
+        model.select(*CINEMA_SERIES, "points", "mae")
+        .join(naive.select(*CINEMA_SERIES, F.col("mae").alias("naive_mae")), list(CINEMA_SERIES))
+        .withColumn("skill", 1 - F.try_divide("mae", "naive_mae"))
+    )
+
+
 def refresh_cinema_models(store: Store, postings: DataFrame, today: date) -> ForecastModel:
     """Bring the stored models ``cinema_tickets_current`` up to date with ``postings``.
 
@@ -285,7 +303,7 @@ def forecast_refit_late_postings(
     late_since: datetime = datetime(2024, 7, 15),
     periods: int = 60,
 ) -> DataFrame:
-    """Refresh the stored models without and then with the late postings, and compare their totals."""
+    """Refresh the stored models before and after the late postings, and compare their totals."""
     store, postings = Store(spark, store_dir), read_input(spark, data_dir, "ticket_sales")
     is_late = F.col("loaded_at") >= clock(late_since)
     before = refresh_cinema_models(store, postings.where(~is_late), today)
@@ -392,8 +410,8 @@ def _forecast_date() -> Column:
     return F.col("ticket_date").alias("forecast_date")
 
 
-def _slots(spark: SparkSession, first_day: date, last_day: date, types: tuple[str, ...]) -> DataFrame:
-    calendar = replace(CALENDAR, first_day=first_day, last_day=last_day, categories=types)
+def _slots(spark: SparkSession, first: date, last: date, types: tuple[str, ...]) -> DataFrame:
+    calendar = replace(CALENDAR, first_day=first, last_day=last, categories=types)
     return calendar.slots(spark).withColumnRenamed(calendar.day, "ticket_date")
 
 

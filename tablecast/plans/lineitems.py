@@ -47,7 +47,7 @@ def lineitem_total_price(
 def lineitem_total_price_row_pos(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Add the total price in pandas syntax, and save the line items with their index as ``row_pos``."""
+    """Add the total price in pandas syntax, and save the line items with their row index."""
 
     def numbered_items() -> DataFrame:
         # The pandas API's own default index would cache the whole table in order to number it.

@@ -18,7 +18,6 @@ from tablecast.operators.joins import fan_out
 from tablecast.plans.reviews import REVIEW_ID, ReviewEnricher, review_table, scored_reviews
 from tablecast.sources.inputs import read_input
 from tablecast.sources.store import Store
-from tablecast.sources.tables import Table
 
 # The percentage off food for a happy and for an unhappy customer.
 HAPPY_DISCOUNT = 10
@@ -62,22 +61,22 @@ def offer_prompts(
     return prompts.withColumn("prompt_length", F.length("prompt"))
 
 
-def draft_offers(reviews: DataFrame, enricher: ReviewEnricher, seed: int = 0) -> DataFrame:
-    """The reviews that need an offer, with ``discount``, ``code_epoch``, ``offer_code`` and a ``draft``.
+def needs_offer() -> Column:
+    """Whether a review has no offer yet, and has all that it takes to write one."""
+    return F.col("offer").isNull() & all_present(["name", "review", "review_date"])
+
+
+def draft_offer(sentiment: Column, seed: int = 0) -> dict[str, Column]:
+    """A review's ``discount``, ``code_epoch`` and ``offer_code``, and a plain ``offer`` of them.
 
     A code is a few random characters and the review's time in Unix seconds, in angle brackets.
     """
-    needs_offer = F.col("offer").isNull() & all_present(["name", "review", "review_date"])
-    discount = F.when(F.col("sentiment") > 0, HAPPY_DISCOUNT).otherwise(UNHAPPY_DISCOUNT)
+    discount = F.when(sentiment > 0, HAPPY_DISCOUNT).otherwise(UNHAPPY_DISCOUNT)
+    epoch = epoch_seconds(F.col("review_date"))
     prefix = random_code(CODE_PREFIX_LENGTH, REVIEW_ID, seed, "offer code")
-    code = fill_template("<{prefix}{epoch}>", prefix=prefix, epoch=F.col("code_epoch"))
-    draft = fill_template(_DRAFT_TEMPLATE, code=F.col("offer_code"), discount=F.col("discount"))
-    return (
-        enricher.score(reviews.where(needs_offer))
-        .withColumns({"discount": discount, "code_epoch": epoch_seconds(F.col("review_date"))})
-        .withColumn("offer_code", code)
-        .withColumn("draft", draft)
-    )
+    code = fill_template("<{prefix}{epoch}>", prefix=prefix, epoch=epoch)
+    draft = fill_template(_DRAFT_TEMPLATE, code=code, discount=discount)
+    return {"discount": discount, "code_epoch": epoch, "offer_code": code, "offer": draft}
 
 
 def states_terms(wording: Column, code: Column, discount: Column) -> Column:
@@ -85,10 +84,30 @@ def states_terms(wording: Column, code: Column, discount: Column) -> Column:
     return wording.contains(code) & wording.contains(F.concat(discount.cast("string"), F.lit("%")))
 
 
-def save_offers(reviews: Table, issued: DataFrame) -> DataFrame:
-    """Write the non-null offers in ``issued`` to their reviews, and return the table's rows."""
-    offers = issued.select("review_id", "offer").where(F.col("offer").isNotNull())
-    return reviews.rewrite(lambda rows: update_by_key(rows, offers, "review_id", "review_id"))
+def write_offers(
+    reviews: DataFrame, enricher: ReviewEnricher, model: CompletionModel, model_name: str, seed: int
+) -> DataFrame:
+    """``reviews`` with the offers that they needed, in one pass and without a shuffle.
+
+    ``new_offer`` holds the terms of an offer made in this pass, and ``offer_error`` says why the
+    model failed on a review that still has none.
+    """
+    scored = enricher.score_where(reviews, needs_offer(), "_english", "_sentiment")
+    drafted = draft_offer(F.col("_sentiment"), seed)
+    terms = F.struct(*[value.alias(name) for name, value in drafted.items()])
+    new, wording = F.col("new_offer"), F.col("completion")
+    prompt = fill_template(_REWORD_TEMPLATE, review=F.col("_english"), draft=new["offer"])
+    worded = complete(scored.withColumn("new_offer", terms), model, F.lit(model_name), prompt)
+
+    is_whole = states_terms(wording, new["offer_code"], new["discount"])
+    offer = F.when(is_whole, wording).otherwise(F.concat(wording, F.lit("\n\n"), new["offer"]))
+    return worded.withColumns(
+        {
+            "offer": F.coalesce("offer", offer),
+            "new_offer": F.when(wording.isNotNull(), new.dropFields("offer")),
+            "offer_error": F.col("error"),
+        }
+    ).drop("_english", "_sentiment", "completion", "error")
 
 
 def generate_offers(
@@ -103,40 +122,25 @@ def generate_offers(
     """Write a discount offer with its own code for every review that has none, and save it.
 
     The job sets the discount and the code; the model only words them, and the draft is added to any
-    wording that loses them. If the model fails on a review, its error is kept in the table
-    ``issued_offers`` and the next run tries it again.
+    wording that loses them. If the model fails on a review, the next run tries it again.
     """
-    store = Store(spark, store_dir)
-    reviews = review_table(store, data_dir)
-    drafts = draft_offers(reviews.read(), ReviewEnricher.from_inputs(spark, data_dir), seed)
-    prompt = fill_template(_REWORD_TEMPLATE, review=F.col("review_en"), draft=F.col("draft"))
-
-    wording, terms = F.col("completion"), ["discount", "code_epoch", "offer_code"]
-    is_whole = states_terms(wording, F.col("offer_code"), F.col("discount"))
-    offer = F.when(is_whole, wording).otherwise(F.concat(wording, F.lit("\n\n"), "draft"))
-    worded = complete(drafts, model, F.lit(model_name), prompt)
-    issued = store.table("issued_offers").replace(
-        worded.select("review_id", *terms, offer.alias("offer"), "error")
-    )
-
-    new_terms = issued.where(F.col("error").isNull()).select("review_id", *terms)
-    return (
-        save_offers(reviews, issued)
-        .join(new_terms, "review_id", "left")
-        .select("review_id", F.col("discount").isNotNull().alias("is_new"), *terms, "offer")
-    )
+    enricher = ReviewEnricher.from_inputs(spark, data_dir)
+    table = review_table(Store(spark, store_dir), data_dir)
+    saved = table.rewrite(lambda rows: write_offers(rows, enricher, model, model_name, seed))
+    is_new = F.col("new_offer").isNotNull().alias("is_new")
+    return saved.select("review_id", is_new, "new_offer.*", "offer")
 
 
 def offer_write_back(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Apply saved offers to the review table by author name; the latest save wins, even a null one."""
+    """Apply saved offers to the review table by author name; the latest save wins, even if null."""
     saves = read_input(spark, data_dir, "offer_updates").where(F.col("name").isNotNull())
     latest = latest_per_key(saves, ["name"], SAVE_ORDER).select("name", "offer")
-    updated = review_table(Store(spark, store_dir), data_dir).rewrite(
-        lambda rows: update_by_key(rows, latest, "name", "review_id", updated="offer_saved_by_staff")
+    saved = review_table(Store(spark, store_dir), data_dir).rewrite(
+        lambda rows: update_by_key(rows, latest, "name", "review_id", updated="offer_by_staff")
     )
-    return updated.select("review_id", "name", "offer", F.col("offer_saved_by_staff").alias("updated"))
+    return saved.select("review_id", "name", "offer", F.col("offer_by_staff").alias("updated"))
 
 
 def completion_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +156,10 @@ def offer_model_fan_out(
     model: CompletionModel = DigestModel(),
     authors: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Ask every completion model for an offer email for every review, or for those of ``authors``."""
+    """Ask every completion model for an offer email for every review, to compare the models.
+
+    ``authors`` limits the job to the reviews with one of these names.
+    """
     reviews = scored_reviews(spark, data_dir)
     if authors is not None:
         reviews = reviews.where(F.col("name").isin(list(authors)))

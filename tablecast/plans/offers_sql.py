@@ -5,7 +5,8 @@ from tablecast.plans.reviews_sql import SCORED_REVIEWS
 OFFER_PROMPTS = """
 SELECT review_id,
        'The offer code should be ' || strftime(review_date, '%Y-%m-%d %H:%M:%S')
-       || ' in unix epoch time format, prefixed with a random code no more than four characters long.'
+       || ' in unix epoch time format, prefixed with a random code no more than four '
+       || 'characters long.'
        || chr(10) || '<review>' || chr(10) || replace(review, '''', '')
        || chr(10) || '</review>' || chr(10) || 'Answer:' AS prompt,
        length(prompt)::INT AS prompt_length

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablecast.backends import EmbeddingModel
 from tablecast.functions.nulls import all_present
 from tablecast.functions.templates import fill_template
-from tablecast.functions.times import clock, clock_text
+from tablecast.functions.times import clock, clock_text, month_start
 from tablecast.operators import text
 from tablecast.operators.changes import update_where
 from tablecast.operators.embedding import embed
@@ -23,7 +23,7 @@ from tablecast.operators.statistics import approximate_distinct
 from tablecast.operators.word_lists import WordList
 from tablecast.plans.cinema import once_each
 from tablecast.sources.inputs import read_input
-from tablecast.sources.schemas import conform, declare
+from tablecast.sources.schemas import declare
 from tablecast.sources.store import Store
 from tablecast.sources.tables import Table
 from tablecast.sql import register_text_functions
@@ -63,13 +63,18 @@ class ReviewEnricher:
             WordList.lexicon(read_input(spark, data_dir, "sentiment_terms")),
         )
 
+    def score_where(
+        self, reviews: DataFrame, wanted: Column, english: str, sentiment: str
+    ) -> DataFrame:
+        """Set the columns named ``english`` and ``sentiment`` on the ``wanted`` reviews only."""
+        rows = reviews.withColumn(english, F.when(wanted, F.col("review")))
+        languages = F.col("lang"), F.lit("en")
+        rows = text.translate(rows, english, self.glossary, *languages, REVIEW_ID, output=english)
+        return text.score_sentiment(rows, english, self.lexicon, REVIEW_ID, output=sentiment)
+
     def score(self, reviews: DataFrame) -> DataFrame:
         """Set ``review_en`` and ``sentiment``."""
-        named = reviews.withColumn("review_en", F.when(F.col("name").isNotNull(), F.col("review")))
-        english = text.translate(
-            named, "review_en", self.glossary, F.col("lang"), F.lit("en"), REVIEW_ID, "review_en"
-        )
-        return text.score_sentiment(english, "review_en", self.lexicon, REVIEW_ID)
+        return self.score_where(reviews, F.col("name").isNotNull(), "review_en", "sentiment")
 
     def enrich(self, reviews: DataFrame) -> DataFrame:
         """Set ``review_en``, ``sentiment`` and ``review_en_summary``."""
@@ -95,7 +100,7 @@ def scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_table(store: Store, data_dir: str) -> Table:
     """The stored table ``reviews``; if nothing has loaded it yet, a copy of the raw reviews."""
     raw = read_reviews(store.spark, data_dir).select(*_LOADED_COLUMNS, "offer")
-    return store.table("reviews").start_from(conform(raw, declare(_REVIEW_TABLE)))
+    return store.table("reviews", declare(_REVIEW_TABLE)).start_from(raw)
 
 
 def review_table_load(
@@ -106,7 +111,9 @@ def review_table_load(
     return table.replace(read_input(spark, data_dir, "customer_reviews").select(*_LOADED_COLUMNS))
 
 
-def enrich_reviews(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
+def enrich_reviews(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+) -> DataFrame:
     """Translate, score and summarise every named review in the review table, in one rewrite."""
     table = review_table(Store(spark, store_dir), data_dir)
     updated = table.rewrite(ReviewEnricher.from_inputs(spark, data_dir).update)
@@ -180,7 +187,7 @@ def learned_review_sentiment(
     reviews = read_reviews(spark, data_dir)
     model = learn_sentiment(reviews.where(is_training), "review", (F.col("stars") - 3) / 2)
     return model.transform(reviews).select(
-        "review_id", "stars", F.coalesce(is_training, F.lit(False)).alias("is_training"), "sentiment"
+        "review_id", "stars", is_training.eqNullSafe(True).alias("is_training"), "sentiment"
     )
 
 
@@ -218,11 +225,12 @@ def review_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         mood=F.when(sentiment > 0.5, _DELIGHTED).when(sentiment > 0, _CONTENT).otherwise(_UNHAPPY),
         flag=F.when(lang == "en", _ENGLISH).when(lang == "fr", _FRENCH).otherwise(_OTHER_LANGUAGE),
     )
-    return scored_reviews(spark, data_dir).select("review_id", sentiment, title.alias("review_title"))
+    reviews = scored_reviews(spark, data_dir)
+    return reviews.select("review_id", sentiment, title.alias("review_title"))
 
 
 def review_detail_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Display fields for each review: heading, formatted numbers, quote-safe text and offer flag."""
+    """Display fields per review: heading, formatted numbers, quote-safe text and offer flag."""
     return scored_reviews(spark, data_dir).select(
         "review_id",
         F.concat("name", F.lit(" ("), "email", F.lit(")")).alias("heading"),
@@ -246,7 +254,7 @@ def review_lookup_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_reviewers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different email addresses offers could reach, per cinema and over the chain."""
+    """About how many different email addresses offers could reach, per cinema and overall."""
     reviews = read_input(spark, data_dir, "customer_reviews")
     address = F.nullif(F.lower(F.trim("email")), F.lit(""))
     scope = F.when(F.col("is_total"), "all").otherwise(F.col("cinema_id").cast("string"))
@@ -259,12 +267,12 @@ def distinct_reviewers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_and_tickets_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cinema's monthly mood beside its tickets, and the unhappy reviews still without an offer."""
+    """Each cinema's monthly mood beside its tickets, and the unhappy reviews without an offer."""
     is_waiting = (F.col("sentiment") <= 0) & F.col("offer").isNull()
     mood = (
         scored_reviews(spark, data_dir)
         .where(all_present(["cinema_id", "review_date", "name", "review"]))
-        .groupBy("cinema_id", F.trunc(F.col("review_date").cast("date"), "month").alias("month_start"))
+        .groupBy("cinema_id", month_start(F.col("review_date")))
         .agg(
             F.count("*").alias("review_count"),
             F.count_if(is_waiting).alias("unhappy_without_offer"),
@@ -274,7 +282,7 @@ def sentiment_and_tickets_by_month(spark: SparkSession, data_dir: str) -> DataFr
     columns = ["cinema_id", "ticket_date", "qty"]
     tickets = (
         once_each(read_input(spark, data_dir, "ticket_sales").where(all_present(columns)), *columns)
-        .groupBy("cinema_id", F.trunc("ticket_date", "month").alias("month_start"))
+        .groupBy("cinema_id", month_start(F.col("ticket_date")))
         .agg(F.sum("qty").alias("qty"))
     )
     beside = mood.join(tickets, ["cinema_id", "month_start"], "full")

@@ -28,7 +28,8 @@ def _translated(requests: str) -> str:
     """From reviews with a ``to_lang`` to ``review_id``, ``to_lang``, ``text`` and ``replaced``."""
     return rf"""
     WITH tokens AS (
-        SELECT review_id, lang, to_lang, unnest(parts) AS token, generate_subscripts(parts, 1) AS place
+        SELECT review_id, lang, to_lang,
+               unnest(parts) AS token, generate_subscripts(parts, 1) AS place
         FROM (SELECT *, regexp_extract_all(review, '[\pL\pN]+|[^\pL\pN]+') AS parts FROM {requests})
     ),
     rebuilt AS (
@@ -56,8 +57,7 @@ def _scored(texts: str) -> str:
     ),
     sums AS (
         SELECT review_id, count(*) AS matched,
-               sum(CASE WHEN previous IN ('not', 'no', 'never') THEN -weight ELSE weight END)::DOUBLE
-                   AS s
+               sum(if(previous IN ('not', 'no', 'never'), -weight, weight))::DOUBLE AS s
         FROM words JOIN sentiment_terms USING (term)
         GROUP BY ALL
     )
@@ -77,7 +77,7 @@ def _summarised(texts: str) -> str:
     ),
     ranked AS (
         SELECT review_id, place,
-               row_number() OVER (PARTITION BY review_id ORDER BY avg(frequency) DESC, place) AS rank
+               rank() OVER (PARTITION BY review_id ORDER BY avg(frequency) DESC, place) AS rank
         FROM uses
         GROUP BY review_id, place
     ),
@@ -123,7 +123,7 @@ FROM scored_reviews JOIN summaries USING (review_id)
 REVIEW_SENTIMENT = f"WITH {_WRITTEN} SELECT * FROM ({_scored('written')})"
 
 REVIEW_TRANSLATE = f"""
-WITH requests AS (SELECT review_id, lang, review, unnest(['en', 'fr']) AS to_lang FROM customer_reviews)
+WITH requests AS (SELECT *, unnest(['en', 'fr']) AS to_lang FROM customer_reviews)
 SELECT review_id, to_lang, text AS translated_text, replaced AS replaced_words
 FROM ({_translated("requests")})
 """
@@ -151,7 +151,9 @@ pairs AS (
     FROM customer_reviews
 )
 SELECT review_id, question_id, sentence AS answer, score
-FROM pairs LEFT JOIN best USING (review_id, question_id) LEFT JOIN sentences USING (review_id, place)
+FROM pairs
+LEFT JOIN best USING (review_id, question_id)
+LEFT JOIN sentences USING (review_id, place)
 """
 
 SENTIMENT_IN_ENGLISH_AND_AS_WRITTEN = f"""

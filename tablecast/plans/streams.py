@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecast.operators.calendar import TimeSplit
 from tablecast.operators.changes import latest_per_key
-from tablecast.plans import claims, clients, forecasts
+from tablecast.plans import claims, clients
 from tablecast.plans.cinema import (
     BUSINESS_DATE,
     CALENDAR,
@@ -23,15 +23,20 @@ from tablecast.plans.cinema import (
     holiday_feature,
     is_sale,
 )
+from tablecast.plans.forecasts import WITH_HOLIDAYS, run_forecast_job
 from tablecast.plans.offers import SAVE_ORDER
 from tablecast.plans.reviews import ENRICHED_COLUMNS, ReviewEnricher
 from tablecast.sources.inputs import read_input, stream_input
 from tablecast.sources.schemas import conform
 from tablecast.sources.store import Store
+from tablecast.streaming.resent import drop_resent
 from tablecast.streaming.sinks import append_to, await_all, upsert_into
 
 _SERIES_DAY = [*CINEMA_SERIES, "ticket_date"]
 
+# In this order, the totals that one night's postings change lie together in the state store.
+_DAY_FIRST = ["ticket_date", *CINEMA_SERIES]
+
 # A posting is late if it arrives this many days after its date, or more.
 _LATE_DAYS = 2
 
@@ -49,17 +54,17 @@ def stream_daily_ticket_totals(
     )
     postings = stream_input(spark, data_dir, "ticket_sales").withColumn("reason", reason)
     is_accepted = F.col("reason").isNull()
-    rejected = postings.where(~is_accepted).dropDuplicates(["posting_id"])
+    rejected = drop_resent(postings.where(~is_accepted), "posting_id")
     totals = (
-        postings.where(is_accepted)
-        .dropDuplicates(["posting_id"])
-        .groupBy(_SERIES_DAY)
+        drop_resent(postings.where(is_accepted).drop("reason"), "posting_id")
+        .groupBy(_DAY_FIRST)
         .agg(
             F.count("*").alias("posting_count"),
             F.count_if(F.datediff("loaded_at", day) >= _LATE_DAYS).alias("late_count"),
             F.sum("qty").alias("qty"),
             F.sum("total_amount").alias("total_amount"),
         )
+        .select(*_SERIES_DAY, "posting_count", "late_count", "qty", "total_amount")
     )
     table = store.table("daily_ticket_totals")
     await_all(
@@ -80,8 +85,8 @@ def stream_forecast_monitor(
     expected = store.table("monitored_tickets_forecast")
     if not expected.exists():
         history = daily_tickets(read_input(spark, data_dir, "ticket_sales"), today)
-        forecasts.run_forecast_job(
-            store, "monitored_tickets", history, forecasts.WITH_HOLIDAYS, split, features=holiday_feature()
+        run_forecast_job(
+            store, "monitored_tickets", history, WITH_HOLIDAYS, split, features=holiday_feature()
         )
     qty = F.col("qty")
     status = (
@@ -89,11 +94,14 @@ def stream_forecast_monitor(
         .when(qty > F.col("upper_bound"), "above")
         .otherwise("within")
     )
-    checked = (
+    sales = (
         stream_input(spark, data_dir, "ticket_sales")
         .where(is_sale(today) & split.is_predicting(F.col("ticket_date")))
-        .dropDuplicates(["posting_id"])
-        .groupBy(_SERIES_DAY)
+        .select("posting_id", *_SERIES_DAY, qty)
+    )
+    checked = (
+        drop_resent(sales, "posting_id")
+        .groupBy(_DAY_FIRST)
         .agg(F.sum(qty).alias("qty"))
         .join(expected.read(), _SERIES_DAY)
         .withColumn("status", status)
@@ -121,11 +129,10 @@ def stream_current_offers(
     saves = (
         stream_input(spark, data_dir, "offer_updates")
         .where(F.col("name").isNotNull())
-        .dropDuplicates(["update_id"])
         .select("name", "update_id", "saved_at", "offer")
     )
     table = Store(spark, store_dir).table("current_offers")
-    current = latest_per_key(saves, ["name"], SAVE_ORDER, count="update_count")
+    current = latest_per_key(drop_resent(saves, "update_id"), ["name"], SAVE_ORDER, "update_count")
     await_all(upsert_into(current, table, ["name"]))
     return table.read()
 
@@ -140,7 +147,7 @@ def stream_policyholder_upsert(
     changes = feed.where(has_id).select(*clients.CLIENT_COLUMNS, "change_id", "changed_at")
     table = store.table("current_clients")
     table.start_from(conform(read_input(spark, data_dir, "policyholders"), changes.schema))
-    without_id = feed.where(~has_id).dropDuplicates(["change_id"])
+    without_id = drop_resent(feed.where(~has_id), "change_id")
     await_all(
         upsert_into(latest_per_key(changes, ["id"], clients.CHANGE_ORDER), table, ["id"]),
         append_to(without_id, store.table("current_clients_quarantine")),
@@ -164,7 +171,7 @@ def stream_feature_refresh(
     for name, code in zip(clients.CATEGORY_COLUMNS, clients.CODE_COLUMNS):
         reason = reason.when(F.col(code) == clients.UNSEEN_CODE, f"unseen {name}")
 
-    changes = stream_input(spark, data_dir, "policyholder_feed").dropDuplicates(["change_id"])
+    changes = drop_resent(stream_input(spark, data_dir, "policyholder_feed"), "change_id")
     encoded = store.models.apply(changes, "stream_encoder").withColumn("reason", reason)
     features = ["change_id", "id", "changed_at", *clients.NUMERIC_COLUMNS, *clients.CODE_COLUMNS]
     table, quarantine = store.table("feature_changes"), store.table("feature_changes_quarantine")
@@ -188,9 +195,13 @@ def stream_claims_scoring(
         model = claims.fit_claims_pipeline(read_input(spark, data_dir, "policyholders"))
         store.models.save(model_name, model, claims.RAW_INPUTS, "v1")
     version_name = store.models.find(model_name).version_name
-    changes = stream_input(spark, data_dir, "policyholder_feed").dropDuplicates(["change_id"])
+    changes = drop_resent(stream_input(spark, data_dir, "policyholder_feed"), "change_id")
     predictions = store.models.apply(changes, model_name, version_name).select(
-        "change_id", "id", F.lit(version_name).alias("model_version"), claims.LABEL, claims.PREDICTION
+        "change_id",
+        "id",
+        F.lit(version_name).alias("model_version"),
+        claims.LABEL,
+        claims.PREDICTION,
     )
     table = store.table("claims_predictions")
     await_all(append_to(predictions, table))

@@ -59,7 +59,7 @@ def ticket_facts_from_rules(
     seed: int = 0,
     today: date = BUSINESS_DATE,
 ) -> DataFrame:
-    """Derive every cinema's daily takings and tickets from a random base, day factors and prices."""
+    """Derive each cinema's daily takings and tickets from a random base, day factors and prices."""
     cinemas = read_input(spark, data_dir, "ticket_sales").select("cinema_id").dropna().distinct()
     # Each cinema becomes thousands of rows, so the short list must not be merged into few tasks.
     days = (
@@ -87,7 +87,7 @@ def ticket_facts_from_rules(
 def ticket_upload_typed_load(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Load raw takings lines into a typed table, setting the others aside with their text and status."""
+    """Load raw takings lines into a typed table, and set bad ones aside with text and status."""
     store = Store(spark, store_dir)
     lines = read_input(spark, data_dir, "ticket_uploads").distinct()
     schema = declare(_UPLOADED_TABLE)

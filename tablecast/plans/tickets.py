@@ -41,7 +41,7 @@ def ticket_sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_calendar(postings: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The calendar table with the whole chain's ``qty`` on each row, null where nothing was sold."""
+    """The calendar table with the whole chain's ``qty``, null where nothing was sold."""
     day = F.col("ticket_date")
     sold = postings.where(calendar.covers(day) & F.col("qty").isNotNull())
     totals = (
@@ -76,14 +76,14 @@ def publish_time_split(postings: DataFrame, today: date | None = None) -> DataFr
 def ticket_time_split(
     spark: SparkSession, data_dir: str, *, today: date | None = BUSINESS_DATE
 ) -> DataFrame:
-    """The chain's daily tickets per type with calendar fields, split into training and predicting."""
+    """The chain's daily tickets with calendar fields, split into training and predicting days."""
     return publish_time_split(read_input(spark, data_dir, "ticket_sales"), today)
 
 
 def ticket_split_audit(
     spark: SparkSession, data_dir: str, *, today: date = BUSINESS_DATE
 ) -> DataFrame:
-    """How much data the enriched, training and predicting sets hold per type, and where they end."""
+    """How much the enriched, training and predicting sets hold per type, and where they end."""
     postings = read_input(spark, data_dir, "ticket_sales")
     per_day = (
         postings.where(CALENDAR.covers(F.col("ticket_date")))
@@ -113,7 +113,7 @@ def ticket_split_audit(
 
 
 def cinema_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row for every cinema, ticket type and calendar day; sums are null where nothing was posted."""
+    """A row for every cinema, ticket type and calendar day, with null sums if none was posted."""
     postings = read_input(spark, data_dir, "ticket_sales").where(F.col("cinema_id").isNotNull())
     covered = postings.where(CALENDAR.covers(F.col("ticket_date")))
     counted = once_each(covered, *CINEMA_SERIES, "ticket_date", "qty", "total_amount")
@@ -163,7 +163,8 @@ def holiday_weekend_profile(
 def monthly_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cinema's average daily takings per month, against the same month a year earlier."""
     columns = ["cinema_id", "ticket_date", "total_amount"]
-    takings = once_each(read_input(spark, data_dir, "ticket_sales").where(all_present(columns)), *columns)
+    postings = read_input(spark, data_dir, "ticket_sales")
+    takings = once_each(postings.where(all_present(columns)), *columns)
     return series.year_over_year(takings, ["cinema_id"], "ticket_date", "total_amount")
 
 

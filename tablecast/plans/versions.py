@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecast.operators.statistics import profile_columns
-from tablecast.operators.version_log import judge_requests, resolve_defaults
+from tablecast.operators.version_log import check_requests, resolve_defaults
 from tablecast.plans.clients import (
     FEATURE_TABLE,
     IDENTITY_COLUMNS,
@@ -60,14 +60,15 @@ def dataset_read_version(
 def dataset_version_comparison(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Compare the numeric columns of the client dataset's versions, to judge whether to retrain."""
+    """Compare the numeric columns of the client dataset's versions, to see whether to retrain."""
     versions = _client_versions(Store(spark, store_dir), data_dir)
-    return _stacked({name: profile_columns(rows, NUMERIC_COLUMNS) for name, rows in versions.items()})
+    profiles = {name: profile_columns(rows, NUMERIC_COLUMNS) for name, rows in versions.items()}
+    return _stacked(profiles)
 
 
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request to register a version, with a label for choosing it or the reason to refuse it."""
-    return judge_requests(read_input(spark, data_dir, "version_log"))
+    """Every request to register a version, with its label or the reason to refuse it."""
+    return check_requests(read_input(spark, data_dir, "version_log"))
 
 
 def default_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def default_version_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _client_versions(store: Store, data_dir: str) -> dict[str, DataFrame]:
-    """All versions of the client dataset, once it has ``v1`` before the feed and ``v2`` after it."""
+    """All versions of the client dataset, including ``v1`` before the feed and ``v2`` after it."""
     wanted = {
         "v1": read_input(store.spark, data_dir, "policyholders"),
         "v2": merged_clients(store.spark, data_dir),
@@ -89,5 +90,7 @@ def _client_versions(store: Store, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _stacked(by_version: dict[str, DataFrame]) -> DataFrame:
-    tagged = [rows.select(F.lit(name).alias("version_name"), "*") for name, rows in by_version.items()]
+    tagged = [
+        rows.select(F.lit(name).alias("version_name"), "*") for name, rows in by_version.items()
+    ]
     return reduce(DataFrame.unionByName, tagged)

@@ -18,7 +18,7 @@ DATASET_VERSION_COMPARISON = f"WITH {MERGED}" + " UNION ALL ".join(
     SELECT '{version}' AS version_name, '{column}' AS column_name, count(*) AS row_count,
            count(*) - count(value) AS missing_count, min(value) AS min_value,
            max(value) AS max_value, avg(value) AS mean_value, stddev_samp(value) AS std_value
-    FROM (SELECT CASE WHEN isfinite({column}::DOUBLE) THEN {column}::DOUBLE END AS value FROM {table})
+    FROM (SELECT if(isfinite({column}::DOUBLE), {column}::DOUBLE, NULL) AS value FROM {table})
     """
     for version, table in {"v1": "policyholders", "v2": "merged"}.items()
     for column in ("age", "children", "bmi", "total_claims")

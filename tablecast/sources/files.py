@@ -50,7 +50,8 @@ class Folder:
         """The sorted names of the visible children."""
         if not self._file_system.exists(self._location):
             return []
-        names = (child.getPath().getName() for child in self._file_system.listStatus(self._location))
+        children = self._file_system.listStatus(self._location)
+        names = (child.getPath().getName() for child in children)
         return sorted(name for name in names if not name.startswith("."))
 
     def usage(self) -> tuple[int, int]:

@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 from tablecast.operators.version_log import version_label
 from tablecast.sources.files import Folder, Revisions, checked_name
 
-_VERSION_SCHEMA = "kind string, name string, version_name string, created_on timestamp, remark string"
+_VERSION_SCHEMA = (
+    "kind string, name string, version_name string, created_on timestamp, remark string"
+)
 _DEFAULT_SCHEMA = "name string, version_name string, revision bigint"
 
 

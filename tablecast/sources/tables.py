@@ -85,7 +85,11 @@ class Table:
         self._add(rows, batch_id, keys=None)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None, max_pending: int = 50
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        batch_id: int | None = None,
+        max_pending: int = 50,
     ) -> None:
         """Replace or add ``rows`` by ``keys``, which are unique in them and in the table.
 
@@ -94,14 +98,18 @@ class Table:
         """
         manifest = self._add(rows, batch_id, list(keys))
         if len(manifest["folders"]) - 1 > max_pending:
-            self.rewrite(lambda current: current)
+            self.compact()
+
+    def compact(self) -> None:
+        """Gather the rows of many appends or upserts in one folder, to keep reads quick."""
+        self.rewrite(lambda rows: rows)
 
     def folders(self) -> list[str]:
         """The Parquet folders that the table is read from."""
         return [(self._data / name).path for name in self._revisions.latest().get("folders", [])]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced rows and failed runs, which may be removed while no job is running."""
+        """Folders of replaced rows and failed runs, which may be removed while no job runs."""
         paths = {(self._data / name).path for name in self._data.names()}
         return sorted(paths.difference(self.folders()))
 
@@ -142,4 +150,5 @@ def _overlay(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     numbered = [part.withColumn("_part", F.lit(number)) for number, part in enumerate(later)]
     changed = latest_per_key(reduce(DataFrame.union, numbered), keys, ["_part"]).drop("_part")
     changed_keys = changed.select(F.struct(*keys).alias("_changed"))
-    return base.join(changed_keys, F.struct(*keys) == F.col("_changed"), "anti").unionByName(changed)
+    untouched = base.join(changed_keys, F.struct(*keys) == F.col("_changed"), "anti")
+    return untouched.unionByName(changed)

@@ -63,7 +63,7 @@ def append_to(
 def upsert_into(
     stream: DataFrame, table: Table, keys: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
-    """Start upserting the rows that each batch changes in ``stream``, an aggregation by ``keys``."""
+    """Start upserting what each batch changes in ``stream``, an aggregation by ``keys``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, keys, batch_id)

@@ -6,7 +6,7 @@ deliberately corrupted lines.
 
 import math
 import uuid
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
 
@@ -45,7 +45,7 @@ def _numbered(rows: list[tuple], resent: int = 0) -> list[tuple]:
 
 def _postings() -> list[tuple]:
     def posting(cinema, day, kind, qty, amount, late=0):
-        loaded = datetime.combine(day or NOON.date(), datetime.min.time()) + timedelta(late, hours=23)
+        loaded = datetime.combine(day or NOON.date(), time(23)) + timedelta(late)
         return cinema, day, kind, qty, amount and Decimal(amount), loaded
 
     rows = [
@@ -67,12 +67,13 @@ def _postings() -> list[tuple]:
         posting(1, date(2019, 12, 31), "Adult", 1, "1.00"),
         posting(2, None, "Adult", 1, "1.00"),
         posting(2, date(1970, 1, 1), None, None, "10.95"),
-        *[posting(2, date(2024, 1, 5), kind, None, "9.00") for kind in ("adult", "Child ", "", "É😀")],
+        *[posting(2, NOON.date(), kind, None, "9.00") for kind in ("adult", "Child ", "", "É😀")],
     ]
     for offset in range(150):
         day = date(2024, 6, 30) - timedelta(offset)
         if offset % 11:
-            rows.append(posting(BIG_ID, day, "Adult", 40 + offset * 7 % 13 + 9 * day.weekday(), "5.00"))
+            qty = 40 + offset * 7 % 13 + 9 * day.weekday()
+            rows.append(posting(BIG_ID, day, "Adult", qty, "5.00"))
         if day.weekday() >= 5:
             rows.append(posting(BIG_ID, day, "Child", offset % 5 - 2, None, late=20))
         if offset < 70:
@@ -104,7 +105,8 @@ def _reviews() -> list[tuple]:
     emails = ["a@example.org", " A@example.org ", None, "", " ", "b@example.org"]
     dates = [SKIPPED_HOUR, datetime(2023, 12, 31, 23, 59, 59), None, datetime(2024, 1, 1)]
     dates.append(datetime(1969, 12, 31, 23, 59, 59, 500_000))
-    offers, cinemas, stars = [None, None, "", None, "Two for one"], [1, None, BIG_ID], [1, 5, None, 9]
+    offers = [None, None, "", None, "Two for one"]
+    cinemas, stars = [1, None, BIG_ID], [1, 5, None, 9]
     return _numbered(
         [
             (
@@ -208,8 +210,21 @@ TABLES = {
     "policyholders": _numbered(_CLIENTS),
     "policyholder_feed": _numbered(_FEED, resent=3),
     "version_log": _numbered(_REQUESTS, resent=3),
-    "text_models": [("a", "COMPLETE"), ("b'$", "COMPLETE"), ("a", "EMBED"), ("c", "complete"), ("d", None)],
-    "sentiment_terms": [("good", 2), ("bad", -2), ("awful", -4), ("okay", 0), ("no", -1), ("Great", 3)],
+    "text_models": [
+        ("a", "COMPLETE"),
+        ("b'$", "COMPLETE"),
+        ("a", "EMBED"),
+        ("c", "complete"),
+        ("d", None),
+    ],
+    "sentiment_terms": [
+        ("good", 2),
+        ("bad", -2),
+        ("awful", -4),
+        ("okay", 0),
+        ("no", -1),
+        ("Great", 3),
+    ],
     "glossary_terms": [
         ("bon", "fr", "en", "good"),
         ("pas", "fr", "en", "not"),

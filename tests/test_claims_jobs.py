@@ -59,7 +59,8 @@ def test_boosted_regression_predicts_for_every_labelled_client(spark, sample_dat
 def test_training_error_falls_along_the_boosting_curve(spark, sample_data):
     trees = replace(claims.CLAIMS_TREES, n_estimators=15)
     curve = claims.claims_boosting_curve(spark, sample_data, trees=trees).toPandas()
-    ((count, spread),) = tuples(duck(sample_data, f"SELECT count(*), stddev(total_claims) FROM {LABELLED}"))
+    moments = f"SELECT count(*), stddev(total_claims) FROM {LABELLED}"
+    ((count, spread),) = tuples(duck(sample_data, moments))
     assert list(curve.tree_count) == list(range(1, 16))
     assert set(curve.labelled_rows) == {count}
     assert curve.train_rmse.is_monotonic_decreasing and curve.train_rmse.min() <= 0.7 * spread
@@ -103,9 +104,11 @@ def test_training_goes_from_raw_clients_to_a_registered_model(spark, small_data,
 
 def test_batch_prediction_covers_each_change_once(spark, sample_data):
     result = claims.claims_batch_predict(spark, sample_data).toArrow()
-    doubles = ", ".join(f"{name}::DOUBLE AS {name}" for name in (*claims.MODEL_INPUTS, claims.LABEL))
+    names = (*claims.MODEL_INPUTS, claims.LABEL)
+    doubles = ", ".join(f"{name}::DOUBLE AS {name}" for name in names)
     feed = encoded("policyholder_feed", "policyholders")
-    assert_same(result.drop(PREDICTION), duck(sample_data, f"SELECT DISTINCT change_id, {doubles} FROM {feed}"))
+    expected = duck(sample_data, f"SELECT DISTINCT change_id, {doubles} FROM {feed}")
+    assert_same(result.drop(PREDICTION), expected)
     assert_halves_the_error(result.to_pandas(), sample_data)
 
 
@@ -148,7 +151,8 @@ def test_trees_beat_the_mean_on_new_clients(spark, sample_data):
         )
         SELECT segment, count(*) AS client_count,
                avg(abs(1 - {mean_claim(sample_data)} / total_claims)) AS v1_mape
-        FROM (SELECT *, unnest(['all', if(smoker = 'yes', 'smoker', 'other')]) AS segment FROM newest)
+        FROM (SELECT *, unnest(['all', if(smoker = 'yes', 'smoker', 'other')]) AS segment
+              FROM newest)
         WHERE isfinite(total_claims) AND total_claims <> 0 GROUP BY ALL"""
     assert_same(result.select(range(3)), duck(sample_data, expected))
     overall = result.to_pandas().set_index("segment").loc["all"]

@@ -51,15 +51,16 @@ def test_mistakes_get_a_short_message(run, capsys, line, message):
 
 def test_any_table_can_be_forecast_encoded_and_scored(run, awkward_data, store):
     forecast = run(
-        f"forecast {awkward_data}/ticket_sales.parquet --name sales --time ticket_date --target qty "
-        "--series cinema_id --periods 5 --on-error skip"
+        f"forecast {awkward_data}/ticket_sales.parquet --name sales "
+        "--time ticket_date --target qty --series cinema_id --periods 5 --on-error skip"
     )
     assert forecast.count() == 2 * 5
 
     encoded = run(f"encode {awkward_data}/policyholders.parquet --table coded --columns smoker")
     store.datasets.save("coded", encoded)
     store.models.save("mean", mean_model(encoded, "total_claims"), ["smoker_encoded"])
-    assert tuples(run("score --model mean --dataset coded").select("prediction").distinct()) == [(1_800,)]
+    scored = run("score --model mean --dataset coded")
+    assert tuples(scored.select("prediction").distinct()) == [(1_800,)]
     assert tuples(run("versions").select("kind", "name")) == [
         ("dataset", "coded"),
         ("forecast", "sales"),

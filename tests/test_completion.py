@@ -1,4 +1,4 @@
-"""Calling language models. All prompts, chat turns, answers and tokens are made up for the tests."""
+"""Calling language models. Prompts, chat turns, answers and tokens are made up for the tests."""
 
 import io
 import json
@@ -15,7 +15,7 @@ from tests.helpers import assert_same, frame, tuples
 
 
 class Recorder:
-    """Makes models that note every batch they are sent in a file, as they run in other processes."""
+    """Makes models that note each batch in a file, since they run in other processes."""
 
     def __init__(self, path):
         self.path = path
@@ -45,7 +45,8 @@ def recorder(tmp_path):
 
 def test_prompts_are_batched_by_model_and_answers_stay_with_their_rows(spark, recorder):
     rows = spark.range(50, numPartitions=1).selectExpr("id", "string(id % 2) AS name")
-    done = complete(rows, recorder.model(), F.col("name"), F.col("id").cast("string"), batch_size=10)
+    prompt = F.col("id").cast("string")
+    done = complete(rows, recorder.model(), F.col("name"), prompt, batch_size=10)
     kept = done.where("completion IS NOT NULL").select("id", "completion")
     assert dict(tuples(kept)) == {n: f"{n % 2}:{n}" for n in range(50)}
     assert sorted(map(len, recorder.batches())) == [5, 5, 10, 10, 10, 10]
@@ -93,7 +94,8 @@ def test_saved_answers_are_kept_per_model_and_failures_are_retried(spark, store,
     rows, prompt = frame(spark, "id int, text string", (1, "0"), (2, "2"), (3, "2")), F.col("text")
     answers = SavedAnswers(store.table("answers"), "m")
     answers.complete_missing(rows, prompt, recorder.model(lambda _, p: str(2 // int(p))), commits=3)
-    assert tuples(answers.attach(rows, prompt, ["id"]).select("completion")) == [("1",), ("1",), (None,)]
+    answered = answers.attach(rows, prompt, ["id"])
+    assert tuples(answered.select("completion")) == [("1",), ("1",), (None,)]
     answers.complete_missing(rows, prompt, recorder.model())
     SavedAnswers(store.table("answers"), "other").complete_missing(rows, prompt, recorder.model())
     assert tuples(answers.attach(rows, prompt, ["id"])) == [
@@ -121,12 +123,13 @@ def test_critiques_keep_each_error_message(spark, awkward_data, store, store_dir
     assert failed and all("the limit is 1000" in row.error for row in failed)
 
 
-def test_offers_are_written_once_and_always_state_their_terms(spark, small_data, store_dir, recorder):
+def test_offers_are_written_once_and_state_their_terms(spark, small_data, store_dir, recorder):
     options = {"store_dir": store_dir, "model": recorder.model(lambda name, prompt: "Come again!")}
     first = offers.generate_offers(spark, small_data, **options)
     issued = first.where("is_new").collect()
     assert len(recorder.prompts()) == len(issued) > 0
-    assert all(row.offer.startswith("Come again!") and row.offer_code in row.offer for row in issued)
+    for row in issued:
+        assert row.offer.startswith("Come again!") and row.offer_code in row.offer
 
     second = offers.generate_offers(spark, small_data, **options)
     assert second.where("is_new").isEmpty() and len(recorder.prompts()) == len(issued)

@@ -5,7 +5,15 @@ import re
 import numpy as np
 import pytest
 
-from tablecast.plans import clients, lineitems, lineitems_sql, offers, offers_sql, reviews, ticket_loads
+from tablecast.plans import (
+    clients,
+    lineitems,
+    lineitems_sql,
+    offers,
+    offers_sql,
+    reviews,
+    ticket_loads,
+)
 from tablecast.plans.cinema_sql import is_holiday
 from tests.helpers import assert_same, duck, tuples
 
@@ -29,7 +37,8 @@ def test_facts_follow_the_rules(spark, any_data):
         ("Child", 800, 900),
         ("Senior", 700, 750),
     ]
-    rows = "SELECT cinema_id, count(*), count(DISTINCT (ticket_date, ticket_type)) FROM facts GROUP BY 1"
+    rows = """SELECT cinema_id, count(*), count(DISTINCT (ticket_date, ticket_type))
+              FROM facts GROUP BY ALL"""
     cinemas = "SELECT DISTINCT cinema_id, 4929, 4929 FROM ticket_sales WHERE cinema_id IS NOT NULL"
     assert tuples(duck(any_data, rows, facts=facts)) == tuples(duck(any_data, cinemas))
 

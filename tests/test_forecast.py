@@ -66,7 +66,8 @@ def test_degenerate_series_get_finite_forecasts_or_a_reason(spark):
         unknown=[None] * 40,
     )
     model = ForecastModel.fit(history, MANY, on_error="skip")
-    first = model.forecast(1).select("shop", "day", F.round("lower_bound", 3), F.round("upper_bound", 3))
+    bounds = F.round("lower_bound", 3), F.round("upper_bound", 3)
+    first = model.forecast(1).select("shop", "day", *bounds)
     assert tuples(first) == [
         ("constant", *days(1, 40), 7, 7),
         ("negative", *days(1, 30), -5, -5),
@@ -94,7 +95,8 @@ def with_features(spark):
     rows["truth"] = 200.0 * np.where(rows.promo, 2, 1) * np.where(rows.weather == "rain", 1.3, 1)
     rows["y"] = noisy(rows.truth)
     spec = replace(MANY, features=("promo", "dice"), categories=("weather",))
-    return ForecastModel.fit(spark.createDataFrame(rows[:300]), spec), spark.createDataFrame(rows[300:])
+    past, future = spark.createDataFrame(rows[:300]), spark.createDataFrame(rows[300:])
+    return ForecastModel.fit(past, spec), future
 
 
 def test_features_are_recovered_and_ranked(with_features):
@@ -162,7 +164,8 @@ def test_sql_forecast_continues_an_exact_line_across_arrow_batches(spark, settin
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     register_forecast_function(spark)
     series(spark, a=range(30), b=range(30)).createOrReplaceTempView("two_shops")
-    call = """SELECT forecast_date, round(lower_bound, 6), round(upper_bound, 6) FROM trend_forecast(
+    call = """SELECT forecast_date, round(lower_bound, 6), round(upper_bound, 6)
+              FROM trend_forecast(
                   input_data => TABLE(two_shops) WITH SINGLE PARTITION,
                   time_col => 'day', target_col => 'y', periods => 2, level => 0.5 {})"""
     assert tuples(spark.sql(call.format(""))) == [(*days(1, 30), 60, 60), (*days(1, 31), 62, 62)]

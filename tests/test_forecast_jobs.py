@@ -37,7 +37,7 @@ IS_INTERVAL = (
 
 
 class Checked:
-    """A job's rows as the view ``result``, beside the series that DuckDB derives from the inputs."""
+    """A job's rows as the view ``result``, beside the series that DuckDB derives by itself."""
 
     def __init__(self, rows, data_dir):
         self.result, self.data_dir = rows.toArrow(), data_dir
@@ -186,7 +186,8 @@ def test_senior_report_stacks_the_forecast_under_the_actuals(run, store, store_d
         f"SELECT avg(forecast), {weekend_is_busier('forecast', 'report_date')} FROM result"
     )
     recent, was_busier = job.row(
-        f"""SELECT list_avg(arg_max(qty, report_date, 56)), {weekend_is_busier("qty", "report_date")}
+        f"""SELECT list_avg(arg_max(qty, report_date, 56)),
+                   {weekend_is_busier("qty", "report_date")}
             FROM {seniors}"""
     )
     assert 0.6 <= level / recent <= 1.4 and busier == was_busier
@@ -194,14 +195,16 @@ def test_senior_report_stacks_the_forecast_under_the_actuals(run, store, store_d
 
 
 def test_senior_metrics_have_one_row_each(run):
-    means = dict(run(forecasts.senior_forecast_metrics).rows("SELECT metric, mean_value FROM result"))
+    job = run(forecasts.senior_forecast_metrics)
+    means = dict(job.rows("SELECT metric, mean_value FROM result"))
     assert set(means) == {"baseline_mae", "mae", "rmse", "mape", "smape", "coverage"}
     assert means["mae"] < means["baseline_mae"]
 
 
 def test_ticket_type_report_beats_the_mean(run):
     job = run(forecasts.ticket_type_forecast_report)
-    assert job.rows(f"SELECT row_kind, count(*), sum({IS_INTERVAL})::INT FROM result GROUP BY 1") == [
+    counts = job.rows(f"SELECT row_kind, count(*), sum({IS_INTERVAL})::INT FROM result GROUP BY 1")
+    assert counts == [
         ("Actual", 3 * 364, 0),
         ("Forecast", 3 * 90, 3 * 90),
     ]
@@ -254,7 +257,7 @@ def test_without_skipping_a_short_series_stops_the_job(spark, awkward_data, stor
 def test_late_postings_refit_only_their_series(spark, run, sample_data, store, store_dir):
     job = run(forecasts.forecast_refit_late_postings, store_dir=store_dir)
     assert job.rows("SELECT * EXCLUDE (forecast_before, forecast_after) FROM result") == job.rows(
-        """SELECT cinema_id, ticket_type, count(DISTINCT ticket_date) AS n, sum(postings.qty)::BIGINT,
+        """SELECT cinema_id, ticket_type, count(DISTINCT ticket_date) AS n, sum(qty)::BIGINT,
                   count(*) FILTER (loaded_at >= TIMESTAMP '2024-07-15') AS late, late > 0
            FROM postings SEMI JOIN actuals USING (cinema_id, ticket_type, ticket_date)
            WHERE qty IS NOT NULL GROUP BY 1, 2 HAVING n >= 28"""

@@ -66,9 +66,11 @@ def test_named_steps_are_fitted_in_order_and_reload(spark, tmp_path):
 
 
 def test_boosting_on_cells_equals_boosting_on_rows(planted):
-    assembled = VectorAssembler(inputCols=list(TREES.inputs), outputCol="features").transform(planted)
+    assembler = VectorAssembler(inputCols=list(TREES.inputs), outputCol="features")
+    assembled = assembler.transform(planted)
     on_rows = GBTRegressor(labelCol="y", maxIter=4, maxDepth=2, stepSize=0.1).fit(assembled)
-    assert_same(TREES.fit(planted).transform(planted), on_rows.transform(assembled).drop("features"))
+    expected = on_rows.transform(assembled).drop("features")
+    assert_same(TREES.fit(planted).transform(planted), expected)
 
 
 def test_missing_inputs_are_learnt_as_a_group_of_their_own(spark):
@@ -84,12 +86,10 @@ def test_grid_search_equals_fitting_every_candidate_on_every_fold(planted):
     grid = {"n_estimators": (2, 4), "learning_rate": (0.3,)}
     search = tuning.grid_search(TREES, grid, planted, ["id"])
     fold, evaluator = uniform_int(0, 2, ["id"], 0, "fold"), tuning.NegatedMapeEvaluator("y")
+    folds = [(planted.where(fold != n), planted.where(fold == n)) for n in range(3)]
     for row in search.scores.collect():
         trees = replace(TREES, n_estimators=row.n_estimators, learning_rate=row.learning_rate)
-        scores = [
-            evaluator.evaluate(trees.fit(planted.where(fold != n)).transform(planted.where(fold == n)))
-            for n in range(3)
-        ]
+        scores = [evaluator.evaluate(trees.fit(train).transform(test)) for train, test in folds]
         assert (row.mean_score, row.std_score) == pytest.approx((np.mean(scores), np.std(scores)))
     assert search.best.n_estimators == 4
     assert_same(search.model.transform(planted), search.best.fit(planted).transform(planted))

@@ -55,8 +55,10 @@ def test_positions_beyond_the_end_give_no_row(spark):
 
 
 def test_fan_out_joins_only_when_there_are_many_choices(spark):
-    choices = frame(spark, "name string, words array<string>", ("a", ["x"]), (None, []), ("a", None))
-    inlined, joined = fan_out(spark.range(4), choices), fan_out(spark.range(4), choices, max_inline=2)
+    columns = "name string, words array<string>"
+    choices = frame(spark, columns, ("a", ["x"]), (None, []), ("a", None))
+    inlined = fan_out(spark.range(4), choices)
+    joined = fan_out(spark.range(4), choices, max_inline=2)
     assert inlined.count() == 12 and "Join" not in physical_plan(inlined)
     assert "Join" in physical_plan(joined)
     assert_same(joined, inlined)

@@ -36,7 +36,7 @@ def test_a_second_run_changes_no_record(spark, awkward_data, store, store_dir, j
         assert_same(second, first)
 
 
-def test_review_jobs_build_on_one_table_and_keep_other_columns(spark, awkward_data, store, store_dir):
+def test_review_jobs_share_a_table_and_keep_other_columns(spark, awkward_data, store, store_dir):
     loaded = reviews.review_table_load(spark, awkward_data, store_dir=store_dir)
     table = store.table("reviews")
     table.update(F.col("name").isNull(), {"review_en": F.lit("typed by hand")})
@@ -47,14 +47,15 @@ def test_review_jobs_build_on_one_table_and_keep_other_columns(spark, awkward_da
     stored = table.read()
     assert_same(stored.select(loaded.columns[:6]), loaded.select(loaded.columns[:6]))
     assert_same(stored.select(enriched.columns), enriched)
-    assert tuples(stored.where("name IS NULL").select("review_en").distinct()) == [("typed by hand",)]
-    assert tuples(stored.where("name = 'Guest'").select("offer").distinct()) == [("tied, later id",)]
+    assert {row.review_en for row in stored.where("name IS NULL").collect()} == {"typed by hand"}
+    assert {row.offer for row in stored.where("name = 'Guest'").collect()} == {"tied, later id"}
 
 
 def test_bad_lines_are_set_aside_with_their_text(spark, awkward_data, store, store_dir):
     ticket_loads.ticket_upload_typed_load(spark, awkward_data, store_dir=store_dir)
     set_aside = store.table("uploaded_tickets_quarantine").read().select("raw_line", "status")
-    assert {("2023-02-29,Adult,2,21.90", "bad_date"), ("a,b,c", "bad_fields")} < set(tuples(set_aside))
+    statuses = dict(tuples(set_aside))
+    assert (statuses["2023-02-29,Adult,2,21.90"], statuses["a,b,c"]) == ("bad_date", "bad_fields")
 
 
 def test_changes_without_an_id_are_set_aside(spark, awkward_data, store, store_dir):
@@ -71,11 +72,11 @@ def test_export_files_are_in_order_by_name(spark, small_data, store, store_dir):
     count = ticket_loads.ticket_sales_sorted_export(spark, small_data, store_dir=store_dir).count()
     (folder,) = store.table("ticket_export").folders()
     files = sorted(Path(folder).glob("*.parquet"))
-    positions = [position for file in files for position in pq.read_table(file)["row_pos"].to_pylist()]
+    positions = [place for file in files for place in pq.read_table(file)["row_pos"].to_pylist()]
     assert len(files) > 1 and positions == list(range(count))
 
 
-def test_a_snapshot_stores_no_identity_and_outlives_its_table(spark, awkward_data, store, store_dir):
+def test_a_snapshot_holds_no_identity_and_outlives_its_table(spark, awkward_data, store, store_dir):
     snapshot = versions.feature_dataset_snapshot(spark, awkward_data, store_dir=store_dir).toArrow()
     store.table(clients.FEATURE_TABLE).replace(spark.range(1))
     version = store.datasets.find(versions.FEATURE_DATASET, "v2024-07-01_00-00-00")
@@ -106,5 +107,6 @@ def test_the_time_split_follows_the_clock_by_default(spark, small_data):
     today = datetime.combine(date.today(), datetime.min.time())
     tickets.publish_time_split(read_input(spark, small_data, "ticket_sales"))
     ends = "SELECT min(ml_date_point), max(ml_date_point) FROM ticket_sales_{}"
-    assert spark.sql(ends.format("training")).first() == (datetime(2020, 1, 1), today - timedelta(30))
-    assert spark.sql(ends.format("predicting")).first() == (today - timedelta(29), today + timedelta(60))
+    training, predicting = (spark.sql(ends.format(name)) for name in ("training", "predicting"))
+    assert training.first() == (datetime(2020, 1, 1), today - timedelta(30))
+    assert predicting.first() == (today - timedelta(29), today + timedelta(60))

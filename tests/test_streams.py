@@ -70,7 +70,8 @@ def test_codes_stay_frozen_and_rejections_say_why(spark, tmp_path, store, store_
     write(data_dir, "policyholders", [(1, "A", "B", "Aa", "Aa", "Avon", 1, 1, 1.0, 1.0)])
     assert_same(streams.stream_feature_refresh(spark, data_dir, store_dir=store_dir), expected)
     reasons = store.table("feature_changes_quarantine").read().select("reason")
-    assert tuples(reasons) == [("no id",), ("unseen county",), ("unseen gender",), ("unseen smoker",)]
+    expected = ["no id", "unseen county", "unseen gender", "unseen smoker"]
+    assert sorted(row.reason for row in reasons.collect()) == expected
 
 
 def test_a_late_posting_revises_the_status_but_not_the_forecast(spark, tmp_path, store_dir):

@@ -71,7 +71,8 @@ def test_an_update_reads_the_old_row_and_skips_null_conditions(spark, store):
 
 
 def test_appends_go_by_name_and_take_the_stored_defaults(spark, store):
-    store.table("items", declare("id int not null, note string, size int", {"size": "6 * 7"})).create()
+    schema = declare("id int not null, note string, size int", defaults={"size": "6 * 7"})
+    store.table("items", schema).create()
     table = store.table("items")
     assert table.read().columns == ["id", "note", "size"] and table.read().isEmpty()
     table.append(frame(spark, "note string, id int", ("omitted", 1)))
@@ -98,7 +99,8 @@ def test_an_update_keeps_the_declared_schema(spark, store):
 def test_columns_bind_by_position_and_round_to_their_type(spark):
     schema = declare("qty bigint, amount decimal(10,2)")
     rows = frame(spark, "amount double, qty double", (2.5, 1.125), (-2.5, 3.0))
-    assert tuples(conform(rows.toDF(*schema.names), schema)) == [(-3, Decimal(3)), (3, Decimal("1.13"))]
+    bound = conform(rows.toDF(*schema.names), schema)
+    assert tuples(bound) == [(-3, Decimal(3)), (3, Decimal("1.13"))]
 
 
 def test_upserts_write_only_changes_until_they_are_folded_in(spark, store):

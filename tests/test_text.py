@@ -40,7 +40,8 @@ def test_translation_keeps_everything_but_the_listed_words(spark, enricher):
 
 
 def test_a_word_is_split_off_before_it_is_lower_cased(spark):
-    lexicon = WordList.lexicon(frame(spark, "term string, weight int", ("İyi".lower(), 1), ("yi", -9)))
+    terms = frame(spark, "term string, weight int", ("İyi".lower(), 1), ("yi", -9))
+    lexicon = WordList.lexicon(terms)
     scored = text.score_sentiment(texts(spark, "İyi"), "text", lexicon, ["id"])
     assert column(scored, "sentiment") == [0.25]
 
