@@ -133,10 +133,11 @@ def test_scoring_needs_only_the_store_and_the_names(spark, sample_data, store, s
 
 def test_saved_versions_reload_intact(spark, small_data):
     rows = claims.model_save_versions(spark, small_data).toArrow()
+    people = duck(small_data, "FROM policyholders").num_rows
     assert tuples(rows.drop("mean_prediction")) == [
-        (1, "predict_claims", "v1", "first", False, 1_000, 0),
-        (2, "predict_claims", "v2", "second", True, 1_000, 0),
-        (3, "predict_claims", "v3", "third", False, 1_000, 0),
+        (1, "predict_claims", "v1", "first", False, people, 0),
+        (2, "predict_claims", "v2", "second", True, people, 0),
+        (3, "predict_claims", "v3", "third", False, people, 0),
     ]
     means = rows["mean_prediction"].to_pylist()
     assert means == pytest.approx([mean_claim(small_data)] * 3, rel=0.15)

@@ -143,6 +143,15 @@ def test_backtest_counts_and_baselines_are_exact_and_the_model_beats_them(run):
     assert ordered and error <= 0.5 and covered >= 0.8
 
 
+def test_most_forecasts_beat_repeating_last_week(run):
+    job = run(forecasts.forecast_against_naive)
+    assert job.rows("SELECT cinema_id, ticket_type, points FROM result") == job.rows(
+        "SELECT cinema_id, ticket_type, count(*) FROM held_out GROUP BY ALL"
+    )
+    (share,) = job.row("SELECT avg((skill > 0 AND mae < naive_mae)::INT) FROM result")
+    assert share >= 0.9
+
+
 def test_importance_sums_to_one_and_finds_the_calendar(run):
     job = run(forecasts.forecast_feature_importance)
     assert job.rows(
