@@ -8,10 +8,13 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
+from decimal import Decimal
 from functools import reduce
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecast.backends import ChatEndpoint
@@ -36,12 +39,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("tablecast").getOrCreate()
     try:
         result = options.command(spark, options)
-    except (LookupError, FileExistsError, ValueError) as error:
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=40)
+    except (AnalysisException, FileExistsError, LookupError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -94,24 +97,41 @@ def _source(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _setting(job: Callable[..., DataFrame], text: str) -> tuple[str, Any]:
-    """A ``name=value`` option, read according to the job's type annotation."""
     name, _, value = text.partition("=")
     parameters = inspect.signature(job).parameters.values()
-    annotations = {p.name: p.annotation for p in parameters if p.kind is p.KEYWORD_ONLY}
-    if name not in annotations:
-        raise ValueError(f"{job.__name__} has no option {name!r}, only {list(annotations)}")
-    wanted, *others = annotations[name].split(" | ")
-    if value == "null" and "None" in others:
-        return name, None
-    if wanted in ("CompletionModel", "ChatModel") and "://" in value:
-        return name, ChatEndpoint(value).chat if wanted == "ChatModel" else ChatEndpoint(value)
-    if wanted.endswith("Model"):
-        return name, pkgutil.resolve_name(value)
-    readers = {"str": str, "date": date.fromisoformat, "datetime": datetime.fromisoformat}
+    options = {option.name: option for option in parameters if option.kind is option.KEYWORD_ONLY}
+    if name not in options:
+        raise ValueError(f"{job.__name__} has no option {name!r}, only {list(options)}")
     try:
-        return name, readers.get(wanted, json.loads)(value)
-    except ValueError as error:
-        raise ValueError(f"cannot read {value!r} as the {wanted} for {name}") from error
+        return name, _option_value(options[name], value)
+    except (AttributeError, ImportError, TypeError, ValueError) as error:
+        raise ValueError(f"cannot read {value!r} as {name}: {error}") from error
+
+
+def _option_value(option: inspect.Parameter, text: str) -> Any:
+    """``text`` as a value of the option's annotated type."""
+    wanted, *others = option.annotation.split(" | ")
+    if text == "null" and "None" in others:
+        return None
+    match wanted:
+        case "str":
+            return text
+        case "date":
+            return date.fromisoformat(text)
+        case "datetime":
+            return datetime.fromisoformat(text)
+        case "CompletionModel" if "://" in text:
+            return ChatEndpoint(text)
+        case "ChatModel" if "://" in text:
+            return ChatEndpoint(text).chat
+        case "CompletionModel" | "ChatModel" | "EmbeddingModel":
+            return pkgutil.resolve_name(text)
+        case "BoostedTrees":
+            return replace(option.default, **json.loads(text))
+        case "Sequence[TicketRule]":
+            return [TicketRule(*rule) for rule in json.loads(text, parse_float=Decimal)]
+        case _:
+            return json.loads(text)
 
 
 def _parser() -> argparse.ArgumentParser:

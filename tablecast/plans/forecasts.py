@@ -100,6 +100,8 @@ def ticket_type_forecast_report(
 
     The models are stored as ``chain_tickets``. ``ticket_type`` limits the report to one type.
     """
+    if ticket_type not in (None, *TICKET_TYPES):
+        raise ValueError(f"ticket_type must be one of {TICKET_TYPES}, not {ticket_type!r}")
     split, day = TimeSplit(today), F.col("ticket_date")
     postings = read_input(spark, data_dir, "ticket_sales")
     history = materialize(daily_tickets(postings, today, by=["ticket_type"]))

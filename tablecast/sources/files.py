@@ -46,9 +46,13 @@ class Folder:
         """A child that no other run uses."""
         return self / f"{prefix}{uuid.uuid4().hex}"
 
+    def exists(self) -> bool:
+        """Whether there is a folder here, rather than a file or nothing."""
+        return self._file_system.isDirectory(self._location)
+
     def names(self) -> list[str]:
         """The sorted names of the visible children."""
-        if not self._file_system.exists(self._location):
+        if not self.exists():
             return []
         children = self._file_system.listStatus(self._location)
         names = (child.getPath().getName() for child in children)

@@ -70,9 +70,10 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     reader = spark.readStream.schema(SCHEMAS[name]).options(
         maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE
     )
-    # A file stream refuses a plain file, but takes a glob that matches either a file or a folder.
-    rows = reader.parquet((folder / f"{{{name}.parquet}}").path)
-    return _spread(rows, folder / f"{name}.parquet") if spread else rows
+    location = folder / f"{name}.parquet"
+    # A file stream refuses a single file, but takes a glob that matches it.
+    rows = reader.parquet((location if location.exists() else folder / f"{{{location.name}}}").path)
+    return _spread(rows, location) if spread else rows
 
 
 def _spread(rows: DataFrame, location: Folder) -> DataFrame:

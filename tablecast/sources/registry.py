@@ -114,8 +114,8 @@ class Registry:
         return Version(name, version_name, remark, content.path, details)
 
     def _read_manifests(self, subfolder: str, schema: str) -> DataFrame:
-        found = any((self.folder / name / subfolder).names() for name in self.folder.names())
-        paths = [f"{self.folder.path}/*/{subfolder}"] if found else []
+        folders = [self.folder / name / subfolder for name in self.folder.names()]
+        paths = [folder.path for folder in folders if folder.exists()]
         return self.folder.spark.read.schema(schema).json(paths)
 
     def _manifests(self, name: str) -> Folder:

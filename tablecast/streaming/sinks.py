@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecast.session import cached, default_settings
+from tablecast.session import cached, default_settings, is_single_machine
 from tablecast.sources.tables import Table
 
 # No row is ever too late, so state is never dropped; it belongs on disk, not on the heap.
@@ -107,5 +107,9 @@ def _start(
         .option("checkpointLocation", (table.folder / "stream").path)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Each partition opens its own state store, and the default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         return writer.start()

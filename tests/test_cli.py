@@ -29,6 +29,9 @@ def test_options_are_read_by_their_type(run, awkward_data):
     assert run(f"run policyholder_preview --data {awkward_data} --set rows=3").count() == 3
     split = run(f"run ticket_time_split --data {awkward_data} --set today=2020-02-01")
     assert split.where("split = 'training'").count() == 2 * 3
+    rules = 'rules=[["Adult",2.50,10,10,1,1,1,1]]'
+    facts = run(f"run ticket_facts_from_rules --data {awkward_data} --set {rules}")
+    assert tuples(facts.select("ticket_type", "qty").distinct()) == [("Adult", 4)]
     model = "model=tablecast.backends:keep_draft"
     run(f"run review_critique_completion --data {awkward_data} --set {model}")
     assert run("table review_critiques").where("completion LIKE '%</review>'").count() == 65
@@ -40,6 +43,9 @@ def test_options_are_read_by_their_type(run, awkward_data):
         ("run nothing --data .", "no job 'nothing'"),
         ("run policyholder_preview --data . --set size=3", "no option 'size'"),
         ("run policyholder_preview --data . --set rows=few", "cannot read 'few'"),
+        ("run policyholder_preview --data /nowhere", "Path does not exist"),
+        ('run claims_boosting_curve --data . --set trees={"leaves":3}', "leaves"),
+        ("run ticket_type_forecast_report --data . --set ticket_type=Student", "must be one of"),
         ("score --model absent --dataset absent", "no dataset 'absent'"),
     ],
 )
