@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecast.backends import ChatEndpoint
 from tablecast.operators.forecast import ForecastModel, SeriesSpec
 from tablecast.plans.catalog import JOBS
+from tablecast.plans.cinema import TicketRule
 from tablecast.plans.claims import score_dataset
 from tablecast.plans.clients import MISSING_CODE, encode_table
 from tablecast.sources.store import Store

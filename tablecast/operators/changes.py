@@ -72,15 +72,12 @@ def upsert(rows: DataFrame, changes: DataFrame, key: str, origin: str | None = N
     """Replace or add whole records by ``key``, which is unique on both sides.
 
     ``origin`` names a column that says ``kept``, ``updated`` or ``inserted`` for each record.
+    Unlike a full outer join, this lets Spark leave the records unshuffled when the changes are few.
     """
-    names = [name for name in rows.columns if name != key]
-    joined = rows.select(key, F.struct(*names).alias("_old")).join(
-        changes.select(key, F.struct(*names).alias("_new")), key, "full"
-    )
-    old, new = F.col("_old"), F.col("_new")
-    record = F.coalesce(new, old)
-    columns = [key if name == key else record[name].alias(name) for name in rows.columns]
-    if origin:
-        source = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
-        columns.append(source.alias(origin))
-    return joined.select(columns)
+    kept, changed = rows.join(changes, key, "anti"), changes.select(rows.columns)
+    if origin is None:
+        return changed.unionByName(kept)
+    known = rows.select(key, F.lit("updated").alias(origin))
+    changed = changed.join(known, key, "left").fillna({origin: "inserted"})
+    merged = changed.unionByName(kept.withColumn(origin, F.lit("kept")))
+    return merged.select(*rows.columns, origin)

@@ -27,6 +27,9 @@ Levels = float | Mapping[str, float]
 # A term that moves the fit by less than this is rounding noise.
 _MIN_SPREAD = 1e-9
 
+# A trend levels off after about this many days, so a long-closed series cannot grow without bound.
+_TREND_DAYS = 365
+
 _MAX_BROADCAST_SERIES = 500_000
 
 
@@ -193,7 +196,8 @@ class ForecastModel:
 
 def forecast_columns(spec: SeriesSpec, model: Column, level: Levels) -> dict[str, Column]:
     """The forecast and its bounds for a row, given its series' row of the model table."""
-    center = model["level"] + model["slope"] * F.datediff(spec.day, model["last_date"])
+    days_ahead = F.datediff(spec.day, model["last_date"])
+    center = model["level"] + model["slope"] * _TREND_DAYS * F.tanh(days_ahead / _TREND_DAYS)
     variance = model["noise_variance"]
     for index, term in enumerate(spec.terms()):
         fitted, group = model["terms"][index], term.group.cast("long")

@@ -37,7 +37,7 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
-    slice_rows: int = 20_000,
+    slice_rows: int = 2_000,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, splitting frequent keys.
 

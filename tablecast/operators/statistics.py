@@ -112,22 +112,26 @@ def approximate_percentiles(
 
 
 def approximate_distinct(
-    rows: DataFrame, key: str, value: Column, typical_error: float = 0.02
+    rows: DataFrame, key: str, value: Column, sketch_bits: int = 14
 ) -> DataFrame:
     """The ``row_count`` and estimated ``distinct_count`` per key, and overall where ``is_total``.
 
-    An estimate depends only on the set of values, not on their order, repeats or partitioning.
+    A theta sketch keeps the ``2 ** sketch_bits`` smallest hashes. So small counts are exact, larger
+    ones are typically within 1%, and neither depends on order, repeats or partitioning.
     """
-    counted = rows.select(key, value.alias("value"), F.lit(1).alias("rows"))
-    # A rollup of nothing has no total, so add a row that counts for nothing.
+    sketches = rows.groupBy(key).agg(
+        F.count("*").alias("rows"), F.theta_sketch_agg(value, sketch_bits).alias("sketch")
+    )
+    # A rollup of nothing has no total, so add a group that changes no figure.
     nothing = rows.sparkSession.range(1, numPartitions=1).toDF("rows")
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", sketch_bits))
     totals = (
-        counted.unionByName(nothing, allowMissingColumns=True)
+        sketches.unionByName(nothing, allowMissingColumns=True)
         .rollup(key)
         .agg(
             (F.grouping(key) == 1).alias("is_total"),
             F.sum("rows").alias("row_count"),
-            F.approx_count_distinct("value", typical_error).alias("distinct_count"),
+            estimate.alias("distinct_count"),
         )
     )
     return totals.where(F.col("is_total") | (F.col("row_count") > 0))

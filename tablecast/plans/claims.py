@@ -147,8 +147,10 @@ def claims_model_training(
     version = store.models.save(MODEL_NAME, search.model, MODEL_INPUTS, remark=remark)
     for name in store.models.names():
         log.info("model %s has the versions %s", name, store.models.version_names(name))
-    scored = store.models.apply(rows, MODEL_NAME, version.version_name)
-    return scored.select(*MODEL_INPUTS, LABEL, "split", PREDICTION)
+    registered = store.models.load(MODEL_NAME, version.version_name)
+    if _reload_check(search.model, registered, _part(rows, "test")).first().changed_predictions:
+        raise RuntimeError(f"version {version.version_name} does not predict as it did when fitted")
+    return registered.transform(rows).select(*MODEL_INPUTS, LABEL, "split", PREDICTION)
 
 
 def claims_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,17 +188,10 @@ def model_save_versions(
     checks = []
     releases = zip(fitted, ("v1", "v2", None), ("first", "second", "third"))
     for order, (model, version_name, remark) in enumerate(releases, start=1):
-        version = models.save(MODEL_NAME, model, MODEL_INPUTS, version_name, remark)
-        before = model.transform(clients).withColumnRenamed(PREDICTION, "before_saving")
-        reloaded = F.col(PREDICTION)
+        saved_as = models.save(MODEL_NAME, model, MODEL_INPUTS, version_name, remark).version_name
+        check = _reload_check(model, models.load(MODEL_NAME, saved_as), clients)
         checks.append(
-            models.apply(before, MODEL_NAME, version.version_name).agg(
-                F.lit(order).alias("save_order"),
-                F.lit(version.version_name).alias("version_name"),
-                F.count_if(is_finite(reloaded)).alias("rows_scored"),
-                F.count_if(reloaded != F.col("before_saving")).alias("changed_predictions"),
-                F.avg(reloaded).alias("mean_prediction"),
-            )
+            check.withColumns({"save_order": F.lit(order), "version_name": F.lit(saved_as)})
         )
     models.set_default(MODEL_NAME, "v2")
 
@@ -249,6 +244,17 @@ def _snapshot(store: Store, data_dir: str) -> Version:
     return snapshot_features(store)
 
 
+def _reload_check(fitted: PipelineModel, reloaded: PipelineModel, rows: DataFrame) -> DataFrame:
+    """One row that compares a stored model's predictions with those it made before saving."""
+    before = fitted.transform(rows).withColumnRenamed(PREDICTION, "before_saving")
+    after = F.col(PREDICTION)
+    return reloaded.transform(before).agg(
+        F.count_if(is_finite(after)).alias("rows_scored"),
+        F.count_if(after != F.col("before_saving")).alias("changed_predictions"),
+        F.avg(after).alias("mean_prediction"),
+    )
+
+
 def _split(rows: DataFrame, key: str, seed: int, label: str = LABEL) -> DataFrame:
     return tuning.random_split(rows.where(is_finite(F.col(label))), [key], SPLIT_WEIGHTS, seed)
 

@@ -23,10 +23,12 @@ SKIPPED_HOUR = datetime(2024, 3, 10, 2, 30, 15, 999_999)
 
 
 def write(data_dir: Path, name: str, rows: list[tuple]) -> None:
-    """Add one file of ``rows`` to an input table."""
+    """Add one file of ``rows`` to an input table. A running stream never sees it half written."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{uuid.uuid4().hex}.parquet")
+    draft = folder / ".draft"
+    pq.write_table(arrow_table(SCHEMAS[name], rows), draft)
+    draft.rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_all(data_dir: Path, tables: dict[str, list[tuple]]) -> str:

@@ -286,6 +286,19 @@ def test_late_postings_refit_only_their_series(spark, run, sample_data, store, s
     assert tuples(repeated.table) == tuples(fresh.table)
 
 
+@pytest.mark.parametrize(
+    "job, rows",
+    [
+        (forecasts.senior_forecast_report, 364),
+        (forecasts.cinema_forecast_batch, 0),
+        (forecasts.forecast_refit_late_postings, 0),
+        (forecasts.pooled_calendar_forecast, 0),
+    ],
+)
+def test_without_postings_nothing_is_forecast(spark, empty_data, job, rows):
+    assert job(spark, empty_data).count() == rows
+
+
 def test_a_new_day_refits_the_series_that_sold_on_it(spark, small_data, store):
     postings = read_input(spark, small_data, "ticket_sales")
     forecasts.refresh_cinema_models(store, postings, date(2024, 6, 30))

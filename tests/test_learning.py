@@ -129,3 +129,14 @@ def test_correlations_use_the_rows_that_each_pair_has(spark, planted):
     matrix = found.pivot(index="col_a", columns="col_b", values="corr").loc[names, names]
     expected = rows[["a", "y", "shifted"]].corr().reindex(index=names, columns=names)
     np.testing.assert_allclose(matrix, expected, atol=1e-6)
+
+
+def test_large_distinct_counts_are_close_and_ignore_repeats_and_order(spark):
+    def estimated(rows):
+        keyed = rows.withColumn("key", F.col("id") % 2)
+        counts = statistics.approximate_distinct(keyed, "key", F.col("id"))
+        return dict(tuples(counts.select("key", "distinct_count")))
+
+    rows = spark.range(200_000, numPartitions=1)
+    assert estimated(rows) == pytest.approx({0: 100_000, 1: 100_000, None: 200_000}, rel=0.03)
+    assert estimated(rows.union(rows.where("id % 3 = 0")).repartition(7)) == estimated(rows)

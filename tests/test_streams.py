@@ -4,7 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablecast.plans import forecasts, offers_sql, streams, streams_sql
+from tablecast.sources.inputs import stream_input
 from tablecast.sources.tables import Table
+from tablecast.streaming.resent import drop_resent
+from tablecast.streaming.sinks import append_to
 from tests.awkward_tables import TABLES, write, write_all
 from tests.helpers import assert_same, duck, tuples
 
@@ -61,6 +64,19 @@ def test_resuming_loses_and_repeats_nothing(spark, tmp_path, store, monkeypatch,
         assert store.table(name).read().count() == QUARANTINED[name]
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, store):
+    data_dir, table = write_all(tmp_path / "arriving", {}), store.table("saves")
+    saves = drop_resent(stream_input(spark, data_dir, "offer_updates"), "update_id")
+    query = append_to(saves, table, every="100 milliseconds")
+    try:
+        for count in (1, 3):
+            write(data_dir, "offer_updates", TABLES["offer_updates"][:count] * 500)
+            query.processAllAvailable()
+            assert table.read().count() == count
+    finally:
+        query.stop()
+
+
 def test_codes_stay_frozen_and_rejections_say_why(spark, tmp_path, store, store_dir):
     data_dir = write_all(tmp_path / "arriving", {**TABLES, "policyholder_feed": []})
     streams.stream_feature_refresh(spark, data_dir, store_dir=store_dir)
