@@ -1,4 +1,4 @@
-"""The command line: run a job, forecast or encode any table, score by version, list a store."""
+"""The command line: run a job or a query, forecast or encode any table, score by version."""
 
 from __future__ import annotations
 
@@ -17,13 +17,16 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecast.backends import ChatEndpoint
+from tablecast.backends import ChatEndpoint, CompletionModel, DigestModel
 from tablecast.operators.forecast import ForecastModel, SeriesSpec
 from tablecast.plans.catalog import JOBS
 from tablecast.plans.cinema import TicketRule
 from tablecast.plans.claims import score_dataset
 from tablecast.plans.clients import MISSING_CODE, encode_table
+from tablecast.plans.reviews import ReviewEnricher
+from tablecast.sources.inputs import present_inputs, read_input
 from tablecast.sources.store import Store
+from tablecast.sql import register_forecast_function, register_text_functions
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -80,11 +83,17 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return score_dataset(Store(spark, options.store), *names)
 
 
-def _table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    store = Store(spark, options.store)
-    if options.name not in store.table_names():
-        raise LookupError(f"there is no table {options.name!r}, only {store.table_names()}")
-    return store.table(options.name).read()
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    register_forecast_function(spark)
+    inputs = present_inputs(spark, options.data) if options.data else []
+    for name in inputs:
+        read_input(spark, options.data, name).createOrReplaceTempView(name)
+    if {"glossary_terms", "sentiment_terms"} <= set(inputs):
+        enricher = ReviewEnricher.from_inputs(spark, options.data)
+        model = _model(options.model) if options.model else DigestModel()
+        register_text_functions(spark, enricher.glossary, enricher.lexicon, model)
+    Store(spark, options.store).register_views()
+    return spark.sql(options.query)
 
 
 def _versions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -97,6 +106,10 @@ def _source(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location) if "/" in location else spark.table(location)
 
 
+def _model(text: str) -> CompletionModel:
+    return ChatEndpoint(text) if "://" in text else pkgutil.resolve_name(text)
+
+
 def _setting(job: Callable[..., DataFrame], text: str) -> tuple[str, Any]:
     name, _, value = text.partition("=")
     parameters = inspect.signature(job).parameters.values()
@@ -121,11 +134,11 @@ def _option_value(option: inspect.Parameter, text: str) -> Any:
             return date.fromisoformat(text)
         case "datetime":
             return datetime.fromisoformat(text)
-        case "CompletionModel" if "://" in text:
-            return ChatEndpoint(text)
+        case "CompletionModel":
+            return _model(text)
         case "ChatModel" if "://" in text:
             return ChatEndpoint(text).chat
-        case "CompletionModel" | "ChatModel" | "EmbeddingModel":
+        case "ChatModel" | "EmbeddingModel":
             return pkgutil.resolve_name(text)
         case "BoostedTrees":
             return replace(option.default, **json.loads(text))
@@ -143,7 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, handler: Callable, summary: str) -> Callable[..., argparse.Action]:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=handler)
-        subparser.add_argument("--store", required=name != "run", help="the store's folder")
+        needs_store = name not in ("run", "sql")
+        subparser.add_argument("--store", required=needs_store, help="the store's folder")
         subparser.add_argument("--output", help="a new folder for the result")
         return subparser.add_argument
 
@@ -184,6 +198,10 @@ def _parser() -> argparse.ArgumentParser:
         option(f"--{kind}", required=True)
         option(f"--{kind}-version", help="the default version, if left out")
 
-    command("table", _table, "read a stored table")("name")
+    option = command("sql", _sql, "query inputs and stored tables, with the library's functions")
+    option("query")
+    option("--data", help="the folder of input tables, which has the text functions' word lists")
+    option("--model", help="a URL or module:name for text_complete; a stand-in if left out")
+
     command("versions", _versions, "list the stored dataset, forecast and model versions")
     return parser

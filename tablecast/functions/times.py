@@ -8,12 +8,25 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
+_WEEKDAYS = "Mon Tue Wed Thu Fri Sat Sun".split()
+
 
 def iso_weekday(day: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(day) + 1
 
 
+def month_name(day: Column) -> Column:
+    """``Jan`` to ``Dec``. The built-in ``monthname`` builds a formatter for every row."""
+    return F.element_at(F.lit(_MONTHS), F.month(day))
+
+
+def day_name(day: Column) -> Column:
+    """``Mon`` to ``Sun``."""
+    return F.element_at(F.lit(_WEEKDAYS), iso_weekday(day))
+
+
 def is_weekend(day: Column) -> Column:
     """Whether ``day`` is a Saturday or Sunday."""
     return iso_weekday(day) >= 6

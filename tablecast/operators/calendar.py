@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecast.functions.times import in_weeks, iso_weekday
+from tablecast.functions.times import day_name, in_weeks, iso_weekday, month_name
 
 
 @dataclass(frozen=True)
@@ -27,10 +27,10 @@ class Calendar:
         return {
             "year": F.year(day),
             "month": F.month(day),
-            "month_name": F.monthname(day),
+            "month_name": month_name(day),
             "day_of_month": F.dayofmonth(day),
             "day_of_week": iso_weekday(day).cast("string"),
-            "day_name": F.dayname(day),
+            "day_name": day_name(day),
             "week_of_year": F.weekofyear(day),
             "day_of_year": F.dayofyear(day),
             "is_school_holiday_week": self.is_holiday(day).cast("int"),

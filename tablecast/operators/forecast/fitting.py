@@ -42,9 +42,17 @@ _MODEL_COLUMNS = """
 _PASSES = 5
 _LEVEL_DAYS = 28
 _LEVELS_PER_YEAR = 13
+
+# With fewer changes of level than this, a series is given no trend.
 _MIN_TREND_STEPS = 4
+
+# Before any data, an effect is expected to be about a factor of exp(0.5).
 _PRIOR_VARIANCE = 0.25
+
+# Keeps a constant series from dividing by zero.
 _MIN_VARIANCE = 1e-12
+
+# Days further than this from the fit count for less.
 _OUTLIER_SIGMAS = 2.5
 
 
@@ -123,6 +131,7 @@ class _Season(_Effects):
         self.prior = _MIN_VARIANCE
 
     def refit(self, residual: np.ndarray, weight: np.ndarray, noise: float) -> np.ndarray:
+        """As for any term, but trusting a week's mean less the more its years scatter."""
         repeats = self.years - 1
         if not repeats.any():
             return residual

@@ -52,6 +52,12 @@ _BATCH_BYTES_PER_CORE = 256 * 2**20
 _MAX_FILE_AGE = "36500d"
 
 
+def present_inputs(spark: SparkSession, data_dir: str) -> list[str]:
+    """The inputs that ``data_dir`` holds."""
+    found = Folder(spark, str(data_dir)).names()
+    return [name for name in SCHEMAS if f"{name}.parquet" in found]
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one input with its declared schema.
 

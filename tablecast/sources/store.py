@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from tablecast.functions.literals import quoted
 from tablecast.session import shared_folder
 from tablecast.sources.files import Folder, checked_name
 from tablecast.sources.registry import DatasetRegistry, ModelRegistry
@@ -31,6 +32,11 @@ class Store:
         """The table called ``name``, whether or not it exists yet."""
         return Table(self.folder / "tables" / checked_name(name), declared)
 
+    def register_views(self) -> None:
+        """Make every table, as it stands now, available to ``spark.sql`` under its name."""
+        for name in self.table_names():
+            self.table(name).read().createOrReplaceTempView(quoted(name))
+
     def table_names(self) -> list[str]:
         """The tables that exist."""
         return [name for name in (self.folder / "tables").names() if self.table(name).exists()]

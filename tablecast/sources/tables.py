@@ -77,7 +77,10 @@ class Table:
         return self._replace(manifest, rows, StructType(fields))
 
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
-        """``UPDATE ... SET assignments WHERE condition``."""
+        """``UPDATE ... SET assignments WHERE condition``. If no row matches, nothing is written."""
+        current = self.read()
+        if current.where(condition).isEmpty():
+            return update_where(current, condition, assignments)
         return self.rewrite(lambda rows: update_where(rows, condition, assignments))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:

@@ -1,5 +1,7 @@
 """The command line, run against the tests' session."""
 
+import shlex
+
 import pytest
 
 from tablecast.cli import main
@@ -12,7 +14,7 @@ from tests.helpers import tuples
 def run(spark, tmp_path_factory, store_dir):
     def command(line):
         output = str(tmp_path_factory.mktemp("cli") / "result")
-        main([*line.split(), "--store", store_dir, "--output", output])
+        main([*shlex.split(line), "--store", store_dir, "--output", output])
         return spark.read.parquet(output)
 
     return command
@@ -30,11 +32,17 @@ def test_options_are_read_by_their_type(run, awkward_data):
     split = run(f"run ticket_time_split --data {awkward_data} --set today=2020-02-01")
     assert split.where("split = 'training'").count() == 2 * 3
     rules = 'rules=[["Adult",2.50,10,10,1,1,1,1]]'
-    facts = run(f"run ticket_facts_from_rules --data {awkward_data} --set {rules}")
+    facts = run(f"run ticket_facts_from_rules --data {awkward_data} --set '{rules}'")
     assert tuples(facts.select("ticket_type", "qty").distinct()) == [("Adult", 4)]
     model = "model=tablecast.backends:keep_draft"
     run(f"run review_critique_completion --data {awkward_data} --set {model}")
-    assert run("table review_critiques").where("completion LIKE '%</review>'").count() == 65
+    critiques = run("sql 'SELECT * FROM review_critiques'")
+    assert critiques.where("completion LIKE '%</review>'").count() == 65
+
+
+def test_queries_see_the_inputs_and_the_text_functions(run, awkward_data):
+    query = "SELECT term, sign(text_sentiment(term)) AS mood FROM sentiment_terms WHERE weight < -1"
+    assert tuples(run(f"sql '{query}' --data {awkward_data}")) == [("awful", -1), ("bad", -1)]
 
 
 @pytest.mark.parametrize(
@@ -44,7 +52,7 @@ def test_options_are_read_by_their_type(run, awkward_data):
         ("run policyholder_preview --data . --set size=3", "no option 'size'"),
         ("run policyholder_preview --data . --set rows=few", "cannot read 'few'"),
         ("run policyholder_preview --data /nowhere", "Path does not exist"),
-        ('run claims_boosting_curve --data . --set trees={"leaves":3}', "leaves"),
+        ("""run claims_boosting_curve --data . --set 'trees={"leaves": 3}'""", "leaves"),
         ("run ticket_type_forecast_report --data . --set ticket_type=Student", "must be one of"),
         ("score --model absent --dataset absent", "no dataset 'absent'"),
     ],

@@ -4,6 +4,7 @@ import io
 import json
 import urllib.error
 from itertools import islice
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -218,10 +219,23 @@ def test_endpoint_retries_when_busy_and_reports_refusals_per_prompt(monkeypatch)
         reply = {"choices": [{"message": {"content": f"{body['model']} says {prompt}"}}]}
         return io.BytesIO(json.dumps(reply).encode())
 
-    monkeypatch.setattr("urllib.request.urlopen", fake_urlopen)
+    monkeypatch.setattr(backends, "urlopen", fake_urlopen)
     monkeypatch.setattr(backends, "sleep", lambda seconds: None)
     monkeypatch.setenv("MODEL_TOKEN", "made-up")
     endpoint = backends.ChatEndpoint("https://model.invalid/v1/chat/completions", "MODEL_TOKEN")
     answer, refused, down = endpoint("m", ["hello", "refused", "down"])
     assert (answer, refused.code, down.code) == ("m says hello", 400, 503)
     assert [seen.count(prompt) for prompt in ("hello", "refused", "down")] == [2, 1, 4]
+
+
+def test_a_model_that_cannot_be_reached_stops_the_job(spark, monkeypatch):
+    endpoint = backends.ChatEndpoint("https://model.invalid/v1/chat/completions", "UNSET_TOKEN")
+    with pytest.raises(Exception, match="UNSET_TOKEN is not set"):
+        complete(spark.range(3), endpoint, F.lit("m"), F.col("id").cast("string")).collect()
+
+    unreachable = Mock(side_effect=urllib.error.URLError("no route"))
+    monkeypatch.setattr(backends, "urlopen", unreachable)
+    monkeypatch.setattr(backends, "sleep", lambda seconds: None)
+    with pytest.raises(backends.ModelUnavailable, match="no route"):
+        backends.ChatEndpoint(endpoint.url, attempts=2).chat("m", [("user", "hello")])
+    assert unreachable.call_count == 2

@@ -1,5 +1,7 @@
 """Streams that stop, fail and resume must end with the same tables as one batch over all input."""
 
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -90,6 +92,12 @@ def test_codes_stay_frozen_and_rejections_say_why(spark, tmp_path, store, store_
     assert sorted(row.reason for row in reasons.collect()) == expected
 
 
+def test_without_forecasts_there_is_nothing_to_monitor(spark, tmp_path):
+    recent = [row for row in TABLES["ticket_sales"] if row[2] and row[2] > date(2024, 6, 1)]
+    data_dir = write_all(tmp_path / "arriving", {"ticket_sales": recent})
+    assert streams.stream_forecast_monitor(spark, data_dir).isEmpty()
+
+
 def test_a_late_posting_revises_the_status_but_not_the_forecast(spark, tmp_path, store_dir):
     data_dir = write_all(tmp_path / "arriving", TABLES)
     before = streams.stream_forecast_monitor(spark, data_dir, store_dir=store_dir)

@@ -70,6 +70,12 @@ def test_an_update_reads_the_old_row_and_skips_null_conditions(spark, store):
         table.update(F.lit(True), {"c": F.lit(1)})
 
 
+def test_an_update_that_matches_nothing_writes_nothing(spark, store):
+    table = store.table("numbers").start_from(spark.range(3))
+    assert tuples(table.update(F.col("id") > 9, {"id": F.lit(0)})) == [(0,), (1,), (2,)]
+    assert table.unused_folders() == []
+
+
 def test_appends_go_by_name_and_take_the_stored_defaults(spark, store):
     schema = declare("id int not null, note string, size int", defaults={"size": "6 * 7"})
     store.table("items", schema).create()
@@ -89,9 +95,10 @@ def test_appends_go_by_name_and_take_the_stored_defaults(spark, store):
 def test_an_update_keeps_the_declared_schema(spark, store):
     store.table("items", declare("id int not null, size int", {"size": "42"})).create()
     table = store.table("items")
-    table.update(F.lit(True), {"size": F.lit(0)})
     table.append(frame(spark, "id int", (1,)))
-    assert tuples(table.read()) == [(1, 42)]
+    table.update(F.lit(True), {"size": F.lit(0)})
+    table.append(frame(spark, "id int", (2,)))
+    assert tuples(table.read()) == [(1, 0), (2, 42)]
     with pytest.raises(Exception, match="id must not be null"):
         table.update(F.lit(True), {"id": F.lit(None)})
 
