@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,18 +91,23 @@ def _overlap(summaries: DataFrame, factors: np.ndarray) -> np.ndarray:
 
     A row of this matrix adds up to the fitted total of its class.
     """
-    first, second = F.col("first"), F.col("second")
-    products = (
+    days = F.map_from_arrays("cells.class", "cells.days")
+    classes = F.sequence(F.lit(0), F.lit(len(factors) - 1))
+    days_by_class = array_to_vector(F.transform(classes, lambda index: F.zeroifnull(days[index])))
+    cell = F.col("cell")
+    weighted_days = (
         summaries.where(F.col("series_total") > 0)
+        .withColumn("days_by_class", days_by_class)
         .withColumn("scale", F.col("series_total") / _exposure(factors) ** 2)
-        .withColumn("first", F.explode("cells"))
-        .withColumn("second", F.explode("cells"))
-        .groupBy(first["class"], second["class"])
-        .agg(F.sum(F.col("scale") * _weight(first, factors) * _weight(second, factors)))
+        .withColumn("cell", F.explode("cells"))
+        .withColumn("weight", F.col("scale") * _weight(cell, factors))
+        .where(F.col("weight") > 0)
+        .groupBy(cell["class"])
+        .agg(Summarizer.sum(F.col("days_by_class"), F.col("weight")))
     )
     matrix = np.zeros((len(factors), len(factors)))
-    for row, column, value in products.collect():
-        matrix[row, column] = value
+    for index, summed in weighted_days.collect():
+        matrix[index] = summed.toArray() * factors
     return matrix
 
 

@@ -7,16 +7,10 @@ name only the earliest is accepted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecast.functions.times import clock_text, utc_clock
-from tablecast.sources.files import NAME_PATTERN
-
-
-def version_label(created_on: Column, version_name: Column) -> Column:
-    """``<UTC creation time> - <version name>``, for choosing a version from a list."""
-    return F.concat(clock_text(utc_clock(created_on)), F.lit(" - "), version_name)
+from tablecast.functions.names import is_valid_name, version_label
 
 
 def check_requests(log: DataFrame) -> DataFrame:
@@ -24,9 +18,10 @@ def check_requests(log: DataFrame) -> DataFrame:
     requests = _named(log).select("entry_id", "kind", "name", "version_name", "created_on")
     # Joining on the winner's id, not on the version name, keeps a much-reused name off one task.
     accepted = _accepted(log).select("entry_id", F.lit(True).alias("_accepted"))
-    is_accepted = F.col("_accepted")
-    status = F.when(is_accepted, "ok").when(_has_valid_name(), "duplicate").otherwise("invalid")
-    label = F.when(is_accepted, version_label(F.col("created_on"), F.col("version_name")))
+    is_accepted, version = F.col("_accepted"), F.col("version_name")
+    refusal = F.when(is_valid_name(version), "duplicate").otherwise("invalid")
+    status = F.when(is_accepted, "ok").otherwise(refusal)
+    label = F.when(is_accepted, version_label(F.col("created_on"), version))
     return (
         requests.distinct()
         .join(accepted, "entry_id", "left")
@@ -58,15 +53,11 @@ def _named(log: DataFrame) -> DataFrame:
     return log.withColumn("version_name", F.coalesce("version_name", generated))
 
 
-def _has_valid_name() -> Column:
-    return F.col("version_name").rlike(rf"\A{NAME_PATTERN}\z")
-
-
 def _accepted(log: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("created_on", "entry_id", "make_default"))
     return (
         _named(log)
-        .where(_has_valid_name())
+        .where(is_valid_name(F.col("version_name")))
         .groupBy("kind", "name", "version_name")
         .agg(earliest.alias("_earliest"))
         .select("kind", "name", "version_name", "_earliest.*")

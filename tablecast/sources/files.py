@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,22 +10,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-# Names of tables, datasets, models and versions: up to 128 characters, starting alphanumeric.
-NAME_PATTERN = "[A-Za-z0-9][A-Za-z0-9_.-]{0,127}"
-
 Manifest = dict[str, Any]
 
 
-def checked_name(name: str) -> str:
-    """``name``, if it is valid; a valid name can never lead out of its parent folder."""
-    if not re.fullmatch(NAME_PATTERN, name):
-        raise ValueError(
-            f"invalid name {name!r}: use 1 to 128 letters, digits, '_', '-' or '.', "
-            "starting with a letter or digit"
-        )
-    return name
-
-
 @dataclass(frozen=True)
 class Folder:
     """A location on HDFS, an object store or a local disk. It need not exist yet."""

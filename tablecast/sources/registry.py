@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablecast.operators.version_log import version_label
-from tablecast.sources.files import Folder, Revisions, checked_name
+from tablecast.functions.names import checked_name, version_label
+from tablecast.sources.files import Folder, Revisions
 
 _VERSION_SCHEMA = (
     "kind string, name string, version_name string, created_on timestamp, remark string"
@@ -55,9 +55,7 @@ class Registry:
     def find(self, name: str, version_name: str | None = None) -> Version:
         """Look up a version, or the default one; unknown names raise ``LookupError``."""
         if version_name is None:
-            version_name = self._defaults(name).latest().get("version_name")
-            if version_name is None:
-                raise LookupError(f"there is no {self.kind} {name!r} with a default version")
+            version_name = self._defaults(name).latest().get("version_name") or self._first(name)
         if not self._manifests(name).has_manifest(checked_name(version_name)):
             raise LookupError(f"{self.kind} {name!r} has no version {version_name!r}")
         manifest = self._manifests(name).read_manifest(version_name)
@@ -73,15 +71,17 @@ class Registry:
     def listing(self) -> DataFrame:
         """Every finished version with its creation time, remark, label and default flag."""
         versions = self._read_manifests("versions", _VERSION_SCHEMA)
+        choices = self._read_manifests("defaults", _DEFAULT_SCHEMA)
+        chosen, first = F.max_by("version_name", "revision"), F.min_by("version_name", "created_on")
         defaults = (
-            self._read_manifests("defaults", _DEFAULT_SCHEMA)
+            versions.unionByName(choices, allowMissingColumns=True)
             .groupBy("name")
-            .agg(F.max_by("version_name", "revision").alias("default_name"))
+            .agg(F.coalesce(chosen, first).alias("default_name"))
         )
-        return versions.join(defaults, "name", "left").select(
+        return versions.join(defaults, "name").select(
             *versions.columns,
             version_label(F.col("created_on"), F.col("version_name")).alias("version_label"),
-            F.col("version_name").eqNullSafe(F.col("default_name")).alias("is_default"),
+            (F.col("version_name") == F.col("default_name")).alias("is_default"),
         )
 
     def _add(
@@ -103,16 +103,20 @@ class Registry:
             "kind": self.kind,
             "name": name,
             "version_name": version_name,
-            "created_on": datetime.now(timezone.utc).isoformat(),
+            "created_on": datetime.now(timezone.utc).isoformat(timespec="microseconds"),
             "remark": remark,
             "folder": content.name,
             "details": details,
         }
         self._manifests(name).publish_manifest(version_name, manifest)
-        if not self._defaults(name).latest():
-            self.set_default(name, version_name)
         return Version(name, version_name, remark, content.path, details)
 
+    def _first(self, name: str) -> str:
+        manifests = list(map(self._manifests(name).read_manifest, self.version_names(name)))
+        if not manifests:
+            raise LookupError(f"there is no {self.kind} {name!r}")
+        return min(manifests, key=lambda manifest: manifest["created_on"])["version_name"]
+
     def _read_manifests(self, subfolder: str, schema: str) -> DataFrame:
         folders = [self.folder / name / subfolder for name in self.folder.names()]
         paths = [folder.path for folder in folders if folder.exists()]

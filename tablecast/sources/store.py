@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tablecast.functions.literals import quoted
+from tablecast.functions.names import checked_name
 from tablecast.session import shared_folder
-from tablecast.sources.files import Folder, checked_name
+from tablecast.sources.files import Folder
 from tablecast.sources.registry import DatasetRegistry, ModelRegistry
 from tablecast.sources.tables import Table
 

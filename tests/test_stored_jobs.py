@@ -103,6 +103,22 @@ def test_a_date_filter_on_the_enriched_view_reaches_the_scan(spark, small_data,
     assert physical_plan(recent).count("GreaterThanOrEqual(ticket_date,2024-02-01)") == 2
 
 
+@pytest.mark.parametrize(
+    "job, pushed, unread",
+    [
+        (tickets.series_gap_report, "In(ticket_type, [Adult,Child,Senior])", "total_amount"),
+        (tickets.february_average_comparison, "LessThanOrEqual(ticket_date,2023-02-28)", "qty"),
+        (reviews.sentiment_and_tickets_by_month, "IsNotNull(review_date)", "email"),
+        (offers.offer_prompts, "IsNull(offer)", "email"),
+        (clients.claims_quantiles_approx, "IsNotNull(county)", "last_name"),
+    ],
+)
+def test_scans_are_filtered_and_pruned(spark, small_data, settings, job, pushed, unread):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = physical_plan(job(spark, small_data))
+    assert pushed in plan and f"{unread}#" not in plan
+
+
 def test_the_time_split_follows_the_clock_by_default(spark, small_data):
     today = datetime.combine(date.today(), datetime.min.time())
     tickets.publish_time_split(read_input(spark, small_data, "ticket_sales"))
