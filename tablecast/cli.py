@@ -26,7 +26,11 @@ from tablecast.plans.clients import MISSING_CODE, encode_table
 from tablecast.plans.reviews import ReviewEnricher
 from tablecast.sources.inputs import present_inputs, read_input
 from tablecast.sources.store import Store
-from tablecast.sql import register_forecast_function, register_text_functions
+from tablecast.sql import (
+    register_forecast_function,
+    register_forecast_model,
+    register_text_functions,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -92,7 +96,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         enricher = ReviewEnricher.from_inputs(spark, options.data)
         model = _model(options.model) if options.model else DigestModel()
         register_text_functions(spark, enricher.glossary, enricher.lexicon, model)
-    Store(spark, options.store).register_views()
+    store = Store(spark, options.store)
+    store.register_views()
+    for name in store.forecasts.names():
+        stored = ForecastModel.load(store.forecasts, name)
+        if not stored.spec.exogenous:
+            register_forecast_model(stored, name)
     return spark.sql(options.query)
 
 

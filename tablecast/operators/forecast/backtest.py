@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.numbers import mae, mape, rmse, smape
 from tablecast.operators.forecast.fitting import fit_each_series
-from tablecast.operators.forecast.model import ForecastModel, forecast_columns
+from tablecast.operators.forecast.model import MODEL, ForecastModel, forecast_columns
 from tablecast.operators.forecast.spec import SeriesSpec
 
 _METRICS = (mae, rmse, mape, smape)
@@ -44,8 +44,8 @@ def backtest(
         .withColumn("cutoff", each_cutoff)
         .where(F.datediff(day, cutoff).between(1, horizon_days))
     )
-    model = F.col("_model")
-    scored = models.matched(tested).withColumns(forecast_columns(spec, model, level))
+    model = F.col(MODEL)
+    scored = models.matched(tested).withColumns(forecast_columns(spec, level))
     is_covered = actual.between(F.col("lower_bound"), F.col("upper_bound"))
     return scored.groupBy(*by_cutoff.series).agg(
         F.count("*").alias("points"),

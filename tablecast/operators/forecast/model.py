@@ -24,6 +24,12 @@ from tablecast.sources.registry import DatasetRegistry
 # One interval level, giving lower_bound and upper_bound, or several by the suffix of their columns.
 Levels = float | Mapping[str, float]
 
+# The exogenous columns of future days, as expressions of the series and time columns.
+Features = Mapping[str, Column]
+
+# The struct column in which a row to predict carries its series' row of the model table.
+MODEL = "_model"
+
 # A term that moves the fit by less than this is rounding noise.
 _MIN_SPREAD = 1e-9
 
@@ -117,37 +123,34 @@ class ForecastModel:
         A target column in ``rows`` is passed through and never read. A null feature gives a null
         forecast. So does a series without a model, unless ``how="inner"`` leaves its rows out.
         """
-        matched = self.matched(rows, how)
-        return self._with_forecast(matched, level).drop("_model")
+        return self._with_forecast(self.matched(rows, how), level)
+
+    def forecast(
+        self, periods: int, level: Levels = 0.95, features: Features | None = None
+    ) -> DataFrame:
+        """Each ``step`` from 1 to ``periods`` after each series' own last day."""
+        return self._with_forecast(self.steps(periods, features), level).drop(*self.spec.exogenous)
+
+    def forecast_between(
+        self, first: date, last: date, level: Levels = 0.95, features: Features | None = None
+    ) -> DataFrame:
+        """The same days for every series."""
+        days = self._days(F.lit(first), F.lit(last), features)
+        return self._with_forecast(days, level).drop(*self.spec.exogenous)
 
     def matched(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` with their series' row of the model table in a struct column ``_model``."""
+        """``rows``, each with its series' model in the column :data:`MODEL`."""
+        self._require_features(rows)
         models = self.fitted().select(self._key().alias("_series"), self._packed())
         return rows.join(models, self._key() == F.col("_series"), how).drop("_series")
 
-    def forecast(
-        self, periods: int, level: Levels = 0.95, features: Mapping[str, Column] | None = None
-    ) -> DataFrame:
-        """Steps 1 to ``periods`` after each series' own last day.
-
-        ``features`` gives any exogenous columns as expressions of the series and time columns.
-        """
+    def steps(self, periods: int, features: Features | None = None) -> DataFrame:
+        """The days that :meth:`forecast` predicts, each with its model in :data:`MODEL`."""
         if periods < 1:
             raise ValueError(f"periods must be at least 1, not {periods}")
-        last = F.col("_model.last_date")
-        days = self._forecast_days(F.date_add(last, 1), F.date_add(last, periods), level, features)
-        return days.withColumn("step", F.datediff(self.spec.time, last)).drop("_model")
-
-    def forecast_between(
-        self,
-        first_day: date,
-        last_day: date,
-        level: Levels = 0.95,
-        features: Mapping[str, Column] | None = None,
-    ) -> DataFrame:
-        """As :meth:`forecast`, for the same days in every series."""
-        days = self._forecast_days(F.lit(first_day), F.lit(last_day), level, features)
-        return days.drop("_model")
+        last = F.col(MODEL)["last_date"]
+        days = self._days(F.date_add(last, 1), F.date_add(last, periods), features)
+        return days.withColumn("step", F.datediff(self.spec.time, last))
 
     def importance(self) -> DataFrame:
         """Per series and ``feature``: its ``score`` and ``feature_rank``, ties going by name.
@@ -174,28 +177,30 @@ class ForecastModel:
 
     def _packed(self) -> Column:
         names = [name for name in self.table.columns if name not in self.spec.series]
-        return F.struct(*names).alias("_model")
+        return F.struct(*names).alias(MODEL)
 
-    def _forecast_days(
-        self, first: Column, last: Column, level: Levels, features: Mapping[str, Column] | None
-    ) -> DataFrame:
+    def _days(self, first: Column, last: Column, features: Features | None) -> DataFrame:
         days = (
             self.fitted()
             .select(*self.spec.series, self._packed())
             .withColumn(self.spec.time, each_day(first, last))
             .withColumns(dict(features or {}))
         )
-        return self._with_forecast(days, level).drop(*self.spec.exogenous)
+        self._require_features(days)
+        return days
 
-    def _with_forecast(self, rows: DataFrame, level: Levels) -> DataFrame:
+    def _require_features(self, rows: DataFrame) -> None:
         lacking = [name for name in self.spec.exogenous if name not in rows.columns]
         if lacking:
             raise ValueError(f"the models need values of {lacking} for the days to predict")
-        return rows.withColumns(forecast_columns(self.spec, F.col("_model"), level))
 
+    def _with_forecast(self, rows: DataFrame, level: Levels) -> DataFrame:
+        return rows.withColumns(forecast_columns(self.spec, level)).drop(MODEL)
 
-def forecast_columns(spec: SeriesSpec, model: Column, level: Levels) -> dict[str, Column]:
-    """The forecast and its bounds for a row, given its series' row of the model table."""
+
+def scaled_forecast(spec: SeriesSpec) -> tuple[Column, Column]:
+    """The mean and standard deviation of ``asinh(target / unit)``, for a row with its model."""
+    model = F.col(MODEL)
     days_ahead = F.datediff(spec.day, model["last_date"])
     center = model["level"] + model["slope"] * _TREND_DAYS * F.tanh(days_ahead / _TREND_DAYS)
     variance = model["noise_variance"]
@@ -207,12 +212,17 @@ def forecast_columns(spec: SeriesSpec, model: Column, level: Levels) -> dict[str
             value = term.value - fitted["center"]
         center += value * F.coalesce(fitted["effect"][group], F.lit(0.0))
         variance += value**2 * F.coalesce(fitted["variance"][group], fitted["unseen_variance"])
+    return center, F.sqrt(variance)
+
 
+def forecast_columns(spec: SeriesSpec, level: Levels) -> dict[str, Column]:
+    """The forecast and its bounds, for a row with its model."""
+    center, spread = scaled_forecast(spec)
     scaled = {"forecast": center}
     for suffix, share in (level if isinstance(level, Mapping) else {"bound": level}).items():
-        margin = normal_width(share) * F.sqrt(variance)
+        margin = normal_width(share) * spread
         scaled[f"lower_{suffix}"], scaled[f"upper_{suffix}"] = center - margin, center + margin
-    return {name: model["unit"] * F.sinh(value) for name, value in scaled.items()}
+    return {name: F.col(MODEL)["unit"] * F.sinh(value) for name, value in scaled.items()}
 
 
 def actual_vs_forecast(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:

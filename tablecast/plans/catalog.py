@@ -44,6 +44,7 @@ _JOBS = (
     forecasts.forecast_refit_late_postings,
     forecasts.pooled_calendar_forecast,
     forecasts.sql_forecast_function,
+    forecasts.sql_weekly_outlook,
     reviews.review_table_load,
     reviews.enrich_reviews,
     reviews.review_sentiment,

@@ -135,7 +135,11 @@ def claims_model_training(
     grid: Mapping[str, Sequence[float]] = GRID,
     seed: int = 0,
 ) -> DataFrame:
-    """From raw clients to a stored model: encode, snapshot, split, tune, register and predict."""
+    """From raw clients to a stored model: encode, snapshot, split, tune, register and predict.
+
+    The model is trained on the frozen dataset version, which its remark names, so that it can be
+    reproduced. The result is that version's labelled rows, scored by the registered model.
+    """
     store = Store(spark, store_dir)
     snapshot = _snapshot(store, data_dir)
     # A version holds no ids, but it never changes, so a row's place in it identifies the row.
@@ -154,7 +158,11 @@ def claims_model_training(
 
 
 def claims_batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict claims for each incoming client record, with the model's inputs as doubles."""
+    """Predict claims for each incoming client record, with the model's inputs as doubles.
+
+    The model learns from the existing clients only. Missing and unseen values still get a
+    prediction.
+    """
     model = fit_claims_pipeline(read_input(spark, data_dir, "policyholders"))
     feed = read_input(spark, data_dir, "policyholder_feed")
     changes = feed.select("change_id", *RAW_INPUTS, LABEL).distinct()

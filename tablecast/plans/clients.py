@@ -106,7 +106,11 @@ def policyholder_preview(spark: SparkSession, data_dir: str, *, rows: int = 10)
 def policyholder_merge(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Merge new and changed records into the stored client table, and say where each came from."""
+    """Merge new and changed records into the stored client table, and say where each came from.
+
+    A client's latest change replaces the whole record, nulls included, and nobody is deleted.
+    Changes without an id go to the table ``client_feed_quarantine``.
+    """
     store = Store(spark, store_dir)
     store.table(CLIENT_TABLE).start_from(read_input(spark, data_dir, "policyholders"))
     return merge_feed(store, read_input(spark, data_dir, "policyholder_feed"))
@@ -165,7 +169,10 @@ def encoder_code_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every ordered pair of encoded client columns."""
+    """The correlation of every ordered pair of encoded client columns.
+
+    It shows which features bear on claims. Codes count as plain numbers, the missing code included.
+    """
     columns = [*NUMERIC_COLUMNS, *CODE_COLUMNS]
     return statistics.correlation_matrix(encoded_clients(spark, data_dir), columns)
 
@@ -195,7 +202,10 @@ def claims_quantiles_approx(
 
 
 def claims_baseline_mape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentage error of predicting the mean by smoker and age, with and without zeros."""
+    """The percentage error of predicting the mean by smoker and age, with and without zeros.
+
+    A single zero claim makes ``neg_mape`` huge, which is why tuning scores non-zero claims only.
+    """
     claims, predicted = F.col("total_claims"), F.col("group_mean")
     labelled = encoded_clients(spark, data_dir, ["smoker"]).where(is_finite(claims))
     # Inside a struct, a null age is a key like any other.

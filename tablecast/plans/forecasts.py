@@ -34,7 +34,7 @@ from tablecast.plans.cinema import (
 from tablecast.session import materialize
 from tablecast.sources.inputs import read_input
 from tablecast.sources.store import Store
-from tablecast.sql import register_forecast_function
+from tablecast.sql import register_forecast_function, register_forecast_model
 
 log = logging.getLogger(__name__)
 
@@ -166,7 +166,11 @@ def cinema_forecast_batch(
     today: date = BUSINESS_DATE,
     level: float = 0.95,
 ) -> DataFrame:
-    """Forecast every cinema and ticket type for the predicting days, beside any actuals so far."""
+    """Forecast every cinema and ticket type for the predicting days, beside any actuals so far.
+
+    The models learn from the training days only, and know the school holidays. A series with fewer
+    than 28 such days gets no forecast and is listed in the table ``cinema_tickets_skipped``.
+    """
     store, split = Store(spark, store_dir), TimeSplit(today)
     history = _cinema_history(spark, data_dir, today)
     forecasts = run_forecast_job(
@@ -305,7 +309,11 @@ def forecast_refit_late_postings(
     late_since: datetime = datetime(2024, 7, 15),
     periods: int = 60,
 ) -> DataFrame:
-    """Refresh the stored models before and after the late postings, and compare their totals."""
+    """Refresh the stored models before and after the late postings, and compare their totals.
+
+    It shows how far late postings moved each forecast. Only the series that they touch are
+    ``refitted``; :func:`refresh_cinema_models` is the step to schedule.
+    """
     store, postings = Store(spark, store_dir), read_input(spark, data_dir, "ticket_sales")
     is_late = F.col("loaded_at") >= clock(late_since)
     before = refresh_cinema_models(store, postings.where(~is_late), today)
@@ -387,6 +395,34 @@ def sql_forecast_function(
     )
 
 
+def sql_weekly_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    today: date = BUSINESS_DATE,
+    periods: int = 60,
+) -> DataFrame:
+    """The tickets that each cinema can expect per week, by calling its stored models from SQL.
+
+    A series is forecast ``periods`` days past its last sale, so closed cinemas drop out.
+    ``series_days`` counts the forecasts in a week: 21 if all three ticket types cover all of it.
+    """
+    postings = read_input(spark, data_dir, "ticket_sales")
+    model = refresh_cinema_models(Store(spark, store_dir), postings, today)
+    register_forecast_model(model, CURRENT_MODELS, holiday_feature(), max_periods=periods)
+    return spark.sql(
+        f"""
+        SELECT cinema_id, trunc(ticket_date, 'week') AS week_start,
+               count(*) AS series_days, sum(forecast) AS expected_qty
+        FROM {CURRENT_MODELS}(periods => :periods)
+        WHERE ticket_date >= :today
+        GROUP BY ALL
+        """,
+        args={"periods": periods, "today": today},
+    )
+
+
 def _cinema_history(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     return daily_tickets(read_input(spark, data_dir, "ticket_sales"), today)
 

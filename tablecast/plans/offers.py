@@ -134,7 +134,11 @@ def generate_offers(
 def offer_write_back(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Apply saved offers to the review table by author name; the latest save wins, even if null."""
+    """Apply saved offers to the review table by author name; the latest save wins, even if null.
+
+    Names must match exactly, and every review under a name takes its offer. The table's column
+    ``offer_by_staff`` marks the reviews that were ``updated``.
+    """
     saves = read_input(spark, data_dir, "offer_updates").where(F.col("name").isNotNull())
     latest = latest_per_key(saves, ["name"], SAVE_ORDER).select("name", "offer")
     saved = review_table(Store(spark, store_dir), data_dir).rewrite(

@@ -114,7 +114,11 @@ def review_table_load(
 def enrich_reviews(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Translate, score and summarise every named review in the review table, in one rewrite."""
+    """Translate, score and summarise every named review in the review table, in one rewrite.
+
+    Score and summary are taken from the translation, so one English word list serves every
+    language. A review in a language without a glossary is taken as written.
+    """
     table = review_table(Store(spark, store_dir), data_dir)
     updated = table.rewrite(ReviewEnricher.from_inputs(spark, data_dir).update)
     return updated.select("review_id", "review", *ENRICHED_COLUMNS)
@@ -242,7 +246,10 @@ def review_detail_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_lookup_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first, middle and last review in date order."""
+    """The first, middle and last review in date order.
+
+    Undated reviews come last and ties go by id, so a position always means the same review.
+    """
     reviews = read_input(spark, data_dir, "customer_reviews")
     count = reviews.count()
     requests = {"first": 0, "middle": count // 2, "last": count - 1}
@@ -267,7 +274,10 @@ def distinct_reviewers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_and_tickets_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cinema's monthly mood beside its tickets, and the unhappy reviews without an offer."""
+    """Each cinema's monthly mood beside its tickets, and the unhappy reviews without an offer.
+
+    A month appears if it has reviews or sales. A review is unhappy unless its sentiment is above 0.
+    """
     is_waiting = (F.col("sentiment") <= 0) & F.col("offer").isNull()
     mood = (
         scored_reviews(spark, data_dir)

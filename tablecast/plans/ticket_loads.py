@@ -59,7 +59,11 @@ def ticket_facts_from_rules(
     seed: int = 0,
     today: date = BUSINESS_DATE,
 ) -> DataFrame:
-    """Derive each cinema's daily takings and tickets from a random base, day factors and prices."""
+    """Derive each cinema's daily takings and tickets from a random base, day factors and prices.
+
+    The result is a series with known effects, for planning and for trying out forecasts. The same
+    seed always gives the same table, ``planned_tickets``.
+    """
     cinemas = read_input(spark, data_dir, "ticket_sales").select("cinema_id").dropna().distinct()
     # Each cinema becomes thousands of rows, so the short list must not be merged into few tasks.
     days = (
@@ -133,7 +137,10 @@ def ticket_append_with_defaults(
 def ticket_qty_update_where(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
-    """Fill missing quantities in the stored postings from the amount and the list price."""
+    """Fill missing quantities in the stored postings from the amount and the list price.
+
+    Filled rows are marked ``estimated``. Refunds and ticket types without a price are left alone.
+    """
     postings = read_input(spark, data_dir, "ticket_sales").drop("loaded_at")
     table = Store(spark, store_dir).table("tickets")
     table.start_from(postings.withColumn("estimated", F.lit(False)))

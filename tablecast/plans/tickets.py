@@ -76,14 +76,22 @@ def publish_time_split(postings: DataFrame, today: date | None = None) -> DataFr
 def ticket_time_split(
     spark: SparkSession, data_dir: str, *, today: date | None = BUSINESS_DATE
 ) -> DataFrame:
-    """The chain's daily tickets with calendar fields, split into training and predicting days."""
+    """The chain's daily tickets with calendar fields, split into training and predicting days.
+
+    The last 30 days are held out with the 60 to come, so that a forecast can be checked against
+    days that have already happened.
+    """
     return publish_time_split(read_input(spark, data_dir, "ticket_sales"), today)
 
 
 def ticket_split_audit(
     spark: SparkSession, data_dir: str, *, today: date = BUSINESS_DATE
 ) -> DataFrame:
-    """How much the enriched, training and predicting sets hold per type, and where they end."""
+    """How much the enriched, training and predicting sets hold per type, and where they end.
+
+    It is a check before training. ``row_count`` is the size of the set as aligned to the calendar,
+    with resent postings and empty days; ``posting_count`` counts each posting once.
+    """
     postings = read_input(spark, data_dir, "ticket_sales")
     per_day = (
         postings.where(CALENDAR.covers(F.col("ticket_date")))
@@ -146,7 +154,11 @@ def cinema_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_gap_report(
     spark: SparkSession, data_dir: str, *, today: date = BUSINESS_DATE
 ) -> DataFrame:
-    """The runs of missing days inside each cinema's series."""
+    """The runs of missing days inside each cinema's series.
+
+    Forecasts treat such days as unknown, so a long run is worth a look first. A day that sums to
+    zero is not missing.
+    """
     daily = daily_tickets(read_input(spark, data_dir, "ticket_sales"), today)
     return series.find_gaps(daily, CINEMA_SERIES, "ticket_date")
 
@@ -161,7 +173,11 @@ def holiday_weekend_profile(
 
 
 def monthly_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cinema's average daily takings per month, against the same month a year earlier."""
+    """Each cinema's average daily takings per month, against the same month a year earlier.
+
+    The average is per trading day, so a closure does not look like a fall in demand. Refunds and
+    all ticket types count.
+    """
     columns = ["cinema_id", "ticket_date", "total_amount"]
     postings = read_input(spark, data_dir, "ticket_sales")
     takings = once_each(postings.where(all_present(columns)), *columns)

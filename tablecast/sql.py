@@ -8,10 +8,13 @@ from tablecast.backends import CompletionModel, DigestModel
 from tablecast.functions import text as text_sql
 from tablecast.operators.completion import completion_udf
 from tablecast.operators.embedding import hashed_vector_udf, word_hashes
-from tablecast.operators.forecast.table_function import register_forecast_function
+from tablecast.operators.forecast.table_function import (
+    register_forecast_function,
+    register_forecast_model,
+)
 from tablecast.operators.word_lists import WordList
 
-__all__ = ["register_forecast_function", "register_text_functions"]
+__all__ = ["register_forecast_function", "register_forecast_model", "register_text_functions"]
 
 EMBEDDING_SIZES = (768, 1024)
 

@@ -69,6 +69,7 @@ def test_any_table_can_be_forecast_encoded_and_scored(run, awkward_data, store):
         "--time ticket_date --target qty --series cinema_id --periods 5 --on-error skip"
     )
     assert forecast.count() == 2 * 5
+    assert tuples(run("sql 'SELECT * FROM sales(periods => 5)'")) == tuples(forecast)
 
     encoded = run(f"encode {awkward_data}/policyholders.parquet --table coded --columns smoker")
     store.datasets.save("coded", encoded)

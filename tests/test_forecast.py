@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecast.operators.forecast import ForecastModel, PooledModel, SeriesError, SeriesSpec
-from tablecast.sql import register_forecast_function
+from tablecast.sql import register_forecast_function, register_forecast_model
 from tests.helpers import assert_same, frame, physical_plan, tuples
 
 START = date(2021, 1, 4)
@@ -160,6 +160,19 @@ def test_pooled_totals_match_even_when_series_barely_overlap(spark):
     assert model.factors[4:] == [0, None]
 
 
+def test_stored_models_give_the_same_forecast_in_sql(spark, store, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    history = series(spark, a=noisy([50] * 60), b=noisy([9] * 40))
+    model = ForecastModel.fit(history, MANY).save(store.forecasts, "shops")
+    register_forecast_model(model, "shops")
+    assert_same(spark.sql("SELECT * FROM shops(periods => 9)"), model.forecast(9))
+    one_shop = spark.sql("SELECT * FROM shops(level => 0.25, periods => 3) WHERE shop = 'b'")
+    assert "EqualTo(shop,b)" in physical_plan(one_shop)
+    assert_same(one_shop, model.forecast(3, 0.25).where("shop = 'b'"))
+    with pytest.raises(Exception, match="at most 366"):
+        spark.sql("SELECT * FROM shops(periods => 400)").collect()
+
+
 def test_sql_forecast_continues_an_exact_line_across_arrow_batches(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     register_forecast_function(spark)

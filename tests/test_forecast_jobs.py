@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tablecast.operators.forecast import SeriesError
+from tablecast.operators.forecast import ForecastModel, SeriesError
 from tablecast.plans import forecasts
-from tablecast.plans.cinema import BUSINESS_DATE
+from tablecast.plans.cinema import BUSINESS_DATE, holiday_feature
 from tablecast.plans.cinema_sql import ACTUALS, is_holiday
 from tablecast.sources.inputs import read_input
 from tablecast.sources.store import Store
@@ -299,6 +299,17 @@ def test_without_postings_nothing_is_forecast(spark, empty_data, job, rows):
     assert job(spark, empty_data).count() == rows
 
 
+def test_weekly_outlook_sums_the_stored_forecasts(spark, small_data, store, store_dir):
+    outlook = forecasts.sql_weekly_outlook(spark, small_data, store_dir=store_dir)
+    model = ForecastModel.load(store.forecasts, forecasts.CURRENT_MODELS)
+    days = model.forecast(60, features=holiday_feature()).toArrow()
+    weekly = """SELECT cinema_id, date_trunc('week', ticket_date)::DATE AS week_start,
+                       count(*) AS series_days, sum(forecast) AS expected_qty
+                FROM days WHERE ticket_date >= DATE '2024-07-01' GROUP BY ALL"""
+    assert not outlook.isEmpty()
+    assert_same(outlook, duck(small_data, weekly, days=days))
+
+
 def test_a_new_day_refits_the_series_that_sold_on_it(spark, small_data, store):
     postings = read_input(spark, small_data, "ticket_sales")
     forecasts.refresh_cinema_models(store, postings, date(2024, 6, 30))
