@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablecast.session import run_concurrently
+
 
 def arrow_table(columns: str, rows: list[tuple]) -> pa.Table:
     """``rows`` under a schema given as DDL."""
@@ -33,6 +35,17 @@ def duck(data_dir: str, sql: str, **results: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def results_by_input(
+    spark: SparkSession, job, folders: list[str], **options
+) -> dict[str, pa.Table]:
+    """A job's rows for each folder of inputs. The runs are small, so they go side by side."""
+
+    def run(data_dir: str) -> pa.Table:
+        return job(spark.newSession(), data_dir, **options).toArrow()
+
+    return dict(zip(folders, run_concurrently(spark, run, folders)))
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

@@ -9,7 +9,7 @@ import pytest
 
 from tablecast.plans import claims, clients, streams
 from tablecast.plans.clients_sql import encoded
-from tests.helpers import assert_same, duck, tuples
+from tests.helpers import assert_same, duck, results_by_input, tuples
 
 PREDICTION = claims.PREDICTION
 CLIENTS = encoded("policyholders", "policyholders")
@@ -19,6 +19,16 @@ LABELLED = f"(SELECT * FROM {CLIENTS} WHERE isfinite(total_claims))"
 QUICK_GRID = {"n_estimators": (4, 12), "learning_rate": (0.1, 0.2)}
 
 
+@pytest.fixture
+def run(spark, small_data, medium_data):
+    """A function that gives each folder of sample inputs with a job's result on it."""
+
+    def on_both(job, **options):
+        return results_by_input(spark, job, [small_data, medium_data], **options).items()
+
+    return on_both
+
+
 def mape(rows, predicted):
     errors = (rows.total_claims - predicted).abs() / rows.total_claims.abs()
     return errors[np.isfinite(rows.total_claims) & (rows.total_claims != 0)].mean()
@@ -47,32 +57,33 @@ def test_split_is_even_in_every_part_of_the_table(spark, sample_data):
         assert_a_tenth_is_test(part)
 
 
-def test_boosted_regression_predicts_for_every_labelled_client(spark, sample_data):
-    result = claims.claims_boosted_regression(spark, sample_data).toArrow()
-    expected = duck(sample_data, f"SELECT id, total_claims FROM {LABELLED}")
-    assert_same(result.select(["id", "total_claims"]), expected)
-    rows = result.to_pandas()
-    assert_a_tenth_is_test(rows)
-    assert_halves_the_error(rows[rows.split == "test"], sample_data)
+def test_boosted_regression_predicts_for_every_labelled_client(run):
+    for data_dir, result in run(claims.claims_boosted_regression):
+        expected = duck(data_dir, f"SELECT id, total_claims FROM {LABELLED}")
+        assert_same(result.select(["id", "total_claims"]), expected)
+        rows = result.to_pandas()
+        assert_a_tenth_is_test(rows)
+        assert_halves_the_error(rows[rows.split == "test"], data_dir)
 
 
-def test_training_error_falls_along_the_boosting_curve(spark, sample_data):
+def test_training_error_falls_along_the_boosting_curve(run):
     trees = replace(claims.CLAIMS_TREES, n_estimators=15)
-    curve = claims.claims_boosting_curve(spark, sample_data, trees=trees).toPandas()
-    moments = f"SELECT count(*), stddev(total_claims) FROM {LABELLED}"
-    ((count, spread),) = tuples(duck(sample_data, moments))
-    assert list(curve.tree_count) == list(range(1, 16))
-    assert set(curve.labelled_rows) == {count}
-    assert curve.train_rmse.is_monotonic_decreasing and curve.train_rmse.min() <= 0.7 * spread
-    assert list(curve.index[curve.is_best]) == [curve.test_rmse.idxmin()]
+    for data_dir, result in run(claims.claims_boosting_curve, trees=trees):
+        curve = result.to_pandas()
+        moments = f"SELECT count(*), stddev(total_claims) FROM {LABELLED}"
+        ((count, spread),) = tuples(duck(data_dir, moments))
+        assert list(curve.tree_count) == list(range(1, 16))
+        assert set(curve.labelled_rows) == {count}
+        assert curve.train_rmse.is_monotonic_decreasing and curve.train_rmse.min() <= 0.7 * spread
+        assert list(curve.index[curve.is_best]) == [curve.test_rmse.idxmin()]
 
 
-def test_age_and_smoking_matter_most(spark, sample_data):
-    ranked = claims.claims_feature_importance(spark, sample_data).toPandas()
-    ranked = ranked.sort_values("feature_rank")
-    assert list(ranked.feature_rank) == [1, 2, 3, 4, 5]
-    assert set(ranked.feature[:2]) == {"age", "smoker_encoded"}
-    assert ranked.mape_increase.is_monotonic_decreasing and ranked.base_mape.nunique() == 1
+def test_age_and_smoking_matter_most(run):
+    for data_dir, result in run(claims.claims_feature_importance):
+        ranked = result.to_pandas().sort_values("feature_rank")
+        assert list(ranked.feature_rank) == [1, 2, 3, 4, 5]
+        assert set(ranked.feature[:2]) == {"age", "smoker_encoded"}
+        assert ranked.mape_increase.is_monotonic_decreasing and ranked.base_mape.nunique() == 1
 
 
 def test_grid_search_ranks_candidates_and_registers_the_best(spark, small_data, store, store_dir):
@@ -102,14 +113,14 @@ def test_training_goes_from_raw_clients_to_a_registered_model(spark, small_data,
     assert "cross-validated" in store.models.find(claims.MODEL_NAME).remark
 
 
-def test_batch_prediction_covers_each_change_once(spark, sample_data):
-    result = claims.claims_batch_predict(spark, sample_data).toArrow()
-    names = (*claims.MODEL_INPUTS, claims.LABEL)
-    doubles = ", ".join(f"{name}::DOUBLE AS {name}" for name in names)
-    feed = encoded("policyholder_feed", "policyholders")
-    expected = duck(sample_data, f"SELECT DISTINCT change_id, {doubles} FROM {feed}")
-    assert_same(result.drop(PREDICTION), expected)
-    assert_halves_the_error(result.to_pandas(), sample_data)
+def test_batch_prediction_covers_each_change_once(run):
+    for data_dir, result in run(claims.claims_batch_predict):
+        names = (*claims.MODEL_INPUTS, claims.LABEL)
+        doubles = ", ".join(f"{name}::DOUBLE AS {name}" for name in names)
+        feed = encoded("policyholder_feed", "policyholders")
+        expected = duck(data_dir, f"SELECT DISTINCT change_id, {doubles} FROM {feed}")
+        assert_same(result.drop(PREDICTION), expected)
+        assert_halves_the_error(result.to_pandas(), data_dir)
 
 
 def test_missing_unseen_and_infinite_inputs_get_a_finite_prediction(spark, awkward_data):
@@ -143,21 +154,21 @@ def test_saved_versions_reload_intact(spark, small_data):
     assert means == pytest.approx([mean_claim(small_data)] * 3, rel=0.15)
 
 
-def test_trees_beat_the_mean_on_new_clients(spark, sample_data):
-    result = claims.model_version_comparison(spark, sample_data).toArrow()
-    expected = f"""
+def test_trees_beat_the_mean_on_new_clients(run):
+    baseline = """
         WITH newest AS (
             SELECT * FROM policyholder_feed WHERE id NOT IN (SELECT id FROM policyholders)
             QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1
         )
-        SELECT segment, count(*) AS client_count,
-               avg(abs(1 - {mean_claim(sample_data)} / total_claims)) AS v1_mape
+        SELECT segment, count(*) AS client_count, avg(abs(1 - {mean} / total_claims)) AS v1_mape
         FROM (SELECT *, unnest(['all', if(smoker = 'yes', 'smoker', 'other')]) AS segment
               FROM newest)
         WHERE isfinite(total_claims) AND total_claims <> 0 GROUP BY ALL"""
-    assert_same(result.select(range(3)), duck(sample_data, expected))
-    overall = result.to_pandas().set_index("segment").loc["all"]
-    assert overall.winner == "v2" and overall.v2_mape <= 0.6 * overall.v1_mape
+    for data_dir, result in run(claims.model_version_comparison):
+        expected = duck(data_dir, baseline.format(mean=mean_claim(data_dir)))
+        assert_same(result.select(range(3)), expected)
+        overall = result.to_pandas().set_index("segment").loc["all"]
+        assert overall.winner == "v2" and overall.v2_mape <= 0.6 * overall.v1_mape
 
 
 def test_streamed_predictions_equal_batch_predictions(spark, small_data, store, store_dir):
