@@ -167,10 +167,11 @@ def _count_by_sorting() -> str:
 
 def _runs(pairs: str) -> str:
     """Cut a sorted array of structs into arrays that share a ``key``."""
+    # Members are fetched by index, because each call of slice would copy the whole array.
     is_start = f"NOT (get({pairs}, _at - 1).key <=> get({pairs}, _at).key)"
     return _let(
         _starts=f"filter(sequence(0, size({pairs})), _at -> {is_start})",
         result=f"""transform(slice(_starts, 2, size(_starts)), (_end, _at) ->
-            slice({pairs}, _starts[_at] + 1, _end - _starts[_at])
+            transform(sequence(_starts[_at], _end - 1), _member -> {pairs}[_member])
         )""",
     )

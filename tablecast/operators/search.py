@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,8 @@ def search_patterns(rows: DataFrame, text: str, patterns: Sequence[str]) -> Data
     arguments, hits = {}, []
     for number, pattern in enumerate(dict.fromkeys(patterns)):
         arguments[f"given{number}"] = pattern
-        arguments[f"like{number}"] = "%" + _fold_pattern(pattern).replace("\\", "\\\\") + "%"
-        hits.append(f"if(_folded LIKE :like{number}, :given{number}, NULL)")
+        arguments[f"regex{number}"] = _as_regex(_fold_pattern(pattern))
+        hits.append(f"if(_folded RLIKE :regex{number}, :given{number}, NULL)")
     found = f"array_compact(CAST(array({', '.join(hits)}) AS array<string>))"
     return rows.sparkSession.sql(
         f"SELECT * EXCEPT (_folded), explode({found}) AS pattern FROM {{rows}}",
@@ -27,6 +28,17 @@ def search_patterns(rows: DataFrame, text: str, patterns: Sequence[str]) -> Data
     )
 
 
+def _as_regex(pattern: str) -> str:
+    """A regex that commits to the first match of each piece between ``%`` signs.
+
+    ``LIKE`` would try every match of every piece, which takes quadratic time in a long text.
+    """
+    *leading, last = (".".join(map(re.escape, piece.split("_"))) for piece in pattern.split("%"))
+    if not leading:
+        return f"(?s){last}"
+    return r"(?s)\A" + "".join(f"(?>.*?{piece})" for piece in leading) + f".*?{last}"
+
+
 # Plain lower-casing turns İ into two characters and gives Σ two forms; both would spoil a match.
 def _fold_text(text: Column) -> Column:
     return F.replace(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))), F.lit("ς"), F.lit("σ"))

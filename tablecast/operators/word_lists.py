@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecast.functions import text as text_sql
@@ -69,8 +69,8 @@ class WordList:
         keys = [*self.sections, "term"]
         listed = self.table.groupBy(keys).agg(F.max("value").alias("value"))
         found = join_lookup(used, listed, keys, spread_by=["_row"], how="inner")
-        entries = F.array(F.map_from_entries(F.collect_list(F.struct("term", "value"))))
-        per_row = found.groupBy("_row").agg(entries.alias(ENTRIES))
+        entries = F.collect_list(F.struct("term", "value"))
+        per_row = found.groupBy("_row").agg(_small_maps(entries).alias(ENTRIES))
         keyed = rows.withColumn("_row", F.struct(*row_id))
         return keyed.join(per_row, "_row", "left").drop("_row"), ENTRIES
 
@@ -86,6 +86,16 @@ class WordList:
         return constant_sql(_nested(entries, self.sections), data_type)
 
 
+def _small_maps(entries: Column) -> Column:
+    count = F.ceil(F.sqrt(F.size(entries)))
+
+    def one_map(number: Column) -> Column:
+        own = F.filter(entries, lambda entry: F.crc32(entry.term.cast("binary")) % count == number)
+        return F.map_from_entries(own)
+
+    return F.transform(F.sequence(F.lit(0), count - 1), one_map)
+
+
 def _nested(entries: list[dict[str, Any]], sections: Sequence[str]) -> dict | list:
     if not sections:
         maps = [{} for _ in range(len(entries) // _TERMS_PER_MAP + 1)]

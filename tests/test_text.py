@@ -101,6 +101,10 @@ def test_sql_functions_take_literals_variables_and_each_other(spark, enricher):
         ("a\\b", [1]),
         ("x_y", [2, 3]),
         ("x%y", [2, 3, 4]),
+        ("%%1_1%-%", [0]),
+        ("y%x", []),
+        (".", []),
+        ("", [0, 1, 2, 3, 4, 5]),
         ("οδοσ", [5]),
     ],
 )
@@ -109,6 +113,11 @@ def test_patterns_are_values_with_two_wildcards(spark, pattern, matching):
     assert column(search_patterns(rows, "text", [pattern, pattern]), "id") == matching
 
 
+def test_a_long_text_with_many_false_starts_is_searched_to_its_end(spark):
+    rows = texts(spark, "wait " * 200_000, "wait " * 200_000 + "minutes")
+    assert column(search_patterns(rows, "text", ["wait%minutes"]), "id") == [1]
+
+
 def test_embeddings_ignore_case_and_punctuation_at_any_size(spark):
     rows = texts(spark, "Good seats", "good...  SEATS!", "?", None)
     first, second, *missing = column(embed(rows, "text", dimensions=1024), "embedding")
