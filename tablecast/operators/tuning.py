@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecast.functions.draws import random_bits, uniform_int, weighted_choice
@@ -27,7 +27,7 @@ from tablecast.session import run_concurrently
 _TUNABLE = ("learning_rate", "n_estimators", "max_depth")
 
 # Values are shuffled within random blocks of about this many rows.
-_SHUFFLE_BLOCK_ROWS = 20_000
+_SHUFFLE_BLOCK_ROWS = 1_000
 
 
 def random_split(
@@ -76,32 +76,15 @@ def grid_search(
     """
     if not set(grid) <= set(_TUNABLE):
         raise ValueError(f"only {_TUNABLE} can be tuned, not {sorted(set(grid) - set(_TUNABLE))}")
-    spark, label, fold = rows.sparkSession, F.col(trees.label), F.col("_fold")
     candidates = [replace(trees, **dict(zip(grid, values))) for values in product(*grid.values())]
-    most_trees = max(candidate.n_estimators for candidate in candidates)
-    largest = {candidate: replace(candidate, n_estimators=most_trees) for candidate in candidates}
-
     folded = rows.withColumn("_fold", uniform_int(0, folds - 1, key, seed, "fold"))
-    # A percentage error is an absolute error weighted by 1 / |label|, times the mean weight.
-    scorable, weight = folded.where(is_finite(label) & (label != 0)), 1 / F.abs(label)
-    mean_weights = dict(scorable.groupBy(fold).agg(F.avg(weight.cast("double"))).collect())
-    if len(mean_weights) < max(folds, 2):
-        raise ValueError(f"each of at least two folds needs a row with a non-zero {trees.label}")
     training = TrainingSet.prepare(trees, folded, keep=["_fold"])
+    errors = _held_out_errors(candidates, training, folded, folds)
 
-    def held_out_errors(run: tuple[BoostedTrees, int]) -> list[float]:
-        settings, held_out = run
-        model = training.fit(settings, where=fold != held_out)
-        errors = staged_errors(model, scorable.where(fold == held_out), "absolute", weight)
-        return [error * mean_weights[held_out] for error in errors]
+    def merit(candidate: BoostedTrees) -> tuple[float, ...]:
+        return fmean(errors[candidate]), *(getattr(candidate, name) for name in _TUNABLE)
 
-    runs = list(product(dict.fromkeys(largest.values()), range(folds)))
-    curves = dict(zip(runs, run_concurrently(spark, held_out_errors, runs)))
-    errors = {
-        candidate: [curves[fitted, number][candidate.n_estimators - 1] for number in range(folds)]
-        for candidate, fitted in largest.items()
-    }
-    ranked = sorted(errors, key=lambda c: (fmean(errors[c]), *(getattr(c, n) for n in _TUNABLE)))
+    ranked = sorted(errors, key=merit)
     scores = [
         {
             **{name: getattr(candidate, name) for name in grid},
@@ -112,9 +95,35 @@ def grid_search(
         }
         for rank, candidate in enumerate(ranked, start=1)
     ]
-    best = ranked[0]
-    table = spark.createDataFrame(pa.Table.from_pylist(scores))
-    return SearchResult(best, training.fit(best), table)
+    table = rows.sparkSession.createDataFrame(pa.Table.from_pylist(scores))
+    return SearchResult(ranked[0], training.fit(ranked[0]), table)
+
+
+def _held_out_errors(
+    candidates: Sequence[BoostedTrees], training: TrainingSet, folded: DataFrame, folds: int
+) -> dict[BoostedTrees, list[float]]:
+    """Each candidate's percentage error on each fold, when fitted on the other folds."""
+    label, fold = F.col(candidates[0].label).cast("double"), F.col("_fold")
+    # A percentage error is an absolute error weighted by 1 / |label|, times the mean weight.
+    scorable, weight = folded.where(is_finite(label) & (label != 0)), 1 / F.abs(label)
+    mean_weights = dict(scorable.groupBy(fold).agg(F.avg(weight)).collect())
+    if len(mean_weights) < max(folds, 2):
+        raise ValueError("each of at least two folds needs a row with a non-zero label")
+
+    def error_by_tree_count(run: tuple[BoostedTrees, int]) -> list[float]:
+        settings, held_out = run
+        model = training.fit(settings, where=fold != held_out)
+        errors = staged_errors(model, scorable.where(fold == held_out), "absolute", weight)
+        return [error * mean_weights[held_out] for error in errors]
+
+    most_trees = max(candidate.n_estimators for candidate in candidates)
+    largest = {candidate: replace(candidate, n_estimators=most_trees) for candidate in candidates}
+    runs = list(product(dict.fromkeys(largest.values()), range(folds)))
+    curves = dict(zip(runs, run_concurrently(folded.sparkSession, error_by_tree_count, runs)))
+    return {
+        candidate: [curves[fitted, number][candidate.n_estimators - 1] for number in range(folds)]
+        for candidate, fitted in largest.items()
+    }
 
 
 def boosting_curve(model: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
@@ -137,41 +146,50 @@ def boosting_curve(model: PipelineModel, train: DataFrame, test: DataFrame) -> D
 def permutation_importance(
     trees: BoostedTrees, model: PipelineModel, rows: DataFrame, key: Sequence[str], seed: int = 0
 ) -> DataFrame:
-    """Per input ``feature``: how much the ``base_mape`` rises when its values are shuffled.
+    """Per input ``feature``: the ``mape_increase`` over ``base_mape`` when its values are shuffled.
 
-    Rows are dealt into random blocks and put in random order, and each takes its neighbour's value.
-    That permutes a column without sorting the table. All inputs are scored in one pass.
+    ``feature_rank`` starts with the largest increase. All inputs are scored in one pass.
     """
-    labelled = rows.where(is_finite(F.col(trees.label)))
-    last_block = labelled.count() // _SHUFFLE_BLOCK_ROWS
-    block = Window.partitionBy(uniform_int(0, last_block, key, seed, "block"))
-    in_turn = block.orderBy(random_bits(key, seed, "shuffle"))
-    own = F.struct(*trees.inputs)
-    neighbour = F.coalesce(F.lead(own).over(in_turn), F.first(own).over(in_turn))
 
-    feature = F.col("_feature")
-    variants = labelled.select(trees.label, own.alias("_own"), neighbour.alias("_other"))
-    variants = variants.withColumn("_feature", F.explode(F.lit(["", *trees.inputs])))
-    variants = variants.withColumns(
-        {
-            name: F.when(feature == name, F.col("_other")[name]).otherwise(F.col("_own")[name])
-            for name in trees.inputs
-        }
-    )
+    def error(shuffled: str | None) -> Column:
+        label = F.when(F.col("_shuffled").eqNullSafe(shuffled), F.col(trees.label))
+        return mape(label, F.col(trees.output))
 
-    def error_without(name: str):
-        return mape(F.when(feature == name, F.col(trees.label)), F.col(trees.output))
-
-    gains = [
-        F.struct((error_without("") - error_without(name)).alias("gain"), F.lit(name).alias("name"))
+    outcomes = [
+        F.struct(
+            (error(None) - error(name)).alias("order"),
+            F.lit(name).alias("feature"),
+            (error(name) - error(None)).alias("mape_increase"),
+        )
         for name in trees.inputs
     ]
-    ranked = model.transform(variants).agg(
-        error_without("").alias("base_mape"), F.sort_array(F.array(*gains)).alias("gains")
+    ranked = model.transform(_shuffled_variants(trees, rows, key, seed)).agg(
+        error(None).alias("base_mape"), F.sort_array(F.array(*outcomes)).alias("outcomes")
+    )
+    return ranked.select("base_mape", F.posexplode("outcomes")).select(
+        "col.feature", "base_mape", "col.mape_increase", (F.col("pos") + 1).alias("feature_rank")
     )
-    return ranked.select("base_mape", F.posexplode("gains")).select(
-        F.col("col.name").alias("feature"),
-        "base_mape",
-        (0 - F.col("col.gain")).alias("mape_increase"),
-        (F.col("pos") + 1).alias("feature_rank"),
+
+
+def _shuffled_variants(
+    trees: BoostedTrees, rows: DataFrame, key: Sequence[str], seed: int
+) -> DataFrame:
+    """Each labelled row as it is, and once per input with that ``_shuffled`` input changed.
+
+    Rows are dealt into random blocks and put in random order, and each takes its neighbour's value.
+    That permutes a column without numbering the whole table.
+    """
+    labelled = rows.where(is_finite(F.col(trees.label)))
+    last_block = labelled.count() // _SHUFFLE_BLOCK_ROWS
+    block = Window.partitionBy(uniform_int(0, last_block, key, seed, "block"))
+    in_turn = block.orderBy(random_bits(key, seed, "shuffle"))
+    inputs = F.struct(*trees.inputs)
+    neighbour = F.coalesce(F.lead(inputs).over(in_turn), F.first(inputs).over(in_turn))
+
+    shuffled, other = F.col("_shuffled"), F.col("_neighbour")
+    values = {n: F.when(shuffled == n, other[n]).otherwise(F.col(n)) for n in trees.inputs}
+    return (
+        labelled.select(trees.label, *trees.inputs, neighbour.alias("_neighbour"))
+        .withColumn("_shuffled", F.explode(F.lit([None, *trees.inputs])))
+        .withColumns(values)
     )

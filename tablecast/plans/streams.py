@@ -195,7 +195,8 @@ def stream_claims_scoring(
         model = claims.fit_claims_pipeline(read_input(spark, data_dir, "policyholders"))
         store.models.save(model_name, model, claims.RAW_INPUTS, "v1")
     version_name = store.models.find(model_name).version_name
-    changes = drop_resent(stream_input(spark, data_dir, "policyholder_feed"), "change_id")
+    feed = stream_input(spark, data_dir, "policyholder_feed")
+    changes = drop_resent(feed.drop("first_name", "last_name", "received_at"), "change_id")
     predictions = store.models.apply(changes, model_name, version_name).select(
         "change_id",
         "id",

@@ -84,7 +84,9 @@ def await_all(*queries: StreamingQuery) -> None:
 
 def _lacks(table: Table, batch_id: int) -> bool:
     last = table.last_batch()
-    return last is None or last < batch_id
+    if last is not None and last > batch_id:
+        raise RuntimeError(f"{table.name} is ahead of its stream; was the checkpoint removed?")
+    return last != batch_id
 
 
 def _start(

@@ -47,6 +47,7 @@ def test_the_first_version_is_the_default_until_changed(spark, store):
     store.models.save("level", mean_model(rows, "y"), ["y"], remark="all rows")
     store.models.save("level", mean_model(rows.where("y > 2"), "y"), ["y"], remark="large rows")
     assert store.models.apply(rows, "level").first().prediction == 2
+    assert store.models.listing().where("is_default").first().version_name == "v1"
     store.models.set_default("level", "v2")
     assert store.models.apply(rows, "level").first().prediction == 3
     with pytest.raises(LookupError):

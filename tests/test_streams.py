@@ -5,13 +5,14 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablecast.operators.boosting import mean_model
 from tablecast.plans import forecasts, offers_sql, streams, streams_sql
-from tablecast.sources.inputs import stream_input
+from tablecast.sources.inputs import read_input, stream_input
 from tablecast.sources.tables import Table
 from tablecast.streaming.resent import drop_resent
 from tablecast.streaming.sinks import append_to
 from tests.awkward_tables import TABLES, write, write_all
-from tests.helpers import assert_same, duck, tuples
+from tests.helpers import assert_same, duck, frame, tuples
 
 STREAMS = [
     (streams.stream_daily_ticket_totals, "ticket_sales", streams_sql.DAILY_TICKET_TOTALS),
@@ -92,6 +93,28 @@ def test_codes_stay_frozen_and_rejections_say_why(spark, tmp_path, store, store_
     assert sorted(row.reason for row in reasons.collect()) == expected
 
 
+def test_scoring_resumes_with_the_new_default_and_keeps_old_predictions(spark, tmp_path, store):
+    feed = TABLES["policyholder_feed"]
+    data_dir = write_all(tmp_path / "arriving", {"policyholder_feed": feed[:2]})
+    for version, claims in [("v1", 1.0), ("v2", 2.0)]:
+        model = mean_model(frame(spark, "y double", (claims,)), "y", "total_claims_prediction")
+        store.models.save("flat", model, [], version)
+        store.models.set_default("flat", version)
+        scored = streams.stream_claims_scoring(
+            spark, data_dir, store_dir=store.folder.path, model_name="flat"
+        )
+        write(data_dir, "policyholder_feed", feed)
+    found = tuples(scored.select("model_version", "total_claims_prediction"))
+    assert found == [("v1", 1)] * 2 + [("v2", 2)] * 4
+
+
+def test_a_table_that_is_ahead_of_its_stream_is_refused(spark, awkward_data, store):
+    table = store.table("saves")
+    table.append(read_input(spark, awkward_data, "offer_updates"), batch_id=5)
+    with pytest.raises(StreamingQueryException, match="ahead of its stream"):
+        append_to(stream_input(spark, awkward_data, "offer_updates"), table).awaitTermination()
+
+
 def test_without_forecasts_there_is_nothing_to_monitor(spark, tmp_path):
     recent = [row for row in TABLES["ticket_sales"] if row[2] and row[2] > date(2024, 6, 1)]
     data_dir = write_all(tmp_path / "arriving", {"ticket_sales": recent})
