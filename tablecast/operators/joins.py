@@ -38,15 +38,20 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "left",
     slice_rows: int = 2_000,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, splitting frequent keys.
 
     A key with more than ``slice_rows`` rows, null included, is cut into slices by a hash of the
     ``spread_by`` columns, and its lookup row is repeated once per slice. Spark's own skew handling
     does not apply when the lookup comes straight from an aggregation, as it usually does.
+    ``counted_in`` names a column of the lookup that already counts each key's rows.
     """
     key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("hash")).count()
+    if counted_in is None:
+        counts = rows.groupBy(key_hash.alias("hash")).count()
+    else:
+        counts = lookup.select(key_hash.alias("hash"), F.col(counted_in).alias("count"))
     hot = counts.where(F.col("count") > slice_rows).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     if not hot:
         return rows.join(lookup, list(keys), how)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -32,6 +34,21 @@ class Folder:
         """A child that no other run uses."""
         return self / f"{prefix}{uuid.uuid4().hex}"
 
+    @contextmanager
+    def temporary(self, prefix: str = "") -> Iterator[Folder]:
+        """A new child for the length of a block, after which it is removed with its contents."""
+        child = self.fresh(prefix)
+        child._file_system.mkdirs(child._location)
+        try:
+            yield child
+        finally:
+            child._file_system.delete(child._location, True)
+
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system's scheme."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a folder here, rather than a file or nothing."""
         return self._file_system.isDirectory(self._location)

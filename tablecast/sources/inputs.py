@@ -66,7 +66,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """
     location = Folder(spark, str(data_dir)) / f"{name}.parquet"
     rows = spark.read.schema(SCHEMAS[name]).parquet(location.path)
-    return _spread(rows, location) if spread else rows
+    return spread_small(rows, location) if spread else rows
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -79,10 +79,11 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, spread: bool = F
     location = folder / f"{name}.parquet"
     # A file stream refuses a single file, but takes a glob that matches it.
     rows = reader.parquet((location if location.exists() else folder / f"{{{location.name}}}").path)
-    return _spread(rows, location) if spread else rows
+    return spread_small(rows, location) if spread else rows
 
 
-def _spread(rows: DataFrame, location: Folder) -> DataFrame:
+def spread_small(rows: DataFrame, location: Folder) -> DataFrame:
+    """Deal the ``rows`` read from ``location`` out over all cores if they are a few small files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     files, size = location.usage()
     return rows.repartition(cores) if files < cores and size < _SMALL_INPUT_BYTES else rows
