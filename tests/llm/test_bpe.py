@@ -16,6 +16,8 @@ from tablecast.llm.bpe import SPLIT_PATTERN, BytePairEncoding
 from tablecast.llm.bpe.codec import Codec
 from tests.helpers import duck, frame
 
+ALPHABET = " \n\t\r\x1c\x85\xa0\u2003'stlrev1٣é\u0301世😀!\x00"
+
 
 def library_encoder(encoding):
     options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": encoding.ranks, "special_tokens": {}}
@@ -42,7 +44,7 @@ def codec(encoding):
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.lists(st.text(" \n\t\r\x1c\x85\xa0\u2003'stlrev1٣é\u0301世😀!\x00"), min_size=1, max_size=30))
+@given(st.lists(st.text(ALPHABET), min_size=1, max_size=30))
 def test_any_mix_of_spaces_and_scripts(codec, expected_ids, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == [expected_ids(text) for text in texts]

@@ -3,8 +3,6 @@
 import random
 import re
 
-import pytest
-
 from tablecast.llm.substrings import RepeatMatcher, remove_repeats
 from tests.helpers import frame
 from tests.llm.corpus import unique_words
