@@ -19,8 +19,8 @@ def node_features(forest: Forest) -> Features:
 
 
 def as_rows(features: Features, nodes: np.ndarray) -> np.ndarray:
-    """One row of features for each of ``nodes``."""
-    return np.array([values[nodes] for values in features.values()], np.float32).T
+    """One row of features for each of ``nodes``, too coarse for a tree to single out tiny ones."""
+    return np.array([values[nodes] for values in features.values()], np.float32).round(2).T
 
 
 def _markup(forest: Forest) -> Features:
@@ -44,9 +44,9 @@ def _subtree(forest: Forest, known: Features) -> Features:
     headline = known["is_headline"] & (2 * prose > chars)
     holds_headline = forest.below(headline)
 
-    # Furniture words on a wrapper of the headline or of an article describe the page's layout.
+    # Furniture words on a wrapper of the headline, an article or everything describe the layout.
     holds_article = (known["holds_content_landmark"] > 0) & (known["comment_word"] == 0)
-    wraps = (holds_headline > 0) | holds_article
+    wraps = (holds_headline > 0) | holds_article | (chars == forest.per_page(chars, np.maximum))
     set_aside = forest.above((forest.hints & FURNITURE_BITS > 0) & ~wraps) > 0
     free_prose = forest.below((own_chars - forest.link_chars) * ~set_aside)
     paragraphs = forest.among_children(prose * (known["is_paragraph"] | known["is_text"]))
@@ -77,12 +77,14 @@ def _position(forest: Forest, known: Features) -> Features:
     core = (known["paragraph_mass"] == 1) & ~known["set_aside"]
     holds_core = forest.below(core) > 0
     holds_headline = known["holds_headline"] > 0
+    is_plain = (forest.hints == 0) & (known["link_density"] < 0.5) & ~known["is_container"]
     return {
         "depth": forest.above(np.ones(len(forest))),
         "prose_before": before,
         "prose_after": 1 - before - known["share_of_page"],
         "holds_core": holds_core,
         "within_core": forest.above(core),
+        "plain_text_of_core": core[forest.parents] & is_plain,
         "steps_from_core": forest.above(~holds_core),
         "steps_from_headline": forest.above(~holds_headline),
         "levels_above_core": _levels_above(forest, holds_core),

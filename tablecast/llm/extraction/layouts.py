@@ -49,6 +49,8 @@ class _Layout:
     def page(self) -> str:
         if self._chance(0.05):
             return self._article_text()
+        if self._chance(0.05) and max(self._semantic, self._named) == 1:
+            return self._menu() + self._maybe(0.4, self._sidebar) + self._footer()
         column = self._maybe(0.2, self._menu) + self._maybe(0.3, self._advert)
         column += self._part("article", self._article_text() + self._maybe(0.15, self._comments))
         column += self._maybe(0.25, self._sidebar) + self._maybe(0.45, self._comments)
@@ -94,7 +96,7 @@ class _Layout:
         return self._random.choice(choices)() if self._chance(0.25) else self._paragraph(length)
 
     def _paragraph(self, length: int) -> str:
-        text = self._words(length)
+        text = self._words(6 if self._chance(0.1) else length)
         text += self._maybe(0.25, lambda: self._some(3, lambda: self._link(15) + self._words(30)))
         return self._main("div" if self._chance(0.12) else "p", text)
 

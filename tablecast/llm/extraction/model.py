@@ -25,6 +25,8 @@ from tablecast.session import cached
 # The sample is bounded, so a fixed number of tasks suits it, and makes the fit repeatable.
 _FITTING_TASKS = 4
 
+_TREE_SETTINGS = {"maxDepth": 6, "minInstancesPerNode": 10, "stepSize": 0.4, "seed": 0}
+
 
 @dataclass(frozen=True)
 class ExtractionModel:
@@ -38,9 +40,9 @@ class ExtractionModel:
         pages: DataFrame,
         html_col: str = "html",
         max_pages: int = 300,
-        composed_pages: int = 2_000,
-        nodes_per_page: int = 24,
-        n_trees: int = 30,
+        composed_pages: int = 1_500,
+        nodes_per_page: int = 16,
+        n_trees: int = 20,
     ) -> ExtractionModel:
         """Learn from a sample of ``max_pages`` of ``pages``, and ``composed_pages`` known layouts.
 
@@ -57,7 +59,7 @@ class ExtractionModel:
 
         rows = found.union(known).select(array_to_vector("row").alias("features"), "label")
         with cached(rows):
-            model = GBTClassifier(maxIter=n_trees, maxDepth=6, stepSize=0.3, seed=0).fit(rows)
+            model = GBTClassifier(maxIter=n_trees, **_TREE_SETTINGS).fit(rows)
         return cls(Trees.of(spark, model))
 
     def extract(self, html: Column | str) -> Column:
