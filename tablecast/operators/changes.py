@@ -10,19 +10,15 @@ from pyspark.sql import functions as F
 from tablecast.operators.joins import join_lookup
 
 
-def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: str | None = None
-) -> DataFrame:
-    """Each key's last row by the ``order`` columns and, if named, the ``count`` of its rows.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's last row by the ``order`` columns.
 
     This is an aggregation, not a window: a frequent key shrinks to one row in each task before the
     shuffle, and it also works on a stream.
     """
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    counted = [count] if count else []
-    grouped = rows.groupBy(*keys).agg(latest, *[F.count("*").alias(name) for name in counted])
-    return grouped.select(*keys, "_latest.*", *counted)
+    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
 
 
 def update_where(
@@ -68,16 +64,16 @@ def update_by_key(
     return result.drop("_change")
 
 
-def upsert(rows: DataFrame, changes: DataFrame, key: str, origin: str | None = None) -> DataFrame:
+def outdated(rows: DataFrame, changes: DataFrame, key: str, row_id: str) -> DataFrame:
+    """The ``rows`` that :func:`update_by_key` would really change, with their new values."""
+    values = F.struct(*[name for name in changes.columns if name != key])
+    updated = update_by_key(rows.withColumn("_before", values), changes, key, row_id)
+    return updated.where(values != F.col("_before")).drop("_before")
+
+
+def upsert(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Replace or add whole records by ``key``, which is unique on both sides.
 
-    ``origin`` names a column that says ``kept``, ``updated`` or ``inserted`` for each record.
     Unlike a full outer join, this lets Spark leave the records unshuffled when the changes are few.
     """
-    kept, changed = rows.join(changes, key, "anti"), changes.select(rows.columns)
-    if origin is None:
-        return changed.unionByName(kept)
-    known = rows.select(key, F.lit("updated").alias(origin))
-    changed = changed.join(known, key, "left").fillna({origin: "inserted"})
-    merged = changed.unionByName(kept.withColumn(origin, F.lit("kept")))
-    return merged.select(*rows.columns, origin)
+    return changes.select(rows.columns).unionByName(rows.join(changes, key, "anti"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 
 from tablecast.functions.literals import constant
 from tablecast.operators.ordering import with_sorted_position
+from tablecast.sources.scratch import written
 
 # A table within both limits is small enough to become a constant of the query plan.
 MAX_INLINE_ROWS = 20_000
@@ -67,6 +68,23 @@ def join_lookup(
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 
+def join_sized_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    max_broadcast_rows: int = 500_000,
+) -> DataFrame:
+    """Left join to a ``lookup`` of fixed-width columns, which is computed once and counted.
+
+    A short one is broadcast, so ``rows`` are not shuffled; otherwise see :func:`join_lookup`.
+    """
+    lookup = written(lookup)
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    return join_lookup(rows, lookup, keys, spread_by)
+
+
 def fan_out(rows: DataFrame, choices: DataFrame, max_inline: int = MAX_INLINE_ROWS) -> DataFrame:
     """Repeat every row once per choice, such as each question to ask or each model to try.
 

@@ -12,7 +12,7 @@ from tablecast.functions.numbers import guarded_mape, is_finite, mape
 from tablecast.operators import statistics
 from tablecast.operators.changes import latest_per_key, upsert
 from tablecast.operators.encoding import OrdinalEncoder, code_shifts, fit_steps
-from tablecast.operators.joins import join_lookup
+from tablecast.operators.joins import join_sized_lookup
 from tablecast.sources.inputs import read_input
 from tablecast.sources.store import Store
 
@@ -55,24 +55,38 @@ def encoded_clients(
     return fit_encoder(clients, columns).transform(clients)
 
 
-def apply_feed(clients: DataFrame, feed: DataFrame, origin: str | None = None) -> DataFrame:
-    """``clients`` after each id's latest change has replaced or added its whole record."""
-    latest = latest_per_key(feed.where(F.col("id").isNotNull()), ["id"], CHANGE_ORDER)
-    return upsert(clients.select(*CLIENT_COLUMNS), latest, "id", origin)
+def merged_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw clients after each id's latest change has replaced or added its whole record."""
+    changes = _latest_changes(read_input(spark, data_dir, "policyholder_feed"))
+    return upsert(read_input(spark, data_dir, "policyholders"), changes, "id")
 
 
-def merged_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw clients with the whole feed applied."""
-    feed = read_input(spark, data_dir, "policyholder_feed")
-    return apply_feed(read_input(spark, data_dir, "policyholders"), feed)
+def load_clients(store: Store, clients: DataFrame) -> None:
+    """Add to the stored client table those of the raw ``clients`` that it lacks."""
+    unchanged = {
+        "origin": F.lit("kept"),
+        "changed_at": F.lit(None).cast("timestamp_ntz"),
+        "change_id": F.lit(None).cast("bigint"),
+    }
+    store.table(CLIENT_TABLE).add_absent(clients.withColumns(unchanged), "id")
 
 
 def merge_feed(store: Store, feed: DataFrame) -> DataFrame:
-    """Apply ``feed`` to the stored client table, and set aside the changes that name no client."""
-    store.table("client_feed_quarantine").upsert(
-        feed.where(F.col("id").isNull()).distinct(), keys=["change_id"]
-    )
-    return store.table(CLIENT_TABLE).rewrite(lambda clients: apply_feed(clients, feed, "origin"))
+    """Apply ``feed`` to the stored client table, and set aside the changes that name no client.
+
+    A record remembers its last change, so an older one never wins, whichever feed brings it. Only
+    the records that change are written.
+    """
+    table, order = store.table(CLIENT_TABLE), F.struct(*CHANGE_ORDER)
+    without_id = feed.where(F.col("id").isNull()).distinct()
+    store.table("client_feed_quarantine").add_absent(without_id, "change_id")
+
+    stored = table.read().select("id", "origin", order.alias("last_change"))
+    origin = F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted")
+    changes = _latest_changes(feed).join(stored, "id", "left")
+    newer = changes.where(F.coalesce(order > F.col("last_change"), F.lit(True)))
+    table.upsert(newer.select(*CLIENT_COLUMNS, origin.alias("origin"), *CHANGE_ORDER), ["id"])
+    return table.read().drop(*CHANGE_ORDER)
 
 
 def encode_table(
@@ -112,7 +126,7 @@ def policyholder_merge(
     Changes without an id go to the table ``client_feed_quarantine``.
     """
     store = Store(spark, store_dir)
-    store.table(CLIENT_TABLE).start_from(read_input(spark, data_dir, "policyholders"))
+    load_clients(store, read_input(spark, data_dir, "policyholders"))
     return merge_feed(store, read_input(spark, data_dir, "policyholder_feed"))
 
 
@@ -133,7 +147,7 @@ def scheduled_feature_rebuild(
     In a new store, the features are first built from the clients as they were before the feed.
     """
     store = Store(spark, store_dir)
-    store.table(CLIENT_TABLE).start_from(read_input(spark, data_dir, "policyholders"))
+    load_clients(store, read_input(spark, data_dir, "policyholders"))
     if not store.table(FEATURE_TABLE).exists():
         rebuild_features(store)
     merge_feed(store, read_input(spark, data_dir, "policyholder_feed"))
@@ -212,7 +226,7 @@ def claims_baseline_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = labelled.withColumn("group", F.struct("smoker_encoded", "age"))
     means = labelled.groupBy("group").agg(F.avg(claims).alias("group_mean"))
     return (
-        join_lookup(labelled, means, ["group"], spread_by=["id"])
+        join_sized_lookup(labelled, means, ["group"], spread_by=["id"])
         .groupBy("smoker_encoded")
         .agg(
             F.count("*").alias("row_count"),
@@ -221,3 +235,7 @@ def claims_baseline_mape(spark: SparkSession, data_dir: str) -> DataFrame:
             mape(claims, predicted).alias("mape_nonzero"),
         )
     )
+
+
+def _latest_changes(feed: DataFrame) -> DataFrame:
+    return latest_per_key(feed.where(F.col("id").isNotNull()), ["id"], CHANGE_ORDER)

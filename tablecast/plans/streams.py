@@ -18,9 +18,9 @@ from tablecast.plans.cinema import (
     BUSINESS_DATE,
     CALENDAR,
     CINEMA_SERIES,
+    HOLIDAY_FEATURE,
     TICKET_TYPES,
     daily_tickets,
-    holiday_feature,
     is_sale,
 )
 from tablecast.plans.forecasts import WITH_HOLIDAYS, run_forecast_job
@@ -29,12 +29,11 @@ from tablecast.plans.reviews import ENRICHED_COLUMNS, ReviewEnricher
 from tablecast.sources.inputs import read_input, stream_input
 from tablecast.sources.schemas import conform
 from tablecast.sources.store import Store
-from tablecast.streaming.resent import drop_resent
-from tablecast.streaming.sinks import append_to, await_all, upsert_into
+from tablecast.streaming.sinks import accumulate_into, append_to, await_all, upsert_into
 
 _SERIES_DAY = [*CINEMA_SERIES, "ticket_date"]
 
-# In this order, the totals that one night's postings change lie together in the state store.
+# One night's postings span few days, so the date narrows down the totals that they can change.
 _DAY_FIRST = ["ticket_date", *CINEMA_SERIES]
 
 # A posting is late if it arrives this many days after its date, or more.
@@ -54,22 +53,22 @@ def stream_daily_ticket_totals(
     )
     postings = stream_input(spark, data_dir, "ticket_sales").withColumn("reason", reason)
     is_accepted = F.col("reason").isNull()
-    rejected = drop_resent(postings.where(~is_accepted), "posting_id")
-    totals = (
-        drop_resent(postings.where(is_accepted).drop("reason"), "posting_id")
-        .groupBy(_DAY_FIRST)
-        .agg(
-            F.count("*").alias("posting_count"),
-            F.count_if(F.datediff("loaded_at", day) >= _LATE_DAYS).alias("late_count"),
-            F.sum("qty").alias("qty"),
-            F.sum("total_amount").alias("total_amount"),
-        )
-        .select(*_SERIES_DAY, "posting_count", "late_count", "qty", "total_amount")
-    )
+    amounts = {
+        "posting_count": F.lit(1),
+        "late_count": (F.datediff("loaded_at", day) >= _LATE_DAYS).cast("int"),
+        "qty": F.col("qty"),
+        "total_amount": F.col("total_amount"),
+    }
+    accepted = postings.where(is_accepted).withColumns(amounts).drop("reason", "loaded_at")
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(_SERIES_DAY).agg(*[F.sum(name).alias(name) for name in amounts])
+
     table = store.table("daily_ticket_totals")
+    quarantine = store.table("daily_ticket_totals_quarantine")
     await_all(
-        upsert_into(totals, table, _SERIES_DAY),
-        append_to(rejected, store.table("daily_ticket_totals_quarantine")),
+        accumulate_into(accepted, table, _DAY_FIRST, totals, once_by="posting_id"),
+        append_to(postings.where(~is_accepted), quarantine, once_by="posting_id"),
     )
     return table.read()
 
@@ -86,7 +85,7 @@ def stream_forecast_monitor(
     if not expected.exists():
         history = daily_tickets(read_input(spark, data_dir, "ticket_sales"), today)
         run_forecast_job(
-            store, "monitored_tickets", history, WITH_HOLIDAYS, split, features=holiday_feature()
+            store, "monitored_tickets", history, WITH_HOLIDAYS, split, features=HOLIDAY_FEATURE
         )
     qty = F.col("qty")
     status = (
@@ -99,15 +98,13 @@ def stream_forecast_monitor(
         .where(is_sale(today) & split.is_predicting(F.col("ticket_date")))
         .select("posting_id", *_SERIES_DAY, qty)
     )
-    checked = (
-        drop_resent(sales, "posting_id")
-        .groupBy(_DAY_FIRST)
-        .agg(F.sum(qty).alias("qty"))
-        .join(expected.read(), _SERIES_DAY)
-        .withColumn("status", status)
-    )
+
+    def checked(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(_SERIES_DAY).agg(F.sum(qty).alias("qty"))
+        return totals.join(expected.read(), _SERIES_DAY).withColumn("status", status)
+
     table = store.table("forecast_monitor")
-    await_all(upsert_into(checked, table, _SERIES_DAY))
+    await_all(accumulate_into(sales, table, _DAY_FIRST, checked, once_by="posting_id"))
     return table.read()
 
 
@@ -129,11 +126,17 @@ def stream_current_offers(
     saves = (
         stream_input(spark, data_dir, "offer_updates")
         .where(F.col("name").isNotNull())
-        .select("name", "update_id", "saved_at", "offer")
+        .withColumns({"save": F.col("update_id"), "update_count": F.lit(1)})
     )
+
+    def current(rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct("update_id", "saved_at", "offer"), F.struct(*SAVE_ORDER))
+        count = F.sum("update_count").alias("update_count")
+        by_name = rows.groupBy("name").agg(latest.alias("latest"), count)
+        return by_name.select("name", "latest.*", "update_count")
+
     table = Store(spark, store_dir).table("current_offers")
-    current = latest_per_key(drop_resent(saves, "update_id"), ["name"], SAVE_ORDER, "update_count")
-    await_all(upsert_into(current, table, ["name"]))
+    await_all(accumulate_into(saves, table, ["name"], current, once_by="save"))
     return table.read()
 
 
@@ -147,10 +150,10 @@ def stream_policyholder_upsert(
     changes = feed.where(has_id).select(*clients.CLIENT_COLUMNS, "change_id", "changed_at")
     table = store.table("current_clients")
     table.start_from(conform(read_input(spark, data_dir, "policyholders"), changes.schema))
-    without_id = drop_resent(feed.where(~has_id), "change_id")
+    quarantine = store.table("current_clients_quarantine")
     await_all(
         upsert_into(latest_per_key(changes, ["id"], clients.CHANGE_ORDER), table, ["id"]),
-        append_to(without_id, store.table("current_clients_quarantine")),
+        append_to(feed.where(~has_id), quarantine, once_by="change_id"),
     )
     return table.read()
 
@@ -171,11 +174,13 @@ def stream_feature_refresh(
     for name, code in zip(clients.CATEGORY_COLUMNS, clients.CODE_COLUMNS):
         reason = reason.when(F.col(code) == clients.UNSEEN_CODE, f"unseen {name}")
 
-    changes = drop_resent(stream_input(spark, data_dir, "policyholder_feed"), "change_id")
+    changes = stream_input(spark, data_dir, "policyholder_feed")
     encoded = store.models.apply(changes, "stream_encoder").withColumn("reason", reason)
     features = ["change_id", "id", "changed_at", *clients.NUMERIC_COLUMNS, *clients.CODE_COLUMNS]
     table, quarantine = store.table("feature_changes"), store.table("feature_changes_quarantine")
-    await_all(append_to(encoded, table, quarantine, per_batch=lambda rows: rows.select(features)))
+    await_all(
+        append_to(encoded, table, quarantine, lambda rows: rows.select(features), "change_id")
+    )
     return table.read()
 
 
@@ -184,7 +189,7 @@ def stream_claims_scoring(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    model_name: str = "predict_claims_from_records",
+    model_name: str = claims.RECORD_MODEL_NAME,
 ) -> DataFrame:
     """Predict claims for client records as they arrive, with the model's default version.
 
@@ -192,12 +197,10 @@ def stream_claims_scoring(
     """
     store = Store(spark, store_dir)
     if model_name not in store.models.names():
-        model = claims.fit_claims_pipeline(read_input(spark, data_dir, "policyholders"))
-        store.models.save(model_name, model, claims.RAW_INPUTS, "v1")
+        claims.register_claims_pipeline(store, data_dir, model_name)
     version_name = store.models.find(model_name).version_name
     feed = stream_input(spark, data_dir, "policyholder_feed")
-    changes = drop_resent(feed.drop("first_name", "last_name", "received_at"), "change_id")
-    predictions = store.models.apply(changes, model_name, version_name).select(
+    predictions = store.models.apply(feed, model_name, version_name).select(
         "change_id",
         "id",
         F.lit(version_name).alias("model_version"),
@@ -205,5 +208,5 @@ def stream_claims_scoring(
         claims.PREDICTION,
     )
     table = store.table("claims_predictions")
-    await_all(append_to(predictions, table))
+    await_all(append_to(predictions, table, once_by="change_id"))
     return table.read()

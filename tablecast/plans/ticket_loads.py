@@ -139,11 +139,12 @@ def ticket_qty_update_where(
 ) -> DataFrame:
     """Fill missing quantities in the stored postings from the amount and the list price.
 
-    Filled rows are marked ``estimated``. Refunds and ticket types without a price are left alone.
+    New postings are added first. Filled rows are marked ``estimated``. Refunds and ticket types
+    without a price are left alone.
     """
     postings = read_input(spark, data_dir, "ticket_sales").drop("loaded_at")
     table = Store(spark, store_dir).table("tickets")
-    table.start_from(postings.withColumn("estimated", F.lit(False)))
+    table.add_absent(postings.withColumn("estimated", F.lit(False)), "posting_id")
     amount, price = F.col("total_amount"), rule_value("price")
     return table.update(
         F.col("qty").isNull() & (amount >= 0) & price.isNotNull(),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -22,8 +21,6 @@ from tablecast.sources.inputs import read_input
 from tablecast.sources.registry import Version
 from tablecast.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 FEATURE_DATASET = "client_features"
 CLIENT_DATASET = "clients"
 
@@ -32,9 +29,7 @@ def snapshot_features(store: Store, run_time: datetime | None = None) -> Version
     """Freeze the feature table, without ids and names, as a version named after the run's time."""
     run_time = run_time or datetime.now(timezone.utc)
     features = store.table(FEATURE_TABLE).read().drop(*IDENTITY_COLUMNS)
-    version = store.datasets.save(FEATURE_DATASET, features, f"v{run_time:%Y-%m-%d_%H-%M-%S}")
-    log.info("stored datasets: %s", store.datasets.names())
-    return version
+    return store.datasets.save(FEATURE_DATASET, features, f"v{run_time:%Y-%m-%d_%H-%M-%S}")
 
 
 def feature_dataset_snapshot(
@@ -47,7 +42,9 @@ def feature_dataset_snapshot(
     """Encode the clients and freeze their features as an immutable dataset version."""
     store = Store(spark, store_dir)
     encode_table(store, read_input(spark, data_dir, "policyholders"), FEATURE_TABLE)
-    return store.datasets.read(FEATURE_DATASET, snapshot_features(store, run_time).version_name)
+    version = snapshot_features(store, run_time)
+    store.record_versions("dataset")
+    return store.datasets.read(FEATURE_DATASET, version.version_name)
 
 
 def dataset_read_version(

@@ -13,7 +13,7 @@ from itertools import count
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,10 +21,18 @@ from tablecast.functions.names import checked_name, version_label
 from tablecast.sources.files import Folder, Revisions
 
 _VERSION_SCHEMA = (
-    "kind string, name string, version_name string, created_on timestamp, remark string"
+    "kind string, name string, version_name string, created_on timestamp, remark string, "
+    "item_count bigint"
 )
 _DEFAULT_SCHEMA = "name string, version_name string, revision bigint"
 
+Clock = Callable[[], datetime]
+
+
+def utc_now() -> datetime:
+    """The clock by which versions are stamped, unless a store is given another."""
+    return datetime.now(timezone.utc)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -40,9 +48,10 @@ class Version:
 class Registry:
     """All stored objects of one kind. An object's first version is its default until changed."""
 
-    def __init__(self, folder: Folder, kind: str):
+    def __init__(self, folder: Folder, kind: str, clock: Clock = utc_now):
         self.folder = folder
         self.kind = kind
+        self._clock = clock
 
     def names(self) -> list[str]:
         """The objects that have a finished version."""
@@ -68,10 +77,14 @@ class Registry:
         defaults = self._defaults(name)
         defaults.publish(defaults.latest(), name=name, version_name=version_name)
 
-    def listing(self) -> DataFrame:
-        """Every finished version with its creation time, remark, label and default flag."""
-        versions = self._read_manifests("versions", _VERSION_SCHEMA)
-        choices = self._read_manifests("defaults", _DEFAULT_SCHEMA)
+    def listing(self, name: str | None = None) -> DataFrame:
+        """The finished versions of one object or of all, with their labels and default flags.
+
+        ``item_count`` holds a version's rows, fitted series or, if they were noted, training rows.
+        """
+        names = self.folder.names() if name is None else [checked_name(name)]
+        versions = self._read_manifests(names, "versions", _VERSION_SCHEMA)
+        choices = self._read_manifests(names, "defaults", _DEFAULT_SCHEMA)
         chosen, first = F.max_by("version_name", "revision"), F.min_by("version_name", "created_on")
         defaults = (
             versions.unionByName(choices, allowMissingColumns=True)
@@ -90,21 +103,23 @@ class Registry:
         version_name: str | None,
         remark: str | None,
         details: dict[str, Any],
-        write: Callable[[str], None],
+        write: Callable[[str], int | None],
     ) -> Version:
+        """Have ``write`` fill a fresh folder and count its items, then publish the version."""
         taken = set(self.version_names(name))
         if version_name is None:
             version_name = next(f"v{n}" for n in count(len(taken) + 1) if f"v{n}" not in taken)
         if checked_name(version_name) in taken:
             raise FileExistsError(f"{self.kind} {name!r} already has a version {version_name!r}")
         content = self._contents(name).fresh()
-        write(content.path)
+        item_count = write(content.path)
         manifest = {
             "kind": self.kind,
             "name": name,
             "version_name": version_name,
-            "created_on": datetime.now(timezone.utc).isoformat(timespec="microseconds"),
+            "created_on": self._clock().astimezone(timezone.utc).isoformat("T", "microseconds"),
             "remark": remark,
+            "item_count": item_count,
             "folder": content.name,
             "details": details,
         }
@@ -117,8 +132,8 @@ class Registry:
             raise LookupError(f"there is no {self.kind} {name!r}")
         return min(manifests, key=lambda manifest: manifest["created_on"])["version_name"]
 
-    def _read_manifests(self, subfolder: str, schema: str) -> DataFrame:
-        folders = [self.folder / name / subfolder for name in self.folder.names()]
+    def _read_manifests(self, names: Sequence[str], subfolder: str, schema: str) -> DataFrame:
+        folders = [self.folder / name / subfolder for name in names]
         paths = [folder.path for folder in folders if folder.exists()]
         return self.folder.spark.read.schema(schema).json(paths)
 
@@ -141,11 +156,18 @@ class DatasetRegistry(Registry):
         rows: DataFrame,
         version_name: str | None = None,
         remark: str | None = None,
+        counted: Column | None = None,
         **details: Any,
     ) -> Version:
-        """Freeze ``rows`` as a new version, creating the dataset if need be."""
+        """Freeze ``rows`` as a new version. Its items are the ``counted`` rows, or else all."""
+
+        def write(path: str) -> int:
+            rows.write.parquet(path)
+            saved = self.folder.spark.read.schema(rows.schema).parquet(path)
+            return (saved if counted is None else saved.where(counted)).count()
+
         details["schema"] = rows.schema.jsonValue()
-        return self._add(name, version_name, remark, details, rows.write.parquet)
+        return self._add(name, version_name, remark, details, write)
 
     def read(self, name: str, version_name: str | None = None) -> DataFrame:
         """The rows of one version; they do not depend on the tables they came from."""
@@ -164,9 +186,15 @@ class ModelRegistry(Registry):
         inputs: Sequence[str],
         version_name: str | None = None,
         remark: str | None = None,
+        training_rows: int | None = None,
     ) -> Version:
         """Register ``model``, which reads the columns ``inputs``, as a new version."""
-        return self._add(name, version_name, remark, {"inputs": list(inputs)}, model.save)
+
+        def write(path: str) -> int | None:
+            model.save(path)
+            return training_rows
+
+        return self._add(name, version_name, remark, {"inputs": list(inputs)}, write)
 
     def load(self, name: str, version_name: str | None = None) -> PipelineModel:
         """The fitted pipeline of one version."""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablecast.functions.literals import quoted
 from tablecast.functions.names import checked_name
 from tablecast.session import shared_folder
 from tablecast.sources.files import Folder
-from tablecast.sources.registry import DatasetRegistry, ModelRegistry
+from tablecast.sources.registry import Clock, DatasetRegistry, ModelRegistry, utc_now
 from tablecast.sources.tables import Table
 
 
@@ -19,20 +21,32 @@ class Store:
     The folder is the whole state: any session that can reach it finds the same objects.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, clock: Clock = utc_now):
         self.spark = spark
         if root is None:
             self.folder = Folder(spark, shared_folder(spark)).fresh("store-")
         else:
             self.folder = Folder(spark, str(root))
-        self.datasets = DatasetRegistry(self.folder / "datasets", "dataset")
-        self.forecasts = DatasetRegistry(self.folder / "forecasts", "forecast")
-        self.models = ModelRegistry(self.folder / "models", "model")
+        self.datasets = DatasetRegistry(self.folder / "datasets", "dataset", clock)
+        self.forecasts = DatasetRegistry(self.folder / "forecasts", "forecast", clock)
+        self.models = ModelRegistry(self.folder / "models", "model", clock)
 
     def table(self, name: str, declared: StructType | None = None) -> Table:
         """The table called ``name``, whether or not it exists yet."""
         return Table(self.folder / "tables" / checked_name(name), declared)
 
+    def versions(self, kind: str | None = None, name: str | None = None) -> DataFrame:
+        """The stored versions of datasets, forecasts and models, or of one ``kind`` or ``name``."""
+        registries = {each.kind: each for each in (self.datasets, self.forecasts, self.models)}
+        if kind is not None and kind not in registries:
+            raise ValueError(f"kind must be one of {list(registries)}, not {kind!r}")
+        chosen = registries.values() if kind is None else [registries[kind]]
+        return reduce(DataFrame.union, [registry.listing(name) for registry in chosen])
+
+    def record_versions(self, kind: str) -> None:
+        """Keep the present :meth:`versions` of one kind as the table ``<kind>_versions``."""
+        self.table(f"{kind}_versions").replace(self.versions(kind))
+
     def register_views(self) -> None:
         """Make every table, as it stands now, available to ``spark.sql`` under its name."""
         for name in self.table_names():

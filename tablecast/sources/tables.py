@@ -4,20 +4,32 @@ Spark cannot overwrite Parquet that it is reading, and a failed overwrite loses
 each write goes to a fresh folder under ``data/``, and a small manifest that lists the table's
 current folders is published last. A run that fails leaves the table as it was, and a reader keeps
 the rows it started with. Nothing is ever deleted here; see :meth:`Table.unused_folders`.
+
+A write costs in proportion to what it changes. An update rewrites only the files that hold an
+affected row and lists the old ones as retired, and small folders are merged without the large ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tablecast.operators.changes import latest_per_key, update_where
+from tablecast.operators.changes import latest_per_key, outdated, update_by_key, update_where
 from tablecast.sources.files import Folder, Manifest, Revisions
 from tablecast.sources.schemas import conform
+from tablecast.sources.scratch import scratch_tables
+
+Change = Callable[[DataFrame], DataFrame]
+
+# A table merges its newest folders once it has this many beside the first.
+MAX_PENDING = 15
+
+_FILE_NAME = "_metadata.file_name"
 
 
 class Table:
@@ -61,50 +73,85 @@ class Table:
             self._replace({}, rows, self.declared)
         return self
 
+    def add_absent(self, rows: DataFrame, key: str) -> Table:
+        """Add those of ``rows`` that the table lacks, creating it if need be.
+
+        Rows with one ``key`` are copies, and the table gets as many of them as ``rows`` has.
+        """
+        if not self.exists():
+            return self.start_from(rows)
+        with scratch_tables(self.folder.spark) as keep:
+            lacking = keep(rows.select(key).exceptAll(self.read().select(key)))
+            if not lacking.isEmpty():
+                absent = rows.join(lacking, key, "semi").dropDuplicates([key])
+                upsert_keys = self._revisions.latest().get("keys")
+                self._add(absent.join(lacking, key), None, upsert_keys, MAX_PENDING)
+        return self
+
+    def add_column(self, field: StructField) -> None:
+        """Declare a further column, null in all present rows, unless the table has it."""
+        manifest = self._revisions.latest()
+        schema = StructType.fromJson(manifest["schema"])
+        if field.name not in schema.names:
+            self._revisions.publish(manifest, schema=schema.add(field).jsonValue())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._replace(self._revisions.latest(), rows, self.declared)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def rewrite(self, change: Change, affected: Change | None = None) -> DataFrame:
         """Replace the rows by ``change`` of them; fail rather than undo a write made meanwhile.
 
-        Columns that stay keep their declared type, default and need for a value.
+        ``affected`` filters out the rows that a row-by-row ``change`` would leave as they are.
+        Files without an affected row are then neither passed to ``change`` nor written.
         """
         manifest = self._revisions.latest()
-        rows = change(self._rows(manifest))
-        stored = {field.name: field for field in StructType.fromJson(manifest["schema"])}
-        fields = [stored.get(field.name, field) for field in rows.schema.toNullable()]
-        return self._replace(manifest, rows, StructType(fields))
+        current, schema = self._rows(manifest), StructType.fromJson(manifest["schema"])
+        if affected is None or manifest.get("keys"):
+            return self._replace(manifest, change(current), schema)
+
+        located = affected(current.withColumn("_file", F.col(_FILE_NAME)))
+        files = [name for (name,) in located.select("_file").distinct().collect()]
+        changed = conform(change(current.where(F.col(_FILE_NAME).isin(files))), schema)
+        if not files:
+            return current
+        return self._rows(self._publish(manifest, manifest["folders"], self._write(changed), files))
 
     def update(self, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
         """``UPDATE ... SET assignments WHERE condition``. If no row matches, nothing is written."""
-        current = self.read()
-        if current.where(condition).isEmpty():
-            return update_where(current, condition, assignments)
-        return self.rewrite(lambda rows: update_where(rows, condition, assignments))
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        return self.rewrite(
+            lambda rows: update_where(rows, condition, assignments),
+            affected=lambda rows: rows.where(condition),
+        )
+
+    def update_from(self, changes: DataFrame, key: str, row_id: str) -> DataFrame:
+        """Give the rows the values of the change with their ``key``; see :func:`update_by_key`."""
+        return self.rewrite(
+            lambda rows: update_by_key(rows, changes, key, row_id),
+            affected=lambda rows: outdated(rows, changes, key, row_id),
+        )
+
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, max_pending: int = MAX_PENDING
+    ) -> None:
         """Add ``rows`` by column name, recording the id of the batch they came in, if any."""
-        self._add(rows, batch_id, keys=None)
+        self._add(rows, batch_id, None, max_pending)
 
     def upsert(
         self,
         rows: DataFrame,
         keys: Sequence[str],
         batch_id: int | None = None,
-        max_pending: int = 50,
+        max_pending: int = MAX_PENDING,
     ) -> None:
         """Replace or add ``rows`` by ``keys``, which are unique in them and in the table.
 
-        Only ``rows`` are written, and reads let a key's newest row win. The table is rewritten once
-        more than ``max_pending`` upserts have gathered.
+        Only ``rows`` are written, and reads let a key's newest row win.
         """
-        manifest = self._add(rows, batch_id, list(keys))
-        if len(manifest["folders"]) - 1 > max_pending:
-            self.compact()
+        self._add(rows, batch_id, list(keys), max_pending)
 
     def compact(self) -> None:
-        """Gather the rows of many appends or upserts in one folder, to keep reads quick."""
+        """Gather all rows in one folder, without retired files or replaced records."""
         self.rewrite(lambda rows: rows)
 
     def folders(self) -> list[str]:
@@ -120,25 +167,63 @@ class Table:
         if not manifest:
             raise LookupError(f"there is no table at {self.folder.path}")
         reader = self.folder.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        paths = [(self._data / name).path for name in manifest["folders"]]
-        if manifest.get("keys") and len(paths) > 1:
-            return _overlay([reader.parquet(path) for path in paths], manifest["keys"])
-        return reader.parquet(*paths)
+        retired = manifest.get("retired")
+
+        def scan(*folders: str) -> DataFrame:
+            rows = reader.parquet(*[(self._data / name).path for name in folders])
+            return rows.where(~F.col(_FILE_NAME).isin(retired)) if retired else rows
+
+        if manifest.get("keys") and len(manifest["folders"]) > 1:
+            return _overlay([scan(name) for name in manifest["folders"]], manifest["keys"])
+        return scan(*manifest["folders"])
 
     def _replace(self, manifest: Manifest, rows: DataFrame, schema: StructType | None) -> DataFrame:
-        folders = [self._write(conform(rows, schema) if schema else rows)]
+        folder = self._write(conform(rows, schema) if schema else rows)
         schema = schema or rows.schema.toNullable()
-        changed = {"schema": schema.jsonValue(), "folders": folders, "keys": None}
-        return self._rows(self._revisions.publish(manifest, **changed))
+        return self._rows(self._publish(manifest, [], folder, schema=schema.jsonValue(), keys=None))
 
-    def _add(self, rows: DataFrame, batch_id: int | None, keys: list[str] | None) -> Manifest:
+    def _add(
+        self, rows: DataFrame, batch_id: int | None, keys: list[str] | None, max_pending: int
+    ) -> None:
         manifest = self.create(rows.schema.toNullable())._revisions.latest()
         if manifest.get("keys") not in (None, keys):
             raise ValueError(f"table {self.name} takes upserts by {manifest['keys']}")
         folder = self._write(conform(rows, StructType.fromJson(manifest["schema"])))
-        changed = {"folders": [*manifest["folders"], folder], "keys": keys}
-        if batch_id is not None:
-            changed["batch_id"] = batch_id
+        batch = {} if batch_id is None else {"batch_id": batch_id}
+        manifest = self._publish(manifest, manifest["folders"], folder, keys=keys, **batch)
+        if len(manifest["folders"]) - 1 > max_pending:
+            self._merge_newest(manifest)
+
+    def _merge_newest(self, manifest: Manifest) -> None:
+        """Merge from the first folder that is no larger than all later ones together.
+
+        A folder thus at least doubles whenever it is rewritten, which can happen only a few times.
+        """
+        folders = manifest["folders"]
+        sizes = [(self._data / name).usage()[1] for name in folders]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        first = next(outgrown, len(folders) - 2)
+        merged = self._write(self._rows({**manifest, "folders": folders[first:]}))
+        self._publish(manifest, folders[:first], merged)
+
+    def _publish(
+        self,
+        manifest: Manifest,
+        kept: Sequence[str],
+        added: str,
+        retiring: Sequence[str] = (),
+        **changed: Any,
+    ) -> Manifest:
+        """Put the ``kept`` folders and the ``added`` one in force. A wholly retired folder goes."""
+        gone = {*manifest.get("retired", ()), *retiring}
+        folders, retired = [], []
+        for folder in kept:
+            names = (self._data / folder).names() if gone else []
+            files = {name for name in names if name.endswith(".parquet")}
+            if not files or not files <= gone:
+                folders.append(folder)
+                retired.extend(sorted(files & gone))
+        changed |= {"folders": [*folders, added], "retired": retired}
         return self._revisions.publish(manifest, **changed)
 
     def _write(self, rows: DataFrame) -> str:

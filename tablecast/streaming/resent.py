@@ -1,28 +1,32 @@
-"""Counting a resent row once, however late and however often it comes."""
+"""Counting a resent row once, however late and however often it comes.
+
+The ids that were seen are a column of a stored table, not stream state. Ids mostly arrive in order,
+so Parquet's statistics let a batch skip all files outside its own range of ids.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecast.sources.tables import Table
 
-def drop_resent(stream: DataFrame, row_id: str) -> DataFrame:
-    """Keep one row per integer ``row_id``, whose rows are copies. Filter and select first.
 
-    A streaming ``dropDuplicates`` has no partial step, so a row that is resent in a loop would
-    flood one task. Copies are therefore thinned out within each Arrow batch before the shuffle.
-    """
+def unseen(batch: DataFrame, row_id: str, tables: Iterable[Table]) -> DataFrame:
+    """One row for each ``row_id`` of ``batch`` that is in none of ``tables``."""
+    distinct = batch.distinct()
+    seen = [table.read().select(row_id) for table in tables if table.folders()]
+    if not seen:
+        return distinct
+    return distinct.join(in_range_of(reduce(DataFrame.union, seen), batch, row_id), row_id, "anti")
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch[row_id].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch if len(first) == batch.num_rows else batch.take(first)
 
-    # The state store sorts keys by their bytes. Big-endian, ids that arrive together lie together.
-    key = F.unhex(F.lpad(F.hex(row_id), 16, "0"))
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    return thinned.withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
+def in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The ``stored`` rows whose ``column`` is null or within the range that ``batch`` spans."""
+    value = F.col(column)
+    ends = batch.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
+    low, high = (F.lit(end).cast(batch.schema[column].dataType) for end in ends)
+    return stored.where(value.between(low, high) | value.isNull())

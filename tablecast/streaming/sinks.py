@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablecast.session import cached, default_settings, is_single_machine
 from tablecast.sources.tables import Table
+from tablecast.streaming.resent import in_range_of, unseen
 
 # No row is ever too late, so state is never dropped; it belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -31,12 +32,14 @@ def append_to(
     table: Table,
     quarantine: Table | None = None,
     per_batch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    once_by: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Start appending ``stream`` to ``table``, passing each batch through ``per_batch``.
 
     With a ``quarantine``, rows whose ``reason`` column is not null go there instead, as they are.
-    The query takes what has arrived and ends, or runs on with a batch ``every`` so often, such as
+    ``once_by`` names an id that the tables keep, and whose rows are copies that count once. The
+    query takes what has arrived and ends, or runs on with a batch ``every`` so often, such as
     ``"1 minute"``.
     """
 
@@ -46,6 +49,8 @@ def append_to(
         return per_batch(batch)
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        if once_by is not None:
+            batch = unseen(batch, once_by, filter(None, (table, quarantine)))
         if quarantine is None or not _lacks(quarantine, batch_id):
             table.append(accepted(batch), batch_id)
             return
@@ -71,6 +76,41 @@ def upsert_into(
     return _start(stream, "update", table.create(stream.schema.toNullable()), upsert, every)
 
 
+def accumulate_into(
+    stream: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    once_by: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start keeping totals by ``keys`` of a stream whose rows count once per ``once_by`` id.
+
+    ``combine`` reduces rows to one per key. It is given the new rows, without their id, together
+    with the stored rows of their keys, so it must be able to add up its own results. Put first the
+    key of which a batch spans the narrowest range.
+    """
+    seen = Table(table.folder / "seen")
+    columns = stream.drop(once_by).columns
+
+    def accumulate(batch: DataFrame, batch_id: int) -> None:
+        with cached(unseen(batch, once_by, [seen])) as new:
+            if _lacks(table, batch_id):
+                rows = new.select(columns)
+                if table.folders():
+                    touched = new.select(F.struct(*keys).alias("_key")).distinct()
+                    stored = in_range_of(table.read(), new, keys[0]).select(columns)
+                    is_touched = F.struct(*keys) == F.col("_key")
+                    rows = rows.union(stored.join(touched, is_touched, "semi"))
+                table.upsert(combine(rows), keys, batch_id)
+            # The ids come last, so that a batch that is replayed finds the same rows new.
+            seen.append(new.select(once_by).sortWithinPartitions(once_by), batch_id)
+
+    no_rows = stream.sparkSession.createDataFrame([], stream.schema).select(columns)
+    table.create(combine(no_rows).schema.toNullable())
+    return _start(stream, "append", seen, accumulate, every)
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until every query has ended. If one fails, stop the others and raise its error."""
     try:

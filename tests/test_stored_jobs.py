@@ -30,7 +30,7 @@ def test_a_second_run_changes_no_record(spark, awkward_data, store, store_dir, j
     def run():
         result = job(spark, awkward_data, store_dir=store_dir)
         stored = [store.table(name).read() for name in store.table_names()]
-        return [rows.drop("origin").toArrow() for rows in (result, *stored)]
+        return [rows.toArrow() for rows in (result, *stored)]
 
     for first, second in zip(run(), run(), strict=True):
         assert_same(second, first)
@@ -119,6 +119,12 @@ def test_scans_are_filtered_and_pruned(spark, small_data, settings, job, pushed,
     assert pushed in plan and f"{unread}#" not in plan
 
 
+def test_the_baseline_broadcasts_its_means_and_shuffles_no_clients(spark, small_data, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(clients.claims_baseline_mape(spark, small_data))
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_the_time_split_follows_the_clock_by_default(spark, small_data):
     today = datetime.combine(date.today(), datetime.min.time())
     tickets.publish_time_split(read_input(spark, small_data, "ticket_sales"))

@@ -9,7 +9,6 @@ from tablecast.operators.boosting import mean_model
 from tablecast.plans import forecasts, offers_sql, streams, streams_sql
 from tablecast.sources.inputs import read_input, stream_input
 from tablecast.sources.tables import Table
-from tablecast.streaming.resent import drop_resent
 from tablecast.streaming.sinks import append_to
 from tests.awkward_tables import TABLES, write, write_all
 from tests.helpers import assert_same, duck, frame, tuples
@@ -69,8 +68,8 @@ def test_resuming_loses_and_repeats_nothing(spark, tmp_path, store, monkeypatch,
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, store):
     data_dir, table = write_all(tmp_path / "arriving", {}), store.table("saves")
-    saves = drop_resent(stream_input(spark, data_dir, "offer_updates"), "update_id")
-    query = append_to(saves, table, every="100 milliseconds")
+    saves = stream_input(spark, data_dir, "offer_updates")
+    query = append_to(saves, table, once_by="update_id", every="100 milliseconds")
     try:
         for count in (1, 3):
             write(data_dir, "offer_updates", TABLES["offer_updates"][:count] * 500)

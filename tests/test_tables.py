@@ -2,11 +2,13 @@
 
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablecast.sources.schemas import conform, declare
+from tablecast.sources.scratch import scratch_tables
 from tablecast.sources.store import Store
 from tests.helpers import frame, tuples
 
@@ -122,3 +124,46 @@ def test_upserts_write_only_changes_until_they_are_folded_in(spark, store):
     assert folder_counts == [2, 3, 1, 2, 3] and table.last_batch() == 5
     with pytest.raises(ValueError, match="takes upserts"):
         table.append(frame(spark, columns, (1, 1)))
+
+
+def test_an_update_rewrites_only_the_files_that_it_changes(spark, store):
+    rows = spark.range(400, numPartitions=4).withColumn("value", F.lit(0))
+    table = store.table("numbers").start_from(rows)
+    (original,) = table.folders()
+    table.update(F.col("id") == 7, {"value": F.lit(1)})
+    table.update_from(frame(spark, "id long, value int", (8, 2), (300, 0)), "id", "id")
+
+    first, rewritten = table.folders()
+    assert first == original and spark.read.parquet(rewritten).count() == 100
+    expected = {**dict.fromkeys(range(400), 0), 7: 1, 8: 2}
+    assert sorted(tuples(table.read())) == list(expected.items())
+    table.compact()
+    assert sorted(tuples(table.read())) == list(expected.items()) and len(table.folders()) == 1
+
+
+@pytest.mark.parametrize("keys", [None, ["id"]], ids=["appends", "upserts"])
+def test_small_writes_are_merged_without_the_large_folder(spark, store, keys):
+    table = store.table("numbers").start_from(spark.range(-100_000, 0, numPartitions=1))
+    (large,) = table.folders()
+    for number in range(12):
+        rows = spark.range(number, number + 1, numPartitions=1)
+        if keys:
+            table.upsert(rows, keys, max_pending=3)
+        else:
+            table.append(rows, max_pending=3)
+        assert len(table.folders()) <= 4 and table.folders()[0] == large
+    assert sorted(tuples(table.read().where("id >= 0"))) == [(n,) for n in range(12)]
+
+
+def test_absent_rows_are_added_as_often_as_they_came(spark, store):
+    table = store.table("numbers")
+    for ids in ([1, 1, 2], [1, 1, 2, 2, 3, 3], [3]):
+        table.add_absent(frame(spark, "id int", *zip(ids)), "id")
+    assert tuples(table.read()) == list(zip([1, 1, 2, 2, 3, 3])) and len(table.folders()) == 2
+
+
+def test_scratch_tables_are_removed_after_their_block(spark):
+    with scratch_tables(spark) as keep:
+        (file,) = keep(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
