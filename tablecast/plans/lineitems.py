@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from time import perf_counter
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +15,8 @@ from tablecast.sources.store import Store
 RUN_LOG = "run_log"
 
 _RUN_LOG_TABLE = """
-    method string not null, table_name string not null, define_seconds decimal(12,4),
-    transform_seconds decimal(12,4), write_seconds decimal(12,4), total_seconds decimal(12,4),
-    records_written bigint not null, logged_at timestamp not null
+    method string not null, table_name string not null, records_written bigint not null,
+    logged_at timestamp not null
 """
 
 Frame = TypeVar("Frame")
@@ -35,58 +32,31 @@ def lineitem_total_price(
 ) -> DataFrame:
     """Copy the line items, save them with their total price, and log how many were written."""
     store = Store(spark, store_dir)
-    copy = store.table("lineitems")
-    copy.replace(read_input(spark, data_dir, "lineitem"))
-
-    def add_total(items: DataFrame) -> DataFrame:
-        return items.withColumn("l_total_price", total_price(items))
-
-    return _logged_run(store, "dataframe_api", "lineitems_with_total", copy.read, add_total)
+    items = store.table("lineitems").replace(read_input(spark, data_dir, "lineitem"))
+    priced = items.withColumn("l_total_price", total_price(items))
+    return _save_and_log(store, "dataframe_api", "lineitems_with_total", priced)
 
 
 def lineitem_total_price_row_pos(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Add the total price in pandas syntax, and save the line items with their row index."""
-
-    def numbered_items() -> DataFrame:
-        # The pandas API's own default index would cache the whole table in order to number it.
-        return with_stored_position(read_input(spark, data_dir, "lineitem"), "row_pos")
-
-    def add_total(items: DataFrame) -> DataFrame:
-        frame = items.pandas_api(index_col="row_pos")
-        frame["l_total_price"] = total_price(frame)
-        return frame.to_spark(index_col="row_pos")
-
-    store = Store(spark, store_dir)
-    return _logged_run(store, "pandas_api", "lineitems_with_position", numbered_items, add_total)
-
-
-def _logged_run(
-    store: Store,
-    method: str,
-    table_name: str,
-    define: Callable[[], DataFrame],
-    transform: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Replace a table, then append its row count and the time of each step to the run log."""
-    started = perf_counter()
-    source = define()
-    defined = perf_counter()
-    result = transform(source)
-    transformed = perf_counter()
-    written = store.table(table_name).replace(result)
-    finished = perf_counter()
-
-    entry = written.agg(
+    # The pandas API's own default index would cache the whole table in order to number it.
+    numbered = with_stored_position(read_input(spark, data_dir, "lineitem"), "row_pos")
+    items = numbered.pandas_api(index_col="row_pos")
+    items["l_total_price"] = total_price(items)
+    priced = items.to_spark(index_col="row_pos")
+    return _save_and_log(Store(spark, store_dir), "pandas_api", "lineitems_with_position", priced)
+
+
+def _save_and_log(store: Store, method: str, table_name: str, rows: DataFrame) -> DataFrame:
+    """Replace a table, then append its row count to the run log."""
+    saved = store.table(table_name).replace(rows)
+    entry = saved.agg(
         F.lit(method).alias("method"),
         F.lit(table_name).alias("table_name"),
-        F.lit(defined - started).alias("define_seconds"),
-        F.lit(transformed - defined).alias("transform_seconds"),
-        F.lit(finished - transformed).alias("write_seconds"),
-        F.lit(finished - started).alias("total_seconds"),
         F.count("*").alias("records_written"),
     )
     schema = declare(_RUN_LOG_TABLE, defaults={"logged_at": "current_timestamp()"})
     store.table(RUN_LOG, schema).append(entry)
-    return written
+    return saved
