@@ -6,12 +6,13 @@ Without a model the jobs are rehearsed: a stand-in returns each draft unchanged,
 says ``stand-in``.
 
 Answers are saved, so no prompt is paid for twice. They are checked before anything reaches the
-review table, because a model can be wrong and a review can try to give it orders.
+review table, because a model can be wrong and a review can try to give it orders. A reply that
+fails its check is asked for again in the next run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 from tablecast.backends import CompletionModel, keep_draft
 from tablecast.functions.nulls import all_present
 from tablecast.functions.templates import fill_template
-from tablecast.operators.changes import update_by_key
-from tablecast.operators.completion import SavedAnswers
+from tablecast.operators.saved_answers import INVALID_REPLY, SavedAnswers
 from tablecast.operators.text import extract_answers
 from tablecast.plans.offers import (
     CODE_PREFIX_LENGTH,
@@ -31,9 +31,15 @@ from tablecast.plans.offers import (
     needs_offer,
     states_terms,
 )
-from tablecast.plans.reviews import ENRICHED_COLUMNS, REVIEW_ID, ReviewEnricher, review_table
-from tablecast.session import materialize
+from tablecast.plans.reviews import (
+    ENRICHED_COLUMNS,
+    REVIEW_ID,
+    ReviewEnricher,
+    read_reviews,
+    review_table,
+)
 from tablecast.sources.inputs import read_input
+from tablecast.sources.scratch import written
 from tablecast.sources.store import Store
 from tablecast.sources.tables import Table
 
@@ -68,11 +74,12 @@ def language_model_enrichment(
     """Have a language model translate, score, summarise and question every named review.
 
     One row per such review, also kept as the table ``model_enrichment``. Those whose ``status`` is
-    ``ok`` are saved to the review table; the others are ``failed`` or ``invalid``.
+    ``ok`` are saved to the review table, which gains the column ``answers`` for this. The others
+    are ``failed``, or ``invalid`` if a result is missing or out of range or a question is left out.
     """
     store = Store(spark, store_dir)
-    reviews = review_table(store, data_dir)
-    named = reviews.read().where(all_present(["name", "review"]))
+    reviews = review_table(store, read_reviews(spark, data_dir))
+    named = reviews.read().where(all_present(["name", "review"])).drop("answers")
     questions = read_input(spark, data_dir, "review_questions")
     answer = F.struct("question_id", "question", "answer")
     answers = (
@@ -83,11 +90,18 @@ def language_model_enrichment(
     drafts = ReviewEnricher.from_inputs(spark, data_dir).enrich(named)
     drafts = drafts.join(answers, "review_id", "left")
 
-    fields = [*ENRICHED_COLUMNS, "answers"]
-    replies = _ask(store, model, model_name, drafts, _ENRICHMENT_TEMPLATE, fields)
-    is_valid = all_present(ENRICHED_COLUMNS) & F.col("sentiment").between(-1, 1)
-    results = store.table("model_enrichment").replace(_with_status(replies, is_valid))
-    _save_accepted(reviews, results, ENRICHED_COLUMNS)
+    def is_valid(reply: Column) -> Column:
+        has_texts = reply["review_en"].isNotNull() & reply["review_en_summary"].isNotNull()
+        answered = F.sort_array(reply["answers"]["question_id"])
+        return has_texts & reply["sentiment"].between(-1, 1) & answered.eqNullSafe(F.col("asked"))
+
+    fields, asked = [*ENRICHED_COLUMNS, "answers"], F.col("answers.question_id")
+    replies = _ask(
+        store, model, model_name, drafts, _ENRICHMENT_TEMPLATE, fields, is_valid, asked=asked
+    )
+    results = store.table("model_enrichment").replace(replies)
+    reviews.add_column(results.schema["answers"])
+    _save_accepted(reviews, results, fields)
     return results.withColumn("answers", F.to_json("answers"))
 
 
@@ -103,33 +117,39 @@ def language_model_offer_emails(
 
     ``model_name`` must be a listed completion model, and defaults to the first. One row per review
     asked about, also kept as the table ``model_offers``. An email is ``ok``, and is saved to the
-    review table, only if its discount fits its mood and it states that discount and a proper code.
+    review table, only if its discount fits its mood and it states a proper code, that discount
+    and no other.
     """
     model_name = _listed_model(spark, data_dir, model_name)
     store = Store(spark, store_dir)
-    reviews = review_table(store, data_dir)
-    mood, discount, code = F.col("mood"), F.col("discount"), F.col("offer_code")
+    reviews = review_table(store, read_reviews(spark, data_dir))
+    is_happy = F.col("discount") == HAPPY_DISCOUNT
     drafts = (
         ReviewEnricher.from_inputs(spark, data_dir)
         .score(reviews.read().where(needs_offer()))
         .withColumns(draft_offer(F.col("sentiment")))
-        .withColumn("mood", F.when(discount == HAPPY_DISCOUNT, "happy").otherwise("unhappy"))
+        .withColumn("mood", F.when(is_happy, "happy").otherwise("unhappy"))
     )
     fields, epoch = ["mood", "discount", "offer_code", "offer"], F.col("code_epoch")
-    replies = _ask(store, model, model_name, drafts, _OFFER_TEMPLATE, fields, epoch=epoch)
+    replies = _ask(
+        store, model, model_name, drafts, _OFFER_TEMPLATE, fields, _is_proper_email, epoch=epoch
+    )
+    results = store.table("model_offers").replace(replies)
+    _save_accepted(reviews, results, ["offer"])
+    return results
+
 
+def _is_proper_email(reply: Column) -> Column:
+    mood, discount, code = reply["mood"], reply["discount"], reply["offer_code"]
     due = F.when(mood == "happy", HAPPY_DISCOUNT).when(mood == "unhappy", UNHAPPY_DISCOUNT)
     ending = F.concat(F.col("epoch").cast("string"), F.lit(">"))
     prefix = F.left(code, F.length(code) - F.length(ending))
-    is_valid = (
+    return (
         (discount == due)
         & code.endswith(ending)
         & prefix.rlike(rf"\A<[A-Za-z0-9]{{1,{CODE_PREFIX_LENGTH}}}\z")
-        & states_terms(F.col("offer"), code, discount)
+        & states_terms(reply["offer"], code, discount)
     )
-    results = store.table("model_offers").replace(_with_status(replies, is_valid).drop("epoch"))
-    _save_accepted(reviews, results, ["offer"])
-    return results
 
 
 def _listed_model(spark: SparkSession, data_dir: str, wanted: str | None) -> str:
@@ -149,36 +169,35 @@ def _ask(
     drafts: DataFrame,
     template: str,
     fields: list[str],
+    is_valid: Callable[[Column], Column],
     **values: Column,
 ) -> DataFrame:
-    """Per review: ``values``, ``written_by``, the raw ``completion`` and the ``fields`` in it."""
+    """Per review: ``written_by``, the ``fields`` of a valid reply, and the ``status``.
+
+    The template and the check of a reply may both use the columns ``values``.
+    """
     if model is None:
         model, model_name = keep_draft, STAND_IN
     draft = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     prompt = fill_template(template, review=F.col("review"), draft=draft, **values)
-    prompts = drafts.withColumns({**values, "prompt": prompt})
-    prompts = materialize(prompts.select("review_id", *values, "prompt"))
+    requests = drafts.withColumns({**values, "model_name": F.lit(model_name), "prompt": prompt})
+    requests = written(requests.select("review_id", *values, "model_name", "prompt"))
 
-    answers = SavedAnswers(store.table("saved_replies"), model_name)
-    answers.complete_missing(prompts, F.col("prompt"), model)
     # Models like to wrap JSON in a code fence or a greeting.
     document = F.regexp_extract("completion", r"(?s)\{.*\}", 0)
     reply = F.from_json(document, drafts.select(fields).schema)
-    return answers.attach(prompts, F.col("prompt"), REVIEW_ID).select(
+    answers = SavedAnswers(store.table("saved_replies"))
+    passes = F.exists(F.array(reply), is_valid)
+    error = F.col("error")
+    status = F.when(error.isNull(), "ok").when(error == INVALID_REPLY, "invalid")
+    return answers.ask(requests, model, REVIEW_ID, passes, list(values)).select(
         "review_id",
-        *values,
-        F.lit(model_name).alias("written_by"),
-        "completion",
+        F.col("model_name").alias("written_by"),
         F.inline_outer(F.array(reply)),
+        status.otherwise("failed").alias("status"),
     )
 
 
-def _with_status(replies: DataFrame, is_valid: Column) -> DataFrame:
-    is_unanswered = F.col("completion").isNull()
-    status = F.when(is_valid, "ok").when(is_unanswered, "failed").otherwise("invalid")
-    return replies.withColumn("status", status).drop("completion")
-
-
 def _save_accepted(reviews: Table, results: DataFrame, columns: Sequence[str]) -> None:
     accepted = results.where(F.col("status") == "ok").select("review_id", *columns)
-    reviews.rewrite(lambda rows: update_by_key(rows, accepted, "review_id", "review_id"))
+    reviews.update_from(accepted, "review_id", "review_id")

@@ -29,3 +29,24 @@ SELECT conv_id, count(text) AS turn_count,
 FROM (SELECT DISTINCT * FROM conversations)
 GROUP BY conv_id
 """
+
+TEXT_TASK_REPLIES = """
+WITH calls AS (
+    SELECT review_id, 'translate' AS task, [task, review, lang, 'fr'] AS parts FROM customer_reviews
+    UNION ALL
+    SELECT review_id, task, [task, review]
+    FROM (SELECT *, unnest(['sentiment', 'summarize']) AS task FROM customer_reviews)
+    UNION ALL
+    SELECT review_id, 'answer-' || question_id, ['answer', review, question]
+    FROM customer_reviews, review_questions
+),
+numbered AS (SELECT *, (length(parts[2]) % 23 - 11) / 10 AS number FROM calls)
+SELECT review_id, task,
+       CASE WHEN list_count(parts) < len(parts) THEN 'skipped'
+            WHEN length(parts[2]) > 1000 OR task = 'sentiment' AND abs(number) > 1 THEN 'failed'
+            ELSE 'ok' END AS status,
+       CASE WHEN status = 'ok' AND task <> 'sentiment'
+            THEN sha256(array_to_string(parts, chr(10))) END AS reply,
+       CASE WHEN status = 'ok' AND task = 'sentiment' THEN number END AS score
+FROM numbered
+"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,30 @@ from tablecast.backends import CompletionModel, DigestModel, keep_draft
 from tablecast.functions.draws import random_code
 from tablecast.functions.nulls import all_present
 from tablecast.functions.templates import fill_template
-from tablecast.functions.times import clock_text, epoch_seconds
+from tablecast.functions.times import clock, clock_text, epoch_seconds
+from tablecast.operators import text
 from tablecast.operators.changes import latest_per_key, update_by_key
-from tablecast.operators.completion import complete
+from tablecast.operators.completion import report_failures
 from tablecast.operators.joins import fan_out
-from tablecast.plans.reviews import REVIEW_ID, ReviewEnricher, review_table, scored_reviews
+from tablecast.operators.saved_answers import SavedAnswers
+from tablecast.operators.word_lists import WordList
+from tablecast.plans.reviews import (
+    REVIEW_ID,
+    ReviewEnricher,
+    read_reviews,
+    review_table,
+    scored_reviews,
+)
 from tablecast.sources.inputs import read_input
+from tablecast.sources.scratch import scratch_tables, written
 from tablecast.sources.store import Store
+from tablecast.sources.tables import Table
+
+log = logging.getLogger(__name__)
+
+# The tables of all generated offers with their terms, and of the staff's saves that were applied.
+ISSUED_OFFERS = "issued_offers"
+STAFF_OFFERS = "staff_offers"
 
 # The percentage off food for a happy and for an unhappy customer.
 HAPPY_DISCOUNT = 10
@@ -46,17 +65,27 @@ _DRAFT_TEMPLATE = (
     "Thank you for your review. Show the code {code} at reception for {discount}% off food."
 )
 
+_TERMS = ("discount", "code_epoch", "offer_code")
+
+# A whole number or fraction before a percent sign or the word.
+_PERCENTAGE = r"(?iU)(\.?\d++(?:[.,]\d++)*+)\s*(?:[%％]|per ?cent)"
+
 
 def offer_prompts(
     spark: SparkSession, data_dir: str, *, template: str = OFFER_CODE_TEMPLATE
 ) -> DataFrame:
-    """Fill ``{review_date}`` and ``{review}`` in a prompt for each review that lacks an offer."""
+    """Fill a prompt for each review that lacks an offer, with its date and its English text.
+
+    The ``template`` names them ``{review_date}`` and ``{review}``.
+    """
     prompt = fill_template(
         template,
         review_date=clock_text(F.col("review_date")),
-        review=F.replace("review", F.lit("'"), F.lit("")),
+        review=F.replace("translated_text", F.lit("'"), F.lit("")),
     )
-    waiting = read_input(spark, data_dir, "customer_reviews").where(F.col("offer").isNull())
+    glossary = WordList.glossary(read_input(spark, data_dir, "glossary_terms"))
+    waiting = read_reviews(spark, data_dir).where(F.col("offer").isNull())
+    waiting = text.translate(waiting, "review", glossary, F.col("lang"), F.lit("en"), REVIEW_ID)
     prompts = waiting.select("review_id", prompt.alias("prompt"))
     return prompts.withColumn("prompt_length", F.length("prompt"))
 
@@ -79,35 +108,78 @@ def draft_offer(sentiment: Column, seed: int = 0) -> dict[str, Column]:
     return {"discount": discount, "code_epoch": epoch, "offer_code": code, "offer": draft}
 
 
+def names_no_other_discount(wording: Column, discount: Column) -> Column:
+    """Whether every percentage in an offer's wording, if it has any, is its ``discount``."""
+    stated = F.regexp_extract_all(wording, F.lit(_PERCENTAGE), 1)
+    return F.forall(stated, lambda number: number == discount.cast("string"))
+
+
 def states_terms(wording: Column, code: Column, discount: Column) -> Column:
-    """Whether an offer's wording holds both its code and its percentage."""
-    return wording.contains(code) & wording.contains(F.concat(discount.cast("string"), F.lit("%")))
+    """Whether an offer's wording holds its code, its percentage, and no other percentage."""
+    has_discount = wording.contains(F.concat(discount.cast("string"), F.lit("%")))
+    return wording.contains(code) & has_discount & names_no_other_discount(wording, discount)
 
 
 def write_offers(
-    reviews: DataFrame, enricher: ReviewEnricher, model: CompletionModel, model_name: str, seed: int
+    store: Store,
+    reviews: Table,
+    enricher: ReviewEnricher,
+    model: CompletionModel = keep_draft,
+    model_name: str = "quillet-34b",
+    seed: int = 0,
 ) -> DataFrame:
-    """``reviews`` with the offers that they needed, in one pass and without a shuffle.
+    """Give an offer to each stored review that needs one, and return those offers with their terms.
 
-    ``new_offer`` holds the terms of an offer made in this pass, and ``offer_error`` says why the
-    model failed on a review that still has none.
+    They are also added to ``issued_offers``, under the number of their ``offer_run``. The discount
+    and the code are set here; the model only words them, and the draft is added to a wording that
+    leaves them out. If the model fails or names another discount, the next run asks again.
     """
-    scored = enricher.score_where(reviews, needs_offer(), "_english", "_sentiment")
-    drafted = draft_offer(F.col("_sentiment"), seed)
-    terms = F.struct(*[value.alias(name) for name, value in drafted.items()])
-    new, wording = F.col("new_offer"), F.col("completion")
-    prompt = fill_template(_REWORD_TEMPLATE, review=F.col("_english"), draft=new["offer"])
-    worded = complete(scored.withColumn("new_offer", terms), model, F.lit(model_name), prompt)
-
-    is_whole = states_terms(wording, new["offer_code"], new["discount"])
-    offer = F.when(is_whole, wording).otherwise(F.concat(wording, F.lit("\n\n"), new["offer"]))
-    return worded.withColumns(
-        {
-            "offer": F.coalesce("offer", offer),
-            "new_offer": F.when(wording.isNotNull(), new.dropFields("offer")),
-            "offer_error": F.col("error"),
-        }
-    ).drop("_english", "_sentiment", "completion", "error")
+    issued, wording = store.table(ISSUED_OFFERS), F.col("completion")
+    discount, run = F.col("discount"), (issued.last_batch() or 0) + 1
+    prompt = fill_template(_REWORD_TEMPLATE, review=F.col("review_en"), draft=F.col("offer"))
+    drafts = _with_scores(reviews.read().where(needs_offer()), enricher)
+    drafts = drafts.withColumns(draft_offer(F.col("sentiment"), seed)).select(
+        "review_id", *_TERMS, "offer", prompt.alias("prompt"), F.lit(model_name).alias("model_name")
+    )
+    is_whole = states_terms(wording, F.col("offer_code"), discount)
+    offer = F.when(is_whole, wording).otherwise(F.concat(wording, F.lit("\n\n"), "offer"))
+
+    with scratch_tables(store.spark) as keep:
+        answers = SavedAnswers(store.table("offer_wordings"))
+        is_valid = names_no_other_discount(wording, discount)
+        worded = answers.ask(keep(drafts), model, REVIEW_ID, is_valid, ["discount"])
+        worded = written(worded.select("review_id", *_TERMS, offer.alias("offer")))
+    if waiting := worded.where(F.col("offer").isNull()).count():
+        log.warning("%s reviews got no offer; see the errors in %s", waiting, answers.table.name)
+
+    new = worded.dropna(subset="offer")
+    if not issued.exists() or not new.isEmpty():
+        issued.append(new.withColumn("offer_run", F.lit(run)), batch_id=run)
+        reviews.update_from(new.select("review_id", "offer"), "review_id", "review_id")
+    return new
+
+
+def refresh_reviews(
+    store: Store,
+    reviews: DataFrame,
+    enricher: ReviewEnricher,
+    model: CompletionModel = keep_draft,
+    model_name: str = "quillet-34b",
+) -> Table:
+    """Add the new ``reviews``, enrich them, and write the missing offers. Safe to schedule."""
+    table = review_table(store, reviews)
+    enricher.update(table)
+    write_offers(store, table, enricher, model, model_name)
+    return table
+
+
+def apply_staff_offers(store: Store, reviews: Table, saves: DataFrame) -> DataFrame:
+    """Give stored reviews the latest offer saved for their author's name; return those offers."""
+    latest = latest_per_key(saves.where(F.col("name").isNotNull()), ["name"], SAVE_ORDER)
+    with scratch_tables(store.spark) as keep:
+        latest = keep(latest.select("name", "offer"))
+        reviews.update_from(latest, "name", "review_id")
+        return store.table(STAFF_OFFERS).replace(latest)
 
 
 def generate_offers(
@@ -121,14 +193,13 @@ def generate_offers(
 ) -> DataFrame:
     """Write a discount offer with its own code for every review that has none, and save it.
 
-    The job sets the discount and the code; the model only words them, and the draft is added to any
-    wording that loses them. If the model fails on a review, the next run tries it again.
+    One row per review; those whose offer ``is_new`` show its terms. See :func:`write_offers`.
     """
-    enricher = ReviewEnricher.from_inputs(spark, data_dir)
-    table = review_table(Store(spark, store_dir), data_dir)
-    saved = table.rewrite(lambda rows: write_offers(rows, enricher, model, model_name, seed))
-    is_new = F.col("new_offer").isNotNull().alias("is_new")
-    return saved.select("review_id", is_new, "new_offer.*", "offer")
+    store, enricher = Store(spark, store_dir), ReviewEnricher.from_inputs(spark, data_dir)
+    table = review_table(store, read_reviews(spark, data_dir))
+    new = write_offers(store, table, enricher, model, model_name, seed).drop("offer")
+    is_new = F.col("offer_code").isNotNull().alias("is_new")
+    return table.read().join(new, "review_id", "left").select("review_id", is_new, *_TERMS, "offer")
 
 
 def offer_write_back(
@@ -136,15 +207,41 @@ def offer_write_back(
 ) -> DataFrame:
     """Apply saved offers to the review table by author name; the latest save wins, even if null.
 
-    Names must match exactly, and every review under a name takes its offer. The table's column
-    ``offer_by_staff`` marks the reviews that were ``updated``.
+    Names must match exactly, and every review under a name takes its offer and is ``updated``.
     """
-    saves = read_input(spark, data_dir, "offer_updates").where(F.col("name").isNotNull())
-    latest = latest_per_key(saves, ["name"], SAVE_ORDER).select("name", "offer")
-    saved = review_table(Store(spark, store_dir), data_dir).rewrite(
-        lambda rows: update_by_key(rows, latest, "name", "review_id", updated="offer_by_staff")
-    )
-    return saved.select("review_id", "name", "offer", F.col("offer_by_staff").alias("updated"))
+    store = Store(spark, store_dir)
+    table = review_table(store, read_reviews(spark, data_dir))
+    applied = apply_staff_offers(store, table, read_input(spark, data_dir, "offer_updates"))
+    offers = table.read().select("review_id", "name", "offer")
+    return update_by_key(offers, applied, "name", "review_id", updated="updated")
+
+
+def review_table_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    model: CompletionModel = keep_draft,
+    model_name: str = "quillet-34b",
+    backlog_before: datetime = datetime(2024, 1, 1),
+) -> DataFrame:
+    """Bring the review table up to date, keeping earlier offers and the staff's changes.
+
+    A new store first gets a run over the older reviews, and then the staff's saved offers.
+    ``offer_run`` is the run that generated a review's present offer, if one did.
+    """
+    store, reviews = Store(spark, store_dir), read_reviews(spark, data_dir)
+    writers = ReviewEnricher.from_inputs(spark, data_dir), model, model_name
+    if not store.table(STAFF_OFFERS).exists():
+        backlog = reviews.where(F.col("review_date") < clock(backlog_before))
+        saves = read_input(spark, data_dir, "offer_updates")
+        apply_staff_offers(store, refresh_reviews(store, backlog, *writers), saves)
+    current = refresh_reviews(store, reviews, *writers).read()
+
+    issued = store.table(ISSUED_OFFERS).read().groupBy("review_id", "offer")
+    runs = issued.agg(F.max("offer_run").alias("offer_run"))
+    current = current.join(runs, ["review_id", "offer"], "left")
+    return current.select("review_id", "review_en", "sentiment", "offer_run", "offer")
 
 
 def completion_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,18 +254,32 @@ def offer_model_fan_out(
     spark: SparkSession,
     data_dir: str,
     *,
+    store_dir: str | None = None,
     model: CompletionModel = DigestModel(),
     authors: Sequence[str] | None = None,
+    on_error: str = "abort",
 ) -> DataFrame:
     """Ask every completion model for an offer email for every review, to compare the models.
 
-    ``authors`` limits the job to the reviews with one of these names.
+    ``authors`` limits the job to the reviews with one of these names. Answers are saved as they
+    come, and the table ``model_comparison`` also keeps each failure's message. Failures stop the
+    job once that is stored, unless ``on_error`` is ``"skip"``; the next run asks only those again.
     """
-    reviews = scored_reviews(spark, data_dir)
+    store, reviews = Store(spark, store_dir), scored_reviews(spark, data_dir)
     if authors is not None:
         reviews = reviews.where(F.col("name").isin(list(authors)))
-    requests = fan_out(reviews, completion_models(spark, data_dir))
-    prompt = fill_template(OFFER_EMAIL_TEMPLATE, review=F.col("review_en"))
-    return complete(requests, model, F.col("model_name"), prompt).select(
-        "review_id", "model_name", "name", "email", "sentiment", "completion"
-    )
+    prompt = fill_template(OFFER_EMAIL_TEMPLATE, review=F.col("review_en")).alias("prompt")
+    details, table = ("name", "email", "sentiment"), store.table("model_comparison")
+    with scratch_tables(spark) as keep:
+        prompts = keep(reviews.select("review_id", *details, prompt))
+        requests = fan_out(prompts, completion_models(spark, data_dir))
+        answered = SavedAnswers(store.table("saved_emails")).ask(requests, model, REVIEW_ID)
+        table.replace(answered.select("review_id", "model_name", *details, "completion", "error"))
+    return report_failures(table, on_error)
+
+
+def _with_scores(reviews: DataFrame, enricher: ReviewEnricher) -> DataFrame:
+    """Fill in ``review_en`` and ``sentiment`` where a stored review has none yet."""
+    scored = enricher.score_where(reviews, F.col("sentiment").isNull(), "_english", "_sentiment")
+    english, sentiment = F.coalesce("review_en", "_english"), F.coalesce("sentiment", "_sentiment")
+    return scored.withColumns({"review_en": english, "sentiment": sentiment})

@@ -1,16 +1,17 @@
 """DuckDB SQL that states the exact results of :mod:`tablecast.plans.offers`."""
 
-from tablecast.plans.reviews_sql import SCORED_REVIEWS
+from tablecast.plans.reviews_sql import SCORED_REVIEWS, TRANSLATED_REVIEWS
 
-OFFER_PROMPTS = """
+OFFER_PROMPTS = f"""
+WITH {TRANSLATED_REVIEWS}
 SELECT review_id,
        'The offer code should be ' || strftime(review_date, '%Y-%m-%d %H:%M:%S')
        || ' in unix epoch time format, prefixed with a random code no more than four '
        || 'characters long.'
-       || chr(10) || '<review>' || chr(10) || replace(review, '''', '')
+       || chr(10) || '<review>' || chr(10) || replace(review_en, '''', '')
        || chr(10) || '</review>' || chr(10) || 'Answer:' AS prompt,
        length(prompt)::INT AS prompt_length
-FROM customer_reviews
+FROM translated_reviews
 WHERE offer IS NULL
 """
 
@@ -37,6 +38,24 @@ SELECT review_id,
 FROM scored_reviews
 """
 
+# The result of review_table_refresh, but with null in place of each generated offer's wording.
+REFRESHED_REVIEWS = f"""
+WITH {SCORED_REVIEWS},
+runs AS (
+    SELECT scored_reviews.*,
+           coalesce(review_date < TIMESTAMP '2024-01-01', false) AS is_backlog,
+           is_backlog AND update_id IS NOT NULL AS by_staff,
+           if(by_staff, latest.offer, scored_reviews.offer) AS given_offer
+    FROM scored_reviews LEFT JOIN ({CURRENT_OFFERS}) AS latest USING (name)
+)
+SELECT review_id, review_en, sentiment,
+       CASE WHEN given_offer IS NOT NULL OR sentiment IS NULL OR review_date IS NULL THEN NULL
+            WHEN is_backlog AND NOT by_staff THEN 1
+            ELSE 2 END AS offer_run,
+       given_offer AS offer
+FROM runs
+"""
+
 OFFER_MODEL_FAN_OUT = f"""
 WITH {SCORED_REVIEWS},
 requests AS (

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecast.backends import EmbeddingModel
@@ -80,11 +80,20 @@ class ReviewEnricher:
         """Set ``review_en``, ``sentiment`` and ``review_en_summary``."""
         return text.summarize(self.score(reviews), "review_en", output="review_en_summary")
 
-    def update(self, stored: DataFrame) -> DataFrame:
-        """:meth:`enrich` for rows of the review table, where unnamed reviews keep what they had."""
-        enriched = self.enrich(stored.withColumn("_before", F.struct(*ENRICHED_COLUMNS)))
-        before = {name: F.col("_before")[name] for name in ENRICHED_COLUMNS}
-        return update_where(enriched, F.col("name").isNull(), before).select(stored.columns)
+    def update(self, table: Table, again: bool = False) -> DataFrame:
+        """:meth:`enrich` the named reviews of a stored table that are new, or ``again`` all."""
+        is_due = F.col("name").isNotNull()
+        if not again:
+            is_due &= F.col("review").isNotNull() & F.col("review_en").isNull()
+
+        def enrich_due(stored: DataFrame) -> DataFrame:
+            scored = self.score_where(stored, is_due, "_english", "_sentiment")
+            enriched = text.summarize(scored, "_english", output="_summary")
+            values = map(F.col, ("_english", "_sentiment", "_summary"))
+            results = dict(zip(ENRICHED_COLUMNS, values))
+            return update_where(enriched, is_due, results).select(stored.columns)
+
+        return table.rewrite(enrich_due, affected=lambda rows: rows.where(is_due))
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +106,10 @@ def scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return ReviewEnricher.from_inputs(spark, data_dir).score(read_reviews(spark, data_dir))
 
 
-def review_table(store: Store, data_dir: str) -> Table:
-    """The stored table ``reviews``; if nothing has loaded it yet, a copy of the raw reviews."""
-    raw = read_reviews(store.spark, data_dir).select(*_LOADED_COLUMNS, "offer")
-    return store.table("reviews", declare(_REVIEW_TABLE)).start_from(raw)
+def review_table(store: Store, reviews: DataFrame) -> Table:
+    """The stored table ``reviews``, after adding those of the raw ``reviews`` that it lacks."""
+    table = store.table("reviews", declare(_REVIEW_TABLE))
+    return table.add_absent(reviews.select(*_LOADED_COLUMNS, "offer"), "review_id")
 
 
 def review_table_load(
@@ -112,15 +121,16 @@ def review_table_load(
 
 
 def enrich_reviews(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, again: bool = False
 ) -> DataFrame:
-    """Translate, score and summarise every named review in the review table, in one rewrite.
+    """Add new reviews to the review table, and translate, score and summarise the named ones.
 
     Score and summary are taken from the translation, so one English word list serves every
-    language. A review in a language without a glossary is taken as written.
+    language. A review in a language without a glossary is taken as written. Reviews that were
+    enriched before are left alone; after a change of the word lists, run it ``again``.
     """
-    table = review_table(Store(spark, store_dir), data_dir)
-    updated = table.rewrite(ReviewEnricher.from_inputs(spark, data_dir).update)
+    table = review_table(Store(spark, store_dir), read_reviews(spark, data_dir))
+    updated = ReviewEnricher.from_inputs(spark, data_dir).update(table, again)
     return updated.select("review_id", "review", *ENRICHED_COLUMNS)
 
 

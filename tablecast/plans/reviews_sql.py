@@ -108,6 +108,14 @@ scored_reviews AS (
     FROM customer_reviews JOIN english USING (review_id) JOIN scores USING (review_id)
 )"""
 
+# The raw reviews with review_en, whether or not they have a name.
+TRANSLATED_REVIEWS = f"""
+requests AS (SELECT *, 'en' AS to_lang FROM customer_reviews),
+translated_reviews AS (
+    SELECT customer_reviews.*, text AS review_en
+    FROM customer_reviews JOIN ({_translated("requests")}) USING (review_id)
+)"""
+
 REVIEW_TABLE_LOAD = """
 SELECT review_id, review_date, name, email, lang, review, NULL::VARCHAR AS review_en,
        NULL::DOUBLE AS sentiment, NULL::VARCHAR AS review_en_summary, NULL::VARCHAR AS offer

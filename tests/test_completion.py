@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 import urllib.error
 from itertools import islice
 from unittest.mock import Mock
@@ -10,9 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecast import backends
-from tablecast.operators.completion import SavedAnswers, complete, complete_conversations
-from tablecast.plans import assisted, completions, offers
-from tests.helpers import assert_same, frame, tuples
+from tablecast.operators.completion import ModelFailures, complete, complete_conversations
+from tablecast.operators.model_text import ModelText
+from tablecast.operators.saved_answers import SavedAnswers
+from tablecast.plans import assisted, completions, offers, offers_sql
+from tablecast.sql import register_text_model
+from tests.helpers import assert_same, duck, frame, tuples
 
 
 class Recorder:
@@ -92,18 +96,34 @@ def test_a_chat_model_gets_ordered_turns_and_need_not_read_them_all(spark):
 
 
 def test_saved_answers_are_kept_per_model_and_failures_are_retried(spark, store, recorder):
-    rows, prompt = frame(spark, "id int, text string", (1, "0"), (2, "2"), (3, "2")), F.col("text")
-    answers = SavedAnswers(store.table("answers"), "m")
-    answers.complete_missing(rows, prompt, recorder.model(lambda _, p: str(2 // int(p))), commits=3)
-    answered = answers.attach(rows, prompt, ["id"])
-    assert tuples(answered.select("completion")) == [("1",), ("1",), (None,)]
-    answers.complete_missing(rows, prompt, recorder.model())
-    SavedAnswers(store.table("answers"), "other").complete_missing(rows, prompt, recorder.model())
-    assert tuples(answers.attach(rows, prompt, ["id"])) == [
-        (1, "0", 2, "m:0"),
-        (2, "2", 1, "1"),
-        (3, "2", 1, "1"),
-    ]
+    def ask(name, model):
+        rows = frame(spark, "id int, prompt string", (1, "0"), (2, "2"), (3, "2"))
+        answers = SavedAnswers(store.table("answers"), prompts_per_commit=1)
+        answered = answers.ask(rows.withColumn("model_name", F.lit(name)), model, ["id"])
+        return tuples(answered.select("id", "answered_in_run", "completion", "error"))
+
+    halved = ask("m", recorder.model(lambda _, prompt: str(2 // int(prompt))))
+    answered = [(2, 1, "1", None), (3, 1, "1", None)]
+    assert halved[1:] == answered and halved[0][3].startswith("ZeroDivisionError")
+    assert ask("m", recorder.model()) == [(1, 2, "m:0", None), *answered]
+    assert [row[2] for row in ask("other", recorder.model())] == ["other:0", "other:2", "other:2"]
+
+
+def test_a_stopped_run_keeps_its_earlier_commits(spark, store, recorder):
+    rows = spark.range(40, numPartitions=1).selectExpr("id", "string(id) prompt", "'m' model_name")
+    answers, path = SavedAnswers(store.table("answers"), prompts_per_commit=10), recorder.path
+    recorded = recorder.model()
+
+    def tiring(name, prompts):
+        if len(path.read_text().splitlines()) == 2:
+            raise backends.ModelUnavailable("planned outage")
+        return recorded(name, prompts)
+
+    with pytest.raises(Exception, match="planned outage"):
+        answers.complete_missing(rows, tiring)
+    answered = answers.ask(rows, recorded, ["id"])
+    assert answered.dropna(subset="completion").count() == len(answered.collect()) == 40
+    assert recorder.prompts() == sorted(map(str, range(40)))
 
 
 def test_resuming_sends_each_text_once_and_then_nothing(spark, small_data, store_dir, recorder):
@@ -137,14 +157,88 @@ def test_offers_are_written_once_and_state_their_terms(spark, small_data, store_
     assert_same(second.select("review_id", "offer"), first.select("review_id", "offer"))
 
 
-def test_offers_that_the_model_fails_on_wait_for_the_next_run(spark, awkward_data, store_dir):
-    broken = backends.DigestModel(max_length=0)
+@pytest.mark.parametrize(
+    "broken",
+    [backends.DigestModel(max_length=0), lambda name, prompts: ["110% or 125%!"] * len(prompts)],
+    ids=["no reply", "wrong discount"],
+)
+def test_offers_that_fail_wait_for_the_next_run(spark, awkward_data, store_dir, broken):
     failed = offers.generate_offers(spark, awkward_data, store_dir=store_dir, model=broken)
     assert failed.where("is_new").isEmpty()
     retried = offers.generate_offers(spark, awkward_data, store_dir=store_dir)
     assert_same(retried, offers.generate_offers(spark, awkward_data))
 
 
+def test_a_wording_must_state_its_own_discount_and_no_other(spark):
+    proper = ["<c> 25% off", "25%, yes 25 %. <c>"]
+    wrong = ["<c> 125%", "<c> 2.25%", "<c> 2,25%", "<c> 25% or 10 percent", "<c> free", "25%"]
+    states = offers.states_terms(F.col("text"), F.lit("<c>"), F.lit(25))
+    passed = frame(spark, "text string", *zip(proper + wrong)).where(states)
+    assert [row.text for row in passed.collect()] == proper
+
+
+def test_the_review_table_is_refreshed_in_two_runs(spark, any_data, store, store_dir, recorder):
+    options = {"store_dir": store_dir, "model": recorder.model(lambda name, prompt: "Come again!")}
+    result = offers.review_table_refresh(spark, any_data, **options)
+    given = result.withColumn("offer", F.when(F.col("offer_run").isNull(), F.col("offer")))
+    assert_same(given, duck(any_data, offers_sql.REFRESHED_REVIEWS))
+    for row in result.dropna(subset="offer_run").collect():
+        assert re.findall(r"\d+%", row.offer) == ["10%" if row.sentiment > 0 else "25%"]
+
+    def state():
+        return recorder.prompts(), [store.table(name).folders() for name in store.table_names()]
+
+    before = state()
+    assert_same(offers.review_table_refresh(spark, any_data, **options), result)
+    assert state() == before
+
+
+def test_failures_of_the_fan_out_are_kept_and_reported(spark, awkward_data, store, store_dir):
+    options = {"store_dir": store_dir, "model": backends.DigestModel(max_length=1_000)}
+    with pytest.raises(ModelFailures, match="the limit is 1000"):
+        offers.offer_model_fan_out(spark, awkward_data, **options)
+    failed = store.table("model_comparison").read().dropna(subset="error").select("review_id")
+
+    options["model"] = lambda name, prompts: ["second try"] * len(prompts)
+    retried = offers.offer_model_fan_out(spark, awkward_data, **options)
+    assert_same(retried.where("completion = 'second try'").select("review_id"), failed)
+
+
+def test_failed_conversations_are_kept_and_reported(spark, awkward_data, store, store_dir):
+    options = {"store_dir": store_dir, "model": lambda name, turns: 1 / 0}
+    with pytest.raises(ModelFailures, match="ZeroDivisionError"):
+        completions.conversation_completion(spark, awkward_data, **options)
+    replies = completions.conversation_completion(spark, awkward_data, on_error="skip", **options)
+    assert replies.count() == 2
+    assert store.table("conversation_replies").read().dropna(subset="error").count() == 1
+
+
+def test_text_operators_take_a_model_in_frames_and_in_sql(spark, store):
+    texts = ["good seats", "", None, "x" * 1_001, '"quoted"\n\\ 😀']
+    rows, model = frame(spark, "id int, text string", *enumerate(texts)), backends.DigestTextModel()
+    operators = ModelText(model, "digest", SavedAnswers(store.table("calls")), ["id"])
+    register_text_model(spark, model)
+    english, text = F.lit("en"), F.col("text")
+    calls = {
+        "model_translate(text, 'en', text)": operators.translate(rows, "text", english, text, "r"),
+        "model_sentiment(text)": operators.score_sentiment(rows, "text", "r"),
+        "model_summarize(text)": operators.summarize(rows, "text", "r"),
+        "model_extract_answer(text, 'en')": operators.extract_answer(rows, "text", english, "r"),
+    }
+    for sql, result in calls.items():
+        assert_same(rows.selectExpr("id", f"{sql} AS r"), result.select("id", "r"))
+    scored = calls["model_sentiment(text)"].orderBy("id").collect()
+    assert [row.status for row in scored] == ["ok", "failed", "skipped", "failed", "ok"]
+    assert "outside -1 to 1" in scored[1].error and "the limit is 1000" in scored[3].error
+
+
+def test_a_completion_model_is_prompted_for_each_task():
+    model = backends.PromptedModel(lambda name, prompts: prompts, "m")
+    translate, answer = model([("translate", "{a}", "en", "fr"), ("answer", "b", "Why?")])
+    assert "'en' into language 'fr'" in translate and "<text>\n{a}\n" in translate
+    assert "Why?" in answer
+
+
 def test_fan_out_can_be_limited_to_some_authors(spark, awkward_data):
     chosen = offers.offer_model_fan_out(spark, awkward_data, authors=["O'Neil"])
     everyone = offers.offer_model_fan_out(spark, awkward_data)
@@ -168,6 +262,7 @@ def rewriting(**changes):
         (None, "ok", "stand-in"),
         (rewriting(review_en_summary="Fluent."), "ok", "quillet-34b"),
         (rewriting(sentiment=7), "invalid", "quillet-34b"),
+        (rewriting(answers=[]), "invalid", "quillet-34b"),
         (backends.DigestModel(), "invalid", "quillet-34b"),
         (backends.DigestModel(max_length=0), "failed", "quillet-34b"),
     ],
@@ -200,6 +295,17 @@ def test_only_emails_with_proper_terms_are_saved(spark, awkward_data, store, mod
     assert saved.count() == results.where("status = 'ok'").count()
 
 
+def test_an_email_with_an_inflated_discount_is_asked_for_again(spark, awkward_data, store_dir):
+    def inflating(name, prompts):
+        return [draft.replace(" for ", " for 1") for draft in backends.keep_draft(name, prompts)]
+
+    for model, status in [(inflating, "invalid"), (backends.keep_draft, "ok")]:
+        emails = assisted.language_model_offer_emails(
+            spark, awkward_data, store_dir=store_dir, model=model
+        )
+        assert tuples(emails.select("status").distinct()) == [(status,)]
+
+
 def test_emails_need_a_listed_completion_model(spark, awkward_data):
     with pytest.raises(LookupError):
         assisted.language_model_offer_emails(spark, awkward_data, model_name="c")
@@ -213,6 +319,8 @@ def test_endpoint_retries_when_busy_and_reports_refusals_per_prompt(monkeypatch)
         prompt = body["messages"][-1]["content"]
         seen.append(prompt)
         assert request.get_header("Authorization") == "Bearer made-up"
+        if prompt == "slow" and seen.count(prompt) < 3:
+            raise (TimeoutError, ConnectionResetError)[seen.count(prompt) - 1]
         if prompt in ("refused", "down") or seen.count(prompt) == 1:
             code = 400 if prompt == "refused" else 503
             raise urllib.error.HTTPError(request.full_url, code, "no", {}, None)
@@ -223,8 +331,9 @@ def test_endpoint_retries_when_busy_and_reports_refusals_per_prompt(monkeypatch)
     monkeypatch.setattr(backends, "sleep", lambda seconds: None)
     monkeypatch.setenv("MODEL_TOKEN", "made-up")
     endpoint = backends.ChatEndpoint("https://model.invalid/v1/chat/completions", "MODEL_TOKEN")
-    answer, refused, down = endpoint("m", ["hello", "refused", "down"])
-    assert (answer, refused.code, down.code) == ("m says hello", 400, 503)
+    answer, refused, down, slow = endpoint("m", ["hello", "refused", "down", "slow"])
+    assert (answer, refused.code, slow) == ("m says hello", 400, "m says slow")
+    assert isinstance(down, backends.ModelUnavailable)
     assert [seen.count(prompt) for prompt in ("hello", "refused", "down")] == [2, 1, 4]
 
 
