@@ -2,7 +2,8 @@
 
 Spark searches a map entry by entry, so a list is cut into many small maps, and a word's CRC-32
 picks the one to search. A list that passes a size check becomes a constant of the plan. A larger
-one is joined to the texts' words, which gives each row just the entries that it needs.
+one is joined to the texts' words, which gives each row just the entries that it needs. A SQL
+function cannot join, so there each batch of rows reads its entries from a sorted copy of the list.
 """
 
 from __future__ import annotations
@@ -10,16 +11,23 @@ from __future__ import annotations
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Any
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from tablecast.functions import text as text_sql
 from tablecast.functions.literals import constant_sql, quoted
 from tablecast.operators.joins import MAX_INLINE_ROWS, inline_json, join_lookup
+from tablecast.session import shared_folder
+from tablecast.sources.files import Folder
 
 # The column that holds each row's entries when the list had to be joined.
 ENTRIES = "_entries"
@@ -49,43 +57,80 @@ class WordList:
         table = terms.withColumn("value", F.col("translated"))
         return cls(table, ("from_lang", "to_lang"), max_inline)
 
-    def constant(self, sections: Sequence[str] = ()) -> str:
-        """SQL for the entries of the section that the SQL expressions ``sections`` choose."""
-        if self._inlined is None:
-            raise ValueError("the word list is too large to inline; use the table operators")
-        return self._inlined + "".join(f"[{section}]" for section in sections)
+    def in_function(
+        self, name: str, body: Callable[[str], str], text: str, sections: Sequence[str] = ()
+    ) -> str:
+        """SQL for a function's ``body`` over the entries that ``text`` and ``sections`` need.
+
+        For a list that is too large to inline, this registers the helper function ``name``.
+        """
+        if self._inlined is not None:
+            return body(self._constant(sections))
+        spark = self.table.sparkSession
+        copy = Folder(spark, shared_folder(spark)).fresh("word-list-")
+        self._distinct().orderBy("term").write.parquet(copy.path)
+        spark.udf.register(name, _reader_udf(copy.uri, self._entries_type))
+        found = f"{name}(array({', '.join(sections)}), array_distinct({text_sql.words(text)}))"
+        return f"transform(array({found}), {ENTRIES} -> {body(ENTRIES)})[0]"
 
     def attach(
         self, rows: DataFrame, row_id: Sequence[str], text: str, sections: Sequence[str] = ()
     ) -> tuple[DataFrame, str]:
         """``rows``, perhaps with an :data:`ENTRIES` column, and SQL for each row's entries."""
         if self._inlined is not None:
-            return rows, self.constant([quoted(name) for name in sections])
+            return rows, self._constant([quoted(name) for name in sections])
         used = rows.select(
             F.struct(*row_id).alias("_row"),
             *[F.col(given).alias(own) for given, own in zip(sections, self.sections, strict=True)],
             F.explode(F.array_distinct(F.expr(text_sql.words(quoted(text))))).alias("term"),
         )
         keys = [*self.sections, "term"]
-        listed = self.table.groupBy(keys).agg(F.max("value").alias("value"))
-        found = join_lookup(used, listed, keys, spread_by=["_row"], how="inner")
+        found = join_lookup(used, self._distinct(), keys, spread_by=["_row"], how="inner")
         entries = F.collect_list(F.struct("term", "value"))
         per_row = found.groupBy("_row").agg(_small_maps(entries).alias(ENTRIES))
         keyed = rows.withColumn("_row", F.struct(*row_id))
         return keyed.join(per_row, "_row", "left").drop("_row"), ENTRIES
 
+    def _constant(self, sections: Sequence[str]) -> str:
+        return self._inlined + "".join(f"[{section}]" for section in sections)
+
+    def _distinct(self) -> DataFrame:
+        return self.table.groupBy(*self.sections, "term").agg(F.max("value").alias("value"))
+
+    @property
+    def _entries_type(self) -> str:
+        return f"array<map<string,{self.table.schema['value'].dataType.simpleString()}>>"
+
     @cached_property
     def _inlined(self) -> str | None:
         document = inline_json(self.table, self.max_inline)
         if document is None:
             return None
-        data_type = f"array<map<string,{self.table.schema['value'].dataType.simpleString()}>>"
+        data_type = self._entries_type
         for _ in self.sections:
             data_type = f"map<string,{data_type}>"
         entries = sorted(json.loads(document), key=lambda entry: entry["value"])
         return constant_sql(_nested(entries, self.sections), data_type)
 
 
+def _reader_udf(uri: str, entries_type: str):
+    """A function from a row's sections and words to its entries in the stored list at ``uri``."""
+
+    def read_entries(sections: pa.Array, words: pa.Array) -> pa.Array:
+        wanted = pc.field("term").isin(words.flatten().unique())
+        found = pq.read_table(uri, filters=wanted).to_pydict().values()
+        listed = {tuple(key): value for *key, value in zip(*found)}
+        rows = []
+        for section, terms in zip(sections.to_pylist(), words.to_pylist()):
+            keys = [key for term in terms or () if (key := (*section, term)) in listed]
+            rows.append(_nested([{"term": key[-1], "value": listed[key]} for key in keys], ()))
+        return pa.array(rows, arrow_type)
+
+    arrow_type = to_arrow_type(DataType.fromDDL(entries_type))
+    # Declared nondeterministic, the call is not copied into the lambdas that use its result.
+    return F.arrow_udf(read_entries, entries_type).asNondeterministic()
+
+
 def _small_maps(entries: Column) -> Column:
     count = F.ceil(F.sqrt(F.size(entries)))
 

@@ -78,6 +78,24 @@ def test_large_word_lists_are_joined_with_the_same_result(spark, any_data):
     assert_same(joined, ReviewEnricher.from_inputs(spark, any_data).score(reviews))
 
 
+def test_sql_functions_take_word_lists_of_any_size(spark, awkward_data):
+    filler = spark.range(100_000).selectExpr("'w' || id AS term")
+    glossary = filler.selectExpr("term", "'fr'", "'en'", "'x'").union(
+        frame(spark, "a string, b string, c string, d string", ("café", "fr", "en", "good " * 300))
+    )
+    glossary = read_input(spark, awkward_data, "glossary_terms").union(glossary)
+    lexicon = read_input(spark, awkward_data, "sentiment_terms").union(filler.selectExpr("*", "1"))
+    enricher = ReviewEnricher(WordList.glossary(glossary), WordList.lexicon(lexicon))
+    register_text_functions(spark, enricher.glossary, enricher.lexicon)
+
+    reviews = read_input(spark, awkward_data, "customer_reviews").dropna(subset="name")
+    english = "text_translate(review, lang, 'en')"
+    called = reviews.selectExpr(
+        "review_id", f"{english} AS review_en", f"text_sentiment({english}) AS sentiment"
+    )
+    assert_same(called, enricher.score(reviews).select(called.columns))
+
+
 def test_sql_functions_take_literals_variables_and_each_other(spark, enricher):
     register_text_functions(spark, enricher.glossary, enricher.lexicon, lambda _, prompts: prompts)
     spark.sql("DECLARE OR REPLACE VARIABLE passage = 'Tea. Row 5. Row 6. Row 5 again.'")
