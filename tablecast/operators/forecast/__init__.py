@@ -1,16 +1,21 @@
-"""Daily forecasts for one series or very many, with intervals, backtests and explanations."""
+"""Forecasts for one series or very many, with intervals, backtests and explanations."""
 
-from tablecast.operators.forecast.backtest import backtest, seasonal_naive_errors
+from tablecast.operators.forecast.backtest import backtest, evaluated, seasonal_naive_errors
 from tablecast.operators.forecast.model import ForecastModel, SeriesError, actual_vs_forecast
 from tablecast.operators.forecast.pooled import PooledModel
 from tablecast.operators.forecast.spec import SeriesSpec
+from tablecast.operators.forecast.steps import DAY, WEEK, Step
 
 __all__ = [
+    "DAY",
+    "WEEK",
     "ForecastModel",
     "PooledModel",
     "SeriesError",
     "SeriesSpec",
+    "Step",
     "actual_vs_forecast",
     "backtest",
+    "evaluated",
     "seasonal_naive_errors",
 ]

@@ -1,4 +1,4 @@
-"""Accuracy on days that a forecast had not seen."""
+"""Accuracy on periods that a forecast had not seen."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.numbers import mae, mape, rmse, smape
 from tablecast.operators.forecast.fitting import fit_each_series
-from tablecast.operators.forecast.model import MODEL, ForecastModel, forecast_columns
+from tablecast.operators.forecast.model import METRICS, MODEL, ForecastModel, forecast_columns
 from tablecast.operators.forecast.spec import SeriesSpec
+from tablecast.operators.forecast.steps import DAY
+from tablecast.sources.scratch import written
 
 _METRICS = (mae, rmse, mape, smape)
 
@@ -30,24 +32,53 @@ def backtest(
     ``rmse``, ``mape``, ``smape``, the ``coverage`` of the intervals, and the ``baseline_mae`` of
     predicting the training mean.
     """
-    day, actual, cutoff = F.col(spec.time), F.col(spec.target), F.col("cutoff")
+    spec = spec.with_step(history)
+    day, cutoff = F.col(spec.time).cast("date"), F.col("cutoff")
     each_cutoff = F.explode(F.lit(sorted(set(cutoffs))))
     by_cutoff = replace(spec, series=(*spec.series, "cutoff"))
-    daily = spec.daily(history).where(actual.isNotNull())
+    totals = written(spec.totals(history).dropna(subset=spec.target))
 
-    training = spec.gather(daily.where(day <= max(cutoffs)))
+    training = spec.gather(totals.where(day <= max(cutoffs)))
     training = training.withColumn("cutoff", each_cutoff).where(day <= cutoff)
     models = ForecastModel(by_cutoff, fit_each_series(training, by_cutoff))
 
     tested = (
-        daily.where((day > min(cutoffs)) & (day <= max(cutoffs) + timedelta(horizon_days)))
+        totals.where((day > min(cutoffs)) & (day <= max(cutoffs) + timedelta(horizon_days)))
         .withColumn("cutoff", each_cutoff)
         .where(F.datediff(day, cutoff).between(1, horizon_days))
     )
-    model = F.col(MODEL)
+    return _errors(models, tested, level)
+
+
+def evaluated(
+    model: ForecastModel, history: DataFrame, periods: int, level: float = 0.95
+) -> ForecastModel:
+    """``model`` with held-out :meth:`ForecastModel.metrics`, which are stored with it.
+
+    Each series is fitted once more without its last ``periods``, but at most its last quarter, and
+    scored on those. The metrics are those of :func:`backtest`.
+    """
+    spec, key = replace(model.spec, min_points=1), F.struct(*model.spec.series)
+    series = Window.partitionBy(*spec.series or [key])
+    recency = F.row_number().over(series.orderBy(F.desc(spec.time)))
+    is_tested = recency <= F.least(F.lit(periods), F.count("*").over(series) / 4)
+    totals = spec.totals(history).dropna(subset=[spec.time, spec.target, *spec.exogenous])
+    totals = written(totals.withColumn("_tested", is_tested))
+
+    earlier = ForecastModel(spec, fit_each_series(spec.gather(totals.where("NOT _tested")), spec))
+    errors = _errors(earlier, totals.where("_tested"), level)
+    metrics = F.struct(*errors.drop(*spec.series).columns).alias(METRICS)
+    errors = errors.select(key.alias("_series"), metrics)
+    table = model.table.drop(METRICS).join(errors, key == F.col("_series"), "left")
+    return ForecastModel(model.spec, table.drop("_series"))
+
+
+def _errors(models: ForecastModel, tested: DataFrame, level: float) -> DataFrame:
+    spec, model = models.spec, F.col(MODEL)
+    actual = F.col(spec.target)
     scored = models.matched(tested).withColumns(forecast_columns(spec, level))
     is_covered = actual.between(F.col("lower_bound"), F.col("upper_bound"))
-    return scored.groupBy(*by_cutoff.series).agg(
+    return scored.groupBy(*spec.series).agg(
         F.count("*").alias("points"),
         mae(actual, model["train_total"] / model["train_points"]).alias("baseline_mae"),
         *[metric(actual, F.col("forecast")).alias(metric.__name__) for metric in _METRICS],
@@ -61,7 +92,8 @@ def seasonal_naive_errors(history: DataFrame, spec: SeriesSpec, cutoff: date) ->
     last_value = F.max_by(actual, F.when(day <= cutoff, day))
     # All days up to the cutoff fall into one group per weekday, before anything is shuffled again.
     condensed = (
-        spec.daily(history)
+        replace(spec, step=DAY)
+        .totals(history)
         .where(actual.isNotNull())
         .groupBy(*spec.series, F.weekday(day).alias("_weekday"), F.greatest(day, F.lit(cutoff)))
         .agg(F.max(day).alias(spec.time), F.max_by(actual, day).alias(spec.target))

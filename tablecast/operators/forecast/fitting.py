@@ -8,15 +8,19 @@ logarithm but accepts zero and negative days::
 Effects are group means, shrunk towards zero as far as their own spread suggests (empirical Bayes),
 and found by backfitting (Hastie and Tibshirani, 1990). Outlying days are weighted down. The level
 is re-estimated every four weeks, so a lasting jump moves the forecast instead of tilting the trend,
-and a week of the year gets an effect only as far as different years agree on it.
+and a week of the year gets an effect only as far as different years agree on it. A feature that
+the target is proportional to, as takings are to tickets, is put on the target's scale.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import compress
 from statistics import NormalDist
 from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
@@ -31,16 +35,17 @@ SKIPPED = "skipped"
 
 _MODEL_COLUMNS = """
     status string, reason string, train_points bigint, train_total double, train_rmse double,
-    first_date date, last_date date, unit double, level double, slope double,
-    noise_variance double, trend_spread double,
+    first_date date, last_date date, last_time timestamp_ntz, fingerprint bigint,
+    unit double, level double, slope double, noise_variance double, trend_spread double,
     terms array<struct<
         effect: map<bigint, double>, variance: map<bigint, double>,
-        unseen_variance: double, center: double, spread: double
+        unseen_variance: double, unit: double, center: double, spread: double, credit: double
     >>
 """
 
 _PASSES = 5
 _LEVEL_DAYS = 28
+_LEAST_LEVEL_STEPS = 4
 _LEVELS_PER_YEAR = 13
 
 # With fewer changes of level than this, a series is given no trend.
@@ -55,29 +60,40 @@ _MIN_VARIANCE = 1e-12
 # Days further than this from the fit count for less.
 _OUTLIER_SIGMAS = 2.5
 
+# A feature that correlates this well with the target is fitted before the calendar terms, which
+# would otherwise claim the weekly pattern that the two have in common.
+_LEADING_CORRELATION = 0.9
 
-def fit_each_series(daily: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """The model table for rows from :meth:`SeriesSpec.daily`: one row per series, fitted or not."""
-    terms = spec.terms()
-    columns = [F.col(spec.time).alias("_day"), F.col(spec.target).alias("_target")]
-    for index, term in enumerate(terms):
-        columns.append(term.group.alias(f"_group{index}"))
+
+def fit_each_series(totals: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The model table for rows from :meth:`SeriesSpec.totals`: a row per series, fitted or not."""
+    columns = [
+        F.col(spec.time).cast("timestamp_ntz").alias("_time"),
+        F.col(spec.target).alias("_target"),
+        spec.row_hash().alias("_hash"),
+    ]
+    for index, term in enumerate(spec.terms()):
+        columns.append(F.expr(term.group).alias(f"_group{index}"))
         if term.value is not None:
-            columns.append(term.value.alias(f"_value{index}"))
+            columns.append(F.expr(term.value).alias(f"_value{index}"))
 
     model_schema = StructType.fromDDL(_MODEL_COLUMNS)
     arrow_schema = to_arrow_schema(model_schema)
-    series, term_count, min_points = list(spec.series), len(terms), max(spec.min_points, 1)
-
-    def fit_one(days: pa.Table) -> pa.Table:
-        usable = days.drop_columns(series).drop_null().sort_by("_day")
-        model = pa.Table.from_pylist([_describe(usable, term_count, min_points)], arrow_schema)
+    series, min_points = list(spec.series), max(spec.min_points, 1)
+    is_column = [term.name in spec.exogenous for term in spec.terms()]
+    level_days = max(_LEVEL_DAYS, _LEAST_LEVEL_STEPS * spec.step.days)
+
+    def fit_one(periods: pa.Table) -> pa.Table:
+        usable = periods.drop_columns(series).drop_null().sort_by("_time")
+        row = _describe(usable, is_column, min_points, level_days)
+        row["fingerprint"] = np.bitwise_xor.reduce(periods["_hash"].to_numpy())
+        model = pa.Table.from_pylist([row], arrow_schema)
         for name in reversed(series):
-            model = model.add_column(0, name, days[name].slice(0, 1))
+            model = model.add_column(0, name, periods[name].slice(0, 1))
         return model
 
-    key_fields = daily.select(series).schema.toNullable().fields
-    grouped = daily.select(*series, *columns).groupBy(*series)
+    key_fields = totals.select(series).schema.toNullable().fields
+    grouped = totals.select(*series, *columns).groupBy(*series)
     return grouped.applyInArrow(fit_one, StructType(key_fields + model_schema.fields))
 
 
@@ -92,6 +108,7 @@ class _Effects:
         self.prior = _PRIOR_VARIANCE / (np.var(self.values) if np.ptp(self.values) else 1.0)
         self.effect = self.variance = np.zeros(len(self.groups))
         self.fitted = np.zeros(len(groups))
+        self.unit, self.leads, self.credit = None, False, 0.0
 
     def refit(self, residual: np.ndarray, weight: np.ndarray, noise: float) -> np.ndarray:
         """Explain what the other terms leave over, and return the new residual."""
@@ -108,6 +125,10 @@ class _Effects:
         """The degrees of freedom that the shrunken effects take up."""
         return np.sum(np.clip(1 - self.variance / self.prior, 0, 1))
 
+    def pattern(self) -> bytes:
+        """Which periods this term cannot tell apart; terms with one pattern say the same."""
+        return _pattern(self.index, np.broadcast_to(self.values, self.index.shape))
+
     def stored(self) -> dict[str, Any]:
         """The term as it is kept in the model table."""
         groups = self.groups.tolist()
@@ -115,11 +136,26 @@ class _Effects:
             "effect": list(zip(groups, self.effect.tolist())),
             "variance": list(zip(groups, self.variance.tolist())),
             "unseen_variance": self.prior,
+            "unit": self.unit,
             "center": self.center,
             "spread": self.fitted.std(),
+            "credit": self.credit,
         }
 
 
+class _Feature(_Effects):
+    """The effects of an amount, taken as it is or, if it then leads, on the target's scale."""
+
+    def __init__(self, groups: np.ndarray, values: np.ndarray, scaled_target: np.ndarray):
+        unit = _unit(values)
+        scaled = np.arcsinh(values / unit)
+        plain_fit, scaled_fit = (_correlation(v, scaled_target) for v in (values, scaled))
+        is_proportional = scaled_fit > max(plain_fit + 1e-9, _LEADING_CORRELATION)
+        super().__init__(groups, scaled if is_proportional else values)
+        self.unit = unit if is_proportional else None
+        self.leads = max(plain_fit, scaled_fit) > _LEADING_CORRELATION
+
+
 class _Season(_Effects):
     """Effects for which each year, not each day, counts as one piece of evidence."""
 
@@ -147,36 +183,46 @@ class _Season(_Effects):
         return leftover - self.fitted
 
 
-def _describe(days: pa.Table, term_count: int, min_points: int) -> dict[str, Any]:
-    """One row of the model table, from a series' usable days in order."""
-    columns = {name: days[name].to_numpy() for name in days.column_names}
-    dates, target = columns["_day"], columns["_target"]
+def _describe(
+    periods: pa.Table, is_column: list[bool], min_points: int, level_days: float
+) -> dict[str, Any]:
+    """One row of the model table, from a series' usable periods in order."""
+    columns = {name: periods[name].to_numpy() for name in periods.column_names}
+    times, target = columns["_time"], columns["_target"]
     row = {"status": SKIPPED, "train_points": len(target), "train_total": target.sum()}
     if len(target):
-        row.update(first_date=dates[0].item(), last_date=dates[-1].item())
+        first, last = times[0].item(), times[-1].item()
+        row.update(first_date=first.date(), last_date=last.date(), last_time=last)
     if len(target) < min_points:
-        return {**row, "reason": f"needs {min_points} days with a value, but has {len(target)}"}
+        return {**row, "reason": f"needs {min_points} periods with a value, but has {len(target)}"}
 
-    age = (dates[-1] - dates).astype(int)
-    *plain, last = range(term_count)
-    terms = [_Effects(columns[f"_group{index}"], columns.get(f"_value{index}")) for index in plain]
+    age = (times[-1] - times) / np.timedelta64(1, "D")
+    *plain, last_group = (columns[f"_group{index}"] for index in range(len(is_column)))
     with np.errstate(all="ignore"):
-        model = _backfit(age, target, terms, _Season(columns[f"_group{last}"], age // 365))
+        scaled = np.arcsinh(target / _unit(target))
+        terms = [
+            _Feature(groups, columns[f"_value{index}"], scaled)
+            if f"_value{index}" in columns
+            else _Effects(groups)
+            for index, groups in enumerate(plain)
+        ]
+        terms.append(_Season(last_group, (age // 365).astype(int)))
+        model, trend = _backfit(age, target, terms, _Effects(age // level_days))
+        _share_credit(terms, is_column, trend, times)
     if not np.isfinite(model["train_rmse"]):
         return {**row, "reason": "its values are too large to fit"}
-    return {**row, **model, "status": FITTED}
+    return {**row, **model, "terms": [term.stored() for term in terms], "status": FITTED}
 
 
 def _backfit(
-    age: np.ndarray, target: np.ndarray, terms: list[_Effects], season: _Season
-) -> dict[str, Any]:
-    """Fit the terms, the season and the trend; ``age`` counts days back from the last one."""
-    sizes = np.abs(target[target != 0])
-    unit = np.median(sizes) / 10 if len(sizes) else 1.0
+    age: np.ndarray, target: np.ndarray, all_terms: list[_Effects], levels: _Effects
+) -> tuple[dict[str, Any], np.ndarray]:
+    """Fit the terms, and return the parameters and the trend. ``age`` counts days back."""
+    *terms, season = sorted(all_terms, key=lambda term: not term.leads)
+    unit = _unit(target)
     scaled = np.arcsinh(target / unit)
     base = np.median(scaled)
     time = age.mean() - age
-    levels = _Effects(age // _LEVEL_DAYS)
 
     residual, weight, slope = scaled - base, np.ones(len(target)), 0.0
     noise = _noise_variance(residual)
@@ -198,15 +244,49 @@ def _backfit(
     used = sum(term.parameters_used() for term in [*terms, season, levels])
     wander = _noise_variance(np.diff(levels.effect, append=levels.effect[-1]), kept=0.75)
     errors = unit * np.sinh(scaled - residual) - target
-    return {
+    trend = slope * time + levels.fitted
+    parameters = {
         "train_rmse": np.sqrt(np.mean(errors**2)),
         "unit": unit,
         "level": base + slope * time[-1] + levels.effect[0],
         "slope": slope,
         "noise_variance": noise / max(1 - used / len(target), 0.25) + levels.variance[0] + wander,
-        "trend_spread": np.std(slope * time + levels.fitted),
-        "terms": [term.stored() for term in [*terms, season]],
+        "trend_spread": trend.std(),
     }
+    return parameters, trend
+
+
+def _share_credit(
+    terms: list[_Effects], is_column: list[bool], trend: np.ndarray, times: np.ndarray
+) -> None:
+    """Credit columns evenly with the joint effect of all terms that say the same as they do.
+
+    The trend goes to the columns that tell the years apart, and nothing else.
+    """
+    patterns = [term.pattern() for term in terms]
+    years, weekdays = times.astype("datetime64[Y]"), np.is_busday(times.astype("datetime64[D]"))
+    yearly = {_pattern(years), _pattern(years, weekdays)} if years[0] != years[-1] else set()
+    claims = Counter(compress(patterns, is_column))
+    for term, own in compress(zip(terms, patterns), is_column):
+        joint = sum(other.fitted for other, pattern in zip(terms, patterns) if pattern == own)
+        term.credit = np.std(joint + trend * (own in yearly)) / claims[own]
+
+
+def _pattern(*columns: np.ndarray) -> bytes:
+    codes = 0
+    for column in columns:
+        codes = pd.factorize(codes * len(column) + pd.factorize(column)[0])[0]
+    return codes.tobytes()
+
+
+def _unit(values: np.ndarray) -> float:
+    """The size below which the scale turns from logarithmic to linear."""
+    sizes = np.abs(values[values != 0])
+    return np.median(sizes) / 10 if len(sizes) else 1.0
+
+
+def _correlation(x: np.ndarray, y: np.ndarray) -> float:
+    return abs(np.mean((x - x.mean()) * (y - y.mean())) / (x.std() * y.std()))
 
 
 def _noise_variance(residual: np.ndarray, kept: float = 0.9) -> float:

@@ -9,13 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
-from statistics import NormalDist
-from typing import Any, Literal
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecast.functions.times import each_day
+from tablecast.functions.normal import checked_level, normal_width_sql
 from tablecast.operators.forecast.fitting import FITTED, fit_each_series
 from tablecast.operators.forecast.spec import SeriesSpec
 from tablecast.session import materialize
@@ -24,8 +23,11 @@ from tablecast.sources.registry import DatasetRegistry
 # One interval level, giving lower_bound and upper_bound, or several by the suffix of their columns.
 Levels = float | Mapping[str, float]
 
-# The exogenous columns of future days, as expressions of the series and time columns.
-Features = Mapping[str, Column]
+# The exogenous columns of future periods, as SQL expressions of the time column.
+Features = Mapping[str, str]
+
+# The struct column in which an evaluated model table keeps each series' held-out accuracy.
+METRICS = "metrics"
 
 # The struct column in which a row to predict carries its series' row of the model table.
 MODEL = "_model"
@@ -43,20 +45,13 @@ class SeriesError(ValueError):
     """A series could not be fitted, and skipping it was not allowed."""
 
 
-def normal_width(level: float) -> float:
-    """How many standard deviations either side of the mean hold a share ``level`` of outcomes."""
-    if not 0 < level < 1:
-        raise ValueError(f"an interval level must lie between 0 and 1, not {level}")
-    return NormalDist().inv_cdf((1 + level) / 2)
-
-
 @dataclass(frozen=True)
 class ForecastModel:
     """One model per series.
 
     Besides the series columns and the parameters, ``table`` has each series' ``status`` and
-    ``reason``, and its ``train_points``, ``train_total``, ``train_rmse``, ``first_date`` and
-    ``last_date``.
+    ``reason``, and its ``train_points``, ``train_total``, ``train_rmse``, ``first_date``,
+    ``last_date`` and the ``fingerprint`` of its history.
     """
 
     spec: SeriesSpec
@@ -69,7 +64,8 @@ class ForecastModel:
         """Fit every series. One that cannot be fitted stops the job, or is listed as skipped."""
         if on_error not in ("abort", "skip"):
             raise ValueError(f"on_error must be 'abort' or 'skip', not {on_error!r}")
-        table = fit_each_series(spec.gather(spec.daily(history)), spec)
+        spec = spec.with_step(history)
+        table = fit_each_series(spec.gather(spec.totals(history)), spec)
         if on_error == "skip":
             return cls(spec, table)
         model = cls(spec, materialize(table))
@@ -85,15 +81,15 @@ class ForecastModel:
     ) -> ForecastModel:
         """The models stored under ``name``."""
         version = registry.find(name, version_name)
-        stored = version.details["spec"].items()
-        spec = SeriesSpec(**{key: tuple(v) if isinstance(v, list) else v for key, v in stored})
+        spec = SeriesSpec.from_stored(version.details["spec"])
         return cls(spec, registry.read(name, version.version_name))
 
     def save(
-        self, registry: DatasetRegistry, name: str, remark: str | None = None, **details: Any
+        self, registry: DatasetRegistry, name: str, remark: str | None = None
     ) -> ForecastModel:
         """Store the models under ``name`` in place of earlier ones, and return them as stored."""
-        version = registry.save(name, self.table, remark=remark, spec=asdict(self.spec), **details)
+        is_fitted = F.col("status") == FITTED
+        version = registry.save(name, self.table, None, remark, is_fitted, spec=asdict(self.spec))
         registry.set_default(name, version.version_name)
         return self.load(registry, name, version.version_name)
 
@@ -106,6 +102,19 @@ class ForecastModel:
         skipped = self.table.where(F.col("status") != FITTED)
         return skipped.select(*self.spec.series, "train_points", "reason")
 
+    def metrics(self) -> DataFrame:
+        """Each fitted series' training error and, if it was evaluated, its held-out errors."""
+        held_out = [f"{METRICS}.*"] if METRICS in self.table.columns else []
+        return self.fitted().select(*self.spec.series, "train_points", "train_rmse", *held_out)
+
+    def outdated(self, history: DataFrame) -> DataFrame:
+        """The series that are new in ``history``, gone from it, or in any way not as fitted."""
+        totals, series = self.spec.totals(history), self.spec.series
+        now = totals.groupBy(*series).agg(F.bit_xor(self.spec.row_hash()).alias("fingerprint"))
+        both = now.union(self.table.select(now.columns)).groupBy(*series)
+        changes = both.agg(F.bit_xor("fingerprint").alias("_change"))
+        return changes.where(F.col("_change") != 0).drop("_change")
+
     def refit(self, history: DataFrame, touched: DataFrame) -> ForecastModel:
         """Fit the series listed in ``touched`` again from ``history``, and keep all others."""
         keys = materialize(touched.select(self._key().alias("_series")).distinct())
@@ -113,9 +122,9 @@ class ForecastModel:
             # Spark moves a broadcast semi join down to the scan, so no other series is shuffled.
             keys = F.broadcast(keys)
         is_touched = self._key() == F.col("_series")
-        daily = self.spec.gather(self.spec.daily(history).join(keys, is_touched, "semi"))
-        kept = self.table.join(keys, is_touched, "anti")
-        return ForecastModel(self.spec, kept.unionByName(fit_each_series(daily, self.spec)))
+        totals = self.spec.gather(self.spec.totals(history).join(keys, is_touched, "semi"))
+        kept, fitted = self.table.join(keys, is_touched, "anti"), fit_each_series(totals, self.spec)
+        return ForecastModel(self.spec, kept.unionByName(fitted, allowMissingColumns=True))
 
     def predict(self, rows: DataFrame, level: Levels = 0.95, how: str = "left") -> DataFrame:
         """Add ``forecast`` and its bounds to rows that give the series, time and features.
@@ -128,39 +137,49 @@ class ForecastModel:
     def forecast(
         self, periods: int, level: Levels = 0.95, features: Features | None = None
     ) -> DataFrame:
-        """Each ``step`` from 1 to ``periods`` after each series' own last day."""
-        return self._with_forecast(self.steps(periods, features), level).drop(*self.spec.exogenous)
+        """Each ``step`` from 1 to ``periods`` after each series' own last period."""
+        if periods < 1:
+            raise ValueError(f"periods must be at least 1, not {periods}")
+        steps = self.packed().withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(periods))))
+        time = F.expr(self.spec.step.after(f"{MODEL}.last_time", "step")).alias(self.spec.time)
+        rows = steps.select(*self.spec.series, time, "step", MODEL)
+        return self._forecast_own(rows, level, features)
 
     def forecast_between(
         self, first: date, last: date, level: Levels = 0.95, features: Features | None = None
     ) -> DataFrame:
-        """The same days for every series."""
-        days = self._days(F.lit(first), F.lit(last), features)
-        return self._with_forecast(days, level).drop(*self.spec.exogenous)
+        """The same periods for every series: those from that of ``first`` to that of ``last``."""
+        step = self.spec.step
+        start, end = (step.start(f"TIMESTAMP_NTZ '{moment}'") for moment in (first, last))
+        periods = F.expr(f"explode(sequence({start}, {end}, INTERVAL {step.count} {step.unit}))")
+        rows = self.packed().withColumn(self.spec.time, periods)
+        return self._forecast_own(rows, level, features)
+
+    def packed(self) -> DataFrame:
+        """The series that have a model, each with that model in the column :data:`MODEL`."""
+        names = [name for name in self.table.columns if name not in self.spec.series]
+        return self.fitted().select(*self.spec.series, F.struct(*names).alias(MODEL))
 
     def matched(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows``, each with its series' model in the column :data:`MODEL`."""
         self._require_features(rows)
-        models = self.fitted().select(self._key().alias("_series"), self._packed())
+        models = self.packed().select(self._key().alias("_series"), MODEL)
         return rows.join(models, self._key() == F.col("_series"), how).drop("_series")
 
-    def steps(self, periods: int, features: Features | None = None) -> DataFrame:
-        """The days that :meth:`forecast` predicts, each with its model in :data:`MODEL`."""
-        if periods < 1:
-            raise ValueError(f"periods must be at least 1, not {periods}")
-        last = F.col(MODEL)["last_date"]
-        days = self._days(F.date_add(last, 1), F.date_add(last, periods), features)
-        return days.withColumn("step", F.datediff(self.spec.time, last))
-
-    def importance(self) -> DataFrame:
+    def importance(self, by_column: bool = False) -> DataFrame:
         """Per series and ``feature``: its ``score`` and ``feature_rank``, ties going by name.
 
-        A score is the standard deviation of the feature's effect over the training days, as a share
-        of all features'. The scores of a constant series are all 0.
+        A score is the standard deviation of the feature's effect over the training periods, as a
+        share of all features'. The scores of a constant series are all 0.
+
+        ``by_column`` lists only the spec's features and categories. One that says the same as the
+        model's own weekday, season or trend gets the credit for that, and columns that say the same
+        as each other share theirs evenly.
         """
-        spreads = {"trend": F.col("trend_spread")}
+        spreads = {} if by_column else {"trend": F.col("trend_spread")}
         for index, term in enumerate(self.spec.terms()):
-            spreads[term.name] = F.col("terms.spread")[index]
+            if not by_column or term.name in self.spec.exogenous:
+                spreads[term.name] = F.col("terms")[index]["credit" if by_column else "spread"]
         pairs = [item for name, spread in spreads.items() for item in (F.lit(name), spread)]
         listed = self.fitted().select(
             *self.spec.series, F.explode(F.create_map(*pairs)).alias("feature", "score")
@@ -175,54 +194,49 @@ class ForecastModel:
         """The series as one value, in which null is a key like any other."""
         return F.struct(*self.spec.series)
 
-    def _packed(self) -> Column:
-        names = [name for name in self.table.columns if name not in self.spec.series]
-        return F.struct(*names).alias(MODEL)
-
-    def _days(self, first: Column, last: Column, features: Features | None) -> DataFrame:
-        days = (
-            self.fitted()
-            .select(*self.spec.series, self._packed())
-            .withColumn(self.spec.time, each_day(first, last))
-            .withColumns(dict(features or {}))
-        )
-        self._require_features(days)
-        return days
+    def _forecast_own(self, rows: DataFrame, level: Levels, features: Features | None) -> DataFrame:
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in (features or {}).items()})
+        self._require_features(rows)
+        return self._with_forecast(rows, level).drop(*self.spec.exogenous)
 
     def _require_features(self, rows: DataFrame) -> None:
         lacking = [name for name in self.spec.exogenous if name not in rows.columns]
         if lacking:
-            raise ValueError(f"the models need values of {lacking} for the days to predict")
+            raise ValueError(f"the models need values of {lacking} for the periods to predict")
 
     def _with_forecast(self, rows: DataFrame, level: Levels) -> DataFrame:
         return rows.withColumns(forecast_columns(self.spec, level)).drop(MODEL)
 
 
-def scaled_forecast(spec: SeriesSpec) -> tuple[Column, Column]:
-    """The mean and standard deviation of ``asinh(target / unit)``, for a row with its model."""
-    model = F.col(MODEL)
-    days_ahead = F.datediff(spec.day, model["last_date"])
-    center = model["level"] + model["slope"] * _TREND_DAYS * F.tanh(days_ahead / _TREND_DAYS)
-    variance = model["noise_variance"]
+def forecast_sql(spec: SeriesSpec, levels: Mapping[str, str]) -> dict[str, str]:
+    """SQL for the forecast and for bounds at ``levels``, by suffix, on a row with its model."""
+    days_ahead = spec.step.days_between(f"{MODEL}.last_time", spec.period)
+    center = f"{MODEL}.level + {MODEL}.slope * {_TREND_DAYS} * tanh({days_ahead} / {_TREND_DAYS})"
+    variance = f"{MODEL}.noise_variance"
     for index, term in enumerate(spec.terms()):
-        fitted, group = model["terms"][index], term.group.cast("long")
+        fitted, group = f"{MODEL}.terms[{index}]", f"bigint({term.group})"
         if term.value is None:
-            value = F.when(group.isNotNull(), 1.0)
+            value = f"if({group} IS NULL, NULL, 1D)"
         else:
-            value = term.value - fitted["center"]
-        center += value * F.coalesce(fitted["effect"][group], F.lit(0.0))
-        variance += value**2 * F.coalesce(fitted["variance"][group], fitted["unseen_variance"])
-    return center, F.sqrt(variance)
+            value = f"coalesce(asinh({term.value} / {fitted}.unit), {term.value})"
+            value = f"({value} - {fitted}.center)"
+        center += f" + {value} * coalesce({fitted}.effect[{group}], 0D)"
+        doubt = f"coalesce({fitted}.variance[{group}], {fitted}.unseen_variance)"
+        variance += f" + pow({value}, 2) * {doubt}"
+
+    scaled = {"forecast": center}
+    for suffix, level in levels.items():
+        margin = f"{normal_width_sql(level)} * sqrt({variance})"
+        scaled[f"lower_{suffix}"] = f"{center} - {margin}"
+        scaled[f"upper_{suffix}"] = f"{center} + {margin}"
+    return {name: f"{MODEL}.unit * sinh({value})" for name, value in scaled.items()}
 
 
 def forecast_columns(spec: SeriesSpec, level: Levels) -> dict[str, Column]:
     """The forecast and its bounds, for a row with its model."""
-    center, spread = scaled_forecast(spec)
-    scaled = {"forecast": center}
-    for suffix, share in (level if isinstance(level, Mapping) else {"bound": level}).items():
-        margin = normal_width(share) * spread
-        scaled[f"lower_{suffix}"], scaled[f"upper_{suffix}"] = center - margin, center + margin
-    return {name: F.col(MODEL)["unit"] * F.sinh(value) for name, value in scaled.items()}
+    shares = level if isinstance(level, Mapping) else {"bound": level}
+    levels = {suffix: f"{checked_level(share)!r}D" for suffix, share in shares.items()}
+    return {name: F.expr(sql) for name, sql in forecast_sql(spec, levels).items()}
 
 
 def actual_vs_forecast(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -2,35 +2,39 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
+from tablecast.functions.literals import quoted
 from tablecast.functions.numbers import finite
-from tablecast.functions.times import is_weekend, iso_weekday
+from tablecast.operators.forecast.steps import Step
 
 
 class Term(NamedTuple):
-    """One effect per ``group`` of days, multiplied by ``value`` if the term has one."""
+    """One effect per ``group`` of periods, times ``value`` if there is one; both are SQL."""
 
     name: str
-    group: Column
-    value: Column | None = None
+    group: str
+    value: str | None = None
 
 
 @dataclass(frozen=True)
 class SeriesSpec:
-    """The layout of a long table of daily series.
+    """The layout of a long table of series.
 
     Attributes:
-        time: a date or timestamp column. Rows of one series and day add up.
-        target: the numeric column to forecast. Days without a value are missing, not zero.
+        time: a date or timestamp column. Rows of one series and period add up.
+        target: the numeric column to forecast. Periods without a value are missing, not zero.
         series: the columns that tell series apart; none for a single series.
-        features: numeric or boolean columns that are also known for the days to predict.
+        features: numeric or boolean columns that are also known for the periods to predict.
         categories: such columns that hold labels rather than amounts.
-        min_points: a series with fewer days is not fitted.
+        min_points: a series with fewer periods is not fitted.
+        step: the length of a period. Unless given, it is read from the times.
     """
 
     time: str
@@ -39,6 +43,27 @@ class SeriesSpec:
     features: tuple[str, ...] = ()
     categories: tuple[str, ...] = ()
     min_points: int = 28
+    step: Step | None = None
+
+    @classmethod
+    def of_table(
+        cls, history: DataFrame, time: str, target: str, series: Sequence[str] = (), **options: Any
+    ) -> SeriesSpec:
+        """Take every other column of ``history`` for a feature or, by its type, a category."""
+        others = history.drop(time, target, *series).schema
+        features = [f.name for f in others if isinstance(f.dataType, NumericType | BooleanType)]
+        categories = [name for name in others.names if name not in features]
+        return cls(time, target, tuple(series), tuple(features), tuple(categories), **options)
+
+    @classmethod
+    def from_stored(cls, stored: dict[str, Any]) -> SeriesSpec:
+        """From the JSON form of its fields."""
+        fields = {key: tuple(v) if isinstance(v, list) else v for key, v in stored.items()}
+        return cls(**{**fields, "step": Step(**stored["step"])})
+
+    def with_step(self, history: DataFrame) -> SeriesSpec:
+        """This layout with its step settled, which the methods below need."""
+        return replace(self, step=self.step or Step.infer(history, self.time, self.series))
 
     @property
     def exogenous(self) -> tuple[str, ...]:
@@ -46,35 +71,46 @@ class SeriesSpec:
         return (*self.features, *self.categories)
 
     @property
-    def day(self) -> Column:
-        """The day of a row."""
-        return F.col(self.time).cast("date")
+    def period(self) -> str:
+        """SQL for the period of a row."""
+        return self.step.start(quoted(self.time))
 
-    def daily(self, history: DataFrame) -> DataFrame:
-        """One row per series and day, which bounds a series by the calendar, however busy it is."""
-        return history.groupBy(*self.series, self.day.alias(self.time)).agg(
+    def totals(self, history: DataFrame) -> DataFrame:
+        """One row per series and period, which bounds even a busy series by the calendar."""
+        return history.groupBy(*self.series, F.expr(self.period).alias(self.time)).agg(
             F.sum(finite(F.col(self.target))).alias(self.target),
             *[F.max(name).alias(name) for name in self.exogenous],
         )
 
-    def gather(self, daily: DataFrame) -> DataFrame:
-        """Bring each series' days together now, before they are widened or repeated for fitting."""
-        return daily.repartition(*self.series) if self.series else daily
+    def row_hash(self) -> Column:
+        """A hash of a row of :meth:`totals`. A series' fingerprint is the XOR of these."""
+        return F.xxhash64(self.time, self.target, *self.exogenous)
+
+    def gather(self, totals: DataFrame) -> DataFrame:
+        """Bring each series' rows together now, before they are widened or repeated for fitting."""
+        return totals.repartition(*self.series) if self.series else totals
 
     def terms(self) -> list[Term]:
         """The model's terms, shared by fitting and predicting. The season comes last.
 
-        Features and the week of the year may act differently on weekends: a school holiday fills a
-        Tuesday far more than a Saturday.
+        Over periods of a day or less, any term may act differently on weekends: a school holiday
+        fills a Tuesday far more than a Saturday.
         """
-        weekend = is_weekend(self.day).cast("int")
+        period, days = self.period, self.step.days
+        weekend = f"int(weekday({period}) >= 5)" if days <= 1 else "0"
+        time_of_year = f"{'month' if self.step.unit == 'month' else 'weekofyear'}({period})"
         return [
-            Term("weekday", iso_weekday(self.day)),
-            *[Term(name, weekend, finite(F.col(name))) for name in self.features],
-            *[Term(name, _label_group(F.col(name), weekend)) for name in self.categories],
-            Term("season", F.weekofyear(self.day) * 2 + weekend),
+            *[Term("hour", f"hour({period}) * 2 + {weekend}")] * (days < 1),
+            *[Term("weekday", f"weekday({period}) + 1")] * (days <= 1),
+            *[Term(name, weekend, _finite(quoted(name))) for name in self.features],
+            *[Term(name, _label_group(quoted(name), weekend)) for name in self.categories],
+            Term("season", f"{time_of_year} * 2 + {weekend}"),
         ]
 
 
-def _label_group(label: Column, weekend: Column) -> Column:
-    return F.when(label.isNotNull(), F.xxhash64(label.cast("string"), weekend))
+def _finite(value: str) -> str:
+    return f"if(abs(double({value})) < double('infinity'), double({value}), NULL)"
+
+
+def _label_group(label: str, weekend: str) -> str:
+    return f"if({label} IS NULL, NULL, xxhash64(string({label}), {weekend}))"

@@ -1,4 +1,4 @@
-"""Forecasts that SQL queries call as tables: from fitted models, or fitted on the spot."""
+"""A daily forecast that a SQL query calls as a table, and that is fitted on the spot."""
 
 from __future__ import annotations
 
@@ -10,14 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tablecast.functions.literals import constant_sql, quoted
-from tablecast.operators.forecast.model import (
-    MODEL,
-    Features,
-    ForecastModel,
-    normal_width,
-    scaled_forecast,
-)
+from tablecast.functions.normal import normal_width
 
 _RESULT = (
     "series array<string>, forecast_date date, forecast double, "
@@ -27,41 +20,6 @@ _DEFAULTS = {"series_cols": [], "level": 0.95, "min_points": 28}
 _REQUIRED = {"time_col", "target_col", "periods"}
 
 
-def register_forecast_model(
-    model: ForecastModel, name: str, features: Features | None = None, max_periods: int = 366
-) -> None:
-    """Make :meth:`ForecastModel.forecast` available to SQL under ``name``::
-
-        SELECT * FROM shop_forecast(periods => 60, level => 0.25) WHERE shop = 7
-
-    Spark inlines the function, so such a filter reaches the stored models. The level defaults to
-    0.95 and is rounded to three decimals.
-    """
-    spark, view = model.table.sparkSession, quoted(f"{name}_steps")
-    keys = [*model.spec.series, model.spec.time]
-    center, spread = scaled_forecast(model.spec)
-    scaled = {"_unit": F.col(MODEL)["unit"], "_center": center, "_spread": spread}
-    steps = model.steps(max_periods, features).withColumns(scaled)
-    steps.select(*keys, "step", *scaled).createOrReplaceTempView(view)
-
-    widths = [0.0, *(normal_width(permille / 1000) for permille in range(1, 1000))]
-    margin = f"_spread * {constant_sql(widths, 'array<double>')}[int(level * 1000)]"
-    too_far = f"raise_error('periods must be at most {max_periods}')"
-    spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {quoted(name)}(
-            periods INT, level DECIMAL(3, 3) DEFAULT 0.95
-        ) RETURNS TABLE RETURN
-        SELECT {", ".join(map(quoted, keys))}, step,
-               _unit * sinh(_center) AS forecast,
-               _unit * sinh(_center - {margin}) AS lower_bound,
-               _unit * sinh(_center + {margin}) AS upper_bound
-        FROM {view}
-        WHERE step <= if(periods > {max_periods}, {too_far}, periods)
-        """
-    )
-
-
 def register_forecast_function(spark: SparkSession, name: str = "trend_forecast") -> None:
     """Make a least-squares trend and weekday forecast available to SQL under ``name``::
 

@@ -34,6 +34,9 @@ CALENDAR = Calendar(
 
 CINEMA_SERIES = ("cinema_id", "ticket_type")
 
+# The one calendar feature that a forecast cannot derive from the date by itself.
+HOLIDAY_FEATURE = {"holiday": f"weekofyear(ticket_date) IN {tuple(sorted(SCHOOL_HOLIDAY_WEEKS))}"}
+
 
 class TicketRule(NamedTuple):
     """A ticket type's list price, its range of base takings, and what multiplies them by day."""
@@ -87,5 +90,5 @@ def daily_tickets(postings: DataFrame, today: date, by: Sequence[str] = CINEMA_S
 
 
 def holiday_feature() -> dict[str, Column]:
-    """The one calendar feature that a forecast cannot derive from the date by itself."""
-    return {"holiday": CALENDAR.is_holiday(F.col("ticket_date"))}
+    """:data:`HOLIDAY_FEATURE` as a column."""
+    return {name: F.expr(sql) for name, sql in HOLIDAY_FEATURE.items()}

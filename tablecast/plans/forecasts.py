@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -14,17 +12,23 @@ from tablecast.functions.nulls import all_present
 from tablecast.functions.times import clock, each_day
 from tablecast.operators.calendar import TimeSplit
 from tablecast.operators.forecast import (
+    DAY,
+    WEEK,
     ForecastModel,
     PooledModel,
     SeriesSpec,
+    Step,
     actual_vs_forecast,
     backtest,
+    evaluated,
     seasonal_naive_errors,
 )
+from tablecast.operators.forecast.model import Features
 from tablecast.plans.cinema import (
     BUSINESS_DATE,
     CALENDAR,
     CINEMA_SERIES,
+    HOLIDAY_FEATURE,
     TICKET_TYPES,
     daily_tickets,
     holiday_feature,
@@ -33,16 +37,17 @@ from tablecast.plans.cinema import (
 )
 from tablecast.session import materialize
 from tablecast.sources.inputs import read_input
+from tablecast.sources.scratch import scratch_tables, written
 from tablecast.sources.store import Store
-from tablecast.sql import register_forecast_function, register_forecast_model
+from tablecast.sql import predictions_sql, register_forecast_function, register_forecast_model
 
-log = logging.getLogger(__name__)
-
-FROM_DATES = SeriesSpec(time="ticket_date", target="qty", series=CINEMA_SERIES)
+FROM_DATES = SeriesSpec(time="ticket_date", target="qty", series=CINEMA_SERIES, step=DAY)
 WITH_HOLIDAYS = replace(FROM_DATES, features=("holiday",))
 
+CHAIN_MODELS = "chain_tickets"
 CINEMA_MODELS = "cinema_tickets"
 CURRENT_MODELS = "cinema_tickets_current"
+TIMELY_MODELS = "cinema_tickets_timely"
 
 _INTERVAL = ("forecast", "lower_bound", "upper_bound")
 
@@ -65,7 +70,7 @@ def senior_forecast_report(
     spec = replace(FROM_DATES, series=())
     model = ForecastModel.fit(history, spec, "skip").save(store.forecasts, "senior_tickets")
     store.table("senior_forecast_metrics").replace(backtest(history, spec, _recent_cutoffs(today)))
-    log.info("stored forecast models: %s", store.forecasts.names())
+    store.record_versions("forecast")
     actuals = _this_year(history, today, ("Senior",))
     return _report(actuals, model.forecast(periods, level)).drop("ticket_type")
 
@@ -107,7 +112,7 @@ def ticket_type_forecast_report(
     history = materialize(daily_tickets(postings, today, by=["ticket_type"]))
     spec = replace(WITH_HOLIDAYS, series=("ticket_type",))
     model = ForecastModel.fit(history.where(split.is_training(day)), spec, "skip")
-    model = model.save(Store(spark, store_dir).forecasts, "chain_tickets")
+    model = model.save(Store(spark, store_dir).forecasts, CHAIN_MODELS)
 
     types = TICKET_TYPES if ticket_type is None else (ticket_type,)
     future = _slots(spark, split.first_predicting_day, split.last_predicting_day, types)
@@ -118,24 +123,24 @@ def ticket_type_forecast_report(
 def ticket_type_feature_importance(
     spark: SparkSession, data_dir: str, *, today: date = BUSINESS_DATE
 ) -> DataFrame:
-    """Which calendar fields matter to each ticket type, when a model is given all of them."""
+    """Which of the nine calendar fields matter to each ticket type's chain-wide forecast.
+
+    Fields that say the same, such as the weekday's number and its name, share their score.
+    """
     day = F.col("ticket_date")
     history = daily_tickets(read_input(spark, data_dir, "ticket_sales"), today, by=["ticket_type"])
-    history = history.where(TimeSplit(today).is_training(day)).withColumns(CALENDAR.fields(day))
-    spec = replace(
-        FROM_DATES,
-        series=("ticket_type",),
-        features=(
-            "is_school_holiday_week",
-            "year",
-            "month",
-            "day_of_month",
-            "week_of_year",
-            "day_of_year",
-        ),
-        categories=("month_name", "day_of_week", "day_name"),
-    )
-    return ForecastModel.fit(history, spec, "skip").importance()
+    history = history.where(TimeSplit(today).is_training(day)).drop("holiday")
+    history = history.withColumns(CALENDAR.fields(day))
+    spec = SeriesSpec.of_table(history, "ticket_date", "qty", ["ticket_type"], step=DAY)
+    return ForecastModel.fit(history, spec, "skip").importance(by_column=True)
+
+
+def fit_and_store(
+    store: Store, name: str, history: DataFrame, spec: SeriesSpec, split: TimeSplit
+) -> ForecastModel:
+    """Fit every series on its training days, and return the models as stored under ``name``."""
+    training = history.where(split.is_training(F.col(spec.time).cast("date")))
+    return ForecastModel.fit(training, spec, "skip").save(store.forecasts, name)
 
 
 def run_forecast_job(
@@ -145,14 +150,14 @@ def run_forecast_job(
     spec: SeriesSpec,
     split: TimeSplit,
     level: float = 0.95,
-    features: Mapping[str, Column] | None = None,
+    features: Features | None = None,
 ) -> DataFrame:
     """Fit any table of series on its training days, and forecast the predicting days.
 
     The models are stored as ``name``. The forecasts replace the table ``<name>_forecast``, and the
     series that could not be fitted replace ``<name>_skipped``.
     """
-    model = _fit_and_store(store, name, history, spec, split)
+    model = fit_and_store(store, name, history, spec, split)
     store.table(f"{name}_skipped").replace(model.skipped())
     days = split.first_predicting_day, split.last_predicting_day
     return store.table(f"{name}_forecast").replace(model.forecast_between(*days, level, features))
@@ -174,7 +179,7 @@ def cinema_forecast_batch(
     store, split = Store(spark, store_dir), TimeSplit(today)
     history = _cinema_history(spark, data_dir, today)
     forecasts = run_forecast_job(
-        store, CINEMA_MODELS, history, WITH_HOLIDAYS, split, level, holiday_feature()
+        store, CINEMA_MODELS, history, WITH_HOLIDAYS, split, level, HOLIDAY_FEATURE
     )
     actuals = history.where(split.is_predicting(F.col("ticket_date")))
     beside = forecasts.join(actuals, [*CINEMA_SERIES, "ticket_date"], "left")
@@ -195,6 +200,74 @@ def cinema_forecast_horizon(
     return steps.select(*CINEMA_SERIES, "step", _forecast_date(), *_INTERVAL)
 
 
+def weekly_ticket_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    today: date = BUSINESS_DATE,
+    periods: int = 13,
+    level: float = 0.95,
+    step: str | None = "week",
+) -> DataFrame:
+    """Forecast every cinema's weekly tickets a quarter past its last training week.
+
+    Weeks run from Monday, and only those that end within the training days are learnt from. The
+    models are stored as ``weekly_tickets`` with their step and held-out metrics; a ``step`` of
+    ``None`` is read from the weeks. The tables ``weekly_tickets_forecast``, ``_metrics`` and
+    ``_skipped`` are replaced.
+    """
+    store, name, week = Store(spark, store_dir), "weekly_tickets", F.col("week_start")
+    weeks = _cinema_history(spark, data_dir, today).groupBy(
+        *CINEMA_SERIES, F.expr(WEEK.start("ticket_date")).alias("week_start"), "holiday"
+    )
+    weeks = written(weeks.agg(F.sum("qty").alias("qty")).where(week >= CALENDAR.first_day))
+    training = weeks.where(TimeSplit(today).is_training(F.date_add(week, 6)))
+    training = training.withColumnRenamed("week_start", "ticket_date")
+
+    spec = replace(WITH_HOLIDAYS, min_points=12, step=step and Step.parse(step))
+    model = evaluated(ForecastModel.fit(training, spec, "skip"), training, periods, level)
+    model = model.save(store.forecasts, name)
+    store.table(f"{name}_skipped").replace(model.skipped())
+    store.table(f"{name}_metrics").replace(model.metrics())
+    ahead = model.forecast(periods, level, HOLIDAY_FEATURE)
+    ahead = store.table(f"{name}_forecast").replace(
+        ahead.withColumnRenamed("ticket_date", "week_start")
+    )
+    beside = ahead.join(weeks, [*CINEMA_SERIES, "week_start"], "left")
+    return beside.select(*CINEMA_SERIES, "step", week.cast("timestamp_ntz"), "qty", *_INTERVAL)
+
+
+def takings_forecast_given_tickets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    today: date = BUSINESS_DATE,
+    level: float = 0.95,
+) -> DataFrame:
+    """Predict each cinema's takings on the held-out days from their ticket counts and the calendar.
+
+    Only postings with both a count and an amount are summed. The models are stored as
+    ``cinema_takings``. A day without a ticket count gets no forecast.
+    """
+    split, day, amounts = TimeSplit(today), F.col("ticket_date"), ("qty", "total_amount")
+    keys = [*CINEMA_SERIES, "ticket_date"]
+    sales = read_input(spark, data_dir, "ticket_sales").where(is_sale(today) & all_present(amounts))
+    days = once_each(sales, *keys, *amounts).groupBy(keys)
+    days = written(days.agg(*[F.sum(name).alias(name) for name in amounts]))
+
+    history = days.withColumns(CALENDAR.fields(day))
+    spec = SeriesSpec.of_table(history, "ticket_date", "total_amount", CINEMA_SERIES, step=DAY)
+    model = fit_and_store(Store(spark, store_dir), "cinema_takings", history, spec, split)
+
+    held_out = each_day(F.lit(split.first_predicting_day), F.lit(today - timedelta(1)))
+    future = model.fitted().select(*CINEMA_SERIES, held_out.alias("ticket_date"))
+    future = future.join(days.where(split.is_predicting(day)), keys, "left")
+    predicted = model.predict(future.withColumns(CALENDAR.fields(day)), level)
+    return predicted.select(*CINEMA_SERIES, _forecast_date(), *amounts, *_INTERVAL)
+
+
 def forecast_series_status(
     spark: SparkSession,
     data_dir: str,
@@ -228,7 +301,7 @@ def forecast_interval_levels(
 ) -> DataFrame:
     """The 25% and 95% intervals of the same stored models, beside each held-out actual."""
     history, split = _cinema_history(spark, data_dir, today), TimeSplit(today)
-    model = _fit_and_store(Store(spark, store_dir), CINEMA_MODELS, history, WITH_HOLIDAYS, split)
+    model = fit_and_store(Store(spark, store_dir), CINEMA_MODELS, history, WITH_HOLIDAYS, split)
     held_out = history.where(split.is_predicting(F.col("ticket_date")))
     predicted = model.predict(held_out, {"25": 0.25, "95": 0.95}, how="inner")
     return predicted.drop("holiday").withColumnRenamed("ticket_date", "forecast_date")
@@ -239,7 +312,7 @@ def forecast_feature_importance(
 ) -> DataFrame:
     """How much each cinema's stored model leans on trend, weekday, holiday and season."""
     history, split = _cinema_history(spark, data_dir, today), TimeSplit(today)
-    model = _fit_and_store(Store(spark, store_dir), CINEMA_MODELS, history, WITH_HOLIDAYS, split)
+    model = fit_and_store(Store(spark, store_dir), CINEMA_MODELS, history, WITH_HOLIDAYS, split)
     return model.importance()
 
 
@@ -277,27 +350,24 @@ def forecast_against_naive(
     )
 
 
-def refresh_cinema_models(store: Store, postings: DataFrame, today: date) -> ForecastModel:
-    """Bring the stored models ``cinema_tickets_current`` up to date with ``postings``.
+def refresh_cinema_models(
+    store: Store, postings: DataFrame, today: date, name: str = CURRENT_MODELS
+) -> ForecastModel:
+    """Bring the models stored as ``name`` up to date, so that they equal a fresh fit.
 
-    The models remember the last arrival and the last day that they have seen. Only series with a
-    posting beyond either are fitted again, and if there is none, nothing is stored.
+    Each model keeps a fingerprint of its daily totals. Only series whose totals now differ are
+    fitted again, whenever their postings arrived; if there is none, nothing is stored.
     """
-    history, sales = daily_tickets(postings, today), postings.where(is_sale(today))
-    last_arrival = sales.agg(F.max("loaded_at").cast("string")).first()[0] or str(datetime.min)
-    if CURRENT_MODELS in store.forecasts.names():
-        model = ForecastModel.load(store.forecasts, CURRENT_MODELS)
-        seen = store.forecasts.find(CURRENT_MODELS).details
-        unseen = sales.where(
-            (F.col("loaded_at") > clock(seen["last_arrival"]))
-            | (F.col("ticket_date") >= date.fromisoformat(seen["today"]))
-        )
-        if unseen.isEmpty():
+    history = daily_tickets(postings, today)
+    if name not in store.forecasts.names():
+        return ForecastModel.fit(history, WITH_HOLIDAYS, "skip").save(store.forecasts, name)
+    model = ForecastModel.load(store.forecasts, name)
+    with scratch_tables(store.spark) as keep:
+        history = keep(history)
+        outdated = keep(model.outdated(history))
+        if outdated.isEmpty():
             return model
-        model = model.refit(history, touched=unseen)
-    else:
-        model = ForecastModel.fit(history, WITH_HOLIDAYS, "skip")
-    return model.save(store.forecasts, CURRENT_MODELS, last_arrival=last_arrival, today=str(today))
+        return model.refit(history, outdated).save(store.forecasts, name)
 
 
 def forecast_refit_late_postings(
@@ -312,16 +382,19 @@ def forecast_refit_late_postings(
     """Refresh the stored models before and after the late postings, and compare their totals.
 
     It shows how far late postings moved each forecast. Only the series that they touch are
-    ``refitted``; :func:`refresh_cinema_models` is the step to schedule.
+    ``refitted``; :func:`refresh_cinema_models` is the step to schedule. The earlier models stay in
+    the store as ``cinema_tickets_timely``, so the report can be repeated.
     """
     store, postings = Store(spark, store_dir), read_input(spark, data_dir, "ticket_sales")
     is_late = F.col("loaded_at") >= clock(late_since)
-    before = refresh_cinema_models(store, postings.where(~is_late), today)
+    before = refresh_cinema_models(store, postings.where(~is_late), today, TIMELY_MODELS)
+    if CURRENT_MODELS not in store.forecasts.names():
+        before.save(store.forecasts, CURRENT_MODELS)
     after = refresh_cinema_models(store, postings, today)
 
     def total(model: ForecastModel, name: str) -> DataFrame:
         last_day = today + timedelta(periods - 1)
-        days = model.forecast_between(today, last_day, features=holiday_feature())
+        days = model.forecast_between(today, last_day, features=HOLIDAY_FEATURE)
         return days.groupBy(*CINEMA_SERIES).agg(F.sum("forecast").alias(name))
 
     late = (
@@ -410,7 +483,7 @@ def sql_weekly_outlook(
     """
     postings = read_input(spark, data_dir, "ticket_sales")
     model = refresh_cinema_models(Store(spark, store_dir), postings, today)
-    register_forecast_model(model, CURRENT_MODELS, holiday_feature(), max_periods=periods)
+    register_forecast_model(model, CURRENT_MODELS, HOLIDAY_FEATURE)
     return spark.sql(
         f"""
         SELECT cinema_id, trunc(ticket_date, 'week') AS week_start,
@@ -423,6 +496,48 @@ def sql_weekly_outlook(
     )
 
 
+def sql_stored_forecast_rows(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    today: date = BUSINESS_DATE,
+    level: float = 0.95,
+) -> DataFrame:
+    """Pass the view of every series' predicting days to the stored cinema models, in a SQL query.
+
+    A series without a model gets nulls. ``direct_forecast`` is the same models' forecast outside
+    SQL, as a check.
+    """
+    split, history = TimeSplit(today), written(_cinema_history(spark, data_dir, today))
+    model = fit_and_store(Store(spark, store_dir), CINEMA_MODELS, history, WITH_HOLIDAYS, split)
+    register_forecast_model(model, CINEMA_MODELS)
+
+    days = each_day(F.lit(split.first_predicting_day), F.lit(split.last_predicting_day))
+    actuals = history.where(split.is_predicting(F.col("ticket_date"))).drop("holiday")
+    future = history.select(*CINEMA_SERIES).distinct().withColumn("ticket_date", days)
+    future = future.join(actuals, future.columns, "left").withColumns(holiday_feature())
+    model.predict(future, level={}).withColumnsRenamed(
+        {"ticket_date": "forecast_date", "forecast": "direct_forecast"}
+    ).createOrReplaceTempView("cinema_predicting")
+
+    predictions = predictions_sql(
+        CINEMA_MODELS,
+        model.spec,
+        input_data="cinema_predicting",
+        series_cols=CINEMA_SERIES,
+        time_col="forecast_date",
+        level=level,
+    )
+    return spark.sql(
+        f"""
+        SELECT cinema_id, ticket_type, forecast_date, qty,
+               forecast, lower_bound, upper_bound, direct_forecast
+        FROM {predictions}
+        """
+    )
+
+
 def _cinema_history(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     return daily_tickets(read_input(spark, data_dir, "ticket_sales"), today)
 
@@ -432,13 +547,6 @@ def _senior_history(spark: SparkSession, data_dir: str, today: date) -> DataFram
     return daily_tickets(seniors, today, by=["ticket_type"])
 
 
-def _fit_and_store(
-    store: Store, name: str, history: DataFrame, spec: SeriesSpec, split: TimeSplit
-) -> ForecastModel:
-    training = history.where(split.is_training(spec.day))
-    return ForecastModel.fit(training, spec, "skip").save(store.forecasts, name)
-
-
 def _recent_cutoffs(today: date) -> list[date]:
     """The eves of the last three 30-day periods before ``today``."""
     return [today - timedelta(1 + 30 * periods) for periods in (3, 2, 1)]

@@ -8,8 +8,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablecast.operators.forecast import ForecastModel, PooledModel, SeriesError, SeriesSpec
-from tablecast.sql import register_forecast_function, register_forecast_model
+from tablecast.functions.normal import normal_width, normal_width_sql
+from tablecast.operators.forecast import (
+    ForecastModel,
+    PooledModel,
+    SeriesError,
+    SeriesSpec,
+    Step,
+    evaluated,
+)
+from tablecast.sql import predictions_sql, register_forecast_function, register_forecast_model
 from tests.helpers import assert_same, frame, physical_plan, tuples
 
 START = date(2021, 1, 4)
@@ -169,8 +177,56 @@ def test_stored_models_give_the_same_forecast_in_sql(spark, store, settings):
     one_shop = spark.sql("SELECT * FROM shops(level => 0.25, periods => 3) WHERE shop = 'b'")
     assert "EqualTo(shop,b)" in physical_plan(one_shop)
     assert_same(one_shop, model.forecast(3, 0.25).where("shop = 'b'"))
-    with pytest.raises(Exception, match="at most 366"):
-        spark.sql("SELECT * FROM shops(periods => 400)").collect()
+    far = spark.sql("SELECT * FROM shops(periods => 400, level => 0.9995)")
+    assert_same(far, model.forecast(400, 0.9995))
+
+
+def test_models_with_features_predict_a_view_in_sql(spark, with_features):
+    model, future = with_features
+    future = future.union(future.withColumn("shop", F.lit("unknown")))
+    register_forecast_model(model, "promoted")
+    future.withColumnsRenamed({"shop": "site", "day": "on"}).createOrReplaceTempView("plans")
+    table = predictions_sql(
+        "promoted", model.spec, input_data="plans", series_cols=["site"], time_col="on", level=0.5
+    )
+    expected = model.predict(future, 0.5)
+    assert_same(spark.sql(f"SELECT * FROM {table}").toDF(*expected.columns), expected)
+
+
+def test_the_interval_width_is_right_in_sql(spark):
+    levels = [1e-6, 0.25, 0.9, 0.9515, 0.9516, 0.9995, 1 - 1e-6]
+    widths = frame(spark, "level double", *zip(levels)).selectExpr(normal_width_sql("level"))
+    expected = list(map(normal_width, levels))
+    assert [width for (width,) in widths.collect()] == pytest.approx(expected, rel=2e-9)
+
+
+@pytest.mark.parametrize(
+    "frequency, step",
+    [("W-SUN", Step(7, "day", 6)), ("h", Step.parse("hour")), ("MS", Step.parse("1 month"))],
+)
+def test_the_step_is_read_from_the_times(spark, store, frequency, step):
+    times = pd.date_range("2000-01-01", periods=245, freq=frequency)
+    truth = np.where(times.hour >= 2, 2_100.0, 700.0)
+    rows = [row for n, row in enumerate(zip(times[:240], noisy(truth))) if n % 9]
+    history = frame(spark, "day timestamp_ntz, y double", *rows)
+    model = evaluated(ForecastModel.fit(history, ONE), history, 24).save(store.forecasts, "any")
+
+    ahead = forecasts(model, 5)
+    assert model.spec.step == step and list(pd.to_datetime(ahead.day)) == list(times[240:])
+    assert list(ahead.forecast) == pytest.approx(list(truth[240:]), rel=0.1)
+    (metrics,) = ForecastModel.load(store.forecasts, "any").metrics().collect()
+    assert metrics.points == 24 and metrics.mape < 0.1
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_columns_that_say_the_same_share_the_credit(spark, order):
+    history = series(spark, a=noisy([100 + 50 * day.weekday() for day in days(800)]))
+    columns = ["month(day) AS month", "weekday(day) AS number", "dayname(day) AS name"][::order]
+    history = history.selectExpr("day", "y", *columns, "year(day) AS year", "1 AS constant")
+    model = ForecastModel.fit(history, SeriesSpec.of_table(history, "day", "y"))
+    scores = dict(tuples(model.importance(by_column=True).select("feature", "score")))
+    assert set(scores) == set(history.columns[2:]) and scores["constant"] == 0
+    assert scores["name"] == scores["number"] > 0.45
 
 
 def test_sql_forecast_continues_an_exact_line_across_arrow_batches(spark, settings):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablecast.operators.forecast import ForecastModel, SeriesError
 from tablecast.plans import forecasts
-from tablecast.plans.cinema import BUSINESS_DATE, holiday_feature
+from tablecast.plans.cinema import BUSINESS_DATE, HOLIDAY_FEATURE
 from tablecast.plans.cinema_sql import ACTUALS, is_holiday
 from tablecast.sources.inputs import read_input
 from tablecast.sources.store import Store
@@ -171,11 +171,69 @@ def test_importance_sums_to_one_and_finds_the_calendar(run):
     assert share is None or share >= 0.8
 
 
-def test_holiday_outranks_the_other_calendar_fields_for_children(spark, medium_data):
+def test_holiday_and_weekday_outrank_the_other_calendar_fields_for_children(spark, medium_data):
     ranked = forecasts.ticket_type_feature_importance(spark, medium_data)
     child = ranked.where("ticket_type = 'Child'").orderBy("feature_rank").collect()
-    assert len(child) == 12
+    assert len(child) == 9
     assert child[0].feature == "is_school_holiday_week"
+    assert [row.feature for row in child[1:3]] == ["day_name", "day_of_week"]
+    assert child[1].score == child[2].score
+
+
+def test_weekly_totals_are_forecast_in_weekly_steps(run, store, store_dir):
+    job = run(forecasts.weekly_ticket_forecast, store_dir=store_dir)
+    weeks = """,
+        weeks AS (
+            SELECT cinema_id, ticket_type, date_trunc('week', ticket_date)::TIMESTAMP AS week_start,
+                   sum(qty)::BIGINT AS qty
+            FROM actuals WHERE ticket_date >= '2020-01-06' GROUP BY ALL
+        ),
+        learnt AS (
+            SELECT cinema_id, ticket_type, max(week_start) AS last_week, avg(qty) AS train_mean
+            FROM weeks WHERE week_start <= '2024-05-20' GROUP BY ALL HAVING count(*) >= 12
+        )"""
+    assert job.rows("SELECT cinema_id, ticket_type, step, week_start, qty FROM result") == job.rows(
+        f"""{weeks} SELECT cinema_id, ticket_type, step, week_start, qty
+            FROM (SELECT *, last_week + to_weeks(step::INT) AS week_start
+                  FROM learnt, range(1, 14) AS steps(step))
+            LEFT JOIN weeks USING (cinema_id, ticket_type, week_start)"""
+    )
+    ordered, error, covered = job.row(
+        f"""{weeks}
+            SELECT bool_and({IS_INTERVAL}), sum(abs(qty - forecast)) / sum(abs(qty - train_mean)),
+                   avg((qty BETWEEN lower_bound AND upper_bound)::INT)
+            FROM result JOIN learnt USING (cinema_id, ticket_type)"""
+    )
+    assert ordered and error <= 0.75 and covered >= 0.8
+    metrics = ForecastModel.load(store.forecasts, "weekly_tickets").metrics()
+    assert metrics.where("mae >= 0").count() * 13 == job.result.num_rows
+
+
+def test_takings_follow_from_given_ticket_counts(run):
+    job = run(forecasts.takings_forecast_given_tickets)
+    days = """,
+        days AS (
+            SELECT cinema_id, ticket_type, ticket_date AS forecast_date, sum(qty)::BIGINT AS qty,
+                   sum(total_amount) AS total_amount
+            FROM postings SEMI JOIN actuals USING (cinema_id, ticket_type, ticket_date)
+            WHERE qty IS NOT NULL AND total_amount IS NOT NULL GROUP BY ALL
+        ),
+        learnt AS (
+            SELECT cinema_id, ticket_type, avg(total_amount) AS train_mean FROM days
+            WHERE forecast_date <= '2024-06-01' GROUP BY ALL HAVING count(*) >= 28
+        )"""
+    given = "cinema_id, ticket_type, forecast_date, qty, total_amount"
+    assert job.rows(f"SELECT {given}, {IS_INTERVAL} FROM result") == job.rows(
+        f"""{days} SELECT {given}, qty IS NOT NULL
+            FROM (SELECT *, DATE '2024-06-02' + range::INT AS forecast_date FROM learnt, range(29))
+            LEFT JOIN days USING (cinema_id, ticket_type, forecast_date)"""
+    )
+    error, covered = job.row(
+        f"""{days} SELECT sum(abs(total_amount - forecast)) / sum(abs(total_amount - train_mean)),
+                   avg((total_amount BETWEEN lower_bound AND upper_bound)::INT)
+            FROM result JOIN learnt USING (cinema_id, ticket_type)"""
+    )
+    assert error <= 0.15 and covered >= 0.7
 
 
 def test_senior_report_stacks_the_forecast_under_the_actuals(run, store, store_dir):
@@ -280,6 +338,8 @@ def test_late_postings_refit_only_their_series(spark, run, sample_data, store, s
 
     postings = read_input(spark, sample_data, "ticket_sales")
     versions = store.forecasts.version_names(forecasts.CURRENT_MODELS)
+    again = run(forecasts.forecast_refit_late_postings, store_dir=store_dir)
+    assert_same(again.result, job.result)
     repeated = forecasts.refresh_cinema_models(store, postings, BUSINESS_DATE)
     fresh = forecasts.refresh_cinema_models(Store(spark), postings, BUSINESS_DATE)
     assert store.forecasts.version_names(forecasts.CURRENT_MODELS) == versions
@@ -302,7 +362,7 @@ def test_without_postings_nothing_is_forecast(spark, empty_data, job, rows):
 def test_weekly_outlook_sums_the_stored_forecasts(spark, small_data, store, store_dir):
     outlook = forecasts.sql_weekly_outlook(spark, small_data, store_dir=store_dir)
     model = ForecastModel.load(store.forecasts, forecasts.CURRENT_MODELS)
-    days = model.forecast(60, features=holiday_feature()).toArrow()
+    days = model.forecast(60, features=HOLIDAY_FEATURE).toArrow()
     weekly = """SELECT cinema_id, date_trunc('week', ticket_date)::DATE AS week_start,
                        count(*) AS series_days, sum(forecast) AS expected_qty
                 FROM days WHERE ticket_date >= DATE '2024-07-01' GROUP BY ALL"""
