@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees that read a large table twice, not once per tree level.
+"""Gradient-boosted regression trees that read a large table once, not once per tree level.
 
 Trees only ever see binned inputs, and under squared error, rows that share all their bins act
 exactly like one row with their mean label and their count as weight. So the rows are aggregated
@@ -20,21 +20,23 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.literals import quoted
 from tablecast.functions.numbers import finite, is_finite
+from tablecast.operators.binning import MAX_CODES, fit_bins
 from tablecast.session import materialize
+from tablecast.sources.scratch import scratch_tables
 
 _FEATURES = "_features"
 _WEIGHT = "_weight"
 
-# Inputs are sampled at this many quantiles; if these show few values, each gets a bin of its own.
-_QUANTILES = 512
-
 # Boosting starts a job per tree level, so its tasks should not be much smaller than this.
-_CELLS_PER_TASK = 100_000
+_CELLS_PER_TASK = 25_000
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """What to learn from what, and the size of the model. Missing inputs get a bin of their own."""
+    """What to learn from what, and the size of the model.
+
+    ``max_bins`` is the resolution of a continuous input; see :mod:`tablecast.operators.binning`.
+    """
 
     inputs: tuple[str, ...]
     label: str
@@ -46,7 +48,12 @@ class BoostedTrees:
 
     def fit(self, rows: DataFrame) -> PipelineModel:
         """Learn from the rows with a finite label. The pipeline appends the ``output`` column."""
-        return TrainingSet.prepare(self, rows).fit(self)
+        with scratch_tables(rows.sparkSession) as keep:
+            return TrainingSet.prepare(self, keep(self.examples(rows))).fit(self)
+
+    def examples(self, rows: DataFrame, *others: str) -> DataFrame:
+        """The rows and columns that fitting reads, several times; write them out first."""
+        return rows.where(is_finite(F.col(self.label))).select(*self.inputs, self.label, *others)
 
 
 @dataclass(frozen=True)
@@ -59,15 +66,18 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, trees: BoostedTrees, rows: DataFrame, keep: Sequence[str] = ()) -> TrainingSet:
-        """Aggregate ``rows``, keeping apart the values of the ``keep`` columns, such as a fold."""
-        labelled = rows.where(is_finite(F.col(trees.label)))
-        to_bins = _fit_bins(trees, labelled)
+        """Aggregate :meth:`BoostedTrees.examples`, keeping the ``keep`` columns' values apart."""
+        if rows.isEmpty():
+            raise ValueError(f"no row has a finite {trees.label} to learn from")
+        bins = zip(fit_bins(rows, trees.inputs, trees.max_bins), _bin_columns(trees))
+        named = ", ".join(f"{sql} AS {name}" for sql, name in bins)
+        to_bins = SQLTransformer(statement=f"SELECT *, {named} FROM __THIS__")
         cells = materialize(
-            to_bins.transform(labelled)
+            to_bins.transform(rows)
             .groupBy(*keep, *_bin_columns(trees))
             .agg(F.count("*").alias(_WEIGHT), F.sum(finite(F.col(trees.label))).alias("_total"))
         )
-        return cls(to_bins, cells, cells.count())
+        return cls(to_bins, cells, cells.select(_bin_columns(trees)).distinct().count())
 
     def fit(self, trees: BoostedTrees, where: Column | None = None) -> PipelineModel:
         """Boost on all cells, or on those where a condition on the kept columns holds."""
@@ -89,7 +99,8 @@ class TrainingSet:
             maxIter=trees.n_estimators,
             stepSize=trees.learning_rate,
             maxDepth=trees.max_depth,
-            maxBins=trees.max_bins + 1,
+            # MLlib looks for splits in a sample of this many cells squared; it must miss no bin.
+            maxBins=max(MAX_CODES + 4 * trees.max_bins, math.isqrt(self.cell_count)) + 2,
             seed=0,
         )
         # MLlib pairs rows with their residuals by position, so a recomputed partition must come
@@ -125,29 +136,3 @@ def mean_model(rows: DataFrame, label: str, output: str = "prediction") -> Pipel
 
 def _bin_columns(trees: BoostedTrees) -> list[str]:
     return [f"_bin{index}" for index in range(len(trees.inputs))]
-
-
-def _fit_bins(trees: BoostedTrees, labelled: DataFrame) -> SQLTransformer:
-    """A stage that numbers each input's bins in order. MLlib's Bucketizer would lose that order."""
-    fractions = ", ".join(f"{index / _QUANTILES}D" for index in range(_QUANTILES + 1))
-    grid = F.expr(f"array({fractions})")
-    count, *quantiles = labelled.agg(
-        F.count("*"),
-        *[F.percentile_approx(finite(F.col(name)), grid, 2 * _QUANTILES) for name in trees.inputs],
-    ).first()
-    if not count:
-        raise ValueError(f"no row has a finite {trees.label} to learn from")
-    bins = [
-        f"{_bin_sql(name, found or [], trees.max_bins)} AS {column}"
-        for name, found, column in zip(trees.inputs, quantiles, _bin_columns(trees))
-    ]
-    return SQLTransformer(statement=f"SELECT *, {', '.join(bins)} FROM __THIS__")
-
-
-def _bin_sql(name: str, quantiles: Sequence[float], max_bins: int) -> str:
-    starts = sorted(set(quantiles))
-    if len(starts) > max_bins:
-        starts = sorted({quantiles[len(quantiles) * part // max_bins] for part in range(max_bins)})
-    value, edges = f"double({quoted(name)})", starts[1:]
-    below = " ".join(f"WHEN {value} < {edge!r}D THEN {number}" for number, edge in enumerate(edges))
-    return f"CASE WHEN {value} IS NULL OR isnan({value}) THEN -1 {below} ELSE {len(edges)} END"

@@ -9,10 +9,10 @@ from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecast.functions.literals import constant
+from tablecast.functions.literals import constant_sql, quoted
 
 
 class _EncoderParams(HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -89,29 +89,31 @@ class OrdinalEncoderModel(Model, _EncoderParams):
         """Each input column's values, in code order."""
         return dict(zip(self.getInputCols(), self.getOrDefault(self.categories)))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        codes = {
-            output: self._code(name, values, dataset.schema[name].dataType.simpleString())
+    def code_sql(self, types: Mapping[str, str]) -> dict[str, str]:
+        """SQL for each output column, given the SQL type of each input column."""
+        return {
+            output: self._code(name, values, types[name])
             for output, (name, values) in zip(self.getOutputCols(), self.getCategories().items())
         }
-        encoded = dataset.withColumns(codes)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        codes = self.code_sql(dict(dataset.dtypes))
+        encoded = dataset.withColumns({output: F.expr(sql) for output, sql in codes.items()})
         if self.getOrDefault(self.dropInputCols):
             return encoded.drop(*[name for name in self.getInputCols() if name not in codes])
         return encoded
 
-    def _code(self, name: str, values: list, data_type: str) -> Column:
-        value = F.col(name)
+    def _code(self, name: str, values: list, data_type: str) -> str:
+        value = quoted(name)
         if self.isSet(self.unseenCode):
-            unseen = F.lit(self.getOrDefault(self.unseenCode))
+            unseen = self.getOrDefault(self.unseenCode)
         else:
-            message = F.concat(F.lit(f"unseen value in {name}: "), value.cast("string"))
-            unseen = F.raise_error(message)
-        codes = F.map_from_arrays(
-            constant(values, f"array<{data_type}>"),
-            constant(list(range(len(values))), "array<int>"),
-        )
-        missing = self.getOrDefault(self.missingCode)
-        return F.when(value.isNull(), missing).otherwise(F.coalesce(codes[value], unseen))
+            message = constant_sql([f"unseen value in {name}: "], "array<string>")
+            unseen = f"raise_error({message}[0] || string({value}))"
+        known = constant_sql(values, f"array<{data_type}>")
+        codes = constant_sql(list(range(len(values))), "array<int>")
+        code = f"coalesce(map_from_arrays({known}, {codes})[{value}], {unseen})"
+        return f"if({value} IS NULL, {self.getOrDefault(self.missingCode)}, {code})"
 
 
 def fit_steps(rows: DataFrame, steps: Mapping[str, Estimator | Transformer]) -> PipelineModel:

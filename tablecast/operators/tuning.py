@@ -23,6 +23,7 @@ from tablecast.functions.draws import random_bits, uniform_int, weighted_choice
 from tablecast.functions.numbers import finite, is_finite, mape
 from tablecast.operators.boosting import BoostedTrees, TrainingSet, staged_errors
 from tablecast.session import run_concurrently
+from tablecast.sources.scratch import scratch_tables
 
 _TUNABLE = ("learning_rate", "n_estimators", "max_depth")
 
@@ -56,6 +57,7 @@ class SearchResult:
     best: BoostedTrees
     model: PipelineModel
     scores: DataFrame
+    training_rows: int
 
 
 def grid_search(
@@ -71,15 +73,18 @@ def grid_search(
     ``scores`` has the grid's columns, ``mean_score`` (the negated error), ``std_score``,
     ``score_rank`` and ``is_best``; ties go to the lower rate, then to the smaller model.
 
-    All fits share one aggregation of the rows and run side by side. Candidates that differ only in
-    their number of trees share a fit, since the smaller model is the start of the larger.
+    ``rows`` are read once. All fits share one aggregation of them and run side by side. Candidates
+    that differ only in their number of trees share a fit, the smaller model being its start.
     """
     if not set(grid) <= set(_TUNABLE):
         raise ValueError(f"only {_TUNABLE} can be tuned, not {sorted(set(grid) - set(_TUNABLE))}")
     candidates = [replace(trees, **dict(zip(grid, values))) for values in product(*grid.values())]
     folded = rows.withColumn("_fold", uniform_int(0, folds - 1, key, seed, "fold"))
-    training = TrainingSet.prepare(trees, folded, keep=["_fold"])
-    errors = _held_out_errors(candidates, training, folded, folds)
+    with scratch_tables(rows.sparkSession) as keep:
+        examples = keep(trees.examples(folded, "_fold").sortWithinPartitions("_fold"))
+        training = TrainingSet.prepare(trees, examples, keep=["_fold"])
+        errors = _held_out_errors(candidates, training, examples, folds)
+        row_count = examples.count()
 
     def merit(candidate: BoostedTrees) -> tuple[float, ...]:
         return fmean(errors[candidate]), *(getattr(candidate, name) for name in _TUNABLE)
@@ -96,7 +101,7 @@ def grid_search(
         for rank, candidate in enumerate(ranked, start=1)
     ]
     table = rows.sparkSession.createDataFrame(pa.Table.from_pylist(scores))
-    return SearchResult(ranked[0], training.fit(ranked[0]), table)
+    return SearchResult(ranked[0], training.fit(ranked[0]), table, row_count)
 
 
 def _held_out_errors(

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +24,16 @@ from tablecast.plans.clients import (
     fit_encoder,
 )
 from tablecast.plans.versions import FEATURE_DATASET, snapshot_features
-from tablecast.session import run_concurrently
+from tablecast.session import materialize, run_concurrently
 from tablecast.sources.inputs import read_input
 from tablecast.sources.registry import Version
 from tablecast.sources.store import Store
+from tablecast.sql import register_model
 
-log = logging.getLogger(__name__)
-
+# The model that reads encoded features, and the pipeline that reads raw client records.
 MODEL_NAME = "predict_claims"
+RECORD_MODEL_NAME = "predict_claims_from_records"
+
 LABEL = "total_claims"
 PREDICTION = "total_claims_prediction"
 MODEL_INPUTS = ("age", "gender_encoded", "children", "bmi", "smoker_encoded")
@@ -57,6 +58,19 @@ def fit_claims_pipeline(clients: DataFrame, trees: BoostedTrees = COMPACT_TREES)
     return PipelineModel([*encoder.stages, *trees.fit(encoder.transform(clients)).stages])
 
 
+def register_claims_pipeline(
+    store: Store,
+    data_dir: str,
+    name: str,
+    version_name: str | None = None,
+    remark: str | None = None,
+) -> Version:
+    """Fit :func:`fit_claims_pipeline` on the raw clients, and store it as a model version."""
+    clients = read_input(store.spark, data_dir, "policyholders")
+    model = fit_claims_pipeline(clients)
+    return store.models.save(name, model, RAW_INPUTS, version_name, remark, _labelled(clients))
+
+
 def score_dataset(
     store: Store, model: str, model_version: str | None, dataset: str, dataset_version: str | None
 ) -> DataFrame:
@@ -120,7 +134,7 @@ def claims_grid_search(
     trees = replace(CLAIMS_TREES, inputs=tuple(inputs), label=label, output=f"{label}_prediction")
     search = tuning.grid_search(trees, grid, train, ["id"], seed=seed)
     models = Store(spark, store_dir).models
-    models.save(f"tuned_{label}", search.model, inputs, remark=_remark(search))
+    models.save(f"tuned_{label}", search.model, inputs, None, _remark(search), search.training_rows)
     types = {"n_estimators": "int", "learning_rate": _decimal_type(grid.get("learning_rate", ()))}
     return search.scores.withColumns(
         {name: F.col(name).cast(data_type) for name, data_type in types.items() if name in grid}
@@ -137,7 +151,7 @@ def claims_model_training(
 ) -> DataFrame:
     """From raw clients to a stored model: encode, snapshot, split, tune, register and predict.
 
-    The model is trained on the frozen dataset version, which its remark names, so that it can be
+    The model is trained on the frozen dataset version, whose name it takes, so that it can be
     reproduced. The result is that version's labelled rows, scored by the registered model.
     """
     store = Store(spark, store_dir)
@@ -148,9 +162,10 @@ def claims_model_training(
     search = tuning.grid_search(CLAIMS_TREES, grid, _part(rows, "train"), ["row"], seed=seed)
 
     remark = f"{_remark(search)} on {snapshot.name} {snapshot.version_name}"
-    version = store.models.save(MODEL_NAME, search.model, MODEL_INPUTS, remark=remark)
-    for name in store.models.names():
-        log.info("model %s has the versions %s", name, store.models.version_names(name))
+    version = store.models.save(
+        MODEL_NAME, search.model, MODEL_INPUTS, snapshot.version_name, remark, search.training_rows
+    )
+    store.record_versions("model")
     registered = store.models.load(MODEL_NAME, version.version_name)
     if _reload_check(search.model, registered, _part(rows, "test")).first().changed_predictions:
         raise RuntimeError(f"version {version.version_name} does not predict as it did when fitted")
@@ -175,12 +190,11 @@ def score_by_version(
 ) -> DataFrame:
     """Store a dataset version and a model version, then score one with the other by name alone."""
     store = Store(spark, store_dir)
-    snapshot = _snapshot(store, data_dir)
-    model = COMPACT_TREES.fit(store.datasets.read(snapshot.name, snapshot.version_name))
-    version = store.models.save(MODEL_NAME, model, MODEL_INPUTS)
-    scored = score_dataset(
-        store, MODEL_NAME, version.version_name, FEATURE_DATASET, snapshot.version_name
-    )
+    version = _snapshot(store, data_dir).version_name
+    features = store.datasets.read(FEATURE_DATASET, version)
+    model = COMPACT_TREES.fit(features)
+    store.models.save(MODEL_NAME, model, MODEL_INPUTS, version, training_rows=_labelled(features))
+    scored = score_dataset(store, MODEL_NAME, version, FEATURE_DATASET, version)
     return scored.select("age", "smoker_encoded", LABEL, PREDICTION)
 
 
@@ -191,20 +205,21 @@ def model_save_versions(
     models = Store(spark, store_dir).models
     clients = encoded_clients(spark, data_dir, _CODED_INPUTS)
     sizes = [replace(COMPACT_TREES, n_estimators=count) for count in (4, 7, 10)]
-    fitted = run_concurrently(spark, TrainingSet.prepare(COMPACT_TREES, clients).fit, sizes)
+    examples = materialize(COMPACT_TREES.examples(clients))
+    fitted = run_concurrently(spark, TrainingSet.prepare(COMPACT_TREES, examples).fit, sizes)
+    save = partial(models.save, MODEL_NAME, training_rows=examples.count())
 
     checks = []
     releases = zip(fitted, ("v1", "v2", None), ("first", "second", "third"))
     for order, (model, version_name, remark) in enumerate(releases, start=1):
-        saved_as = models.save(MODEL_NAME, model, MODEL_INPUTS, version_name, remark).version_name
+        saved_as = save(model, MODEL_INPUTS, version_name, remark).version_name
         check = _reload_check(model, models.load(MODEL_NAME, saved_as), clients)
         checks.append(
             check.withColumns({"save_order": F.lit(order), "version_name": F.lit(saved_as)})
         )
     models.set_default(MODEL_NAME, "v2")
 
-    listed = models.listing().where(F.col("name") == MODEL_NAME)
-    return listed.join(reduce(DataFrame.union, checks), "version_name").select(
+    return models.listing(MODEL_NAME).join(reduce(DataFrame.union, checks), "version_name").select(
         "save_order",
         F.col("name").alias("model_name"),
         "version_name",
@@ -220,12 +235,14 @@ def model_version_comparison(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Compare the mean claim (``v1``) with boosted trees (``v2``) on clients new in the feed."""
-    models, name = Store(spark, store_dir).models, "claims_candidates"
+    store, name = Store(spark, store_dir), "claims_candidates"
+    models = store.models
     clients = read_input(spark, data_dir, "policyholders")
     if "v1" not in models.version_names(name):
-        models.save(name, mean_model(clients, LABEL, PREDICTION), [], "v1", "mean claim")
+        mean = mean_model(clients, LABEL, PREDICTION)
+        models.save(name, mean, [], "v1", "mean claim", _labelled(clients))
     if "v2" not in models.version_names(name):
-        models.save(name, fit_claims_pipeline(clients), RAW_INPUTS, "v2", "boosted trees")
+        register_claims_pipeline(store, data_dir, name, "v2", "boosted trees")
 
     feed = read_input(spark, data_dir, "policyholder_feed").where(F.col("id").isNotNull())
     claims = F.col(LABEL)
@@ -247,6 +264,50 @@ def model_version_comparison(
     )
 
 
+def sql_claims_outlook(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    model_name: str = RECORD_MODEL_NAME,
+    version_name: str | None = None,
+) -> DataFrame:
+    """Expected beside actual claims per county and smoker status, by calling the model from SQL.
+
+    A store without the standard model gets one first; any other model or version must exist.
+    ``direct_claims`` is the same sum from the model applied outside SQL, as a check.
+    """
+    store = Store(spark, store_dir)
+    if model_name == RECORD_MODEL_NAME and model_name not in store.models.names():
+        register_claims_pipeline(store, data_dir, model_name)
+    register_model(store.models, model_name, version_name, function_name="expected_claims_of")
+    clients = read_input(spark, data_dir, "policyholders", spread=True)
+    return spark.sql(
+        """
+        WITH scored AS (
+            SELECT county, smoker, total_claims, total_claims_prediction,
+                   expected_claims_of(age, gender, children, bmi, smoker) AS expected,
+                   abs(total_claims) < double('infinity') AS is_labelled
+            FROM {clients}
+        )
+        SELECT coalesce(county, '(missing)') AS county, coalesce(smoker, '(missing)') AS smoker,
+               count(*) AS client_count,
+               count_if(is_labelled) AS labelled_count,
+               sum(total_claims) FILTER (WHERE is_labelled) AS actual_claims,
+               sum(expected) FILTER (WHERE is_labelled) AS expected_labelled,
+               sum(expected) AS expected_claims,
+               sum(total_claims_prediction) AS direct_claims
+        FROM scored
+        GROUP BY 1, 2
+        """,
+        clients=store.models.apply(clients, model_name, version_name),
+    )
+
+
+def _labelled(rows: DataFrame) -> int:
+    return rows.where(is_finite(F.col(LABEL))).count()
+
+
 def _snapshot(store: Store, data_dir: str) -> Version:
     encode_table(store, read_input(store.spark, data_dir, "policyholders"), FEATURE_TABLE)
     return snapshot_features(store)

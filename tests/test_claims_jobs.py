@@ -7,7 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tablecast.plans import claims, clients, streams
+from tablecast.plans import claims, clients, inventory, streams
 from tablecast.plans.clients_sql import encoded
 from tests.helpers import assert_same, duck, results_by_input, tuples
 
@@ -87,11 +87,11 @@ def test_age_and_smoking_matter_most(run):
 
 
 def test_grid_search_ranks_candidates_and_registers_the_best(spark, small_data, store, store_dir):
-    scores = claims.claims_grid_search(spark, small_data, store_dir=store_dir, grid=QUICK_GRID)
+    scores = claims.claims_grid_search(spark, small_data, store_dir=store_dir)
     assert dict(scores.dtypes)["learning_rate"] == "decimal(2,1)"
     scores = scores.toPandas().sort_values("score_rank")
     assert set(zip(scores.n_estimators, scores.learning_rate)) == {
-        (count, Decimal(rate)) for count in (4, 12) for rate in ("0.1", "0.2")
+        (count, Decimal(rate)) for count in (100, 200) for rate in ("0.1", "0.2")
     }
     assert scores.mean_score.is_monotonic_decreasing
     assert list(scores.is_best) == [True, False, False, False]
@@ -142,8 +142,9 @@ def test_scoring_needs_only_the_store_and_the_names(spark, sample_data, store, s
             claims.score_dataset(store, *names)
 
 
-def test_saved_versions_reload_intact(spark, small_data):
-    rows = claims.model_save_versions(spark, small_data).toArrow()
+def test_saved_versions_reload_intact(spark, small_data, store_dir):
+    claims.score_by_version(spark, small_data, store_dir=store_dir)
+    rows = claims.model_save_versions(spark, small_data, store_dir=store_dir).toArrow()
     people = duck(small_data, "FROM policyholders").num_rows
     assert tuples(rows.drop("mean_prediction")) == [
         (1, "predict_claims", "v1", "first", False, people, 0),
@@ -179,3 +180,52 @@ def test_streamed_predictions_equal_batch_predictions(spark, small_data, store,
     )
     assert_same(streamed, batch)
     assert_halves_the_error(streamed.toPandas(), small_data)
+
+
+def test_the_model_gives_the_same_claims_in_sql(spark, any_data, small_data, store_dir):
+    outlook = claims.sql_claims_outlook(spark, any_data, store_dir=store_dir).toArrow()
+    actual = """
+        SELECT coalesce(county, '(missing)') AS county, coalesce(smoker, '(missing)') AS smoker,
+               count(*) AS client_count,
+               count(*) FILTER (isfinite(total_claims)) AS labelled_count,
+               sum(total_claims) FILTER (isfinite(total_claims)) AS actual_claims
+        FROM policyholders GROUP BY 1, 2"""
+    assert_same(outlook.select(range(5)), duck(any_data, actual))
+    rows = outlook.to_pandas()
+    assert list(rows.expected_claims) == pytest.approx(list(rows.direct_claims), rel=1e-12)
+    if any_data == small_data:
+        error = (rows.expected_labelled - rows.actual_claims).abs().sum()
+        assert error <= 0.2 * rows.actual_claims.sum()
+    for unknown in ({"model_name": "other"}, {"version_name": "v9"}):
+        with pytest.raises(LookupError):
+            claims.sql_claims_outlook(spark, any_data, store_dir=store_dir, **unknown)
+
+
+def test_the_listing_shows_what_was_stored(spark, small_data, store, store_dir):
+    def count(rows):
+        return duck(small_data, f"FROM {rows}").num_rows
+
+    def series(keys):
+        return count(
+            f"""(SELECT {keys} FROM ticket_sales
+                 WHERE qty IS NOT NULL AND ticket_type IN ('Adult', 'Child', 'Senior')
+                   AND ticket_date BETWEEN '2020-01-01' AND '2024-06-01'
+                 GROUP BY ALL HAVING count(DISTINCT ticket_date) >= 28) WHERE COLUMNS(*) NOTNULL"""
+        )
+
+    saves = [
+        ("dataset", "client_features", "v1", True, count("policyholders")),
+        ("dataset", "client_features", "v2", False, count(LABELLED)),
+        ("model", "predict_claims", "v1", False, count(LABELLED)),
+        ("model", "predict_claims", "v2", True, count(LABELLED)),
+        ("forecast", "chain_tickets", "v1", True, series("ticket_type")),
+        ("forecast", "cinema_tickets", "v1", True, series("cinema_id, ticket_type")),
+    ]
+    listed = inventory.stored_version_listing(spark, small_data, store_dir=store_dir)
+    assert tuples(listed) == sorted(
+        (*save[:3], f"2024-07-01 00:0{minute}:00 - {save[2]}", *save[3:])
+        for minute, save in enumerate(saves, start=1)
+    )
+    models = inventory.stored_version_listing(spark, "/nowhere", store_dir=store_dir, kind="model")
+    assert_same(models, listed.where("kind = 'model'"))
+    assert store.versions(name="chain_tickets").count() == 1

@@ -82,6 +82,36 @@ def test_missing_inputs_are_learnt_as_a_group_of_their_own(spark):
         replace(TREES, inputs=("a",)).fit(rows.where(F.isnan("y")))
 
 
+@pytest.mark.parametrize(
+    "value, is_high",
+    [
+        ("if(id % 20 = 0, (id + 1) / 7, 0)", "a > 0"),
+        ("if(id % 2000 = 0, (id + 1) / 7, 0)", "a > 0"),
+        ("if(id % 2000 = 0, 58, if(id % 59 = 58, 59, id % 59))", "a = 58"),
+    ],
+    ids=["95% zeros", "99.95% zeros", "rare category"],
+)
+def test_skewed_inputs_are_learnt(spark, value, is_high):
+    rows = spark.range(40_000).selectExpr(f"{value} AS a", f"if({is_high}, 1010D, 10D) AS y")
+    model = replace(TREES, inputs=("a",), n_estimators=1, max_bins=16).fit(rows)
+    predicted = model.transform(rows).select("y", F.round("prediction", 6)).distinct()
+    assert tuples(predicted) == [(10, 10), (1_010, 1_010)]
+
+
+def test_grid_search_reads_its_input_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(300).selectExpr("id", "id % 9 AS a", "double(1 + id % 9) AS y")
+    trees, counted = replace(TREES, inputs=("a",)), rows.mapInArrow(counting, rows.schema)
+    tuning.grid_search(trees, {"n_estimators": (1, 2)}, counted, ["id"])
+    assert rows_read.value == 300
+
+
 def test_grid_search_equals_fitting_every_candidate_on_every_fold(planted):
     grid = {"n_estimators": (2, 4), "learning_rate": (0.3,)}
     search = tuning.grid_search(TREES, grid, planted, ["id"])
