@@ -11,14 +11,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
-from functools import reduce
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecast.backends import ChatEndpoint, CompletionModel, DigestModel
-from tablecast.operators.forecast import ForecastModel, SeriesSpec
+from tablecast.backends import ChatEndpoint, CompletionModel, DigestModel, PromptedModel
+from tablecast.functions.literals import quoted
+from tablecast.operators.forecast import ForecastModel, SeriesSpec, Step, evaluated
 from tablecast.plans.catalog import JOBS
 from tablecast.plans.cinema import TicketRule
 from tablecast.plans.claims import score_dataset
@@ -29,7 +29,9 @@ from tablecast.sources.store import Store
 from tablecast.sql import (
     register_forecast_function,
     register_forecast_model,
+    register_model,
     register_text_functions,
+    register_text_model,
 )
 
 
@@ -66,9 +68,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    columns = (options.series, options.features, options.categories)
-    spec = SeriesSpec(options.time, options.target, *map(tuple, columns))
-    model = ForecastModel.fit(_source(spark, options.input), spec, options.on_error)
+    history, columns = _source(spark, options.input), (options.features, options.categories)
+    step = options.step and Step.parse(options.step)
+    spec = SeriesSpec(options.time, options.target, *map(tuple, (options.series, *columns)))
+    model = ForecastModel.fit(history, replace(spec, step=step), options.on_error)
+    model = evaluated(model, history, options.periods, options.level)
     model = model.save(Store(spark, options.store).forecasts, options.name)
     if options.future:
         return model.predict(_source(spark, options.future), options.level)
@@ -96,19 +100,27 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         enricher = ReviewEnricher.from_inputs(spark, options.data)
         model = _model(options.model) if options.model else DigestModel()
         register_text_functions(spark, enricher.glossary, enricher.lexicon, model)
+    if options.model and options.model_name:
+        register_text_model(spark, PromptedModel(_model(options.model), options.model_name))
     store = Store(spark, options.store)
     store.register_views()
-    for name in store.forecasts.names():
+
+    def is_used(name: str) -> bool:
+        return name.lower() in options.query.lower()
+
+    for name in filter(is_used, store.forecasts.names()):
         stored = ForecastModel.load(store.forecasts, name)
-        if not stored.spec.exogenous:
-            register_forecast_model(stored, name)
+        register_forecast_model(stored, name)
+        stored.metrics().createOrReplaceTempView(quoted(f"{name}_metrics"))
+    for name in store.models.names():
+        if is_used(f"{name}("):
+            register_model(store.models, name)
     return spark.sql(options.query)
 
 
 def _versions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    store = Store(spark, options.store)
-    listings = [registry.listing() for registry in (store.datasets, store.forecasts, store.models)]
-    return reduce(DataFrame.union, listings).orderBy("kind", "name", "created_on")
+    listed = Store(spark, options.store).versions(options.kind, options.name)
+    return listed.orderBy("kind", "name", "created_on")
 
 
 def _source(spark: SparkSession, location: str) -> DataFrame:
@@ -147,7 +159,7 @@ def _option_value(option: inspect.Parameter, text: str) -> Any:
             return _model(text)
         case "ChatModel" if "://" in text:
             return ChatEndpoint(text).chat
-        case "ChatModel" | "EmbeddingModel":
+        case "ChatModel" | "EmbeddingModel" | "TextModel":
             return pkgutil.resolve_name(text)
         case "BoostedTrees":
             return replace(option.default, **json.loads(text))
@@ -183,13 +195,14 @@ def _parser() -> argparse.ArgumentParser:
         help="a job option: text, an ISO date, JSON, or for a model a URL or module:name",
     )
 
-    option = command("forecast", _forecast, "fit and store daily forecasts for any table")
+    option = command("forecast", _forecast, "fit, evaluate and store forecasts for any table")
     option("input", help=source_help)
     option("--name", required=True, help="the name under which the models are stored")
     option("--time", required=True)
     option("--target", required=True)
     for columns in ("--series", "--features", "--categories"):
         option(columns, nargs="+", default=[], metavar="COLUMN")
+    option("--step", help="such as week or '6 hours'; read from the times if left out")
     option("--periods", type=int, default=60)
     option("--future", help="the rows to predict, which models with features need")
     option("--level", type=float, default=0.95)
@@ -211,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     option("query")
     option("--data", help="the folder of input tables, which has the text functions' word lists")
     option("--model", help="a URL or module:name for text_complete; a stand-in if left out")
+    option("--model-name", help="with --model, the model behind model_translate and its like")
 
-    command("versions", _versions, "list the stored dataset, forecast and model versions")
+    option = command("versions", _versions, "list the stored dataset, forecast and model versions")
+    option("--kind", choices=["dataset", "forecast", "model"])
+    option("--name")
     return parser

@@ -6,6 +6,7 @@ from tablecast.plans import (
     clients,
     completions,
     forecasts,
+    inventory,
     lineitems,
     offers,
     reviews,
@@ -35,6 +36,8 @@ _JOBS = (
     forecasts.ticket_type_feature_importance,
     forecasts.cinema_forecast_batch,
     forecasts.cinema_forecast_horizon,
+    forecasts.weekly_ticket_forecast,
+    forecasts.takings_forecast_given_tickets,
     forecasts.forecast_series_status,
     forecasts.forecast_interval_levels,
     forecasts.forecast_feature_importance,
@@ -45,6 +48,7 @@ _JOBS = (
     forecasts.pooled_calendar_forecast,
     forecasts.sql_forecast_function,
     forecasts.sql_weekly_outlook,
+    forecasts.sql_stored_forecast_rows,
     reviews.review_table_load,
     reviews.enrich_reviews,
     reviews.review_sentiment,
@@ -63,10 +67,12 @@ _JOBS = (
     offers.offer_prompts,
     offers.generate_offers,
     offers.offer_write_back,
+    offers.review_table_refresh,
     offers.offer_model_fan_out,
     completions.review_critique_completion,
     completions.review_completion_resume,
     completions.conversation_completion,
+    completions.text_operators_with_model,
     assisted.language_model_enrichment,
     assisted.language_model_offer_emails,
     clients.policyholder_preview,
@@ -95,6 +101,8 @@ _JOBS = (
     claims.score_by_version,
     claims.model_save_versions,
     claims.model_version_comparison,
+    claims.sql_claims_outlook,
+    inventory.stored_version_listing,
     lineitems.lineitem_total_price,
     lineitems.lineitem_total_price_row_pos,
     streams.stream_daily_ticket_totals,

@@ -1,20 +1,29 @@
-"""The library's text and forecast functions, for use in ``spark.sql`` queries."""
+"""The library's text, forecast and model functions, for use in ``spark.sql`` queries."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
-from tablecast.backends import CompletionModel, DigestModel
+from tablecast.backends import CompletionModel, DigestModel, TextModel
 from tablecast.functions import text as text_sql
 from tablecast.operators.completion import completion_udf
 from tablecast.operators.embedding import hashed_vector_udf, word_hashes
-from tablecast.operators.forecast.table_function import (
-    register_forecast_function,
-    register_forecast_model,
-)
+from tablecast.operators.forecast.sql_functions import predictions_sql, register_forecast_model
+from tablecast.operators.forecast.table_function import register_forecast_function
+from tablecast.operators.model_sql import register_model
+from tablecast.operators.model_text import as_completion_model
 from tablecast.operators.word_lists import WordList
 
-__all__ = ["register_forecast_function", "register_forecast_model", "register_text_functions"]
+__all__ = [
+    "predictions_sql",
+    "register_forecast_function",
+    "register_forecast_model",
+    "register_model",
+    "register_text_functions",
+    "register_text_model",
+]
 
 EMBEDDING_SIZES = (768, 1024)
 
@@ -39,12 +48,13 @@ def register_text_functions(
     Spark inlines the first four as the very expressions that the table operators use.
     """
     spark.udf.register("text_try_complete", completion_udf(model))
-    pair = glossary.constant(["from_lang", "to_lang"])
+    translation = glossary.in_function(
+        "glossary_entries", partial(text_sql.translation, "text"), "text", ["from_lang", "to_lang"]
+    )
+    sentiment = lexicon.in_function("lexicon_entries", partial(text_sql.sentiment, "text"), "text")
     bodies = {
-        "text_translate(text STRING, from_lang STRING, to_lang STRING)": (
-            f"({text_sql.translation('text', pair)}).text"
-        ),
-        "text_sentiment(text STRING)": f"{text_sql.sentiment('text', lexicon.constant())}.score",
+        "text_translate(text STRING, from_lang STRING, to_lang STRING)": f"({translation}).text",
+        "text_sentiment(text STRING)": f"{sentiment}.score",
         "text_summarize(text STRING)": f"{text_sql.summary('text', summary_length)}.text",
         "text_extract_answer(text STRING, question STRING)": (
             f"{text_sql.answer_in_text('text', 'question')}.text"
@@ -57,5 +67,38 @@ def register_text_functions(
         spark.udf.register(f"hashed_vector_{size}", hashed_vector_udf(size))
         hashes = word_hashes(text_sql.words("text"))
         bodies[f"text_embed_{size}(text STRING)"] = f"hashed_vector_{size}({hashes})"
+    _create_functions(spark, bodies)
+
+
+def register_text_model(spark: SparkSession, model: TextModel, prefix: str = "model") -> None:
+    """Register the text operators of a caller's ``model``, which take literals or columns.
+
+    - ``model_translate(text, from_lang, to_lang)``
+    - ``model_sentiment(text)``
+    - ``model_summarize(text)``
+    - ``model_extract_answer(text, question)``
+
+    A null part or a failure gives null. ``model_try(array(task, parts...))`` gives a struct of
+    ``completion`` and ``error``. Every run of a query asks the model, so store its result.
+    """
+    spark.udf.register(f"{prefix}_request", completion_udf(as_completion_model(model)))
+    request = "if(array_compact(parts) = parts, to_json(parts), NULL)"
+
+    def reply(task: str, parts: str) -> str:
+        return f"{prefix}_try(array('{task}', {parts})).completion"
+
+    bodies = {
+        "try(parts ARRAY<STRING>)": f"{prefix}_request('', {request})",
+        "translate(text STRING, from_lang STRING, to_lang STRING)": (
+            reply("translate", "text, from_lang, to_lang")
+        ),
+        "sentiment(text STRING)": f"double({reply('sentiment', 'text')})",
+        "summarize(text STRING)": reply("summarize", "text"),
+        "extract_answer(text STRING, question STRING)": reply("answer", "text, question"),
+    }
+    _create_functions(spark, {f"{prefix}_{signature}": body for signature, body in bodies.items()})
+
+
+def _create_functions(spark: SparkSession, bodies: dict[str, str]) -> None:
     for signature, body in bodies.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
