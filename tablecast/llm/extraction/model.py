@@ -20,7 +20,7 @@ from tablecast.llm.extraction.features import Features, as_rows, node_features
 from tablecast.llm.extraction.layouts import compose
 from tablecast.llm.extraction.trees import Trees
 from tablecast.llm.sampling import draw
-from tablecast.session import cached
+from tablecast.session import materialize
 
 # The sample is bounded, so a fixed number of tasks suits it, and makes the fit repeatable.
 _FITTING_TASKS = 4
@@ -58,8 +58,8 @@ class ExtractionModel:
         known = map_slices(seeds, lambda seed: examples(map(compose, seed.to_pylist())), schema)
 
         rows = found.union(known).select(array_to_vector("row").alias("features"), "label")
-        with cached(rows):
-            model = GBTClassifier(maxIter=n_trees, **_TREE_SETTINGS).fit(rows)
+        # MLlib pairs rows with their residuals by position, which a checkpoint keeps fixed.
+        model = GBTClassifier(maxIter=n_trees, **_TREE_SETTINGS).fit(materialize(rows))
         return cls(Trees.of(spark, model))
 
     def extract(self, html: Column | str) -> Column:
