@@ -149,7 +149,7 @@ def stream_policyholder_upsert(
     has_id = F.col("id").isNotNull()
     changes = feed.where(has_id).select(*clients.CLIENT_COLUMNS, "change_id", "changed_at")
     table = store.table("current_clients")
-    table.start_from(conform(read_input(spark, data_dir, "policyholders"), changes.schema))
+    table.add_absent(conform(read_input(spark, data_dir, "policyholders"), changes.schema), "id")
     quarantine = store.table("current_clients_quarantine")
     await_all(
         upsert_into(latest_per_key(changes, ["id"], clients.CHANGE_ORDER), table, ["id"]),

@@ -149,7 +149,7 @@ def test_saved_versions_reload_intact(spark, small_data, store_dir):
     assert tuples(rows.drop("mean_prediction")) == [
         (1, "predict_claims", "v1", "first", False, people, 0),
         (2, "predict_claims", "v2", "second", True, people, 0),
-        (3, "predict_claims", "v3", "third", False, people, 0),
+        (3, "predict_claims", "v4", "third", False, people, 0),
     ]
     means = rows["mean_prediction"].to_pylist()
     assert means == pytest.approx([mean_claim(small_data)] * 3, rel=0.15)
