@@ -1,8 +1,8 @@
 """Cutting numeric inputs into ordered bins without hiding any of their structure from a tree.
 
-Whole numbers, such as category codes, each get a bin, however rare. A continuous input is cut at
-quantiles, after any value that would fill a bin by itself has been given its own. Null and NaN
-share the bin -1.
+Whole numbers, such as category codes, each get a bin, however rare, unless they are declared to be
+amounts. Other inputs are cut at quantiles, after any value that would fill a bin by itself has been
+given its own. Null and NaN share the bin -1.
 """
 
 from __future__ import annotations
@@ -23,10 +23,12 @@ MAX_CODES = 10_002
 _QUANTILES_PER_BIN = 32
 
 
-def fit_bins(rows: DataFrame, inputs: Sequence[str], max_bins: int) -> list[str]:
+def fit_bins(
+    rows: DataFrame, inputs: Sequence[str], max_bins: int, amounts: Sequence[str] = ()
+) -> list[str]:
     """For each input, SQL that gives its bin. Two aggregations read all of ``rows``."""
     values = [finite(F.col(name)) for name in inputs]
-    profiles = rows.agg(*[_profile(value, max_bins) for value in values]).first()
+    profiles = rows.agg(*[_profile(name, max_bins, name in amounts) for name in inputs]).first()
     dominant = [_dominant(quantiles) for _, quantiles in profiles]
     details = [
         F.collect_set(value) if are_codes else _quantiles(F.when(~value.isin(own), value), max_bins)
@@ -43,9 +45,10 @@ def fit_bins(rows: DataFrame, inputs: Sequence[str], max_bins: int) -> list[str]
     return bins
 
 
-def _profile(value: Column, max_bins: int) -> Column:
+def _profile(name: str, max_bins: int, is_amount: bool) -> Column:
+    value = finite(F.col(name))
     are_codes = F.bool_and(value == F.rint(value)) & (F.max(value) - F.min(value) < MAX_CODES)
-    return F.struct(are_codes, _quantiles(value, max_bins))
+    return F.struct(F.lit(False) if is_amount else are_codes, _quantiles(value, max_bins))
 
 
 def _quantiles(value: Column, max_bins: int) -> Column:

@@ -35,7 +35,8 @@ _CELLS_PER_TASK = 25_000
 class BoostedTrees:
     """What to learn from what, and the size of the model.
 
-    ``max_bins`` is the resolution of a continuous input; see :mod:`tablecast.operators.binning`.
+    ``max_bins`` is the resolution of continuous inputs, and of the whole-numbered ones that are
+    named as ``amounts``; see :mod:`tablecast.operators.binning`.
     """
 
     inputs: tuple[str, ...]
@@ -45,6 +46,7 @@ class BoostedTrees:
     learning_rate: float = 0.1
     max_depth: int = 3
     max_bins: int = 32
+    amounts: tuple[str, ...] = ()
 
     def fit(self, rows: DataFrame) -> PipelineModel:
         """Learn from the rows with a finite label. The pipeline appends the ``output`` column."""
@@ -69,7 +71,7 @@ class TrainingSet:
         """Aggregate :meth:`BoostedTrees.examples`, keeping the ``keep`` columns' values apart."""
         if rows.isEmpty():
             raise ValueError(f"no row has a finite {trees.label} to learn from")
-        bins = zip(fit_bins(rows, trees.inputs, trees.max_bins), _bin_columns(trees))
+        bins = zip(fit_bins(rows, trees.inputs, trees.max_bins, trees.amounts), _bin_columns(trees))
         named = ", ".join(f"{sql} AS {name}" for sql, name in bins)
         to_bins = SQLTransformer(statement=f"SELECT *, {named} FROM __THIS__")
         cells = materialize(

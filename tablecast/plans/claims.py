@@ -40,7 +40,14 @@ MODEL_INPUTS = ("age", "gender_encoded", "children", "bmi", "smoker_encoded")
 RAW_INPUTS = ("age", "gender", "children", "bmi", "smoker")
 
 CLAIMS_TREES = BoostedTrees(
-    MODEL_INPUTS, LABEL, PREDICTION, n_estimators=100, learning_rate=0.1, max_depth=3, max_bins=16
+    MODEL_INPUTS,
+    LABEL,
+    PREDICTION,
+    n_estimators=100,
+    learning_rate=0.1,
+    max_depth=3,
+    max_bins=16,
+    amounts=("age",),
 )
 
 # Nearly as accurate as the full model, and several times quicker to fit and to apply.
