@@ -7,10 +7,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablecast.functions.literals import quoted
 from tablecast.llm.components import connected_components, merged_components, to_components
 from tablecast.llm.minhash import candidates
 from tablecast.llm.minhash.sketches import MinHash
+from tablecast.llm.sparse_join import possible_matches, sparse_join
 from tablecast.operators.joins import join_lookup
 from tablecast.sources.scratch import Keep, scratch_tables, written
 
@@ -73,15 +73,14 @@ def drop_near_duplicates(
     """The rows that :func:`near_duplicates` keeps, unchanged; a repeated row stays once."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     groups = near_duplicates(texts, "id", "text", threshold, minhash).where(F.col("id").isNotNull())
-    verdicts = groups.groupBy("id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    surplus = written(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
+    outcomes = groups.groupBy("id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    surplus = written(outcomes.where(~F.col("kept") | (F.col("rows") > 1)))
 
-    single = docs.join(surplus.select("id").toDF(id_col), id_col, "left_anti")
-    single = single.select(*map(quoted, docs.columns))
+    single = sparse_join(docs, surplus.select("id").toDF(id_col), id_col, "anti")
     repeated = surplus.where("kept").select("id").toDF(id_col)
     if repeated.isEmpty():
         return single
-    return single.unionByName(docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col]))
+    return single.unionByName(sparse_join(docs, repeated, id_col, "semi").dropDuplicates([id_col]))
 
 
 def _components(
@@ -90,20 +89,22 @@ def _components(
     spokes = candidates.stars(entries, keep)
     pairs = keep(spokes.select("id", "hub").distinct())
     needed = pairs.select(F.explode(F.array("id", "hub")).alias("id")).distinct()
-    sets = texts.join(needed, "id", "left_semi").dropDuplicates(["id"])
+    sets = sparse_join(texts, needed, "id", "semi").dropDuplicates(["id"])
     sets = keep(sets.select("id", minhash.shingles(F.col("text")).alias("shingles")))
     components = connected_components(_confirmed(pairs, sets, threshold), keep)
 
     unsettled = candidates.unsettled(spokes, components, keep)
     if unsettled.isEmpty():
         return components
-    pairs = keep(candidates.rare_shingle_pairs(sets.join(unsettled, "id"), threshold, keep))
-    return merged_components(components, _confirmed(pairs, sets, threshold), keep)
+    divided = keep(sparse_join(sets, unsettled, "id"))
+    pairs = keep(candidates.rare_shingle_pairs(divided, threshold, keep))
+    links = _confirmed(pairs, divided.drop("component"), threshold)
+    return merged_components(components, links, keep)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs ``(id, hub)`` whose full sets are similar."""
-    hubs = sets.toDF("hub", "hub_shingles")
+    hubs = possible_matches(sets.toDF("hub", "hub_shingles"), pairs, "hub")
     both = join_lookup(pairs.join(sets, "id"), hubs, ["hub"], ["id"], "inner", _PAIRS_PER_SLICE)
     sizes = (
         F.size(shingles).cast("bigint")
