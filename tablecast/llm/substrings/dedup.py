@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecast.llm.sparse_join import possible_matches, sparse_join
 from tablecast.llm.substrings.matching import RepeatMatcher, without_spans
 from tablecast.operators.joins import join_lookup
 from tablecast.sources.scratch import Keep, scratch_tables, written
@@ -52,7 +53,7 @@ def remove_repeats(
         )
         spans = written(spans.groupBy("doc").agg(_set_of("start", "end").alias("spans")))
 
-    rows = docs.select(doc, F.struct("*").alias("row")).join(spans, "doc", "left")
+    rows = sparse_join(docs.select(doc, F.struct("*").alias("row")), spans, "doc", "left")
     result = without_spans(F.col("row")[text_col].cast("string"), F.col("spans"))
     names = [name for name in docs.columns if name.lower() != output_col.lower()]
     others = [F.col("row")[name].alias(name) for name in names]
@@ -84,6 +85,8 @@ def _extended(texts: DataFrame, requests: DataFrame, matcher: RepeatMatcher) ->
 
     Each list that is gathered here is in proportion to the length of one document.
     """
+    involved = requests.select(F.explode(F.array("doc", "source")).alias("doc"))
+    texts = possible_matches(texts, involved, "doc")
     wanted = requests.groupBy(F.col("source").alias("doc")).agg(F.collect_set("block").alias("all"))
     sources = texts.join(wanted, "doc").dropDuplicates(["doc"])
     excerpts = sources.select("doc", matcher.excerpts(F.col("text"), F.col("all")).alias("cut"))
