@@ -11,6 +11,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecast.llm.sparse_join import certain_misses, possible_matches
 from tablecast.llm.warc import files, records
 from tablecast.llm.warc.index import CaptureIndex
 from tablecast.llm.warc.keys import host_key, url_key
@@ -137,7 +138,12 @@ def _with_record_types(pages: DataFrame, min_revisit_bytes: int, keep: Keep) ->
         F.count("*").alias("count"),
     )
     repeated = keep(originals.where(F.col("count") > 1))
-    matched = join_lookup(pages, repeated, ["payload_digest"], ["page_id"], counted_in="count")
+
+    # Only pages whose payload may be repeated are shuffled; the others go straight to their files.
+    key = "payload_digest"
+    suspects = possible_matches(pages, repeated, key)
+    matched = join_lookup(suspects, repeated, [key], ["page_id"], counted_in="count")
+    matched = matched.unionByName(certain_misses(pages, repeated, key), allowMissingColumns=True)
     is_revisit = F.coalesce(F.col("page_id") > F.col("refers_to"), F.lit(False))
     return matched.drop("count").withColumns(
         {
