@@ -136,8 +136,8 @@ def test_scoring_needs_only_the_store_and_the_names(spark, sample_data, store, s
 
     store.datasets.save("no_bmi", store.datasets.read("client_features").drop("bmi"))
     with pytest.raises(ValueError, match="bmi"):
-        claims.score_dataset(store, claims.MODEL_NAME, "v1", "no_bmi", "v1")
-    for names in [("other", "v1", "no_bmi", "v1"), (claims.MODEL_NAME, "v1", "no_bmi", "v9")]:
+        claims.score_dataset(store, claims.MODEL_NAME, None, "no_bmi", "v1")
+    for names in [("other", "v1", "no_bmi", "v1"), (claims.MODEL_NAME, None, "no_bmi", "v9")]:
         with pytest.raises(LookupError):
             claims.score_dataset(store, *names)
 
