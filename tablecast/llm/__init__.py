@@ -1,6 +1,6 @@
 """Operators that prepare a corpus for training language models.
 
-Those that judge one text at a time give a column: ``language``, ``toxicity``, ``extraction`` and
+Those that read one text at a time give a column: ``language``, ``toxicity``, ``extraction`` and
 ``bpe``. Those that compare or arrange rows take a table: ``minhash``, ``substrings``, ``knn``,
 ``cosine_dedup``, ``packing`` and ``warc``. ``queries`` applies each of them to a folder of tables.
 

@@ -1,4 +1,7 @@
-"""Arrow UDFs that work through a partition in slices of bounded size."""
+"""Arrow UDFs that work through a partition in slices of bounded size.
+
+Using one also lowers the session's limit on the bytes in an Arrow batch, unless it has set its own.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from contextlib import AbstractContextManager, nullcontext
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecast.llm.arrays import offsets_of
@@ -22,6 +25,10 @@ SLICE_SIZE = 2**20
 # What a row counts for beside its length, so that a slice of tiny rows is bounded too.
 _ROW_SIZE = 256
 
+# Both the JVM and the worker hold copies of a batch, outside the heap.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**23
+
 
 def sliced_udf(function: ArrayFunction, returns: str, size: int = SLICE_SIZE) -> ColumnFunction:
     """Turn a function from Arrow arrays to an Arrow array into a function of columns.
@@ -46,6 +53,7 @@ def partition_udf(
                 for rows in _slices(arguments[0], size):
                     yield function(*(argument[rows] for argument in arguments))
 
+    _prefer_small_batches(SparkSession.active())
     # Otherwise Spark runs the function a second time for a filter on its result.
     return F.arrow_udf(run, returns).asNondeterministic()
 
@@ -60,6 +68,7 @@ def map_slices(
             for part in _slices(batch.column(0), size):
                 yield pa.record_batch(function(*batch[part].columns))
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -69,6 +78,11 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _slices(values: pa.Array, size: int) -> Iterator[slice]:
     sizes = np.full(len(values), _ROW_SIZE)
     if not pa.types.is_primitive(values.type):
@@ -80,3 +94,5 @@ def _slices(values: pa.Array, size: int) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, "right")) - 1)
         yield slice(start, stop)
         start = stop
+    # Workers are kept between tasks, and an idle one should not hold on to its largest batch.
+    pa.default_memory_pool().release_unused()

@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 
 from tablecast.llm import arrays
 
-# The larger a slice of text, the more of its tokens are repeats.
-TOKEN_SLICE_SIZE = 2**22
+# The larger a slice of text, the more of its tokens are repeats, but the more memory it takes.
+TOKEN_SLICE_SIZE = 2**21
 
 
 @dataclass(frozen=True)
