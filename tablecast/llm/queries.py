@@ -1,7 +1,7 @@
 """Each corpus operator applied, with its production settings, to a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from tablecast.llm.bpe import BytePairEncoding
 from tablecast.llm.cosine_dedup import near_duplicate_vectors
 from tablecast.llm.extraction import ExtractionModel
+from tablecast.llm.filter_audit import (
+    SubsetSurvivors,
+    order_report,
+    with_copy_flag,
+    with_text_counts,
+)
 from tablecast.llm.knn import top_k_join
 from tablecast.llm.language import LanguageModel
+from tablecast.llm.lines import drop_common_lines
+from tablecast.llm.merkle import Manifest, Postorder
 from tablecast.llm.minhash import MinHash, near_duplicates
 from tablecast.llm.packing import pack_sequences
 from tablecast.llm.substrings import remove_repeats
@@ -24,6 +32,7 @@ from tablecast.llm.words import word_count
 from tablecast.session import shared_folder
 from tablecast.sources.files import Folder
 from tablecast.sources.inputs import spread_small
+from tablecast.sources.scratch import written
 
 # White space other than a single space.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -124,3 +133,61 @@ def document_tokens(
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 512 to 8,192 tokens, taking words for tokens."""
     return pack_sequences(read_table(spark, sf_dir, "documents"), word_count("text"))
+
+
+def document_proofs(docs: DataFrame, copy: DataFrame, manifest_dir: str | None = None) -> DataFrame:
+    """Record ``docs`` in a Merkle manifest, and say of each whether ``copy`` holds it unchanged."""
+    spark = docs.sparkSession
+    path = manifest_dir or Folder(spark, shared_folder(spark)).fresh("manifest-").path
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    manifest = Manifest.write(docs, path, columns, shape=Postorder(arity=3))
+    return manifest.verify(copy).select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, what five filters remove in each of their orders, and how much of it is good.
+
+    A removes short texts, B repetitive ones, C those with many capitals, D those with markup signs
+    and E copies of an earlier text.
+    """
+    docs, counts = with_text_counts(read_table(spark, sf_dir, "documents")), F.col("counts")
+    failures = {
+        "A": counts["words"] < 100,
+        "B": 100 * counts["distinct_words"] < 80 * counts["words"],
+        "C": 100 * counts["capitals"] > 10 * counts["characters"],
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+    verdicts = [fails.alias(name) for name, fails in failures.items()]
+    judged = written(docs.select("doc_id", "lang", digest, *verdicts))
+    judged = with_copy_flag(judged, "digest", output="E")
+
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = read_table(spark, sf_dir, "labels", spread=False).groupBy("doc_id")
+    labels = labels.agg(*[F.bool_or(mark).alias(name) for name, mark in marks.items()])
+    survivors = SubsetSurvivors.count(
+        judged.join(labels, "doc_id", "left"),
+        failures={name: F.col(name) for name in "ABCDE"},
+        part=F.col("lang"),
+        labels={name: F.col(name) for name in marks},
+    )
+    return order_report(survivors)
+
+
+def common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drop the lines that ten or more documents hold; count them and hash what stays."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return drop_common_lines(docs, min_documents=10, min_chars=1).select(
+        "doc_id",
+        "deduplicated.n_lines",
+        F.size("deduplicated.dropped").cast("bigint").alias("n_dropped"),
+        F.sha2(F.coalesce("deduplicated.text", F.lit("")), 256).alias("kept_sha256"),
+    )

@@ -115,3 +115,63 @@ SELECT id AS vec_id, (SELECT count(*) FROM links WHERE a = id) AS n_links, compo
     id = component_id AS kept
 FROM components
 """
+
+FILTER_INTERACTIONS = f"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, {_WORDS}) AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), orders (filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(string_split('ABCDE', '')) AS t (letter)
+    WHERE NOT contains(filter_order, letter)
+), steps AS (
+    SELECT part, quality, toxic, failed, filter_order, step::INTEGER AS step,
+        filter_order[step] AS letter, contains(failed, letter) AS fails,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged, orders, range(1, 6) AS t (step)
+    WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (NOT gone AND NOT fails) AS kept,
+        count(*) FILTER (NOT gone AND fails) AS removed,
+        count(*) FILTER (gone AND fails) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (NOT gone AND fails AND quality = 1) AS good_lost,
+        count(*) FILTER (NOT gone AND fails AND toxic = 1) AS toxic_lost
+    FROM steps GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM counted
+"""
+
+COMMON_LINES = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), placed AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position FROM split
+), keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM placed
+), judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped
+    FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), ''))
+        AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

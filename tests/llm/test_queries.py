@@ -11,6 +11,8 @@ STATED_QUERIES = [
     (queries.near_duplicate_documents, queries_sql.NEAR_DUPLICATE_DOCUMENTS),
     (queries.repeated_passages, queries_sql.REPEATED_PASSAGES),
     (queries.near_duplicate_embeddings, queries_sql.NEAR_DUPLICATE_EMBEDDINGS),
+    (queries.filter_interactions, queries_sql.FILTER_INTERACTIONS),
+    (queries.common_lines, queries_sql.COMMON_LINES),
 ]
 
 
