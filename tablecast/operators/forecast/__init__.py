@@ -1,6 +1,11 @@
 """Forecasts for one series or very many, with intervals, backtests and explanations."""
 
-from tablecast.operators.forecast.backtest import backtest, evaluated, seasonal_naive_errors
+from tablecast.operators.forecast.backtest import (
+    backtest,
+    evaluated,
+    interval_report,
+    seasonal_naive_errors,
+)
 from tablecast.operators.forecast.model import ForecastModel, SeriesError, actual_vs_forecast
 from tablecast.operators.forecast.pooled import PooledModel
 from tablecast.operators.forecast.spec import SeriesSpec
@@ -17,5 +22,6 @@ __all__ = [
     "actual_vs_forecast",
     "backtest",
     "evaluated",
+    "interval_report",
     "seasonal_naive_errors",
 ]

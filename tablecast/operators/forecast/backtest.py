@@ -9,9 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecast.functions.numbers import mae, mape, rmse, smape
+from tablecast.functions.numbers import finite, mae, mape, rmse, smape
 from tablecast.operators.forecast.fitting import fit_each_series
-from tablecast.operators.forecast.model import METRICS, MODEL, ForecastModel, forecast_columns
+from tablecast.operators.forecast.model import METRICS, MODEL, ForecastModel, with_forecast
 from tablecast.operators.forecast.spec import SeriesSpec
 from tablecast.operators.forecast.steps import DAY
 from tablecast.sources.scratch import written
@@ -73,10 +73,31 @@ def evaluated(
     return ForecastModel(model.spec, table.drop("_series"))
 
 
+def interval_report(predicted: DataFrame, target: str, by: Sequence[str] = ("step",)) -> DataFrame:
+    """How the intervals of ``predicted`` fared against its held-out ``target``, by step.
+
+    ``points`` counts the rows that have both. ``coverage`` should be near the level at every step,
+    and ``share_below`` and ``share_above`` say on which side the others fell.
+    """
+    actual, lower, upper = finite(F.col(target)), F.col("lower_bound"), F.col("upper_bound")
+    sides = {
+        "coverage": actual.between(lower, upper),
+        "share_below": actual < lower,
+        "share_above": actual > upper,
+    }
+    return predicted.where((actual + lower).isNotNull()).groupBy(*by).agg(
+        F.count("*").alias("points"),
+        *[F.avg(holds.cast("double")).alias(name) for name, holds in sides.items()],
+        F.avg(upper - lower).alias("mean_width"),
+        F.percentile_approx(upper - lower, 0.5).alias("median_width"),
+        mae(actual, F.col("forecast")).alias("mae"),
+    )
+
+
 def _errors(models: ForecastModel, tested: DataFrame, level: float) -> DataFrame:
     spec, model = models.spec, F.col(MODEL)
     actual = F.col(spec.target)
-    scored = models.matched(tested).withColumns(forecast_columns(spec, level))
+    scored = with_forecast(models.matched(tested), spec, level)
     is_covered = actual.between(F.col("lower_bound"), F.col("upper_bound"))
     return scored.groupBy(*spec.series).agg(
         F.count("*").alias("points"),

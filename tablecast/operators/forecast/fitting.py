@@ -10,14 +10,18 @@ and found by backfitting (Hastie and Tibshirani, 1990). Outlying days are weight
 is re-estimated every four weeks, so a lasting jump moves the forecast instead of tilting the trend,
 and a week of the year gets an effect only as far as different years agree on it. A feature that
 the target is proportional to, as takings are to tickets, is put on the target's scale.
+
+A series that is clearly better forecast from its last value than from its level is taken for a
+walk, on this scale or on its own; see :mod:`.walks`. Whichever rule is chosen, the intervals come
+from its past errors; see :mod:`.calibration`.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from itertools import compress
+from itertools import compress, islice
 from statistics import NormalDist
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,7 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablecast.operators.forecast.calibration import Errors, margins, replays
 from tablecast.operators.forecast.spec import SeriesSpec
+from tablecast.operators.forecast.walks import Walk
 
 FITTED = "fitted"
 SKIPPED = "skipped"
@@ -36,7 +42,8 @@ SKIPPED = "skipped"
 _MODEL_COLUMNS = """
     status string, reason string, train_points bigint, train_total double, train_rmse double,
     first_date date, last_date date, last_time timestamp_ntz, fingerprint bigint,
-    unit double, level double, slope double, noise_variance double, trend_spread double,
+    unit double, level double, slope double, path array<double>, margins array<double>,
+    trend_spread double,
     terms array<struct<
         effect: map<bigint, double>, variance: map<bigint, double>,
         unseen_variance: double, unit: double, center: double, spread: double, credit: double
@@ -64,6 +71,17 @@ _OUTLIER_SIGMAS = 2.5
 # would otherwise claim the weekly pattern that the two have in common.
 _LEADING_CORRELATION = 0.9
 
+# Rules are compared and calibrated on this many latest periods, which are most like those to come.
+_REPLAYED_STEPS = 2_048
+
+# The share of the level's error within which a walk must stay, and the same for one walk over a
+# simpler one. Chance alone seldom gains that much.
+_TO_BEAT_LEVEL = 0.75
+_TO_BEAT_WALK = 0.9
+
+# With a unit this many times the largest value, the scale is linear to twelve digits.
+_LINEAR_UNIT = 1e6
+
 
 def fit_each_series(totals: DataFrame, spec: SeriesSpec) -> DataFrame:
     """The model table for rows from :meth:`SeriesSpec.totals`: a row per series, fitted or not."""
@@ -81,11 +99,11 @@ def fit_each_series(totals: DataFrame, spec: SeriesSpec) -> DataFrame:
     arrow_schema = to_arrow_schema(model_schema)
     series, min_points = list(spec.series), max(spec.min_points, 1)
     is_column = [term.name in spec.exogenous for term in spec.terms()]
-    level_days = max(_LEVEL_DAYS, _LEAST_LEVEL_STEPS * spec.step.days)
+    step_days = spec.step.days
 
     def fit_one(periods: pa.Table) -> pa.Table:
         usable = periods.drop_columns(series).drop_null().sort_by("_time")
-        row = _describe(usable, is_column, min_points, level_days)
+        row = _describe(usable, is_column, min_points, step_days)
         row["fingerprint"] = np.bitwise_xor.reduce(periods["_hash"].to_numpy())
         model = pa.Table.from_pylist([row], arrow_schema)
         for name in reversed(series):
@@ -121,6 +139,11 @@ class _Effects:
         self.fitted = self.effect[self.index] * self.values
         return leftover - self.fitted
 
+    def drop(self) -> None:
+        """Take the term out of the model."""
+        self.effect = self.variance = np.zeros_like(self.effect)
+        self.fitted, self.prior = np.zeros_like(self.fitted), 0.0
+
     def parameters_used(self) -> float:
         """The degrees of freedom that the shrunken effects take up."""
         return np.sum(np.clip(1 - self.variance / self.prior, 0, 1))
@@ -164,7 +187,7 @@ class _Season(_Effects):
         cells, self.cell = np.unique(year * len(self.groups) + self.index, return_inverse=True)
         self.cell_group = cells % len(self.groups)
         self.years = np.bincount(self.cell_group)
-        self.prior = _MIN_VARIANCE
+        self.prior, self.from_other_years = _MIN_VARIANCE, self.fitted
 
     def refit(self, residual: np.ndarray, weight: np.ndarray, noise: float) -> np.ndarray:
         """As for any term, but trusting a week's mean less the more its years scatter."""
@@ -180,11 +203,30 @@ class _Season(_Effects):
         trust = self.prior / (self.prior + doubt)
         self.effect, self.variance = trust * mean, trust * doubt
         self.fitted = self.effect[self.index]
+        others = (mean * self.years)[self.index] - yearly[self.cell]
+        self.from_other_years = (trust / repeats.clip(1))[self.index] * others
         return leftover - self.fitted
 
 
+class _Fit(NamedTuple):
+    """A backfitted series, with what it takes to replay it.
+
+    ``adjusted`` is its scaled values without the effects, other than the season. ``plain`` also
+    lacks the slope, and the season as other years show it. ``optimism`` is how much larger the
+    noise is than the fit makes it look.
+    """
+
+    parameters: dict[str, Any]
+    trend: np.ndarray
+    adjusted: np.ndarray
+    plain: np.ndarray
+    weight: np.ndarray
+    sigma: float
+    optimism: float
+
+
 def _describe(
-    periods: pa.Table, is_column: list[bool], min_points: int, level_days: float
+    periods: pa.Table, is_column: list[bool], min_points: int, step_days: float
 ) -> dict[str, Any]:
     """One row of the model table, from a series' usable periods in order."""
     columns = {name: periods[name].to_numpy() for name in periods.column_names}
@@ -207,17 +249,20 @@ def _describe(
             for index, groups in enumerate(plain)
         ]
         terms.append(_Season(last_group, (age // 365).astype(int)))
-        model, trend = _backfit(age, target, terms, _Effects(age // level_days))
-        _share_credit(terms, is_column, trend, times)
-    if not np.isfinite(model["train_rmse"]):
+        level_days = max(_LEVEL_DAYS, _LEAST_LEVEL_STEPS * step_days)
+        fit = _backfit(age, target, terms, _Effects(age // level_days))
+        steps = np.rint(-age / step_days).astype(np.int64)
+        model = fit.parameters | _outlook(fit, steps, target, terms, step_days, level_days)
+        _share_credit(terms, is_column, fit.trend, times)
+    if not np.isfinite([model["train_rmse"], *model["margins"]]).all():
         return {**row, "reason": "its values are too large to fit"}
     return {**row, **model, "terms": [term.stored() for term in terms], "status": FITTED}
 
 
 def _backfit(
     age: np.ndarray, target: np.ndarray, all_terms: list[_Effects], levels: _Effects
-) -> tuple[dict[str, Any], np.ndarray]:
-    """Fit the terms, and return the parameters and the trend. ``age`` counts days back."""
+) -> _Fit:
+    """Fit the terms, the slope and the levels. ``age`` counts days back."""
     *terms, season = sorted(all_terms, key=lambda term: not term.leads)
     unit = _unit(target)
     scaled = np.arcsinh(target / unit)
@@ -241,7 +286,7 @@ def _backfit(
         noise = _noise_variance(residual)
         weight = np.minimum(1, _OUTLIER_SIGMAS**2 * noise / residual**2)
 
-    used = sum(term.parameters_used() for term in [*terms, season, levels])
+    used = sum(term.parameters_used() for term in terms)
     wander = _noise_variance(np.diff(levels.effect, append=levels.effect[-1]), kept=0.75)
     errors = unit * np.sinh(scaled - residual) - target
     trend = slope * time + levels.fitted
@@ -250,10 +295,71 @@ def _backfit(
         "unit": unit,
         "level": base + slope * time[-1] + levels.effect[0],
         "slope": slope,
-        "noise_variance": noise / max(1 - used / len(target), 0.25) + levels.variance[0] + wander,
+        "path": [0.0, 0.0],
         "trend_spread": trend.std(),
     }
-    return parameters, trend
+    adjusted = base + trend + season.fitted + residual
+    plain = adjusted + slope * age - season.from_other_years
+    optimism = max(1 - used / len(target), 0.25) ** -0.5
+    sigma = np.sqrt(noise * optimism**2 + levels.variance[0] + wander)
+    return _Fit(parameters, trend, adjusted, plain, weight, sigma, optimism)
+
+
+def _outlook(
+    fit: _Fit,
+    steps: np.ndarray,
+    target: np.ndarray,
+    terms: list[_Effects],
+    step_days: float,
+    level_days: float,
+) -> dict[str, Any]:
+    """Choose between the level and the walks; give the margins and the parameters that change."""
+    recent = steps > -_REPLAYED_STEPS
+    adjusted, plain, weight = fit.adjusted[recent], fit.plain[recent], fit.weight[recent]
+    steps, target = steps[recent] - steps[recent][0], target[recent]
+    level_steps = round(level_days / step_days)
+
+    since = steps.searchsorted(steps - level_steps, "right")
+    total, mass = (np.append(0, np.cumsum(each)) for each in (weight * plain, weight))
+    level = (total[1:] - total[since]) / (mass[1:] - mass[since])
+
+    def from_level(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return fit.optimism * (plain[targets] - level[origins])
+
+    def from_last(origins: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        return fit.optimism * (adjusted[targets] - adjusted[origins])
+
+    # One unit of the scale is worth this much of the target, on a geometric mean.
+    worth = np.exp(np.log(np.hypot(target, fit.parameters["unit"])).mean())
+    walks = {walk.errors: walk for walk in Walk.candidates(steps, target, step_days)}
+
+    def size(rule: Errors, tests: list[tuple[np.ndarray, np.ndarray]]) -> float:
+        sizes = [np.abs(rule(*test)).mean() / (worth if rule in walks else 1) for test in tests]
+        return np.exp(np.log(np.maximum(sizes, _MIN_VARIANCE**0.5)).mean())
+
+    rule, first = from_level, min(level_steps, steps[-1] // 4)
+    next_steps = list(islice(replays(steps, first), 1))
+    if next_steps:
+        closest = min(size(other, next_steps) for other in (*walks, from_last))
+        if closest < _TO_BEAT_LEVEL * size(from_level, next_steps):
+            settled = max(first, *(walk.cycle for walk in walks.values()))
+            tests = list(replays(steps, settled)) or next_steps
+            rule, *others = *walks, from_last
+            for other in others:
+                rule = other if size(other, tests) < _TO_BEAT_WALK * size(rule, tests) else rule
+
+    changes, sigma, unit = {}, fit.sigma, 1.0
+    if rule is from_last:
+        terms[-1].drop()
+        changes = {"level": adjusted[-1], "slope": 0.0}
+    elif walk := walks.get(rule):
+        for term in terms:
+            term.drop()
+        unit = _LINEAR_UNIT * (np.abs(target).max() or 1.0)
+        first, sigma = max(first, walk.cycle), np.sqrt(np.mean(rule(*next_steps[0]) ** 2))
+        changes = {"unit": unit, "level": target[-1] / unit, "slope": 0.0, "train_rmse": sigma}
+        changes["path"] = walk.path() / unit
+    return changes | {"margins": margins(rule, steps, first, sigma).ravel() / unit}
 
 
 def _share_credit(

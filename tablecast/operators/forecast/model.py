@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecast.functions.normal import checked_level, normal_width_sql
+from tablecast.operators.forecast.calibration import margin_sql
 from tablecast.operators.forecast.fitting import FITTED, fit_each_series
 from tablecast.operators.forecast.spec import SeriesSpec
 from tablecast.session import materialize
@@ -32,6 +33,12 @@ METRICS = "metrics"
 # The struct column in which a row to predict carries its series' row of the model table.
 MODEL = "_model"
 
+# The column that counts the steps from a series' last period to a row's.
+AHEAD = "_ahead"
+
+# A bound lies at most this far from its forecast on the model's scale, which keeps it finite.
+_MAX_MARGIN = 30
+
 # A term that moves the fit by less than this is rounding noise.
 _MIN_SPREAD = 1e-9
 
@@ -205,14 +212,19 @@ class ForecastModel:
             raise ValueError(f"the models need values of {lacking} for the periods to predict")
 
     def _with_forecast(self, rows: DataFrame, level: Levels) -> DataFrame:
-        return rows.withColumns(forecast_columns(self.spec, level)).drop(MODEL)
+        return with_forecast(rows, self.spec, level).drop(MODEL)
+
 
+def forecast_sql(spec: SeriesSpec, widths: Mapping[str, str]) -> dict[str, str]:
+    """SQL for the forecast and its bounds, on a row with its model and its :func:`ahead_sql`.
 
-def forecast_sql(spec: SeriesSpec, levels: Mapping[str, str]) -> dict[str, str]:
-    """SQL for the forecast and for bounds at ``levels``, by suffix, on a row with its model."""
+    ``widths`` gives each level, by suffix, as the standard deviations of a normal interval.
+    """
     days_ahead = spec.step.days_between(f"{MODEL}.last_time", spec.period)
     center = f"{MODEL}.level + {MODEL}.slope * {_TREND_DAYS} * tanh({days_ahead} / {_TREND_DAYS})"
-    variance = f"{MODEL}.noise_variance"
+    path, cycle = f"{MODEL}.path", f"(size({MODEL}.path) - 1)"
+    center += f" + floor({AHEAD} / {cycle}) * {path}[{cycle}] + {path}[int(pmod({AHEAD}, {cycle}))]"
+    variance = "0D"
     for index, term in enumerate(spec.terms()):
         fitted, group = f"{MODEL}.terms[{index}]", f"bigint({term.group})"
         if term.value is None:
@@ -225,18 +237,26 @@ def forecast_sql(spec: SeriesSpec, levels: Mapping[str, str]) -> dict[str, str]:
         variance += f" + pow({value}, 2) * {doubt}"
 
     scaled = {"forecast": center}
-    for suffix, level in levels.items():
-        margin = f"{normal_width_sql(level)} * sqrt({variance})"
+    for suffix, width in widths.items():
+        # Past errors miss the doubt about the effects, which were fitted on those very periods.
+        past = margin_sql(f"{MODEL}.margins", AHEAD, width)
+        margin = f"least(hypot({past}, {width} * sqrt({variance})), {_MAX_MARGIN})"
         scaled[f"lower_{suffix}"] = f"{center} - {margin}"
         scaled[f"upper_{suffix}"] = f"{center} + {margin}"
     return {name: f"{MODEL}.unit * sinh({value})" for name, value in scaled.items()}
 
 
-def forecast_columns(spec: SeriesSpec, level: Levels) -> dict[str, Column]:
-    """The forecast and its bounds, for a row with its model."""
+def ahead_sql(spec: SeriesSpec) -> str:
+    """SQL for the column :data:`AHEAD`, on a row with its model."""
+    return spec.step.steps_between(f"{MODEL}.last_time", spec.period)
+
+
+def with_forecast(rows: DataFrame, spec: SeriesSpec, level: Levels) -> DataFrame:
+    """Add the forecast and its bounds to rows that have their model."""
     shares = level if isinstance(level, Mapping) else {"bound": level}
-    levels = {suffix: f"{checked_level(share)!r}D" for suffix, share in shares.items()}
-    return {name: F.expr(sql) for name, sql in forecast_sql(spec, levels).items()}
+    widths = {name: normal_width_sql(f"{checked_level(p)!r}D") for name, p in shares.items()}
+    columns = {name: F.expr(sql) for name, sql in forecast_sql(spec, widths).items()}
+    return rows.withColumn(AHEAD, F.expr(ahead_sql(spec))).withColumns(columns).drop(AHEAD)
 
 
 def actual_vs_forecast(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,9 @@ from tablecast.functions.literals import quoted
 from tablecast.functions.numbers import finite
 from tablecast.operators.forecast.steps import Step
 
+# The ways in which the rows of one period can give one value of a feature.
+_COMBINERS = {"sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max}
+
 
 class Term(NamedTuple):
     """One effect per ``group`` of periods, times ``value`` if there is one; both are SQL."""
@@ -35,6 +38,8 @@ class SeriesSpec:
         categories: such columns that hold labels rather than amounts.
         min_points: a series with fewer periods is not fitted.
         step: the length of a period. Unless given, it is read from the times.
+        combine: for features and categories whose values may differ within a period, which of
+            ``sum``, ``mean``, ``min`` and ``max`` is taken. If any other differs, the job fails.
     """
 
     time: str
@@ -44,6 +49,11 @@ class SeriesSpec:
     categories: tuple[str, ...] = ()
     min_points: int = 28
     step: Step | None = None
+    combine: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+    def __post_init__(self) -> None:
+        if not set(self.combine.values()) <= set(_COMBINERS):
+            raise ValueError(f"features combine by one of {list(_COMBINERS)}, not {self.combine}")
 
     @classmethod
     def of_table(
@@ -79,7 +89,7 @@ class SeriesSpec:
         """One row per series and period, which bounds even a busy series by the calendar."""
         return history.groupBy(*self.series, F.expr(self.period).alias(self.time)).agg(
             F.sum(finite(F.col(self.target))).alias(self.target),
-            *[F.max(name).alias(name) for name in self.exogenous],
+            *[self._combined(name).alias(name) for name in self.exogenous],
         )
 
     def row_hash(self) -> Column:
@@ -107,6 +117,14 @@ class SeriesSpec:
             Term("season", f"{time_of_year} * 2 + {weekend}"),
         ]
 
+    def _combined(self, name: str) -> Column:
+        # Rows without a time belong to no period, so they cannot contradict each other.
+        value = F.when(F.col(self.time).isNotNull(), F.col(name))
+        if way := self.combine.get(name):
+            return _COMBINERS[way](finite(value) if name in self.features else value)
+        refusal = F.raise_error(f"{name} differs within a period; say how to combine its values")
+        return F.when(F.min(value) < F.max(value), refusal).otherwise(F.max(value))
+
 
 def _finite(value: str) -> str:
     return f"if(abs(double({value})) < double('infinity'), double({value}), NULL)"

@@ -1,19 +1,45 @@
 """Fitted forecast models as SQL functions.
 
 They are made of the very expressions that :class:`ForecastModel` uses, and Spark inlines them. So
-the results are equal, nothing runs in Python, and a filter reaches the stored models.
+the results are equal, models reach their rows by a join, and a filter reaches the stored models.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
+
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult, SelectedColumn
 
 from tablecast.functions.literals import quoted
-from tablecast.functions.normal import checked_level
-from tablecast.operators.forecast.model import MODEL, Features, ForecastModel, forecast_sql
+from tablecast.functions.normal import checked_level, normal_width_sql
+from tablecast.operators.forecast.model import (
+    AHEAD,
+    MODEL,
+    Features,
+    ForecastModel,
+    ahead_sql,
+    forecast_sql,
+)
 from tablecast.operators.forecast.spec import SeriesSpec
+from tablecast.sources.registry import DatasetRegistry
 
 _LEVEL = "level DOUBLE DEFAULT 0.95"
+_WIDTH = normal_width_sql("level")
+_RESULTS = ("forecast", "lower_bound", "upper_bound")
+_TABLE_OPTIONS = ("series_cols", "time_col", "level")
+
+
+def register_stored_forecast(
+    registry: DatasetRegistry, name: str, version_name: str | None = None
+) -> ForecastModel:
+    """Load the models stored as ``name``, and :func:`register_forecast_model` under that name."""
+    model = ForecastModel.load(registry, name, version_name)
+    register_forecast_model(model, name)
+    return model
 
 
 def register_forecast_model(
@@ -25,37 +51,32 @@ def register_forecast_model(
 
         SELECT *, shops_at(shop => shop, day => day, promo => promo).forecast FROM plans
 
+        SELECT * FROM shops_predict(
+            input_data => TABLE(plans),
+            series_cols => array('site'), time_col => 'due', level => 0.8
+        )
+
     The first exists if the model has no features, or ``features`` derives them. The second takes
     the model's series, time and feature columns, and gives a struct of the forecast and its bounds.
-    The ``level`` defaults to 0.95.
+    The third gives every row of any table with the forecast and its bounds. It finds the features
+    by name, never reads the target, and needs the series and time columns only if their names are
+    not the model's. The ``level`` defaults to 0.95.
     """
     spec, models = model.spec, quoted(f"{name}_models")
     keys = {column: f"_key{index}" for index, column in enumerate(spec.series)}
     packed = model.packed()
     packed.withColumnsRenamed(keys).createOrReplaceTempView(models)
-    results = _named(forecast_sql(spec, {"bound": "level"}))
-
-    row_types = {spec.time: "timestamp_ntz" if spec.step.unit == "minute" else "date"}
-    row_types |= dict.fromkeys(spec.features, "double") | dict.fromkeys(spec.categories, "string")
-    row = ", ".join(f"{quoted(column)} {data_type}" for column, data_type in row_types.items())
-    *series, own_model = (f"{quoted(column)} {data_type}" for column, data_type in packed.dtypes)
-    same_series = " AND ".join(f"{key} <=> {quoted(column)}" for column, key in keys.items())
-    lookup = f"(SELECT any_value({MODEL}) FROM {models} WHERE {same_series or 'true'})"
-    apply, arguments = quoted(f"{name}_apply"), ", ".join(map(quoted, row_types))
-    definitions = [
-        f"{apply}({own_model}, {row}, {_LEVEL}) RETURN struct({results})",
-        f"""{quoted(f"{name}_at")}({", ".join([*series, row, _LEVEL])})
-            RETURN {apply}({lookup}, {arguments}, level)""",
-    ]
+    definitions = _row_functions(name, spec, models, dict(packed.dtypes))
     if set(spec.exogenous) <= set(features or {}):
-        periods = _periods_sql(spec, models, features or {})
+        periods = _periods_sql(spec, models, {**(features or {}), AHEAD: "step", "_width": _WIDTH})
         shown = _named({**keys, spec.time: quoted(spec.time), "step": "step"})
         definitions.append(
             f"""{quoted(name)}(periods INT, {_LEVEL}) RETURNS TABLE
-                RETURN SELECT {shown}, {results} FROM ({periods})"""
+                RETURN SELECT {shown}, {_results_sql(spec)} FROM ({periods})"""
         )
     for definition in definitions:
         packed.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+    packed.sparkSession.udtf.register(f"{name}_predict", _table_function(name, spec))
 
 
 def predictions_sql(
@@ -70,18 +91,98 @@ def predictions_sql(
     """A table for any ``FROM`` clause: the view ``input_data`` with a registered model's forecast.
 
     The view's series and time columns may have other names than in the model's ``spec``. Its
-    features are found by name, and its target, if it has one, is not read.
+    features are found by name, and its target, if it has one, is not read. The rows are those of
+    ``<name>_predict``, but they never leave the JVM.
     """
-    given = [*(spec.series if series_cols is None else series_cols), time_col or spec.time]
-    arguments = [
-        f"{quoted(own)} => given.{quoted(column)}"
-        for own, column in zip([*spec.series, spec.time], given, strict=True)
+    call = _call_sql(name, spec, series_cols, time_col, level)
+    called = f"SELECT *, {call} AS _result FROM {quoted(input_data)}"
+    return f"(SELECT * EXCEPT (_result), _result.* FROM ({called}))"
+
+
+def _row_functions(name: str, spec: SeriesSpec, models: str, types: dict[str, str]) -> list[str]:
+    """The definitions of ``<name>_at`` and of the steps that it is made of, innermost first.
+
+    The steps have neutral parameters: Spark cannot optimise a call over a union that passes a
+    column to a parameter of the same name.
+    """
+    types = types | {spec.time: "timestamp_ntz" if spec.step.unit == "minute" else "date"}
+    types |= dict.fromkeys(spec.features, "double") | dict.fromkeys(spec.categories, "string")
+    columns, row = (*spec.series, spec.time, *spec.exogenous), (spec.time, *spec.exogenous)
+    neutral = {column: f"_given{place}" for place, column in enumerate(columns)}
+    inner = replace(
+        spec,
+        time=neutral[spec.time],
+        features=tuple(map(neutral.get, spec.features)),
+        categories=tuple(map(neutral.get, spec.categories)),
+    )
+
+    def declared(wanted: Sequence[str], named: Callable[[str], str] = neutral.get) -> str:
+        return ", ".join(f"{named(column)} {types[column]}" for column in wanted)
+
+    same_series = [f"_key{place} <=> {neutral[column]}" for place, column in enumerate(spec.series)]
+    lookup = f"SELECT any_value({MODEL}) FROM {models} WHERE {' AND '.join(same_series) or 'true'}"
+    own, passed = f"{MODEL} {types[MODEL]}, {declared(row)}", ", ".join(map(neutral.get, row))
+    bounds, apply, find, at = (quoted(f"{name}_{end}") for end in ("bounds", "apply", "find", "at"))
+    return [
+        f"{bounds}({own}, {AHEAD} BIGINT, _width DOUBLE) RETURN struct({_results_sql(inner)})",
+        f"""{apply}({own}, {_LEVEL})
+            RETURN {bounds}({MODEL}, {passed}, {ahead_sql(inner)}, {_WIDTH})""",
+        f"{find}({declared(columns)}, {_LEVEL}) RETURN {apply}(({lookup}), {passed}, level)",
+        f"""{at}({declared(columns, quoted)}, {_LEVEL})
+            RETURN {find}({", ".join(map(quoted, columns))}, level)""",
     ]
+
+
+def _results_sql(spec: SeriesSpec) -> str:
+    return _named(forecast_sql(spec, {"bound": "_width"}))
+
+
+def _table_function(name: str, spec: SeriesSpec):
+    """A table function whose schema follows its input, and whose forecasts Spark computes for it.
+
+    A table function cannot join, but it can ask for SQL expressions over its input. It asks for the
+    model's scalar function, which becomes a join, and then only has to hand on the rows.
+    """
+
+    class Predictions:
+        @staticmethod
+        def analyze(input_data: AnalyzeArgument, **options: AnalyzeArgument) -> AnalyzeResult:
+            if not input_data.isTable or not set(options) <= set(_TABLE_OPTIONS):
+                raise ValueError(f"give input_data => TABLE(...), and any of {_TABLE_OPTIONS}")
+            if any(option.value is None for option in options.values()):
+                raise ValueError(f"{_TABLE_OPTIONS} must be constants other than null")
+            call = _call_sql(name, spec, **{key: option.value for key, option in options.items()})
+            kept = [field for field in input_data.dataType if field.name.lower() not in _RESULTS]
+            results = [StructField(result, DoubleType()) for result in _RESULTS]
+            wanted = [*(quoted(field.name) for field in kept), call]
+            return AnalyzeResult(
+                StructType(kept + results),
+                select=[SelectedColumn(sql, f"_{place}") for place, sql in enumerate(wanted)],
+            )
+
+        def eval(self, input_data: Row, **options: object) -> Iterator[tuple]:
+            *given, result = input_data
+            yield *given, *result
+
+    return F.udtf(Predictions, useArrow=True)
+
+
+def _call_sql(
+    name: str,
+    spec: SeriesSpec,
+    series_cols: Sequence[str] | None = None,
+    time_col: str | None = None,
+    level: float = 0.95,
+) -> str:
+    if isinstance(series_cols, str):
+        series_cols = [series_cols]
+    if series_cols is not None and len(series_cols) != len(spec.series):
+        raise ValueError(f"series_cols must match the model's {list(spec.series)}")
+    given = [*(spec.series if series_cols is None else series_cols), time_col or spec.time]
+    arguments = list(map(quoted, given))
     for cast, columns in (("double", spec.features), ("string", spec.categories)):
-        arguments += [f"{column} => {cast}(given.{column})" for column in map(quoted, columns)]
-    call = f"{quoted(f'{name}_at')}({', '.join(arguments)}, level => {checked_level(level)!r}D)"
-    called = f"SELECT *, {call} AS _result FROM {quoted(input_data)} AS given"
-    return f"(SELECT * EXCEPT (_result), _result.* FROM ({called}))"
+        arguments += [f"{cast}({quoted(column)})" for column in columns]
+    return f"{quoted(f'{name}_find')}({', '.join(arguments)}, {checked_level(level)!r}D)"
 
 
 def _periods_sql(spec: SeriesSpec, models: str, features: Features) -> str:

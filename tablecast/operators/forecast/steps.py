@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import cmath
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tablecast.functions.literals import quoted
+from tablecast.session import cached
+
 # Each named length of time, in the unit in which it is counted.
 _LENGTHS = {
     "minute": (1, "minute"),
@@ -27,6 +32,12 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01'"
 # A gap is taken for the step only if at least this share of all gaps equal it.
 _LEAST_SHARE = 0.25
 
+# The minutes that a step within a day can have. A gap counts for the nearest of them.
+_CLOCK_STEPS = [minutes for minutes in range(1, 1_441) if 1_440 % minutes == 0]
+
+# How closely times must gather around one moment of their period: 1 is exactly, and 0 not at all.
+_LEAST_PUNCTUALITY = 0.7
+
 
 @dataclass(frozen=True)
 class Step:
@@ -34,11 +45,13 @@ class Step:
 
     Usually hours begin on the hour, weeks on Monday and quarters in January. Methods take and give
     SQL. A period is named by its start: a ``timestamp_ntz`` if counted in minutes, or else a date.
+    For times that scatter around that start, a period also takes in the ``lead`` units before it.
     """
 
     count: int = 1
     unit: str = "day"
     offset: int = 0
+    lead: int = 0
 
     @classmethod
     def parse(cls, text: str) -> Step:
@@ -50,30 +63,19 @@ class Step:
         return cls(int(found[1] or 1) * length, unit)
 
     @classmethod
-    def infer(cls, history: DataFrame, time: str, series: Sequence[str]) -> Step:
-        """The shortest common gap within the series. Times that keep no rhythm are taken by day."""
-        moment = F.col(time).cast("timestamp_ntz")
-        minute = cls(1, "minute")
-        # Leaving out times between the minutes bounds every series by the calendar.
-        times = history.select(F.struct(*series).alias("series"), moment.alias("t"))
-        times = times.where(f"t = {minute.start('t')}").distinct()
-        gaps = times.withColumn("s", F.lag("t").over(Window.partitionBy("series").orderBy("t")))
-
-        def gap(unit: str) -> str:
-            step = cls(1, unit)
-            count = f"{step._units('t')} - {step._units('s')}"
-            fields = f"bigint({count}), '{unit}', bigint(pmod({step._units('t')}, {count}))"
-            return f"WHEN s = {step.start('s')} AND t = {step.start('t')} THEN struct({fields})"
-
-        monthly = "months_between(t, s) = round(months_between(t, s)) AND date(t) > date(s)"
-        kind = f"""CASE WHEN {monthly} THEN struct(bigint(months_between(t, s)), 'month', 0L)
-                   {gap("day")} {gap("minute")} END"""
-        counts = gaps.dropna(subset="s").rollup(F.expr(kind).alias("gap")).count()
-        found = dict(counts.orderBy(F.desc("count")).take(round(1 / _LEAST_SHARE) + 1))
-        total = found.pop(None, 0)
-        common = [cls(*gap) for gap, count in found.items() if count >= _LEAST_SHARE * total]
-        regular = [step for step in common if step.unit != "minute" or 1_440 % step.count == 0]
-        return min(regular, key=lambda step: step.days, default=DAY)
+    def infer(
+        cls, history: DataFrame, time: str, series: Sequence[str], default: Step | None = None
+    ) -> Step:
+        """The shortest common gap within the series, between times or else between dates.
+
+        Times may have seconds and may scatter around their rhythm. If neither keeps a rhythm, the
+        result is ``default``. Without one that raises ``ValueError``, unless no series has a gap.
+        """
+        found = _common_gaps(history, time, series)
+        steps = [step for gap in found if gap.is_common and (step := _step_of(gap))]
+        if found and not steps and default is None:
+            raise ValueError(f"the values of {time} keep no rhythm; give the step")
+        return min(steps, key=lambda step: step.days, default=default or DAY)
 
     @property
     def days(self) -> float:
@@ -84,7 +86,7 @@ class Step:
         """The period that ``time`` lies in."""
         if self == DAY:
             return f"date({time})"
-        units = self._units(time)
+        units = f"{self._units(time)} + {self.lead}"
         return self._shifted(_ORIGIN, f"{units} - pmod({units} - {self.offset}, {self.count})")
 
     def after(self, period: str, steps: str) -> str:
@@ -97,6 +99,10 @@ class Step:
             return f"(timestampdiff(MINUTE, {earlier}, {later}) / 1440)"
         return f"datediff({later}, {earlier})"
 
+    def steps_between(self, earlier: str, later: str) -> str:
+        """How many steps one period comes after another."""
+        return f"(({self._units(later)} - {self._units(earlier)}) div {self.count})"
+
     def _units(self, time: str) -> str:
         return f"timestampdiff({self.unit}, {_ORIGIN}, CAST({time} AS TIMESTAMP_NTZ))"
 
@@ -105,5 +111,51 @@ class Step:
         return moved if self.unit == "minute" else f"date({moved})"
 
 
+def _common_gaps(history: DataFrame, time: str, series: Sequence[str]) -> list[Row]:
+    """The commonest gaps of the clock and of the calendar, with the mean phase of their ends."""
+    minute, day = Step(1, "minute"), Step(1, "day")
+    # Cutting off the seconds bounds every series by the calendar.
+    times = history.select(F.struct(*series).alias("key"), F.expr(minute.start(quoted(time))))
+    earlier = F.lag("t").over(Window.partitionBy("key").orderBy("t"))
+    pairs = times.toDF("key", "t").distinct().withColumn("s", earlier).dropna(subset="s")
+
+    minutes, months = "timestampdiff(MINUTE, s, t)", "months_between(date(t), date(s))"
+    nearest = " ".join(
+        f"WHEN {minutes} < {math.sqrt(shorter * longer)} THEN {shorter}"
+        for shorter, longer in zip(_CLOCK_STEPS, _CLOCK_STEPS[1:])
+    )
+    days, phase = "datediff(t, s)", f"2 * pi() * ({minute._units('t')} % length) / length"
+    kinds = f"""stack(2,
+        true, CASE {nearest} ELSE 1440 END, 'minute', 0L,
+        false, if({months} % 1 = 0, int({months}), {days}), if({months} % 1 = 0, 'month', 'day'),
+        if({months} % 1 = 0, 0L, {day._units("t")} % {days})
+    ) AS (on_clock, length, unit, offset)"""
+    gaps = pairs.selectExpr("t", kinds).where("length > 0")
+    counts = gaps.groupBy("on_clock", "length", "unit", "offset").agg(
+        F.count("*").alias("gaps"), *[F.expr(f"avg({f}({phase})) AS {f}") for f in ("cos", "sin")]
+    )
+    totals = [F.sum(F.when(F.col("on_clock") == kind, F.col("gaps"))) for kind in (False, True)]
+    with cached(counts):
+        total = F.lit(list(counts.agg(*totals).first()))[F.col("on_clock").cast("int")]
+        share = F.col("gaps") / total
+        ranked = counts.withColumn("is_common", share >= _LEAST_SHARE).orderBy(F.desc(share))
+        return ranked.take(round(2 / _LEAST_SHARE))
+
+
+def _step_of(gap: Row) -> Step | None:
+    """The step that a common gap stands for. Whole days are left to the calendar."""
+    if not gap.on_clock:
+        return Step(gap.length, gap.unit, gap.offset)
+    punctuality, phase = cmath.polar(complex(gap.cos, gap.sin))
+    if gap.length == _CLOCK_STEPS[-1] or punctuality < _LEAST_PUNCTUALITY:
+        return None
+    offset = phase / math.tau * gap.length
+    if math.isclose(punctuality, 1):
+        return Step(gap.length, "minute", round(offset) % gap.length)
+    quarter = gap.length // math.gcd(gap.length, 4)
+    offset = round(offset / quarter) * quarter % gap.length
+    return Step(gap.length, "minute", offset, lead=gap.length // 2)
+
+
 DAY = Step()
 WEEK = Step(7)

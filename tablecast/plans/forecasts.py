@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecast.functions.nulls import all_present
@@ -21,6 +21,7 @@ from tablecast.operators.forecast import (
     actual_vs_forecast,
     backtest,
     evaluated,
+    interval_report,
     seasonal_naive_errors,
 )
 from tablecast.operators.forecast.model import Features
@@ -39,7 +40,11 @@ from tablecast.session import materialize
 from tablecast.sources.inputs import read_input
 from tablecast.sources.scratch import scratch_tables, written
 from tablecast.sources.store import Store
-from tablecast.sql import predictions_sql, register_forecast_function, register_forecast_model
+from tablecast.sql import (
+    register_forecast_function,
+    register_forecast_model,
+    register_stored_forecast,
+)
 
 FROM_DATES = SeriesSpec(time="ticket_date", target="qty", series=CINEMA_SERIES, step=DAY)
 WITH_HOLIDAYS = replace(FROM_DATES, features=("holiday",))
@@ -208,13 +213,13 @@ def weekly_ticket_forecast(
     today: date = BUSINESS_DATE,
     periods: int = 13,
     level: float = 0.95,
-    step: str | None = "week",
+    step: str | None = None,
 ) -> DataFrame:
     """Forecast every cinema's weekly tickets a quarter past its last training week.
 
     Weeks run from Monday, and only those that end within the training days are learnt from. The
-    models are stored as ``weekly_tickets`` with their step and held-out metrics; a ``step`` of
-    ``None`` is read from the weeks. The tables ``weekly_tickets_forecast``, ``_metrics`` and
+    models are stored as ``weekly_tickets`` with their held-out metrics and their ``step``, which is
+    read from the weeks unless given. The tables ``weekly_tickets_forecast``, ``_metrics`` and
     ``_skipped`` are replaced.
     """
     store, name, week = Store(spark, store_dir), "weekly_tickets", F.col("week_start")
@@ -225,7 +230,8 @@ def weekly_ticket_forecast(
     training = weeks.where(TimeSplit(today).is_training(F.date_add(week, 6)))
     training = training.withColumnRenamed("week_start", "ticket_date")
 
-    spec = replace(WITH_HOLIDAYS, min_points=12, step=step and Step.parse(step))
+    rhythm = Step.parse(step) if step else Step.infer(training, "ticket_date", CINEMA_SERIES, WEEK)
+    spec = replace(WITH_HOLIDAYS, min_points=12, step=rhythm, combine={"holiday": "mean"})
     model = evaluated(ForecastModel.fit(training, spec, "skip"), training, periods, level)
     model = model.save(store.forecasts, name)
     store.table(f"{name}_skipped").replace(model.skipped())
@@ -268,6 +274,36 @@ def takings_forecast_given_tickets(
     return predicted.select(*CINEMA_SERIES, _forecast_date(), *amounts, *_INTERVAL)
 
 
+def running_total_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    today: date = BUSINESS_DATE,
+    periods: int = 60,
+    level: float = 0.95,
+) -> DataFrame:
+    """Forecast each cinema's running ticket total, with intervals that widen as errors build up.
+
+    The last ``periods`` days before today are held out and predicted. The models are stored as
+    ``running_tickets``, and can forecast any horizon at any level without refitting. The tables
+    ``running_tickets_skipped`` and ``running_tickets_coverage``, by step, are replaced.
+    """
+    store, name, day = Store(spark, store_dir), "running_tickets", F.col("ticket_date")
+    split = TimeSplit(today, holdout_days=periods + 1, horizon_days=-1)
+    so_far = F.sum("qty").over(Window.partitionBy(*CINEMA_SERIES).orderBy(day))
+    history = _cinema_history(spark, data_dir, today)
+    history = written(history.select(*CINEMA_SERIES, day, so_far.alias("running_qty")))
+
+    spec = replace(FROM_DATES, target="running_qty")
+    ahead = run_forecast_job(store, name, history, spec, split, level)
+    beside = ahead.join(history.where(split.is_predicting(day)), [*spec.series, spec.time], "left")
+    step = F.datediff(day, F.lit(split.last_training_day)).alias("step")
+    result = beside.select(*CINEMA_SERIES, step, _forecast_date(), spec.target, *_INTERVAL)
+    store.table(f"{name}_coverage").replace(interval_report(result, spec.target))
+    return result
+
+
 def forecast_series_status(
     spark: SparkSession,
     data_dir: str,
@@ -510,8 +546,9 @@ def sql_stored_forecast_rows(
     SQL, as a check.
     """
     split, history = TimeSplit(today), written(_cinema_history(spark, data_dir, today))
-    model = fit_and_store(Store(spark, store_dir), CINEMA_MODELS, history, WITH_HOLIDAYS, split)
-    register_forecast_model(model, CINEMA_MODELS)
+    store = Store(spark, store_dir)
+    fit_and_store(store, CINEMA_MODELS, history, WITH_HOLIDAYS, split)
+    model = register_stored_forecast(store.forecasts, CINEMA_MODELS)
 
     days = each_day(F.lit(split.first_predicting_day), F.lit(split.last_predicting_day))
     actuals = history.where(split.is_predicting(F.col("ticket_date"))).drop("holiday")
@@ -521,20 +558,18 @@ def sql_stored_forecast_rows(
         {"ticket_date": "forecast_date", "forecast": "direct_forecast"}
     ).createOrReplaceTempView("cinema_predicting")
 
-    predictions = predictions_sql(
-        CINEMA_MODELS,
-        model.spec,
-        input_data="cinema_predicting",
-        series_cols=CINEMA_SERIES,
-        time_col="forecast_date",
-        level=level,
-    )
     return spark.sql(
         f"""
         SELECT cinema_id, ticket_type, forecast_date, qty,
                forecast, lower_bound, upper_bound, direct_forecast
-        FROM {predictions}
-        """
+        FROM {CINEMA_MODELS}_predict(
+            input_data => TABLE(cinema_predicting),
+            series_cols => array('cinema_id', 'ticket_type'),
+            time_col => 'forecast_date',
+            level => :level
+        )
+        """,
+        args={"level": level},
     )
 
 

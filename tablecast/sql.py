@@ -5,12 +5,18 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tablecast.backends import CompletionModel, DigestModel, TextModel
 from tablecast.functions import text as text_sql
+from tablecast.functions.literals import quoted
 from tablecast.operators.completion import completion_udf
 from tablecast.operators.embedding import hashed_vector_udf, word_hashes
-from tablecast.operators.forecast.sql_functions import predictions_sql, register_forecast_model
+from tablecast.operators.forecast.sql_functions import (
+    predictions_sql,
+    register_forecast_model,
+    register_stored_forecast,
+)
 from tablecast.operators.forecast.table_function import register_forecast_function
 from tablecast.operators.model_sql import register_model
 from tablecast.operators.model_text import as_completion_model
@@ -21,8 +27,10 @@ __all__ = [
     "register_forecast_function",
     "register_forecast_model",
     "register_model",
+    "register_stored_forecast",
     "register_text_functions",
     "register_text_model",
+    "set_variables",
 ]
 
 EMBEDDING_SIZES = (768, 1024)
@@ -99,6 +107,14 @@ def register_text_model(spark: SparkSession, model: TextModel, prefix: str = "mo
     _create_functions(spark, {f"{prefix}_{signature}": body for signature, body in bodies.items()})
 
 
+def set_variables(spark: SparkSession, **values: object) -> None:
+    """Set session variables, which any later query reads as ``name`` or ``session.name``."""
+    for name, value in values.items():
+        ((_, data_type),) = spark.range(0).select(F.lit(value)).dtypes
+        spark.sql(f"DECLARE OR REPLACE VARIABLE {quoted(name)} {data_type}")
+        spark.sql(f"SET VARIABLE {quoted(name)} = :value", {"value": value})
+
+
 def _create_functions(spark: SparkSession, bodies: dict[str, str]) -> None:
     for signature, body in bodies.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
