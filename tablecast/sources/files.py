@@ -49,6 +49,11 @@ class Folder:
         """The absolute path with its file system's scheme."""
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def absolute(self) -> str:
+        """As :attr:`uri`, but without escapes, which is how Spark takes a path."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether there is a folder here, rather than a file or nothing."""
         return self._file_system.isDirectory(self._location)

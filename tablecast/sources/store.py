@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tablecast.functions.literals import quoted
 from tablecast.functions.names import checked_name
 from tablecast.session import shared_folder
 from tablecast.sources.files import Folder
+from tablecast.sources.named_tables import NamedTable
 from tablecast.sources.registry import Clock, DatasetRegistry, ModelRegistry, utc_now
 from tablecast.sources.tables import Table
 
@@ -30,14 +32,28 @@ class Store:
         self.datasets = DatasetRegistry(self.folder / "datasets", "dataset", clock)
         self.forecasts = DatasetRegistry(self.folder / "forecasts", "forecast", clock)
         self.models = ModelRegistry(self.folder / "models", "model", clock)
+        self.vocabularies = DatasetRegistry(self.folder / "vocabularies", "vocabulary", clock)
 
     def table(self, name: str, declared: StructType | None = None) -> Table:
         """The table called ``name``, whether or not it exists yet."""
         return Table(self.folder / "tables" / checked_name(name), declared)
 
+    def named_table(self, name: str, schema: str | None = None) -> NamedTable:
+        """A table of Spark's catalog. Without a schema, it is in one named after the store."""
+        schema = schema or re.sub(r"\W", "_", self.folder.name, flags=re.ASCII)
+        qualified = name if "." in name else f"{schema}.{name}"
+        return NamedTable(self.folder / "published", qualified.lower())
+
+    def attach_named_tables(self) -> None:
+        """Declare every published table in this session's catalog, unless it is there already."""
+        for table in map(self.named_table, (self.folder / "published").names()):
+            if table.is_published() and not self.spark.catalog.tableExists(table.identifier):
+                table.attach()
+
     def versions(self, kind: str | None = None, name: str | None = None) -> DataFrame:
-        """The stored versions of datasets, forecasts and models, or of one ``kind`` or ``name``."""
-        registries = {each.kind: each for each in (self.datasets, self.forecasts, self.models)}
+        """The stored versions of all objects, or of one ``kind`` or ``name``."""
+        every = self.datasets, self.forecasts, self.models, self.vocabularies
+        registries = {each.kind: each for each in every}
         if kind is not None and kind not in registries:
             raise ValueError(f"kind must be one of {list(registries)}, not {kind!r}")
         chosen = registries.values() if kind is None else [registries[kind]]
