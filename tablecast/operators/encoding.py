@@ -9,7 +9,7 @@ from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecast.functions.literals import constant_sql, quoted
@@ -116,6 +116,18 @@ class OrdinalEncoderModel(Model, _EncoderParams):
         return f"if({value} IS NULL, {self.getOrDefault(self.missingCode)}, {code})"
 
 
+def indicator_columns(rows: DataFrame, columns: Sequence[str], limit: int) -> dict[str, Column]:
+    """For each value of ``columns``, ``<column>=<value>``: 1 or 0, or null where the column is.
+
+    Values count as they are stored. More than ``limit`` of them in all raise ``ValueError``.
+    """
+    texts = [F.col(quoted(name)).cast("string") for name in columns]
+    found = rows.select(F.posexplode(F.array(*texts))).dropna().distinct().take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"{list(columns)} have more than {limit} distinct values")
+    return {f"{columns[at]}={value}": (texts[at] == value).cast("int") for at, value in found}
+
+
 def fit_steps(rows: DataFrame, steps: Mapping[str, Estimator | Transformer]) -> PipelineModel:
     """Fit named steps in order, each on what the one before gives. A failure names its step."""
     fitted = []

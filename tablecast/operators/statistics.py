@@ -2,59 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecast.functions.literals import quoted
 from tablecast.functions.numbers import finite
+from tablecast.operators.moments import pairwise_correlations
 
+# The names of numeric columns, or numeric expressions by the names that they shall have.
+Numbers = Sequence[str] | Mapping[str, Column]
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+
+def correlation_matrix(rows: DataFrame, columns: Numbers) -> DataFrame:
     """Pearson's ``corr`` of each ``col_a`` and ``col_b``, over the rows that are finite in both.
 
-    ``pair_count`` counts them; ``corr`` is null if either column is constant on them.
+    ``pair_count`` counts them; ``corr`` is null if either column is constant on them. Hundreds of
+    columns, each with its own nulls, still take one pass; see :mod:`tablecast.operators.moments`.
     """
-    both_ways = F.array(
-        F.struct(F.col("later").alias("col_a"), F.col("earlier").alias("col_b")),
-        F.struct(F.col("earlier").alias("col_a"), F.col("later").alias("col_b")),
-    )
-    return _correlations(rows, columns).select(
-        F.inline(F.array_distinct(both_ways)), "pair_count", "corr"
-    )
+    return _correlations(rows, columns, np.ones((len(columns), len(columns)), bool))
 
 
-def correlation_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlation_pairs(rows: DataFrame, columns: Numbers) -> DataFrame:
     """The part of :func:`correlation_matrix` in which ``col_a`` comes after ``col_b``."""
-    pairs = _correlations(rows, columns).where(F.col("earlier") != F.col("later"))
-    return pairs.select(
-        F.col("later").alias("col_a"), F.col("earlier").alias("col_b"), "pair_count", "corr"
-    )
-
-
-def _correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    earlier, later = zip(*combinations_with_replacement(range(len(columns)), 2))
-    first, second = F.lit(list(earlier))[F.col("pair")], F.lit(list(later))[F.col("pair")]
-    values = rows.select(F.array(*[finite(F.col(name)) for name in columns]).alias("values"))
-    # One row without values makes every pair appear, even for an empty table.
-    values = values.union(rows.sparkSession.range(1, numPartitions=1).select(F.lit(None)))
-
-    x, y = F.col("values")[first], F.col("values")[second]
-    stacked = values.withColumn("pair", F.explode(F.lit(list(range(len(earlier)))))).select(
-        "pair", F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y")
-    )
-    # The built-in corr fails on a constant column, and a computed variance need not be exactly 0.
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    ratio = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    corr = F.when((first == second) | (ratio > 1), 1.0).when(ratio < -1, -1.0).otherwise(ratio)
-    names = F.lit(list(columns))
-    return stacked.groupBy("pair").agg(
-        names[first].alias("earlier"),
-        names[second].alias("later"),
-        F.count("x").alias("pair_count"),
-        F.when(varies & ~F.isnan(ratio), corr).alias("corr"),
-    )
+    return _correlations(rows, columns, np.tri(len(columns), k=-1, dtype=bool))
+
+
+def _correlations(rows: DataFrame, columns: Numbers, wanted: np.ndarray) -> DataFrame:
+    values = columns.values() if isinstance(columns, Mapping) else map(F.col, map(quoted, columns))
+    counts, ratios = pairwise_correlations(rows, list(values))
+    names, (first, second) = pa.array(list(columns)), np.nonzero(wanted)
+    pairs = {
+        "col_a": names.take(first),
+        "col_b": names.take(second),
+        "pair_count": counts[wanted],
+        "corr": pa.array(ratios[wanted], from_pandas=True),
+    }
+    return rows.sparkSession.createDataFrame(pa.table(pairs))
 
 
 def grouped_summary(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tablecast.functions.numbers import guarded_mape, is_finite, mape
 from tablecast.operators import statistics
 from tablecast.operators.changes import latest_per_key, upsert
-from tablecast.operators.encoding import OrdinalEncoder, code_shifts, fit_steps
+from tablecast.operators.encoding import OrdinalEncoder, code_shifts, fit_steps, indicator_columns
 from tablecast.operators.joins import join_sized_lookup
+from tablecast.operators.moments import MAX_COLUMNS
 from tablecast.sources.inputs import read_input
 from tablecast.sources.store import Store
 
@@ -198,6 +199,23 @@ def claims_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.drop("pair_count")
 
 
+def claims_category_correlation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    categories: Sequence[str] = (*CATEGORY_COLUMNS, "age", "children"),
+) -> DataFrame:
+    """Correlate the numbers and a column for every category, such as ``smoker=yes``, pair by pair.
+
+    It shows which counties, ages and habits bear on claims, which ordinal codes cannot.
+    """
+    clients = read_input(spark, data_dir, "policyholders", spread=True)
+    wide = {name: F.col(name) for name in NUMERIC_COLUMNS}
+    wide |= indicator_columns(clients, categories, MAX_COLUMNS - len(wide))
+    pairs = statistics.correlation_pairs(clients, {name: wide[name] for name in sorted(wide)})
+    return pairs.withColumn("corr", F.round("corr", 6))
+
+
 def claims_grouped_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range, mean and count of total claims by smoker code, age and number of children."""
     clients = encoded_clients(spark, data_dir, ["smoker"])

@@ -115,6 +115,36 @@ CLAIMS_CORRELATION_PAIRS = f"""
 WITH {_CORRELATIONS} SELECT col_a, col_b, corr FROM correlations WHERE is_below_diagonal
 """
 
+CLAIMS_CATEGORY_CORRELATION = """
+WITH texts AS (
+    UNPIVOT (
+        SELECT id, gender, smoker, county, age::VARCHAR AS age, children::VARCHAR AS children
+        FROM policyholders
+    ) ON gender, smoker, county, age, children INTO NAME source VALUE category
+),
+categories AS (SELECT DISTINCT source, category, source || '=' || category AS name FROM texts),
+numbers AS (SELECT ['age', 'children', 'bmi', 'total_claims'] AS listed),
+names AS (SELECT name FROM categories UNION ALL SELECT unnest(listed) FROM numbers),
+cells AS (
+    SELECT id, name, (texts.category = categories.category)::DOUBLE AS value
+    FROM texts JOIN categories USING (source)
+    UNION ALL
+    SELECT id, unnest(listed), unnest([age, children, bmi, total_claims])
+    FROM policyholders, numbers
+),
+measured AS (
+    SELECT a.name AS col_a, b.name AS col_b, count(*) AS pairs,
+           CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+                THEN round(corr(a.value, b.value), 6) END AS corr
+    FROM cells AS a JOIN cells AS b USING (id)
+    WHERE isfinite(a.value) AND isfinite(b.value) AND a.name > b.name
+    GROUP BY 1, 2
+)
+SELECT col_a, col_b, coalesce(pairs, 0) AS pair_count, corr
+FROM (SELECT a.name AS col_a, b.name AS col_b FROM names AS a JOIN names AS b ON a.name > b.name)
+LEFT JOIN measured USING (col_a, col_b)
+"""
+
 CLAIMS_GROUPED_SUMMARY = f"""
 SELECT smoker_encoded, age, children,
        min(claims) AS total_claims_min, max(claims) AS total_claims_max,
