@@ -1,4 +1,4 @@
-"""Nested Python values as single constants of a query plan."""
+"""Constants, identifiers and local names for the SQL of a query plan."""
 
 from __future__ import annotations
 
@@ -26,3 +26,10 @@ def constant_sql(value: Any, data_type: str) -> str:
 def quoted(name: str) -> str:
     """A column name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def let(result: str, **bindings: str) -> str:
+    """SQL that evaluates each binding once, in order. Spark shares nothing inside lambdas."""
+    for name, value in reversed(bindings.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result

@@ -10,6 +10,10 @@ A word is a maximal run of Unicode letters and numbers, compared lower-cased and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from tablecast.functions.literals import let
+
 # The words that reverse the sentiment of the word after them.
 NEGATIONS = ("not", "no", "never")
 
@@ -19,6 +23,15 @@ SENTIMENT_SCALE = 15
 WORD_CHARACTER = r"[\p{L}\p{N}]"
 _OTHER_CHARACTER = r"[^\p{L}\p{N}]"
 _SENTENCE_BREAK = r"\n|(?<=[.!?]) "
+_THROUGH_NEXT_WORD = rf"\G{_OTHER_CHARACTER}*+{WORD_CHARACTER}+"
+_AFTER_SENTENCE = r"(?<=\n|[.!?] )"
+
+# The usual constants of BM25: how soon repeats stop counting, and how much length counts against.
+_SATURATION = 1.2
+_LENGTH_PENALTY = 0.75
+
+# Scores that differ by less than this are a tie.
+_SCORE_TOLERANCE = 1e-9
 
 # Up to this many words, comparing them all is quicker than sorting them.
 _FEW_WORDS = 200
@@ -39,7 +52,7 @@ def sentences(text: str) -> str:
 def translation(text: str, entries: str) -> str:
     """A struct of the ``text`` with each listed word replaced, and the number ``replaced``."""
     tokens = f"regexp_extract_all({text}, r'{WORD_CHARACTER}+|{_OTHER_CHARACTER}+', 0)"
-    translated = _let(
+    translated = let(
         _tokens=tokens,
         _found=f"transform({_lowered('_tokens')}, _word -> {_entry(entries, '_word')})",
         result="""named_struct(
@@ -58,7 +71,7 @@ def sentiment(text: str, entries: str) -> str:
     """A struct of the ``score``, from -1 to 1, and the number of words ``matched`` in the list."""
     sign = f"if(get(_words, _at - 1) IN {NEGATIONS}, -1, 1)"
     weights = f"transform(_words, (_word, _at) -> {_entry(entries, '_word')} * {sign})"
-    return _let(
+    return let(
         _words=words(text),
         _weights=f"filter({weights}, _weight -> _weight IS NOT NULL)",
         _sum="aggregate(_weights, 0D, (_total, _weight) -> _total + _weight)",
@@ -75,7 +88,7 @@ def summary(text: str, length: int) -> str:
     A sentence scores the mean, over its words, of how often each occurs in the whole text (after
     Luhn, 1958). The earlier sentence wins a tie, and the chosen ones keep their order.
     """
-    best = _let(
+    best = let(
         _lines=f"transform(_sentences, _sentence -> {words('_sentence')})",
         _all="flatten(_lines)",
         _totals=f"if(size(_all) <= {_FEW_WORDS}, {_count_by_comparing()}, {_count_by_sorting()})",
@@ -84,7 +97,7 @@ def summary(text: str, length: int) -> str:
         ))""",
         result=f"transform(sort_array(slice(_ranked.number, 1, {length})), _at -> _sentences[_at])",
     )
-    return _let(
+    return let(
         _sentences=sentences(text),
         result=f"""named_struct(
             'text', array_join(if(array_size(_sentences) > {length}, {best}, _sentences), ' '),
@@ -110,7 +123,7 @@ def answer(candidates: str, asked: str) -> str:
     A struct of its ``text`` and of the share of the words that it holds, as ``score``; null if no
     passage holds any. Both arguments are used repeatedly, so they should be columns.
     """
-    return _let(
+    return let(
         _overlaps=f"transform({candidates}, _one -> size(array_intersect({asked}, _one.words)))",
         _best="array_max(_overlaps)",
         result=f"""if(_best > 0, named_struct(
@@ -122,18 +135,96 @@ def answer(candidates: str, asked: str) -> str:
 
 def answer_in_text(text: str, question: str) -> str:
     """:func:`answer` for a text and a question that have not been split yet."""
-    return _let(
+    return let(
         _candidates=passages(text),
         _asked=question_words(question),
         result=answer("_candidates", "_asked"),
     )
 
 
-def _let(result: str, **bindings: str) -> str:
-    """Evaluate each binding once, in order. Spark shares no subexpressions inside lambdas."""
-    for name, value in reversed(bindings.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
-    return result
+def stretches(text: str) -> str:
+    """A whole text, cut after every sentence, as structs of ``text`` and ``words``."""
+    stretch = f"named_struct('text', _piece, 'words', {words('_piece')})"
+    return f"transform(split({text}, r'{_AFTER_SENTENCE}'), _piece -> {stretch})"
+
+
+def weighted_words(question: str, entries: str, unlisted: str) -> str:
+    """The :func:`question_words` as structs of the ``word`` and its listed ``weight``."""
+    weight = f"coalesce({_entry(entries, '_word')}, {unlisted})"
+    weighted = f"named_struct('word', _word, 'weight', {weight})"
+    return f"transform({question_words(question)}, _word -> {weighted})"
+
+
+def answer_span(candidates: str, asked: str, mean_length: float, context: int) -> str:
+    """The passage of the :func:`stretches` that best answers the :func:`weighted_words`.
+
+    In the earliest sentence with the highest BM25 ``score``, it is the earliest shortest run that
+    has all the sentence's question words, and ``context`` more words each way. A struct of
+    ``answer``, ``answer_start`` and ``answer_end``, in code points from 0 with the end excluded,
+    and ``score``; null if no word is shared. Both arguments should be columns.
+    """
+    length = f"size(_one.words) / {mean_length!r}D"
+    damping = f"{_SATURATION}D * ({1 - _LENGTH_PENALTY}D + {_LENGTH_PENALTY}D * {length})"
+    uses = "size(_one.words) - size(array_remove(_one.words, _term.word))"
+    gain = f"_term.weight * {_SATURATION + 1}D / (1 + {damping} / ({uses}))"
+    score = f"""aggregate({asked}, 0D, (_sum, _term) ->
+        if(array_contains(_one.words, _term.word), _sum + {gain}, _sum)
+    )"""
+    is_best = f"transform(_scores, _score -> _score > 0 AND _score >= _best - {_SCORE_TOLERANCE}D)"
+
+    def end_of(word: str) -> str:
+        return f"length(array_join(slice(_steps, 1, {word} + 1), ''))"
+
+    span = let(
+        _number=f"int(array_position({is_best}, true)) - 1",
+        _sentence=f"{candidates}[_number]",
+        _before=f"length(array_join(slice({candidates}.text, 1, _number), ''))",
+        _shared=f"array_intersect({asked}.word, _sentence.words)",
+        _cover=_shortest_cover("_sentence.words", "_shared"),
+        _steps=f"regexp_extract_all(_sentence.text, r'{_THROUGH_NEXT_WORD}', 0)",
+        _first=f"greatest(_cover.head - {context}, 0)",
+        _start=f"{end_of('_first')} - length(regexp_substr(_steps[_first], r'{WORD_CHARACTER}+'))",
+        _end=end_of(f"_cover.tail + {context}"),
+        result="""named_struct(
+            'answer', substring(_sentence.text, _start + 1, _end - _start),
+            'answer_start', _before + _start, 'answer_end', _before + _end, 'score', _best
+        )""",
+    )
+    return let(
+        _scores=f"transform({candidates}, _one -> {score})",
+        _best="array_max(_scores)",
+        result=f"if(_best > 0, {span}, NULL)",
+    )
+
+
+def word_runs(text: str, lengths: Sequence[int]) -> str:
+    """The distinct runs of so many consecutive :func:`words`, each joined by single spaces."""
+    run = "array_join(transform(sequence(_at, _at + _length - 1), _next -> _words[_next]), ' ')"
+    runs = f"transform(_words, (_word, _at) -> if(_at + _length <= size(_words), {run}, NULL))"
+    each = f"transform(array({', '.join(map(str, lengths or [1]))}), _length -> {runs})"
+    return let(_words=words(text), result=f"array_distinct(array_compact(flatten({each})))")
+
+
+def _shortest_cover(sentence: str, wanted: str) -> str:
+    """The ``head`` and ``tail`` of the earliest shortest run of words that has all ``wanted``.
+
+    One scan keeps where each wanted word was last ``seen``; a run that ends here begins at the
+    earliest of those places.
+    """
+    hit = f"named_struct('place', _at, 'which', array_position({wanted}, _word) - 1)"
+    hits = f"filter(transform({sentence}, (_word, _at) -> {hit}), _hit -> _hit.which >= 0)"
+    update = let(
+        _seen="transform(_run.seen, (_old, _which) -> if(_which = _hit.which, _hit.place, _old))",
+        _head="array_min(_seen)",
+        result="""if(
+            _head >= 0 AND _hit.place - _head < _run.tail - _run.head,
+            named_struct('seen', _seen, 'head', _head, 'tail', _hit.place),
+            named_struct('seen', _seen, 'head', _run.head, 'tail', _run.tail)
+        )""",
+    )
+    unseen = f"array_repeat(-1, size({wanted}))"
+    start = f"named_struct('seen', {unseen}, 'head', 0, 'tail', size({sentence}))"
+    return f"aggregate({hits}, {start}, (_run, _hit) -> {update})"
 
 
 def _lowered(tokens: str) -> str:
@@ -152,7 +243,7 @@ def _count_by_comparing() -> str:
 
 def _count_by_sorting() -> str:
     """The same sums without comparing every word with every other, for long texts."""
-    return _let(
+    return let(
         _by_word="""sort_array(flatten(transform(_lines, (_line, _number) ->
             transform(_line, _word -> named_struct('key', _word, 'value', _number))
         )))""",
@@ -169,7 +260,7 @@ def _runs(pairs: str) -> str:
     """Cut a sorted array of structs into arrays that share a ``key``."""
     # Members are fetched by index, because each call of slice would copy the whole array.
     is_start = f"NOT (get({pairs}, _at - 1).key <=> get({pairs}, _at).key)"
-    return _let(
+    return let(
         _starts=f"filter(sequence(0, size({pairs})), _at -> {is_start})",
         result=f"""transform(slice(_starts, 2, size(_starts)), (_end, _at) ->
             transform(sequence(_starts[_at], _end - 1), _member -> {pairs}[_member])

@@ -47,20 +47,25 @@ def hashed_vector_udf(dimensions: int):
     """A function from a text's word hashes to its vector."""
 
     def hashed_vector(hashes: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(hashes).fill_null(0).to_numpy()
-        present = lengths > 0
-        row = np.repeat(np.arange(present.sum()), lengths[present])
-        bits = hashes.flatten().to_numpy()
-        matrix = np.zeros((present.sum(), dimensions), np.float32)
-        for number in range(_SLICES):
-            piece = (bits >> number * _SLICE_BITS) % 2**_SLICE_BITS
-            signs = (piece % 2 * 2 - 1).astype(np.float32)
-            np.add.at(matrix, (row, piece // 2 % dimensions), signs)
-        return _unit_vectors(matrix, present)
+        return unit_vectors(*hashed_matrix(hashes, dimensions))
 
     return F.arrow_udf(hashed_vector, "array<float>")
 
 
+def hashed_matrix(hashes: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row of summed signs for each text that has words, and which texts those are."""
+    lengths = pc.list_value_length(hashes).fill_null(0).to_numpy()
+    present = lengths > 0
+    row = np.repeat(np.arange(present.sum()), lengths[present])
+    bits = hashes.flatten().to_numpy()
+    matrix = np.zeros((present.sum(), dimensions), np.float32)
+    for number in range(_SLICES):
+        piece = (bits >> number * _SLICE_BITS) % 2**_SLICE_BITS
+        signs = (piece % 2 * 2 - 1).astype(np.float32)
+        np.add.at(matrix, (row, piece // 2 % dimensions), signs)
+    return matrix, present
+
+
 def _model_udf(model: EmbeddingModel, dimensions: int, batch_size: int):
     def model_vector(texts: pa.Array) -> pa.Array:
         waiting = texts.drop_null().to_pylist()
@@ -71,12 +76,12 @@ def _model_udf(model: EmbeddingModel, dimensions: int, batch_size: int):
             if vectors.shape != (len(batch), dimensions) or not np.isfinite(vectors).all():
                 raise ValueError(f"the model must give {dimensions} finite numbers per text")
             matrix[start : start + batch_size] = vectors
-        return _unit_vectors(matrix, texts.is_valid().to_numpy(zero_copy_only=False))
+        return unit_vectors(matrix, texts.is_valid().to_numpy(zero_copy_only=False))
 
     return F.arrow_udf(model_vector, "array<float>").asNondeterministic()
 
 
-def _unit_vectors(matrix: np.ndarray, present: np.ndarray) -> pa.Array:
+def unit_vectors(matrix: np.ndarray, present: np.ndarray) -> pa.Array:
     """The rows of ``matrix`` scaled to length 1, placed where ``present`` is true."""
     matrix[~matrix.any(axis=1), 0] = 1
     matrix /= np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
