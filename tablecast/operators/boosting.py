@@ -48,6 +48,11 @@ class BoostedTrees:
     max_bins: int = 32
     amounts: tuple[str, ...] = ()
 
+    @property
+    def bin_columns(self) -> list[str]:
+        """The working columns that hold the inputs' bins."""
+        return [f"_bin{index}" for index in range(len(self.inputs))]
+
     def fit(self, rows: DataFrame) -> PipelineModel:
         """Learn from the rows with a finite label. The pipeline appends the ``output`` column."""
         with scratch_tables(rows.sparkSession) as keep:
@@ -71,19 +76,19 @@ class TrainingSet:
         """Aggregate :meth:`BoostedTrees.examples`, keeping the ``keep`` columns' values apart."""
         if rows.isEmpty():
             raise ValueError(f"no row has a finite {trees.label} to learn from")
-        bins = zip(fit_bins(rows, trees.inputs, trees.max_bins, trees.amounts), _bin_columns(trees))
+        bins = zip(fit_bins(rows, trees.inputs, trees.max_bins, trees.amounts), trees.bin_columns)
         named = ", ".join(f"{sql} AS {name}" for sql, name in bins)
         to_bins = SQLTransformer(statement=f"SELECT *, {named} FROM __THIS__")
         cells = materialize(
             to_bins.transform(rows)
-            .groupBy(*keep, *_bin_columns(trees))
+            .groupBy(*keep, *trees.bin_columns)
             .agg(F.count("*").alias(_WEIGHT), F.sum(finite(F.col(trees.label))).alias("_total"))
         )
-        return cls(to_bins, cells, cells.select(_bin_columns(trees)).distinct().count())
+        return cls(to_bins, cells, cells.select(trees.bin_columns).distinct().count())
 
     def fit(self, trees: BoostedTrees, where: Column | None = None) -> PipelineModel:
         """Boost on all cells, or on those where a condition on the kept columns holds."""
-        bins = _bin_columns(trees)
+        bins = trees.bin_columns
         assemble = VectorAssembler(inputCols=bins, outputCol=_FEATURES)
         mean_label = F.sum("_total") / F.sum(_WEIGHT)
         cells = (
@@ -134,7 +139,3 @@ def mean_model(rows: DataFrame, label: str, output: str = "prediction") -> Pipel
         raise ValueError(f"no row has a finite {label} to learn from")
     statement = f"SELECT *, {mean!r}D AS {quoted(output)} FROM __THIS__"
     return PipelineModel([SQLTransformer(statement=statement)])
-
-
-def _bin_columns(trees: BoostedTrees) -> list[str]:
-    return [f"_bin{index}" for index in range(len(trees.inputs))]

@@ -14,6 +14,7 @@ from tablecast.functions.numbers import is_finite, mape
 from tablecast.operators import tuning
 from tablecast.operators.boosting import BoostedTrees, TrainingSet, mean_model
 from tablecast.operators.changes import latest_per_key
+from tablecast.operators.halving import successive_halving
 from tablecast.operators.ordering import with_stored_position
 from tablecast.plans.clients import (
     CHANGE_ORDER,
@@ -56,6 +57,11 @@ COMPACT_TREES = replace(CLAIMS_TREES, n_estimators=10, learning_rate=0.3, max_de
 GRID = {"n_estimators": (100, 200), "learning_rate": (0.1, 0.2)}
 SPLIT_WEIGHTS = {"train": 0.9, "test": 0.1}
 
+CANDIDATES = tuple(
+    {"learning_rate": rate, "max_depth": depth} for rate in (0.1, 0.2) for depth in (3, 4, 5, 6)
+)
+VALIDATED_WEIGHTS = {"train": 0.7, "validation": 0.2, "test": 0.1}
+
 _CODED_INPUTS = ("gender", "smoker")
 
 
@@ -148,6 +154,43 @@ def claims_grid_search(
     )
 
 
+def claims_adaptive_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    candidates: Sequence[Mapping[str, float]] = CANDIDATES,
+    budgets: Sequence[int] = (25, 50, 100, 200),
+    patience: int = 10,
+    inputs: Sequence[str] = MODEL_INPUTS,
+    label: str = LABEL,
+    seed: int = 0,
+) -> DataFrame:
+    """Tune the claims model cheaply: drop the worse half each round, and stop what has stalled.
+
+    The winner is registered as ``adaptive_<label>`` with its settings. Only then is it scored on
+    the test rows, for ``test_mape``.
+    """
+    clients = encoded_clients(spark, data_dir).where(is_finite(F.col(label)))
+    clients = tuning.random_split(clients, ["id"], VALIDATED_WEIGHTS, seed)
+    train, validation, test = (_part(clients, split) for split in VALIDATED_WEIGHTS)
+    trees = replace(CLAIMS_TREES, inputs=tuple(inputs), label=label, output=f"{label}_prediction")
+    search = successive_halving(trees, candidates, train, validation, budgets, patience)
+
+    models, name = Store(spark, store_dir).models, f"adaptive_{label}"
+    keys = "n_estimators", "learning_rate", "max_depth"
+    chosen = {key: getattr(search.best, key) for key in keys}
+    remark = "{n_estimators} trees of depth {max_depth} at rate {learning_rate}".format(**chosen)
+    version = models.save(name, search.model, inputs, None, remark, search.training_rows, **chosen)
+    scored = models.apply(test, name, version.version_name)
+    error = F.lit(scored.agg(mape(F.col(label), F.col(trees.output))).first()[0]).cast("double")
+
+    is_winner = (F.col("tree_budget") == budgets[-1]) & (F.col("score_rank") == 1)
+    rates = [settings.get("learning_rate", trees.learning_rate) for settings in candidates]
+    rate = F.col("learning_rate").cast(_decimal_type(rates))
+    return search.scores.withColumns({"learning_rate": rate, "test_mape": F.when(is_winner, error)})
+
+
 def claims_model_training(
     spark: SparkSession,
     data_dir: str,

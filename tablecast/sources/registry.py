@@ -187,6 +187,7 @@ class ModelRegistry(Registry):
         version_name: str | None = None,
         remark: str | None = None,
         training_rows: int | None = None,
+        **details: Any,
     ) -> Version:
         """Register ``model``, which reads the columns ``inputs``, as a new version."""
 
@@ -194,7 +195,7 @@ class ModelRegistry(Registry):
             model.save(path)
             return training_rows
 
-        return self._add(name, version_name, remark, {"inputs": list(inputs)}, write)
+        return self._add(name, version_name, remark, {**details, "inputs": list(inputs)}, write)
 
     def load(self, name: str, version_name: str | None = None) -> PipelineModel:
         """The fitted pipeline of one version."""
