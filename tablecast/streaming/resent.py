@@ -1,27 +1,76 @@
 """Counting a resent row once, however late and however often it comes.
 
-The ids that were seen are a column of a stored table, not stream state. Ids mostly arrive in order,
-so Parquet's statistics let a batch skip all files outside its own range of ids.
+The ids that were seen are a stored table, not stream state. Whole-numbered ids are kept as one
+bitmap per block of 32,768, which is about a bit for each id if they are dense. A batch reads only
+the blocks that it touches, so one very old id costs one block and not the history in between.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablecast.sources.tables import Table
 
+# The blocks of a batch are listed on the driver up to this many, and read in this many ranges.
+_MAX_LISTED_BLOCKS = 100_000
+_MAX_RANGES = 32
 
-def unseen(batch: DataFrame, row_id: str, tables: Iterable[Table]) -> DataFrame:
-    """One row for each ``row_id`` of ``batch`` that is in none of ``tables``."""
-    distinct = batch.distinct()
-    seen = [table.read().select(row_id) for table in tables if table.folders()]
-    if not seen:
-        return distinct
-    return distinct.join(in_range_of(reduce(DataFrame.union, seen), batch, row_id), row_id, "anti")
+
+@dataclass(frozen=True)
+class SeenIds:
+    """The values of ``row_id`` in a stream's earlier batches. A null id is never remembered."""
+
+    table: Table
+    row_id: str
+
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each id of ``batch`` that no earlier batch had, also when it is replayed."""
+        distinct = batch.distinct()
+        if not self.table.folders():
+            return distinct
+        earlier = self.needed_for(batch).where(F.col("batch_id") < batch_id)
+        if not self._is_whole(batch):
+            return distinct.join(earlier, self.row_id, "anti")
+
+        bitmaps = earlier.groupBy("block").agg(F.bitmap_or_agg("bitmap")).toDF("_block", "_bitmap")
+        position = F.bitmap_bit_position(self.row_id).cast("int")
+        byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(position, 3) + 1, 1)), 16, 10)
+        is_new = F.coalesce(F.getbit(byte.cast("int"), position % 8) == 0, F.lit(True))
+        located = distinct.join(bitmaps, self._block == F.col("_block"), "left")
+        return located.where(is_new).drop("_block", "_bitmap")
+
+    def needed_for(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that can hold an id of ``batch``."""
+        if not self._is_whole(batch):
+            return in_range_of(self.table.read(), batch, self.row_id)
+        blocks = batch.select(self._block.alias("block")).dropna().distinct()
+        listed = sorted(block for (block,) in blocks.take(_MAX_LISTED_BLOCKS + 1))
+        if len(listed) > _MAX_LISTED_BLOCKS:
+            return self.table.read().join(blocks, "block", "semi")
+        return self.table.read().where(_in_ranges(F.col("block"), listed))
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        """Remember the ids of ``rows``, sorted so that Parquet's statistics can skip most."""
+        ids = rows.select(self.row_id).dropna()
+        if self._is_whole(rows):
+            bitmap = F.bitmap_construct_agg(F.bitmap_bit_position(self.row_id))
+            ids = ids.groupBy(self._block.alias("block")).agg(bitmap.alias("bitmap"))
+        numbered = ids.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.table.append(numbered.sortWithinPartitions(ids.columns[0]), batch_id)
+
+    @property
+    def _block(self) -> Column:
+        return F.bitmap_bucket_number(self.row_id)
+
+    def _is_whole(self, rows: DataFrame) -> bool:
+        return isinstance(rows.schema[self.row_id].dataType, IntegralType)
 
 
 def in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
@@ -30,3 +79,13 @@ def in_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     ends = batch.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
     low, high = (F.lit(end).cast(batch.schema[column].dataType) for end in ends)
     return stored.where(value.between(low, high) | value.isNull())
+
+
+def _in_ranges(column: Column, values: list[int]) -> Column:
+    """A few ranges that hold the ascending ``values`` and leave out the widest gaps between them.
+
+    Parquet would judge a long list of values by its least and greatest alone.
+    """
+    gaps = sorted(pairwise(values), key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = sorted([*values[:1], *(end for gap in gaps for end in gap), *values[-1:]])
+    return reduce(or_, map(column.between, ends[::2], ends[1::2]), F.lit(False))

@@ -8,6 +8,7 @@ and state live in the target table's folder, so the two cannot drift apart.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablecast.session import cached, default_settings, is_single_machine
 from tablecast.sources.tables import Table
-from tablecast.streaming.resent import in_range_of, unseen
+from tablecast.streaming.resent import SeenIds, in_range_of
 
 # No row is ever too late, so state is never dropped; it belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -38,10 +39,11 @@ def append_to(
     """Start appending ``stream`` to ``table``, passing each batch through ``per_batch``.
 
     With a ``quarantine``, rows whose ``reason`` column is not null go there instead, as they are.
-    ``once_by`` names an id that the tables keep, and whose rows are copies that count once. The
-    query takes what has arrived and ends, or runs on with a batch ``every`` so often, such as
-    ``"1 minute"``.
+    ``once_by`` names an id whose rows are copies that count once; so do those that the tables held
+    before the first run. The query takes what has arrived and ends, or runs on with a batch
+    ``every`` so often, such as ``"1 minute"``.
     """
+    seen = None if once_by is None else SeenIds(Table(table.folder / "seen"), once_by)
 
     def accepted(batch: DataFrame) -> DataFrame:
         if quarantine is not None:
@@ -49,19 +51,23 @@ def append_to(
         return per_batch(batch)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if once_by is not None:
-            batch = unseen(batch, once_by, filter(None, (table, quarantine)))
-        if quarantine is None or not _lacks(quarantine, batch_id):
+        if seen is None and quarantine is None:
             table.append(accepted(batch), batch_id)
             return
-        with cached(batch):
-            quarantine.append(batch.where(F.col("reason").isNotNull()), batch_id)
-            table.append(accepted(batch), batch_id)
+        with cached(batch if seen is None else seen.unseen(batch, batch_id)) as new:
+            if seen is not None and _lacks(seen.table, batch_id):
+                seen.record(new, batch_id)
+            if quarantine is not None and _lacks(quarantine, batch_id):
+                quarantine.append(new.where(F.col("reason").isNotNull()), batch_id)
+            table.append(accepted(new), batch_id)
 
     no_rows = stream.sparkSession.createDataFrame([], stream.schema)
     table.create(accepted(no_rows).schema.toNullable())
     if quarantine is not None:
         quarantine.create(stream.schema.toNullable())
+    filled = [each for each in (table, quarantine) if each is not None and each.folders()]
+    if seen is not None and filled and not seen.table.folders():
+        seen.record(reduce(DataFrame.union, [each.read().select(once_by) for each in filled]), -1)
     return _start(stream, "append", table, append, every)
 
 
@@ -90,11 +96,11 @@ def accumulate_into(
     with the stored rows of their keys, so it must be able to add up its own results. Put first the
     key of which a batch spans the narrowest range.
     """
-    seen = Table(table.folder / "seen")
+    seen = SeenIds(Table(table.folder / "seen"), once_by)
     columns = stream.drop(once_by).columns
 
     def accumulate(batch: DataFrame, batch_id: int) -> None:
-        with cached(unseen(batch, once_by, [seen])) as new:
+        with cached(seen.unseen(batch, batch_id)) as new:
             if _lacks(table, batch_id):
                 rows = new.select(columns)
                 if table.folders():
@@ -103,12 +109,11 @@ def accumulate_into(
                     is_touched = F.struct(*keys) == F.col("_key")
                     rows = rows.union(stored.join(touched, is_touched, "semi"))
                 table.upsert(combine(rows), keys, batch_id)
-            # The ids come last, so that a batch that is replayed finds the same rows new.
-            seen.append(new.select(once_by).sortWithinPartitions(once_by), batch_id)
+            seen.record(new, batch_id)
 
     no_rows = stream.sparkSession.createDataFrame([], stream.schema).select(columns)
     table.create(combine(no_rows).schema.toNullable())
-    return _start(stream, "append", seen, accumulate, every)
+    return _start(stream, "append", seen.table, accumulate, every)
 
 
 def await_all(*queries: StreamingQuery) -> None:

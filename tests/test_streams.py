@@ -9,9 +9,10 @@ from tablecast.operators.boosting import mean_model
 from tablecast.plans import forecasts, offers_sql, streams, streams_sql
 from tablecast.sources.inputs import read_input, stream_input
 from tablecast.sources.tables import Table
+from tablecast.streaming.resent import SeenIds
 from tablecast.streaming.sinks import append_to
 from tests.awkward_tables import TABLES, write, write_all
-from tests.helpers import assert_same, duck, frame, tuples
+from tests.helpers import assert_same, duck, frame, physical_plan, tuples
 
 STREAMS = [
     (streams.stream_daily_ticket_totals, "ticket_sales", streams_sql.DAILY_TICKET_TOTALS),
@@ -135,3 +136,28 @@ def test_a_late_posting_revises_the_status_but_not_the_forecast(spark, tmp_path,
         total = day.qty + (1_000 if status == "above" else -1_000)
         assert set(tuples(after)) - set(tuples(before)) == {(*key, total, *day[4:7], status)}
         assert after.count() == before.count()
+
+
+def test_ids_are_remembered_across_blocks_and_replays(spark, store):
+    ids = [-(2**63), -32_769, -32_768, -1, 0, 1, 8, 9, 32_768, 32_769, 2**63 - 1]
+    seen = SeenIds(store.table("seen"), "id")
+    for batch_id in range(3):
+        seen.record(frame(spark, "id long", (None,), *zip(ids[batch_id::3])), batch_id)
+    batch = frame(spark, "id long", *zip([*ids, *ids, 2, None]))
+    assert {row.id for row in seen.unseen(batch, 3).collect()} == {2, None}
+    assert {row.id for row in seen.unseen(batch, 2).collect()} == {2, None, *ids[2::3]}
+
+    named = SeenIds(store.table("named"), "id")
+    named.record(frame(spark, "id string", ("a",), ("c",)), 0)
+    assert tuples(named.unseen(frame(spark, "id string", ("a",), ("b",), ("b",)), 1)) == [("b",)]
+
+
+def test_a_very_old_id_costs_one_block(spark, store, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    seen = SeenIds(store.table("seen"), "id")
+    seen.record(spark.range(1, 100 * 32_768, 16), 0)
+    batch = frame(spark, "id long", (17,), (100 * 32_768,))
+    needed = seen.needed_for(batch)
+    assert sorted(row.block for row in needed.collect()) == [1, 100]
+    assert "LessThanOrEqual(block,1)" in physical_plan(needed).partition("PushedFilters")[2]
+    assert tuples(seen.unseen(batch, 1)) == [(100 * 32_768,)]
