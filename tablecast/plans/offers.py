@@ -22,6 +22,7 @@ from tablecast.operators.saved_answers import SavedAnswers
 from tablecast.operators.word_lists import WordList
 from tablecast.plans.reviews import (
     REVIEW_ID,
+    REVIEW_TABLE_NAME,
     ReviewEnricher,
     read_reviews,
     review_table,
@@ -175,11 +176,26 @@ def refresh_reviews(
 
 def apply_staff_offers(store: Store, reviews: Table, saves: DataFrame) -> DataFrame:
     """Give stored reviews the latest offer saved for their author's name; return those offers."""
-    latest = latest_per_key(saves.where(F.col("name").isNotNull()), ["name"], SAVE_ORDER)
     with scratch_tables(store.spark) as keep:
-        latest = keep(latest.select("name", "offer"))
-        reviews.update_from(latest, "name", "review_id")
-        return store.table(STAFF_OFFERS).replace(latest)
+        latest = keep(_latest_saves(saves))
+        reviews.update_from(latest.select("name", "offer"), "name", "review_id")
+        return store.table(STAFF_OFFERS).replace(latest).select("name", "offer")
+
+
+def apply_new_staff_offers(store: Store, reviews: Table, saves: DataFrame) -> None:
+    """As :func:`apply_staff_offers`, for the saves that are later than their name's last applied.
+
+    So each save takes effect once, and an offer that was generated after it stays.
+    """
+    applied, order = store.table(STAFF_OFFERS), F.struct(*SAVE_ORDER)
+    latest = _latest_saves(saves)
+    earlier = applied.create(latest.schema.toNullable()).read().select("name", order.alias("last"))
+    is_new = F.coalesce(order > F.col("last"), F.lit(True))
+    with scratch_tables(store.spark) as keep:
+        new = keep(latest.join(earlier, "name", "left").where(is_new).drop("last"))
+        if not new.isEmpty():
+            reviews.update_from(new.select("name", "offer"), "name", "review_id")
+            applied.upsert(new, ["name"])
 
 
 def generate_offers(
@@ -227,15 +243,17 @@ def review_table_refresh(
 ) -> DataFrame:
     """Bring the review table up to date, keeping earlier offers and the staff's changes.
 
-    A new store first gets a run over the older reviews, and then the staff's saved offers.
-    ``offer_run`` is the run that generated a review's present offer, if one did.
+    A new store first gets a run over the older reviews. Before every later run, the stored reviews
+    take the offers that staff have saved since the last. ``offer_run`` is the run that generated a
+    review's present offer, if one did.
     """
     store, reviews = Store(spark, store_dir), read_reviews(spark, data_dir)
     writers = ReviewEnricher.from_inputs(spark, data_dir), model, model_name
     if not store.table(STAFF_OFFERS).exists():
         backlog = reviews.where(F.col("review_date") < clock(backlog_before))
-        saves = read_input(spark, data_dir, "offer_updates")
-        apply_staff_offers(store, refresh_reviews(store, backlog, *writers), saves)
+        refresh_reviews(store, backlog, *writers)
+    saves = read_input(spark, data_dir, "offer_updates")
+    apply_new_staff_offers(store, store.table(REVIEW_TABLE_NAME), saves)
     current = refresh_reviews(store, reviews, *writers).read()
 
     issued = store.table(ISSUED_OFFERS).read().groupBy("review_id", "offer")
@@ -278,6 +296,11 @@ def offer_model_fan_out(
     return report_failures(table, on_error)
 
 
+def _latest_saves(saves: DataFrame) -> DataFrame:
+    named = saves.where(F.col("name").isNotNull()).select("name", "offer", *SAVE_ORDER)
+    return latest_per_key(named, ["name"], SAVE_ORDER)
+
+
 def _with_scores(reviews: DataFrame, enricher: ReviewEnricher) -> DataFrame:
     """Fill in ``review_en`` and ``sentiment`` where a stored review has none yet."""
     scored = enricher.score_where(reviews, F.col("sentiment").isNull(), "_english", "_sentiment")

@@ -29,6 +29,7 @@ from tablecast.sources.tables import Table
 from tablecast.sql import register_text_functions
 
 REVIEW_ID = ("review_id",)
+REVIEW_TABLE_NAME = "reviews"
 ENRICHED_COLUMNS = ("review_en", "sentiment", "review_en_summary")
 SEARCH_PATTERNS = ("refund", "ÉCRAN", "i'd call", "row _,", "wait%minutes")
 
@@ -108,7 +109,7 @@ def scored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_table(store: Store, reviews: DataFrame) -> Table:
     """The stored table ``reviews``, after adding those of the raw ``reviews`` that it lacks."""
-    table = store.table("reviews", declare(_REVIEW_TABLE))
+    table = store.table(REVIEW_TABLE_NAME, declare(_REVIEW_TABLE))
     return table.add_absent(reviews.select(*_LOADED_COLUMNS, "offer"), "review_id")
 
 
@@ -116,7 +117,7 @@ def review_table_load(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Replace the rows of the declared review table, leaving its four derived columns empty."""
-    table = Store(spark, store_dir).table("reviews", declare(_REVIEW_TABLE)).create()
+    table = Store(spark, store_dir).table(REVIEW_TABLE_NAME, declare(_REVIEW_TABLE)).create()
     return table.replace(read_input(spark, data_dir, "customer_reviews").select(*_LOADED_COLUMNS))
 
 

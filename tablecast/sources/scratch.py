@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecast.session import default_settings, shared_folder
 from tablecast.sources.files import Folder
 
-Keep = Callable[[DataFrame], DataFrame]
+Keep = Callable[..., DataFrame]
 
 # Once a table is written, nothing reads the shuffle files that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def written(rows: DataFrame, parent: Folder | None = None) -> DataFrame:
+def written(
+    rows: DataFrame, parent: Folder | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a new table under ``parent`` or the shared folder, and read it."""
     spark = rows.sparkSession
     target = (parent or Folder(spark, shared_folder(spark))).fresh("table-")
     with default_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(target.path)
+        rows.write.parquet(target.path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(target.path)
 
 

@@ -1,6 +1,6 @@
 """Jobs that run again on a kept store, after more raw rows have arrived."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -80,6 +80,22 @@ def test_new_reviews_are_enriched_by_the_model_with_their_answers(run_twice, dat
     assert first.num_rows < second.num_rows and tuples(answered) == tuples(named)
 
 
+def test_a_later_staff_save_arrives_and_an_idle_run_changes_nothing(spark, data_dir, store):
+    def folders_after_a_run():
+        offers.review_table_refresh(spark, data_dir, store_dir=store.folder.path)
+        return {name: store.table(name).folders() for name in store.table_names()}
+
+    folders_after_a_run()
+    name = store.table("reviews").read().dropna(subset="name").first().name
+    write(data_dir, "offer_updates", [(9_000, name, "Free popcorn", datetime(2030, 1, 1))])
+    saved = folders_after_a_run()
+    stored = store.table("reviews").read()
+    assert {row.offer for row in stored.where(stored.name == name).collect()} == {"Free popcorn"}
+
+    write(data_dir, "offer_updates", [(9_001, name, "Older, but late", datetime(2029, 1, 1))])
+    assert folders_after_a_run() == saved
+
+
 def test_an_older_change_in_a_later_feed_does_not_win(spark, awkward_data, store):
     clients.load_clients(store, read_input(spark, awkward_data, "policyholders"))
     feed = read_input(spark, awkward_data, "policyholder_feed")
