@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablecast.backends import ChatEndpoint, CompletionModel, DigestModel, PromptedModel
 from tablecast.functions.literals import quoted
+from tablecast.operators.answer_spans import WordStatistics
 from tablecast.operators.forecast import ForecastModel, SeriesSpec, Step, evaluated
+from tablecast.operators.learned_embedding import TextSpace
 from tablecast.plans.catalog import JOBS
 from tablecast.plans.cinema import TicketRule
 from tablecast.plans.claims import score_dataset
 from tablecast.plans.clients import MISSING_CODE, encode_table
+from tablecast.plans.review_analysis import REVIEW_SPACE, REVIEW_WORDS
 from tablecast.plans.reviews import ReviewEnricher
 from tablecast.sources.inputs import present_inputs, read_input
 from tablecast.sources.store import Store
@@ -32,11 +35,12 @@ from tablecast.sql import (
     register_model,
     register_text_functions,
     register_text_model,
+    set_variables,
 )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. Its result is shown, or written as Parquet to ``--output``."""
+    """Run one command. Its result is shown, written to ``--output``, or published as a table."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command is None:
@@ -48,8 +52,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tablecast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tablecast").getOrCreate()
     try:
+        if options.publish and not options.store:
+            raise ValueError("--publish needs a --store to keep the table in")
         result = options.command(spark, options)
-        if options.output:
+        if options.publish:
+            table = Store(spark, options.store).named_table(options.publish)
+            table.publish(result, options.partition_by)
+        elif options.output:
             result.write.parquet(options.output)
         else:
             result.show(truncate=40)
@@ -71,7 +80,8 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     history, columns = _source(spark, options.input), (options.features, options.categories)
     step = options.step and Step.parse(options.step)
     spec = SeriesSpec(options.time, options.target, *map(tuple, (options.series, *columns)))
-    model = ForecastModel.fit(history, replace(spec, step=step), options.on_error)
+    spec = replace(spec, step=step, combine=dict(map(_name_and_value, options.combine)))
+    model = ForecastModel.fit(history, spec, options.on_error)
     model = evaluated(model, history, options.periods, options.level)
     model = model.save(Store(spark, options.store).forecasts, options.name)
     if options.future:
@@ -104,6 +114,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         register_text_model(spark, PromptedModel(_model(options.model), options.model_name))
     store = Store(spark, options.store)
     store.register_views()
+    store.attach_named_tables()
+    set_variables(spark, **dict(map(_name_and_value, options.variable)))
 
     def is_used(name: str) -> bool:
         return name.lower() in options.query.lower()
@@ -115,6 +127,10 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     for name in store.models.names():
         if is_used(f"{name}("):
             register_model(store.models, name)
+    if is_used(f"{REVIEW_WORDS}_answer("):
+        WordStatistics.load(store.vocabularies, REVIEW_WORDS).register(f"{REVIEW_WORDS}_answer")
+    if is_used(f"{REVIEW_SPACE}_embed("):
+        TextSpace.load(store.vocabularies, REVIEW_SPACE).register(spark, f"{REVIEW_SPACE}_embed")
     return spark.sql(options.query)
 
 
@@ -127,6 +143,13 @@ def _source(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location) if "/" in location else spark.table(location)
 
 
+def _name_and_value(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ValueError(f"write NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _model(text: str) -> CompletionModel:
     return ChatEndpoint(text) if "://" in text else pkgutil.resolve_name(text)
 
@@ -179,7 +202,10 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=handler)
         needs_store = name not in ("run", "sql")
         subparser.add_argument("--store", required=needs_store, help="the store's folder")
-        subparser.add_argument("--output", help="a new folder for the result")
+        target = subparser.add_mutually_exclusive_group()
+        target.add_argument("--output", help="a new folder for the result")
+        target.add_argument("--publish", metavar="SCHEMA.TABLE", help="a catalog table to replace")
+        subparser.add_argument("--partition-by", help="the partition column for --publish")
         return subparser.add_argument
 
     source_help = "a Parquet path, or without any '/' a catalog table"
@@ -203,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     for columns in ("--series", "--features", "--categories"):
         option(columns, nargs="+", default=[], metavar="COLUMN")
     option("--step", help="such as week or '6 hours'; read from the times if left out")
+    option("--combine", nargs="+", default=[], metavar="FEATURE=WAY", help="sum, mean, min or max")
     option("--periods", type=int, default=60)
     option("--future", help="the rows to predict, which models with features need")
     option("--level", type=float, default=0.95)
@@ -222,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("sql", _sql, "query inputs and stored tables, with the library's functions")
     option("query")
+    option("--variable", action="append", default=[], metavar="NAME=TEXT", help="for the session")
     option("--data", help="the folder of input tables, which has the text functions' word lists")
     option("--model", help="a URL or module:name for text_complete; a stand-in if left out")
     option("--model-name", help="with --model, the model behind model_translate and its like")

@@ -9,6 +9,9 @@ from tablecast.plans import (
     inventory,
     lineitems,
     offers,
+    publishing,
+    retraining,
+    review_analysis,
     reviews,
     streams,
     ticket_loads,
@@ -30,6 +33,7 @@ _JOBS = (
     ticket_loads.ticket_append_with_defaults,
     ticket_loads.ticket_qty_update_where,
     ticket_loads.ticket_sales_sorted_export,
+    publishing.ticket_catalog_publish,
     forecasts.senior_forecast_report,
     forecasts.senior_forecast_metrics,
     forecasts.ticket_type_forecast_report,
@@ -38,6 +42,7 @@ _JOBS = (
     forecasts.cinema_forecast_horizon,
     forecasts.weekly_ticket_forecast,
     forecasts.takings_forecast_given_tickets,
+    forecasts.running_total_forecast,
     forecasts.forecast_series_status,
     forecasts.forecast_interval_levels,
     forecasts.forecast_feature_importance,
@@ -64,6 +69,9 @@ _JOBS = (
     reviews.review_lookup_by_position,
     reviews.distinct_reviewers_approx,
     reviews.sentiment_and_tickets_by_month,
+    review_analysis.learned_review_embeddings,
+    review_analysis.review_answer_spans,
+    review_analysis.review_phrase_translation,
     offers.offer_prompts,
     offers.generate_offers,
     offers.offer_write_back,
@@ -83,6 +91,7 @@ _JOBS = (
     clients.encoder_code_shift,
     clients.claims_correlation_matrix,
     clients.claims_correlation_pairs,
+    clients.claims_category_correlation,
     clients.claims_grouped_summary,
     clients.claims_quantiles_approx,
     clients.claims_baseline_mape,
@@ -96,12 +105,14 @@ _JOBS = (
     claims.claims_boosting_curve,
     claims.claims_feature_importance,
     claims.claims_grid_search,
+    claims.claims_adaptive_search,
     claims.claims_model_training,
     claims.claims_batch_predict,
     claims.score_by_version,
     claims.model_save_versions,
     claims.model_version_comparison,
     claims.sql_claims_outlook,
+    retraining.claims_retrain_promotion,
     inventory.stored_version_listing,
     lineitems.lineitem_total_price,
     lineitems.lineitem_total_price_row_pos,
