@@ -254,9 +254,12 @@ def ahead_sql(spec: SeriesSpec) -> str:
 def with_forecast(rows: DataFrame, spec: SeriesSpec, level: Levels) -> DataFrame:
     """Add the forecast and its bounds to rows that have their model."""
     shares = level if isinstance(level, Mapping) else {"bound": level}
-    widths = {name: normal_width_sql(f"{checked_level(p)!r}D") for name, p in shares.items()}
+    widths = {suffix: f"_width{place}" for place, suffix in enumerate(shares)}
+    working = {AHEAD: F.expr(ahead_sql(spec))}
+    for suffix, share in shares.items():
+        working[widths[suffix]] = F.expr(normal_width_sql(f"{checked_level(share)!r}D"))
     columns = {name: F.expr(sql) for name, sql in forecast_sql(spec, widths).items()}
-    return rows.withColumn(AHEAD, F.expr(ahead_sql(spec))).withColumns(columns).drop(AHEAD)
+    return rows.withColumns(working).withColumns(columns).drop(*working)
 
 
 def actual_vs_forecast(actuals: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -130,9 +130,11 @@ def _common_gaps(history: DataFrame, time: str, series: Sequence[str]) -> list[R
         false, if({months} % 1 = 0, int({months}), {days}), if({months} % 1 = 0, 'month', 'day'),
         if({months} % 1 = 0, 0L, {day._units("t")} % {days})
     ) AS (on_clock, length, unit, offset)"""
-    gaps = pairs.selectExpr("t", kinds).where("length > 0")
+    gaps = pairs.selectExpr("s", "t", kinds).where("length > 0")
     counts = gaps.groupBy("on_clock", "length", "unit", "offset").agg(
-        F.count("*").alias("gaps"), *[F.expr(f"avg({f}({phase})) AS {f}") for f in ("cos", "sin")]
+        F.count("*").alias("gaps"),
+        F.expr(f"min({minutes}) <= length AND length <= max({minutes})").alias("is_met"),
+        *[F.expr(f"avg({part}({phase}))").alias(part) for part in ("cos", "sin")],
     )
     totals = [F.sum(F.when(F.col("on_clock") == kind, F.col("gaps"))) for kind in (False, True)]
     with cached(counts):
@@ -147,7 +149,7 @@ def _step_of(gap: Row) -> Step | None:
     if not gap.on_clock:
         return Step(gap.length, gap.unit, gap.offset)
     punctuality, phase = cmath.polar(complex(gap.cos, gap.sin))
-    if gap.length == _CLOCK_STEPS[-1] or punctuality < _LEAST_PUNCTUALITY:
+    if gap.length == _CLOCK_STEPS[-1] or not gap.is_met or punctuality < _LEAST_PUNCTUALITY:
         return None
     offset = phase / math.tau * gap.length
     if math.isclose(punctuality, 1):
