@@ -255,6 +255,6 @@ def _parser() -> argparse.ArgumentParser:
     option("--model-name", help="with --model, the model behind model_translate and its like")
 
     option = command("versions", _versions, "list the stored dataset, forecast and model versions")
-    option("--kind", choices=["dataset", "forecast", "model"])
+    option("--kind", choices=["dataset", "forecast", "model", "vocabulary"])
     option("--name")
     return parser

@@ -74,10 +74,10 @@ _LEADING_CORRELATION = 0.9
 # Rules are compared and calibrated on this many latest periods, which are most like those to come.
 _REPLAYED_STEPS = 2_048
 
-# The share of the level's error within which a walk must stay, and the same for one walk over a
-# simpler one. Chance alone seldom gains that much.
+# Walks are tried if one has less than this share of the level's error one step ahead. Over all
+# horizons, each must beat the simpler rules by the second share. Chance seldom gains that much.
 _TO_BEAT_LEVEL = 0.75
-_TO_BEAT_WALK = 0.9
+_TO_BEAT_RULE = 0.9
 
 # With a unit this many times the largest value, the scale is linear to twelve digits.
 _LINEAR_UNIT = 1e6
@@ -338,15 +338,13 @@ def _outlook(
         return np.exp(np.log(np.maximum(sizes, _MIN_VARIANCE**0.5)).mean())
 
     rule, first = from_level, min(level_steps, steps[-1] // 4)
-    next_steps = list(islice(replays(steps, first), 1))
-    if next_steps:
-        closest = min(size(other, next_steps) for other in (*walks, from_last))
-        if closest < _TO_BEAT_LEVEL * size(from_level, next_steps):
-            settled = max(first, *(walk.cycle for walk in walks.values()))
-            tests = list(replays(steps, settled)) or next_steps
-            rule, *others = *walks, from_last
-            for other in others:
-                rule = other if size(other, tests) < _TO_BEAT_WALK * size(rule, tests) else rule
+    rivals, next_steps = [*walks, from_last], list(islice(replays(steps, first), 1))
+    to_beat = _TO_BEAT_LEVEL * size(from_level, next_steps) if next_steps else 0
+    if to_beat and any(size(rival, next_steps) < to_beat for rival in rivals):
+        longest_cycle = max(walk.cycle for walk in walks.values())
+        tests = list(replays(steps, max(first, longest_cycle))) or next_steps
+        for rival in rivals:
+            rule = rival if size(rival, tests) < _TO_BEAT_RULE * size(rule, tests) else rule
 
     changes, sigma, unit = {}, fit.sigma, 1.0
     if rule is from_last:
