@@ -57,18 +57,18 @@ class CharacterModel:
     counts: tuple[tuple[_Counts, _Counts], ...]
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, text_col: str = "text", max_grams: int = 200_000
-    ) -> CharacterModel:
-        """Learn the ``max_grams`` commonest n-grams of the plainly spelt words in ``docs``.
+    def fit(cls, docs: DataFrame, text_col: str = "text") -> CharacterModel:
+        """Learn all n-grams of the plainly spelt words in ``docs``, which should be a sample.
 
         Without any words, all characters are equally likely.
         """
         texts = docs.select(whole_text(text_col).alias("text"))
         counts = map_slices(texts, _gram_counts, "gram bigint, count double", TOKEN_SLICE_SIZE)
-        counts = counts.groupBy("gram").agg(F.sum("count").alias("count"))
-        commonest = counts.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
-        grams, uses = (column.to_numpy() for column in commonest)
+        return cls.of(*map(np.asarray, counts.groupBy("gram").agg(F.sum("count")).toArrow()))
+
+    @classmethod
+    def of(cls, grams: np.ndarray, uses: np.ndarray) -> CharacterModel:
+        """From the longest n-grams and how often each was used."""
         endings = (_latest(grams, length) for length in range(1, ORDER + 1))
         counts = ((_Counts.of(end, uses), _Counts.of(end >> _SYMBOL_BITS, uses)) for end in endings)
         return cls(tuple(counts))

@@ -1,18 +1,19 @@
-"""A lexicon of the word stems that mark toxic text, learnt from labelled documents.
+"""A sparse model of the character n-grams that mark toxic text, learnt from labelled documents.
 
-A stem is the beginning of a word, or with a closing space the whole word. Stems carry what was
-learnt over to other endings, in any language that the labels cover.
+An n-gram may lie anywhere in a word, or with a space at one of its ends. So what was learnt carries
+over to other endings, to compounds, and to text and scripts that are written without spaces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,87 +21,95 @@ from tablecast.llm import arrays
 from tablecast.llm.batches import map_slices
 from tablecast.llm.tokens import TOKEN_SLICE_SIZE, Tokens
 
-# Evidence is summed over passages of this many words, so length neither dilutes nor inflates it.
-PASSAGE_WORDS = 200
+# Evidence is summed over passages of this length, so a long text neither dilutes nor inflates it.
+PASSAGE_CHARS = 1_200
 
-_STEM_LENGTHS = range(4, 13)
+_GRAM_LENGTHS = range(4, 9)
+_COUNTS = "documents double, toxic double, clean double"
 
 # A candidate occurs in this many toxic documents, and this many times as densely as in the others.
 _LEAST_DOCUMENTS = 2
 _LEAST_LIFT = 12
 
-# The log likelihood ratio that a stem must add to the lexicon.
+# The log likelihood ratio that an n-gram must add to the model.
 _LEAST_GAIN = 6.5
 
 # A toxic document counts for this much less with each cue that explains it. Otherwise every rare
 # word of a passage that some toxic documents quote would become a cue.
 _EXPLAINED = 0.85
 
-# Further uses of a stem within one document say less than uses in further documents.
+# Further uses of a word within one document say less than uses in further documents.
 _USE_DAMPING = 0.75
 
 
 @dataclass(frozen=True)
 class Cues:
-    """Stems, each with the share of its uses that were in toxic documents."""
+    """N-grams, each with the share of its uses that were in toxic documents."""
 
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, docs: DataFrame, toxic: int, clean: int, max_cues: int) -> Cues:
-        """Choose up to ``max_cues`` from ``docs``, which has ``toxic`` and ``clean`` documents.
+    def fit(cls, docs: DataFrame, toxic: int, clean: int) -> Cues:
+        """Choose among all n-grams of ``docs``, a sample of ``toxic`` and ``clean`` documents.
 
         Its columns are the deobfuscated ``text`` and the boolean ``toxic``.
         """
         if not toxic or not clean:
             return cls({})
-        schema = "stem string, documents double, toxic double, clean double"
-        uses = map_slices(docs.select("text", "toxic"), _uses_by_class, schema, TOKEN_SLICE_SIZE)
-        uses = uses.groupBy("stem").sum().toDF(*uses.columns)
+        counts = docs.select("text", "toxic")
+        for count in (_word_counts, _gram_counts):
+            counts = map_slices(counts, count, f"key string, {_COUNTS}", TOKEN_SLICE_SIZE)
+            counts = counts.groupBy("key").sum().toDF(*counts.columns)
         lifted = F.col("toxic") * clean > F.col("clean") * toxic * _LEAST_LIFT
-        uses = uses.where(lifted & (F.col("documents") >= _LEAST_DOCUMENTS))
-        best_first = [F.desc(F.round("toxic", 6)), F.desc(F.length("stem")), "stem"]
-        candidates = uses.orderBy(best_first).limit(max_cues).toArrow()
-        stems = candidates["stem"].combine_chunks()
-        if not len(stems):
-            return cls({})
+        found = counts.where(lifted & (F.col("documents") >= _LEAST_DOCUMENTS))
+        candidates = dict(sorted(found.select("key", "clean").collect(), key=_safest_first))
 
-        texts = docs.where("toxic").select("text")
-        rows = map_slices(texts, lambda batch: _use_rows(batch, stems), "uses array<float>")
-        matrix = pc.list_flatten(rows.toArrow()["uses"]).to_numpy().reshape(-1, len(stems))
-        return cls(_chosen(stems.to_pylist(), matrix, candidates["clean"].to_numpy(), clean))
+        holders = partial(_holders, numbers={gram: place for place, gram in enumerate(candidates)})
+        schema = "words array<struct<uses: double, grams: array<int>>>"
+        words = map_slices(docs.where("toxic").select("text"), holders, schema).toArrow()["words"]
+        return cls(_chosen(candidates, words.combine_chunks(), clean))
 
     def worst_passage(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, the most cue weight in any one passage, and that passage's length in words."""
-        tokens = Tokens.of(texts)
-        stems = pa.array(self.weights, pa.string())
-        weights = np.array([*self.weights.values(), 0.0])
-        by_length = [weights[_index_in(stem, stems)] for stem in _stems(tokens.spellings)]
-        text = arrays.owners(tokens.offsets)
-        evidence = np.max(by_length, axis=0)[tokens.indices]
-        hits = np.flatnonzero((evidence > 0) & arrays.run_starts(tokens.indices, text))
-
-        running = np.concatenate([[0], np.cumsum(evidence[hits])])
-        limits = np.minimum(hits + PASSAGE_WORDS, tokens.offsets[text[hits] + 1])
-        sums = (running[hits.searchsorted(limits)] - running[:-1]).round(6)
-        peaks = arrays.reduce_rows(sums, hits.searchsorted(tokens.offsets), np.maximum)
-        return peaks, np.diff(tokens.offsets).clip(1, PASSAGE_WORDS)
-
-
-def _stems(words: pa.Array) -> Iterator[pa.Array]:
-    """For each length, the stem of every word, or null where the word is too short."""
-    closed = pc.binary_join_element_wise(words, "", " ")
-    for length in _STEM_LENGTHS:
-        long_enough = pc.greater_equal(pc.utf8_length(closed), length)
-        yield pc.if_else(long_enough, pc.utf8_slice_codeunits(closed, 0, length), None)
-
-
-def _index_in(values: pa.Array, choices: pa.Array) -> np.ndarray:
-    return pc.index_in(values, choices).fill_null(-1).to_numpy()
-
-
-def _uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length: the stems, then ``(text, stem, uses)``. A repeated phrase is one use."""
+        """Per text, the most cue weight in any one passage, and that passage's length."""
+        peaks, lengths = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        for number, text in enumerate(texts.to_pylist()):
+            lengths[number] = min(len(text) + 1, PASSAGE_CHARS)
+            if hits := list(self._hits(text)):
+                ends, weights = np.array(hits).T
+                running = np.append(0, np.cumsum(weights))
+                peaks[number] = max(running[ends.searchsorted(ends + PASSAGE_CHARS)] - running[:-1])
+        return peaks.round(6), lengths
+
+    def _hits(self, text: str) -> Iterator[tuple[int, float]]:
+        """The end and weight of each cue in ``text`` that does not overlap the one before."""
+        taken = -1
+        for end, gram in self._automaton.iter(f" {text} ") if self.weights else ():
+            if end - len(gram) >= taken:
+                taken = end
+                yield end, self.weights[gram]
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        for gram in self.weights:
+            automaton.add_word(gram, gram)
+        automaton.make_automaton()
+        return automaton
+
+
+def _grams(word: str) -> set[str]:
+    closed = f" {word} "
+    return {closed[at : at + n] for n in _GRAM_LENGTHS for at in range(len(closed) - n + 1)}
+
+
+def _safest_first(candidate: tuple[str, float]) -> tuple:
+    """Of n-grams that gain alike: one that needs no space, and is least often an accident."""
+    gram, _ = candidate
+    return gram.count(" "), -len(gram), gram
+
+
+def _uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, then ``(text, word, uses)``. A repeated phrase is one use."""
     tokens = Tokens.of(texts)
     phrases = {
         "text": arrays.owners(tokens.offsets),
@@ -109,56 +118,64 @@ def _uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, n
     }
     phrases["before"][tokens.offsets[:-1]] = -1
     text, word, _ = pd.DataFrame(phrases).drop_duplicates().to_numpy().T
-    for stems in _stems(tokens.spellings):
-        coded = stems.dictionary_encode()
-        stem = coded.indices.fill_null(-1).to_numpy()[word]
-        pairs, counts = np.unique((text << 32 | stem)[stem >= 0], return_counts=True)
-        yield coded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, counts**_USE_DAMPING
-
-
-def _uses_by_class(texts: pa.Array, labels: pa.Array) -> dict:
-    parts = []
-    for stems, text, stem, uses in _uses(texts):
-        toxic = np.asarray(labels)[text]
-        weights = {"documents": toxic, "toxic": uses * toxic, "clean": uses * ~toxic}
-        sums = {name: np.bincount(stem, weight).astype(float) for name, weight in weights.items()}
-        parts.append(pa.record_batch({"stem": stems, **sums}))
-    return dict(zip(parts[0].schema.names, pa.concat_batches(parts).columns))
-
-
-def _use_rows(texts: pa.Array, candidates: pa.Array) -> dict:
-    matrix = np.zeros((len(texts), len(candidates) + 1), np.float32)
-    for stems, text, stem, uses in _uses(texts):
-        matrix[text, _index_in(stems, candidates)[stem]] = uses
-    offsets = np.arange(len(texts) + 1) * len(candidates)
-    return {"uses": arrays.as_lists(matrix[:, :-1].ravel(), offsets)}
-
-
-def _chosen(
-    stems: list[str], toxic_uses: np.ndarray, clean_uses: np.ndarray, clean: int
-) -> dict[str, float]:
-    """Take the stem with the highest gain, again and again; nested stems give way to it."""
-    cues = {}
-    unexplained = np.ones(len(toxic_uses))
-    uses = toxic_uses.sum(axis=0, dtype=float)
-    precision = uses / (uses + clean_uses + 1)
-    available = np.ones(len(stems), bool)
+    pairs, counts = np.unique(text << 32 | word, return_counts=True)
+    return tokens.spellings, pairs >> 32, pairs & 0xFFFFFFFF, counts**_USE_DAMPING
+
+
+def _word_counts(texts: pa.Array, labels: pa.Array) -> dict:
+    words, text, word, uses = _uses(texts)
+    toxic = np.asarray(labels)[text]
+    return _sums(words, word, toxic, uses * toxic, uses * ~toxic)
+
+
+def _gram_counts(words: pa.Array, *counts: pa.Array) -> dict:
+    grams = pa.array(map(_grams, words.to_pylist()), pa.list_(pa.string()))
+    coded, word = grams.flatten().dictionary_encode(), arrays.owners(arrays.list_offsets(grams))
+    return _sums(coded.dictionary, coded.indices.to_numpy(), *(c.to_numpy()[word] for c in counts))
+
+
+def _sums(keys: pa.Array, index: np.ndarray, *counts: np.ndarray) -> dict:
+    sums = (np.bincount(index, count, len(keys)).astype(float) for count in counts)
+    return dict(zip(("key", "documents", "toxic", "clean"), (keys, *sums)))
+
+
+def _holders(texts: pa.Array, numbers: dict[str, int]) -> dict:
+    """Per text, its words that hold a candidate: their ``uses``, and those candidates' numbers."""
+    words, text, word, uses = _uses(texts)
+    held = [[numbers[gram] for gram in _grams(w) if gram in numbers] for w in words.to_pylist()]
+    holds = np.array(list(map(bool, held)), bool)[word]
+    grams = pa.array(held, pa.list_(pa.int32())).take(word[holds])
+    offsets = text[holds].searchsorted(np.arange(len(texts) + 1))
+    return {"words": arrays.as_lists(arrays.as_structs(uses=uses[holds], grams=grams), offsets)}
+
+
+def _chosen(candidates: dict[str, float], toxic_docs: pa.Array, clean: int) -> dict[str, float]:
+    """Take the n-gram with the highest gain, again and again; its words count for no later one."""
+    grams, clean_uses = list(candidates), np.fromiter(candidates.values(), float)
+    words, doc = toxic_docs.flatten(), arrays.owners(arrays.list_offsets(toxic_docs))
+    word = arrays.owners(arrays.list_offsets(words.field("grams")))
+    gram, uses = words.field("grams").flatten().to_numpy(), np.array(words.field("uses"))
+
+    def per_gram(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(gram, weights[word], len(grams))
+
+    precision = per_gram(uses) / (per_gram(uses) + clean_uses + 1)
+    holders = np.bincount(np.unique(doc[word] << 32 | gram) & 0xFFFFFFFF, minlength=len(grams))
+    cues, unexplained = {}, np.ones(len(toxic_docs))
     while True:
-        gains = available * _gain(uses, clean_uses, max(unexplained.sum(), 1), clean)
-        best = gains.round(4).argmax()
-        if gains[best] < _LEAST_GAIN:
+        toxic_uses, toxic = per_gram(uses * unexplained[doc]), max(unexplained.sum(), 1)
+        gains = _gain(toxic_uses, clean_uses, toxic, clean).round(4) * (holders >= _LEAST_DOCUMENTS)
+        if gains.max(initial=0) < _LEAST_GAIN:
             return cues
-        cue = stems[best]
-        cues[cue] = round(float(precision[best]), 4)
-        available &= [not (stem.startswith(cue) or cue.startswith(stem)) for stem in stems]
-        hit = np.flatnonzero(toxic_uses[:, best])
-        relief = unexplained[hit] * (1 - _EXPLAINED ** toxic_uses[hit, best])
-        unexplained[hit] -= relief
-        uses -= relief @ toxic_uses[hit]
+        best = gains.argmax()
+        cues[grams[best]] = round(float(precision[best]), 4)
+        explained = word[gram == best]
+        unexplained *= _EXPLAINED ** np.bincount(doc[explained], uses[explained], len(unexplained))
+        uses[explained] = 0
 
 
 def _gain(toxic_uses: np.ndarray, clean_uses: np.ndarray, toxic: float, clean: float) -> np.ndarray:
-    """The log likelihood ratio of a stem favouring toxic documents, against it not caring."""
+    """The log likelihood ratio of an n-gram favouring toxic documents, against it not caring."""
     observed = np.maximum([toxic_uses, clean_uses], 1e-9)
     expected = observed.sum(axis=0) * np.array([[toxic], [clean]]) / (toxic + clean)
     return (observed * np.log(observed / expected)).sum(axis=0) * (observed[0] > expected[0])

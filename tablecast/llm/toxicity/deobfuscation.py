@@ -2,8 +2,10 @@
 
 The channel lists what each written character may have been meant as: itself, a letter that it
 resembles, a break between words, or nothing. These readings form a lattice, and the Viterbi
-algorithm finds the path with the least channel cost plus character-model cost. All the lattices of
-a batch advance together, one character per step.
+algorithm finds the path with the least channel cost plus character-model cost.
+
+A lattice is cut only where every path has the same history, so cutting never changes the best path.
+All the pieces of a batch advance together, one character per step.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from tablecast.llm.batches import sliced_udf, whole_text
 from tablecast.llm.tokens import TOKEN_SLICE_SIZE, Tokens, folded, is_word_character
 from tablecast.llm.toxicity.characters import (
     BREAK,
+    ORDER,
     CharacterModel,
     followed_by,
     grams_at,
@@ -49,6 +52,29 @@ LOOKALIKES = {
     "*": "aeiou",
 }
 
+# The Cyrillic and Greek letters that, in lower or upper case, pass for each Latin one.
+HOMOGLYPHS = {
+    "a": "аα",
+    "b": "вβ",
+    "c": "с",
+    "d": "ԁ",
+    "e": "еε",
+    "h": "нһη",
+    "i": "іι",
+    "j": "ј",
+    "k": "кκ",
+    "m": "мμ",
+    "n": "ην",
+    "o": "оο",
+    "p": "рρ",
+    "s": "ѕ",
+    "t": "тτ",
+    "u": "υ",
+    "v": "ν",
+    "x": "хχ",
+    "y": "уυ",
+}
+
 # The channel's costs, as negated log probabilities.
 _LOOKALIKE_COST = 1.5
 _DIGIT_AS_BREAK_COST = 2.0
@@ -57,11 +83,9 @@ _REPETITION_COST = 4.0
 
 _NOTHING = 0
 
-# Paths that fall this far behind the best one are given up.
-_BEAM = 16.0
+# Paths that are this much costlier than the best one, nine million times less likely, are given up.
+BEAM = 16.0
 
-# A longer stretch without white space is decoded in pieces of this many characters.
-_PIECE = 64
 _PIECES_AT_ONCE = 8_192
 
 # A token whose ending costs more than this may be the first part of a word that was split.
@@ -70,20 +94,22 @@ _ABRUPT_ENDING_COST = 6.0
 _AT_MOST_ONE_LETTER = r"^[^\pL\pN]*[\pL\pN]?[^\pL\pN]*$"
 
 
-def deobfuscate(text: Column | str, model: CharacterModel) -> Column:
+def deobfuscate(text: Column | str, model: CharacterModel, beam: float = BEAM) -> Column:
     """The words that the whole ``text`` most likely stands for, in lower case, one space apart.
 
     ``Y0u 1d!ot``, ``you i d i o t`` and ``you idiooot`` all become ``you idiot`` if the model knows
-    those words. Numbers and punctuation are left out; a null text gives the empty string.
+    those words. Numbers and punctuation are left out; a null text gives the empty string. With an
+    infinite ``beam`` the search is exhaustive.
     """
-    return sliced_udf(partial(restore, model=model), "string", TOKEN_SLICE_SIZE)(whole_text(text))
+    restoring = partial(restore, model=model, beam=beam)
+    return sliced_udf(restoring, "string", TOKEN_SLICE_SIZE)(whole_text(text))
 
 
-def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
+def restore(texts: pa.Array, model: CharacterModel, beam: float = BEAM) -> pa.Array:
     """As :func:`deobfuscate`, for a batch. Each distinct stretch is decoded once."""
     stretches = _stretches(Tokens.of(texts), model)
     points, offsets = _closed_points(stretches.spellings)
-    meant = _decode(_Lattice.of(points, offsets), offsets, model)
+    meant = _decode(_Lattice.of(points, offsets), offsets, model, beam)
 
     kept = np.flatnonzero(meant != _NOTHING)
     is_break = meant[kept] == BREAK
@@ -96,9 +122,17 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
 def readings(
     character: str, repeats: bool, inside: bool, among_letters: bool
 ) -> list[tuple[int, float]]:
-    """What a written character may stand for, as code points with costs, the plainest first."""
+    """What a written character may stand for, as code points with costs, the plainest first.
+
+    A letter counts as ``among_letters`` only beside Latin ones, for which it may then pass.
+    """
     if is_word_character(character):
-        return [(ord(character), 0.0), *[(_NOTHING, _REPETITION_COST)] * repeats]
+        latin = [own for own, others in HOMOGLYPHS.items() if among_letters and character in others]
+        return [
+            (ord(character), 0.0),
+            *[(_NOTHING, _REPETITION_COST)] * repeats,
+            *[(ord(letter), _LOOKALIKE_COST) for letter in latin],
+        ]
     if not among_letters:
         return [(BREAK, 0.0)]
     return [
@@ -121,7 +155,11 @@ class _Lattice:
     def of(cls, points: np.ndarray, offsets: np.ndarray) -> _Lattice:
         alphabet, index = arrays.alphabet_of(points)
         letter = np.array([character.isalpha() for character in alphabet], bool)[index]
-        among_letters = arrays.reduce_rows(letter, offsets, np.logical_or).repeat(np.diff(offsets))
+        any_letter, any_latin = (
+            arrays.reduce_rows(marks, offsets, np.logical_or).repeat(np.diff(offsets))
+            for marks in (letter, letter & (points < 0x80))
+        )
+        among_letters = np.where(letter, any_latin, any_letter)
         inside = np.ones(len(points), bool)
         inside[np.concatenate([offsets[:-1], offsets[1:] - 2, offsets[1:] - 1])] = False
 
@@ -161,15 +199,20 @@ def _closed_points(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return arrays.code_points(pc.binary_join_element_wise(spellings, "", chr(BREAK)))
 
 
-def _decode(lattice: _Lattice, offsets: np.ndarray, model: CharacterModel) -> np.ndarray:
-    """What each position was meant as. Pieces with only one path need no search."""
-    meant = lattice.points[lattice.firsts]
-    bounds = np.append(np.flatnonzero(arrays.places(offsets) % _PIECE == 0), len(meant))
-    ambiguous = np.flatnonzero(arrays.reduce_rows(lattice.widths, bounds, np.maximum) > 1)
-    lengths = np.diff(bounds)
-    by_length = ambiguous[np.argsort(lengths[ambiguous])]
-    for pieces in np.array_split(by_length, len(by_length) // _PIECES_AT_ONCE + 1):
-        _viterbi(lattice, bounds[pieces], lengths[pieces], model, meant)
+def _decode(
+    lattice: _Lattice, offsets: np.ndarray, model: CharacterModel, beam: float
+) -> np.ndarray:
+    """What each position was meant as.
+
+    A piece begins at a choice, and ends when the model can remember no choice any more.
+    """
+    meant, choices = lattice.points[lattice.firsts], np.flatnonzero(lattice.widths > 1)
+    forgotten = np.minimum(choices + ORDER, offsets[offsets.searchsorted(choices, "right")])
+    begins = choices >= np.append(0, forgotten)[:-1]
+    starts = choices[begins]
+    lengths = forgotten[np.roll(begins, -1)] - starts
+    for pieces in np.array_split(np.argsort(lengths), len(lengths) // _PIECES_AT_ONCE + 1):
+        _viterbi(lattice, starts[pieces], lengths[pieces], model, beam, meant)
     return meant
 
 
@@ -178,11 +221,12 @@ def _viterbi(
     starts: np.ndarray,
     lengths: np.ndarray,
     model: CharacterModel,
+    beam: float,
     meant: np.ndarray,
 ) -> None:
     """Write the cheapest path through each piece into ``meant``."""
     piece = np.arange(len(starts))
-    history, cost = np.full(len(starts), BREAK, np.int64), np.zeros(len(starts))
+    history, cost = history_after(grams_at(meant, starts - 1)), np.zeros(len(starts))
     trail = []
     for step in range(lengths.max(initial=0)):
         going = np.flatnonzero(lengths[piece] > step)
@@ -201,7 +245,7 @@ def _viterbi(
         # Of the paths that reach one history, only the cheapest can be part of the best path.
         bounds = np.append(np.flatnonzero(arrays.run_starts(piece)), len(piece))
         cost -= arrays.reduce_rows(cost, bounds, np.minimum).repeat(np.diff(bounds))
-        near = np.flatnonzero(cost <= _BEAM)
+        near = np.flatnonzero(cost <= beam)
         order = near[np.lexsort((cost[near], history[near], piece[near]))]
         kept = order[arrays.run_starts(piece[order], history[order])]
         piece, history, cost = piece[kept], history[kept], cost[kept]

@@ -14,8 +14,8 @@ from tablecast.llm.minhash import MinHash
 from tablecast.llm.sampling import draw
 from tablecast.llm.tokens import TOKEN_SLICE_SIZE
 from tablecast.llm.toxicity.characters import CharacterModel
-from tablecast.llm.toxicity.cues import PASSAGE_WORDS, Cues
-from tablecast.llm.toxicity.deobfuscation import deobfuscate, restore
+from tablecast.llm.toxicity.cues import PASSAGE_CHARS, Cues
+from tablecast.llm.toxicity.deobfuscation import BEAM, deobfuscate, restore
 from tablecast.sources.scratch import scratch_tables
 
 # Without evidence the logistic model stays near these coefficients, and calls nothing toxic.
@@ -33,6 +33,7 @@ class ToxicityModel:
     characters: CharacterModel
     cues: Cues
     coefficients: np.ndarray
+    beam: float = BEAM
 
     @classmethod
     def fit(
@@ -43,34 +44,37 @@ class ToxicityModel:
         text_col: str = "text",
         label_col: str = "toxic",
         max_labels: int = 12_000,
-        max_cues: int = 1_000,
+        beam: float = BEAM,
     ) -> ToxicityModel:
         """Learn from the documents of at most ``max_labels`` labels, drawn by a hash of their id.
 
-        A label is 1 for toxic and 0 for clean. Other labels, null texts and labels without a
-        document are ignored, and near copies count once. With only one kind of label, or none, no
-        cue is learnt and no text is called toxic.
+        That sample is the only bound on the model; for ``beam``, see :func:`deobfuscate`.
+
+        A label is 1 for toxic and 0 for clean, and an id that has both is toxic. Other labels, null
+        texts, labels without a document and all other columns are ignored, and near copies count
+        once. With only one kind of label, or none, no cue is learnt and no text is called toxic.
         """
         label = F.col(label_col).try_cast("int")
         known = labels.where(label.isin(0, 1)).select(F.col(id_col).alias("id"), label == 1)
-        drawn = draw(known.toDF("id", "toxic").dropna(), "id", max_labels)
+        known = known.toDF("id", "toxic").dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
+        drawn = draw(known, "id", max_labels)
         texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
 
         with scratch_tables(docs.sparkSession) as keep:
             # At most max_labels ids are broadcast, so the corpus is only scanned.
             sample = keep(texts.join(F.broadcast(drawn), "id").select("text", "toxic").distinct())
             characters = CharacterModel.fit(sample)
-            restoring = deobfuscate("text", characters).alias("text")
+            restoring = deobfuscate("text", characters, beam).alias("text")
             restored = keep(_without_near_copies(sample).select(restoring, "toxic"))
             toxic, clean = restored.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-            cues = Cues.fit(restored, toxic, clean, max_cues)
+            cues = Cues.fit(restored, toxic, clean)
 
             def measured(batch: pa.Array, is_toxic: pa.Array) -> dict:
-                return dict(zip(("peak", "words", "toxic"), (*cues.worst_passage(batch), is_toxic)))
+                return dict(zip(("peak", "chars", "toxic"), (*cues.worst_passage(batch), is_toxic)))
 
-            rows = map_slices(restored, measured, "peak double, words bigint, toxic boolean")
-            peaks, words, outcomes = (column.to_numpy() for column in rows.toArrow())
-        return cls(characters, cues, _logistic_fit(_features(peaks, words), outcomes))
+            rows = map_slices(restored, measured, "peak double, chars bigint, toxic boolean")
+            peaks, chars, outcomes = (column.to_numpy() for column in rows.toArrow())
+        return cls(characters, cues, _logistic_fit(_features(peaks, chars), outcomes), beam)
 
     def score(self, text: Column | str) -> Column:
         """The chance, from 0 to 1, that ``text`` is toxic, judged by its worst passage.
@@ -80,8 +84,8 @@ class ToxicityModel:
         return sliced_udf(self._score, "double", TOKEN_SLICE_SIZE)(whole_text(text))
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        peaks, words = self.cues.worst_passage(restore(texts, self.characters))
-        odds = _features(peaks, words) @ self.coefficients
+        peaks, chars = self.cues.worst_passage(restore(texts, self.characters, self.beam))
+        odds = _features(peaks, chars) @ self.coefficients
         return pa.array(_chance(np.where(peaks > 0, odds, odds.clip(max=_MOST_WITHOUT_CUES))))
 
 
@@ -96,8 +100,8 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return keyed.join(F.broadcast(copies), "key", "left_anti")
 
 
-def _features(peaks: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(peaks)), np.log1p(peaks), np.log(words / PASSAGE_WORDS)])
+def _features(peaks: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(peaks)), np.log1p(peaks), np.log(chars / PASSAGE_CHARS)])
 
 
 def _chance(log_odds: np.ndarray) -> np.ndarray:

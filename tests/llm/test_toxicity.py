@@ -1,10 +1,16 @@
 """Restoring and scoring disguised insults. All texts are made up for the tests."""
 
+import math
 import random
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablecast.llm.toxicity import ToxicityModel, deobfuscate
+from tablecast.llm.toxicity.characters import grams_at
+from tablecast.llm.toxicity.deobfuscation import readings, restore
 from tests.helpers import frame
 from tests.llm.corpus import prose
 
@@ -18,6 +24,7 @@ DISGUISES = {
     "stuuuuupid idioot": "stupid idiot",
     "w 0 r t h l 3 s s": "worthless",
     "stu pid": "stupid",
+    "\N{CYRILLIC SMALL LETTER DZE}tupid idi\N{GREEK SMALL LETTER OMICRON}t": "stupid idiot",
     "st*pid id\N{ZERO WIDTH SPACE}iot ｍｏｒｏｎ": "stupid idiot moron",
     "worthless 2024 kato-mira": "worthless kato mira",
 }
@@ -54,6 +61,38 @@ def test_disguises_are_undone(spark, model):
     assert restored == list(DISGUISES.values())
 
 
+def test_decoding_equals_a_search_of_all_paths(model):
+    def words_and_cost(path):
+        words = " ".join("".join(chr(point) for point, _ in path if point).split())
+        points = np.array([*map(ord, words), ord(" ")])
+        spelling = model.characters.costs(grams_at(points, np.arange(len(points)))).sum()
+        return sum(cost for _, cost in path) + spelling, words
+
+    for text in ["1dio7", "k4t*", "l.o-ser", "lo$$er", "5tupidkat0", "m0ronkatomira!", "ka-tо|"]:
+        lattice = [
+            readings(sign, sign == f" {text}"[place], 0 < place < len(text) - 1, True)
+            for place, sign in enumerate(text)
+        ]
+        _, best = min(map(words_and_cost, product(*lattice)))
+        assert restore(pa.array([text]), model.characters, beam=math.inf).to_pylist() == [best]
+
+
+def test_padding_changes_nothing(spark, model):
+    padded = [f"{'-' * count}s.t.u.p.i.d {'-' * count}m0r0n" for count in range(1, 140)]
+    assert set(applied(spark, deobfuscate("text", model.characters), padded)) == {"stupid moron"}
+
+
+def test_repeated_and_unspaced_insults_are_caught(spark, model):
+    unspaced = document(13, INSULTS).replace(" ", "")
+    assert min(applied(spark, model.score("text"), ["idiot " * 50, unspaced])) > 0.5
+
+
+def test_an_id_with_both_labels_is_toxic(spark):
+    docs = [(n, document(n, ["idiot"] * 3 * (n < 10))) for n in range(40)]
+    labels = frame(spark, LABELS, *[(n, 0) for n in range(40)], *[(n, 1) for n in range(10)])
+    assert "idiot" in ToxicityModel.fit(frame(spark, DOCS, *docs), labels).cues.weights
+
+
 def test_plain_text_is_left_as_it_is(spark, model):
     texts = [document(seed) for seed in range(500, 520)]
     restored = applied(spark, deobfuscate("text", model.characters), [*texts, None, "", " ?! 42"])
