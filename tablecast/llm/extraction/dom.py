@@ -14,7 +14,7 @@ from html import unescape
 
 import numpy as np
 
-from tablecast.llm.extraction.markup import CONTROLS, KINDS, VOID, Element, describe
+from tablecast.llm.extraction.markup import CONTROLS, INLINE, KINDS, VOID, Element, describe
 
 # A comment, an element whose content is not markup, a tag, or a declaration. The groups are the
 # name of such an element, and a tag's slash, name and attributes.
@@ -28,8 +28,9 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
-# Tags that do not shape the tree, however they are nested.
-_IGNORED = frozenset("b body em font head html i s strong sub sup u".split())
+# Tags that do not shape the tree, however they are nested. Those of emphasis can still hide text.
+_IGNORED = frozenset("body head html".split())
+_EMPHASIS = frozenset("b em font i s strong sub sup u".split())
 
 # The open blocks that a start tag ends. Any block ends a paragraph.
 _HEADINGS = frozenset(f"{KINDS['headline']} {KINDS['heading']}".split())
@@ -155,7 +156,11 @@ class _PageReader:
         element = self._elements.get((tag, attributes))
         if element is None:
             element = self._elements[tag, attributes] = describe(tag, attributes)
-        if element.kind is not None and tag not in ("span", "ins"):
+        if tag in _EMPHASIS and not element.unread and not self._open[tag]:
+            return
+        if element.kind is not None and (tag in INLINE or tag in VOID) and self._is_in_text():
+            element = element._replace(kind=None)
+        if element.kind is not None:
             while self._block.tag in _ENDS.get(tag, ("p",)):
                 self._end(self._block.tag)
         elif tag == "a":
@@ -176,6 +181,9 @@ class _PageReader:
         self._open[tag] += 1
         self._unread += element.unread
 
+    def _is_in_text(self) -> bool:
+        return self._block.tag in _ENDS or any(map(str.strip, reversed(self._run)))
+
     def _end(self, tag: str) -> None:
         if self._open[tag]:
             while self._pop() != tag:

@@ -101,7 +101,12 @@ def _siblings(forest: Forest, known: Features) -> Features:
     alike = np.bincount(family, has_text)[family]
     mean_prose = _ratio(known["prose"][parents], siblings)
     repeated = known["is_container"] & (alike > 2) & (known["link_density"] > 0)
+    is_title = (known["is_headline"] | known["is_heading"]) & (known["link_density"] < 0.5)
+    is_titled = forest.among_children(is_title & (parents + 1 == np.arange(len(forest)))) > 0
+    is_section = is_titled & (known["paragraph_share"] > 0) & ~known["set_aside"]
     features = {
+        "is_section": is_section,
+        "part_of_section": is_section[parents] & (forest.hints == 0) & ~known["is_container"],
         "siblings": siblings,
         "alike_siblings": alike,
         "alike_share": _ratio(alike, siblings),

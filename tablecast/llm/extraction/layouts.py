@@ -2,8 +2,8 @@
 
 A crawl comes without labels, and its own landmarks teach only the layouts that have landmarks.
 These pages cover the rest: class names instead of landmarks, no hints at all, hints that mislead,
-adverts within the article, and comments that outweigh it. The words are filler, because the
-features see only their length.
+adverts within the article, comments that outweigh it, nested sections and several articles. The
+words are filler, because the features see only their length.
 """
 
 from __future__ import annotations
@@ -47,12 +47,12 @@ class _Layout:
         self._named = self._random.choice((0, 0.6, 1, 1))
 
     def page(self) -> str:
-        if self._chance(0.05):
-            return self._article_text()
+        if self._chance(0.1):
+            return self._random.choice((self._article_text, self._articles))()
         if self._chance(0.05) and max(self._semantic, self._named) == 1:
             return self._menu() + self._maybe(0.4, self._sidebar) + self._footer()
         column = self._maybe(0.2, self._menu) + self._maybe(0.3, self._advert)
-        column += self._part("article", self._article_text() + self._maybe(0.15, self._comments))
+        column += self._articles()
         column += self._maybe(0.25, self._sidebar) + self._maybe(0.45, self._comments)
         columns = [self._part("main", column) if self._chance(0.6) else column]
         columns.insert(self._random.randint(0, 1), self._maybe(0.6, self._sidebar))
@@ -68,14 +68,33 @@ class _Layout:
             return f"<{self._random.choice(_MISLEADING_WRAPPERS)}>{page}"
         return self._part("page", page) if self._chance(0.4) else page
 
+    def _articles(self) -> str:
+        if self._chance(0.88):
+            return self._part("article", self._article_text() + self._maybe(0.15, self._comments))
+        tag, length = self._pick("h1 h2"), self._random.choice((120, 300))
+        stories = (self._titled(tag, length) for _ in range(self._random.randint(2, 4)))
+        return "".join(f"<article>{story}</article>" for story in stories)
+
+    def _titled(self, tag: str, length: int) -> str:
+        title = self._main(tag, self._words(25))
+        rest = self._maybe(0.5, lambda: self._some(3, lambda: self._block(length)))
+        return title + self._paragraph(length) + rest
+
+    def _section(self, length: int) -> str:
+        inner = self._titled("h2", length) if self._chance(0.8) else self._paragraph(length)
+        inner += self._maybe(0.15, lambda: self._section(length))
+        tag = self._pick("section section div")
+        return f"<{tag}>{inner}</{tag}>"
+
     def _article_text(self) -> str:
         title = self._maybe(0.85, lambda: self._main(self._pick("h1 h1 h1 h1 h2"), self._words(50)))
         if title and self._chance(0.25):
             title = self._part("title", title)
         length = self._random.choice((30, 120, 300, 600))
-        blocks = [self._paragraph(length)]
+        blocks, sectioned = [self._paragraph(length)], self._random.choice((0, 0, 0, 0.3, 1))
         for _ in range(self._random.choice((0, 1, 2, 4, 6, 10, 25))):
-            blocks.append(self._maybe(0.08, self._intrusion) + self._block(length))
+            make = self._section if self._chance(sectioned) else self._block
+            blocks.append(self._maybe(0.08, self._intrusion) + make(length))
         if self._chance(0.2):
             sections = ("".join(blocks[i : i + 3]) for i in range(0, len(blocks), 3))
             blocks = [self._part("body", section) for section in sections]
@@ -88,6 +107,7 @@ class _Layout:
 
         choices = (
             lambda: self._main(self._pick("h2 h3"), self._words(30)),
+            lambda: self._main("p", self._link(80)),
             lambda: self._main(self._pick("ul ol"), items("li")),
             lambda: self._main("table", self._some(3, lambda: f"<tr>{items('td')}</tr>")),
             lambda: self._main("blockquote", f"<p>{self._words(length)}</p>"),

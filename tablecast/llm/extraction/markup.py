@@ -53,6 +53,12 @@ HINTS = (*LANDMARK_HINTS, *WORD_HINTS)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTROLS = frozenset("button input label select".split())
 
+# Elements that mark up words. Within running text they never begin a block, whatever their class.
+INLINE = frozenset(
+    "abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong "
+    "sub sup time u var".split()
+)
+
 # Elements that never hold a page's text.
 _UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
 

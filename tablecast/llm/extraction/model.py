@@ -66,7 +66,9 @@ class ExtractionModel:
         """The main text of the whole page: its chosen blocks in order, one space apart.
 
         Character references are decoded, and white space within a block becomes one space. A null
-        or empty page, or one without main text, gives the empty string. Broken markup is forgiven.
+        or empty page, or one without main text, gives the empty string. Broken markup is forgiven,
+        and a subtree whose odds are even is left out. The result depends on ``html`` alone, so
+        repeated rows get the same text and other columns play no part.
         """
         return sliced_udf(self._extract, "string")(whole_text(html))
 
@@ -118,8 +120,9 @@ def _labels(forest: Forest, features: Features) -> tuple[np.ndarray, np.ndarray]
     dominant = features["content_landmark"] * features["holds_headline"] > 0
     dominant &= features["share_of_free_prose"] > 0.5
     plain = (forest.hints == 0) & (features["link_density"] < 0.2) & ~features["set_aside"]
-    plain &= features["is_paragraph"] | features["is_headline"]
-    evident = dominant[forest.parents] & plain
+    plain &= features["is_paragraph"] | features["is_headline"] | features["is_heading"]
+    innermost = dominant & (forest.below(dominant) == 1)
+    evident = (forest.above(innermost) > 0) & plain & (features["within_repeated"] == 0)
 
     main = forest.below(np.where(has_marks, marked, evident)) > 0
     has_article = forest.per_page(evident, np.logical_or)

@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from tablecast.llm.extraction import ExtractionModel
 from tablecast.llm.extraction.dom import Forest
 from tablecast.llm.extraction.model import consistent_choice
 from tablecast.llm.extraction.trees import Trees
-from tablecast.llm.queries import read_table
+from tablecast.llm.queries import page_texts, read_table
 from tests.helpers import frame
 from tests.llm.corpus import prose
 
@@ -45,6 +46,18 @@ LAYOUTS = {
     "bare": ARTICLE,
 }
 
+# Markup of which every word is article text.
+SECTION = f"<section><h2>A part</h2><p>{TWO}</p></section>"
+WHOLE_ARTICLES = [
+    f"<article><h1>Title</h1><p>{ONE}</p>{SECTION * 2}</article>",
+    f"<article><p>{ONE}</p>{SECTION}<p>{THREE}</p></article>",
+    f"<article><h1>Title</h1><p>{ONE}</p><section><p>{TWO}</p></section><p>{THREE}</p></article>",
+    f"<article><h1>Title</h1><p>{ONE}<p><a href='/r'>The report says so too.</a><p>{TWO}</article>",
+    f"<article><h1>One</h1><p>{ONE}</p></article><article><h1>Two</h1><p>{TWO}</p></article>",
+    f"<main><h1>Title</h1>{SECTION}<section><h2>Outer</h2><p>{ONE}</p>{SECTION}</section></main>",
+    f"<article><h1>Title</h1><p>{ONE}</p><dl><dt>Term<dd>{TWO}</dl><pre>x = 1</pre></article>",
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark, small_data):
@@ -61,6 +74,19 @@ def test_the_article_is_found(spark, model, layout):
     assert extracted(spark, model, [LAYOUTS[layout]]) == [ARTICLE_TEXT]
 
 
+@pytest.mark.parametrize("page", ["{}", f"<nav>{LINKS}</nav>{{}}<footer><p>{OTHER}</p></footer>"])
+def test_no_part_of_an_article_is_lost(spark, model, page):
+    expected = [" ".join(re.sub("<[^>]*>", " ", article).split()) for article in WHOLE_ARTICLES]
+    found = extracted(spark, model, map(page.format, WHOLE_ARTICLES))
+    assert [number for number, text in enumerate(found) if text != expected[number]] == []
+
+
+def test_every_page_gets_its_text_and_length(spark, small_data):
+    rows = page_texts(spark, small_data).collect()
+    assert len(rows) == read_table(spark, small_data, "pages").count()
+    assert all(row.n_chars == len(row.text) > 0 for row in rows)
+
+
 def test_unseen_sample_pages_give_their_articles(spark, model, medium_data):
     pages = read_table(spark, medium_data, "pages")
     for page, text in pages.select("html", model.extract("html")).collect():
@@ -95,6 +121,9 @@ def test_an_empty_table_still_gives_a_model(spark):
         ("<div>a<ul><li>b<li>c<ol><li>d</ol></ul>e</div>", ["a", "b", "c", "d", "e"]),
         ("<p>a<svg/>b<select><option>x</select><span style='display: none'>y</span>c", ["abc"]),
         ("a<!-- never closed <p>b", ["a"]),
+        ('<p>un<span class="search-hit">believ</span>able', ["unbelievable"]),
+        ('<p>a</p><span class="ad">b</span><p>c', ["a", "b", "c"]),
+        ('<p>a<b hidden>x<b>y</b>z</b>b<strong style="display:none">ADVERT</strong>', ["ab"]),
     ],
 )
 def test_broken_markup_is_forgiven(page, blocks):
@@ -107,6 +136,15 @@ def test_no_node_is_kept_without_its_ancestors():
     assert np.flatnonzero(consistent_choice(forest, log_odds)).tolist() == [0, 1, 2]
 
 
+def test_the_choice_is_the_best_of_all_consistent_sets():
+    forest = Forest.parse(["<div><p>a<div><p>b<p>c</div></div><ul><li>d<li>e</ul>"])
+    sets = np.array(list(product([False, True], repeat=len(forest))))
+    consistent = sets[(sets <= sets[:, forest.parents]).all(axis=1)]
+    for log_odds in np.random.default_rng(1).integers(-3, 4, (200, len(forest))).astype(float):
+        best = max(consistent.tolist(), key=lambda chosen: (log_odds @ chosen, -sum(chosen)))
+        assert consistent_choice(forest, log_odds).tolist() == best
+
+
 def test_trees_score_as_mllib_does(spark):
     rows = np.random.default_rng(0).random((200, 3))
     examples = [(row.tolist(), float(row[0] * row[1] > 0.2)) for row in rows]
