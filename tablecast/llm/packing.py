@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecast.llm import arrays
 from tablecast.sources.scratch import written
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -57,9 +58,7 @@ def pack_sequences(
     without an id and repeated rows are packed like any other. Equal lengths go in order of id.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    costs = dict(training_costs() if costs is None else costs)
-    if not costs or min(costs) < 1 or shard_pieces < 1:
-        raise ValueError("need at least one sequence length, and all sizes must be positive")
+    costs = _checked_costs(costs, shard_pieces)
     longest = max(costs)
 
     length = F.greatest(n_tokens.cast("bigint"), F.lit(0)).alias("length")
@@ -99,6 +98,50 @@ def pack_sequences(
     return pieces.groupBy("shard").applyInArrow(pack_shard, schema).withColumnRenamed("id", id_col)
 
 
+def pack_tokens(
+    docs: DataFrame,
+    token_ids: Column,
+    id_col: str = "doc_id",
+    costs: Mapping[int, float] | None = None,
+    shard_tokens: int = 2**21,
+) -> DataFrame:
+    """Build the training sequences themselves from each document's ``token_ids``.
+
+    Each partition packs the documents that it reads, in shards of about ``shard_tokens``, so no
+    token is shuffled and no group of documents can be too large. Unlike in :func:`pack_sequences`,
+    which documents share a sequence therefore depends on the partitioning.
+
+    Returns one row per sequence: ``sequence_id``, ``sequence_length``, ``n_tokens``, ``token_ids``
+    without padding, and its ``pieces`` in order, each with ``id_col``, ``token_start`` in its
+    document, ``position`` in the sequence and ``n_tokens``.
+
+    A document whose tokens are null or none is in no sequence. Rows without an id and repeated rows
+    are packed like any other, and equal lengths go in the order in which they are read. Other
+    columns are ignored, whatever their names, and an empty table gives no sequences.
+    """
+    costs = _checked_costs(costs, shard_tokens)
+    rows = docs.select(
+        F.col(id_col).alias("id"),
+        token_ids.cast("array<int>").alias("tokens"),
+        F.spark_partition_id().alias("partition"),
+    )
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = 0
+        for shard in _shards(batches, shard_tokens):
+            first_id = (shard["partition"][0].as_py() << _SHARD_SHIFT) + packed
+            sequences = _assemble(shard["id"], shard["tokens"], id_col, costs, first_id)
+            packed += len(sequences)
+            yield sequences
+
+    key = rows.select(F.col("id").alias(id_col)).schema.toNullable().toDDL()
+    schema = (
+        "sequence_id bigint, sequence_length bigint, n_tokens bigint, token_ids array<int>, "
+        f"pieces array<struct<{key}, token_start bigint, position bigint, n_tokens bigint>>"
+    )
+    return rows.mapInArrow(pack_partition, schema)
+
+
 def best_fit(
     sizes: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[list[int], list[int], list[int]]:
@@ -128,3 +171,52 @@ def _cheapest(costs: Mapping[int, float], needed: int, available: int) -> int:
     """The length of ``needed`` or more that costs least per token, of ``available`` tokens."""
     fitting = (length for length in costs if length >= needed)
     return min(fitting, key=lambda length: (costs[length] / min(length, available), length))
+
+
+def _checked_costs(costs: Mapping[int, float] | None, shard_size: int) -> dict[int, float]:
+    costs = dict(training_costs() if costs is None else costs)
+    if not costs or min(costs) < 1 or shard_size < 1:
+        raise ValueError("need at least one sequence length, and all sizes must be positive")
+    return costs
+
+
+def _shards(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += arrays.list_offsets(batch["tokens"])[-1]
+        if count >= shard_tokens:
+            yield pa.concat_batches(waiting)
+            waiting, count = [], 0
+    if count:
+        yield pa.concat_batches(waiting)
+
+
+def _assemble(
+    ids: pa.Array, tokens: pa.Array, id_col: str, costs: Mapping[int, float], first_id: int
+) -> pa.RecordBatch:
+    """Cut a shard's documents into pieces, pack those, and gather the tokens of each sequence."""
+    longest, bounds = max(costs), arrays.list_offsets(tokens)
+    by_doc = arrays.offsets_of(-(-np.diff(bounds) // longest))
+    doc, start = arrays.owners(by_doc), arrays.places(by_doc) * longest
+    size = np.minimum(np.diff(bounds)[doc] - start, longest)
+
+    longest_first = np.argsort(-size, kind="stable")
+    placed = np.array([longest_first, *best_fit(size[longest_first].tolist(), costs)])
+    piece, sequence, length, position = placed[:, np.argsort(placed[1], kind="stable")]
+    doc, start, size = doc[piece], start[piece], size[piece]
+
+    flat, sources = tokens.flatten(), bounds[doc] + start
+    gathered = pa.concat_arrays(list(map(flat.slice, sources.tolist(), size.tolist())))
+    by_sequence = arrays.offsets_of(np.bincount(sequence))
+    token_offsets = arrays.offsets_of(size)[by_sequence]
+    pieces = {id_col: ids.take(doc), "token_start": start, "position": position, "n_tokens": size}
+    return pa.record_batch(
+        {
+            "sequence_id": first_id + sequence[by_sequence[:-1]],
+            "sequence_length": length[by_sequence[:-1]],
+            "n_tokens": np.diff(token_offsets),
+            "token_ids": arrays.as_lists(gathered, token_offsets),
+            "pieces": arrays.as_lists(arrays.as_structs(**pieces), by_sequence),
+        }
+    )

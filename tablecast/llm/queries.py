@@ -34,6 +34,9 @@ from tablecast.sources.files import Folder
 from tablecast.sources.inputs import spread_small
 from tablecast.sources.scratch import written
 
+# The multilingual byte-level vocabulary, in the folder that ``$TOKENIZER_DIR`` names.
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
 # White space other than a single space.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -120,7 +123,7 @@ def document_tokens(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document with the multilingual byte-level vocabulary, and decode it again."""
-    encoding = BytePairEncoding.load("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
+    encoding = BytePairEncoding.load(VOCABULARY, tokenizer_dir)
     docs = read_table(spark, sf_dir, "documents")
     return docs.select("doc_id", encoding.round_trip("text").alias("trip")).select(
         "doc_id",
@@ -131,7 +134,7 @@ def document_tokens(
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 512 to 8,192 tokens, taking words for tokens."""
+    """Plan sequences of 512 to 8,192 for all documents from their lengths in words."""
     return pack_sequences(read_table(spark, sf_dir, "documents"), word_count("text"))
 
 

@@ -3,10 +3,20 @@
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablecast.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_sequences, training_costs
-from tests.helpers import frame, tuples
+from tablecast.llm.packing import (
+    SEQUENCE_LENGTHS,
+    best_fit,
+    pack_sequences,
+    pack_tokens,
+    training_costs,
+)
+from tablecast.llm.queries import packed_documents
+from tests.helpers import arrow_table, frame, tuples
 
 COLUMNS = "doc_id long, length long"
 
@@ -21,6 +31,24 @@ def test_the_tightest_gap_is_filled_and_bins_shrink():
     assert best_fit([6, 6, 6], {6: 7.0, 10: 10.0}) == ([0, 1, 2], [6, 6, 6], [0, 0, 0])
 
 
+@given(
+    st.lists(st.integers(1, 12), max_size=40),
+    st.fixed_dictionaries({length: st.integers(1, 20) for length in (4, 7, 12)}),
+)
+def test_packing_equals_a_scan_of_all_open_bins(sizes, costs):
+    def cheapest(needed, available):
+        return min((costs[n] / min(n, available), n) for n in costs if n >= needed)[1]
+
+    rooms, fills, bins = [], Counter(), []
+    for place, size in enumerate(sizes):
+        if max(rooms, default=0) < size:
+            rooms.append(cheapest(size, sum(sizes[place:])))
+        bins.append(rooms.index(min(room for room in rooms if room >= size)))
+        rooms[bins[-1]] -= size
+        fills[bins[-1]] += size
+    assert best_fit(sizes, costs)[:2] == (bins, [cheapest(fills[n], fills[n]) for n in bins])
+
+
 def test_the_length_with_the_least_cost_per_token_is_opened():
     assert set(best_fit([2] * 8, {4: 4.0, 8: 9.0})[1]) == {4}
     assert set(best_fit([2] * 8, {4: 5.0, 8: 9.0})[1]) == {8}
@@ -67,3 +95,31 @@ def test_all_tokens_are_placed_without_overlap(spark):
 
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_sequences(frame(spark, COLUMNS), F.col("length")).collect() == []
+
+
+def test_null_and_very_long_texts_are_planned(spark, tmp_path):
+    docs = arrow_table("doc_id long, text string", [(1, None), (2, " "), (3, "word " * 1_000_000)])
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    totals = packed_documents(spark, str(tmp_path)).groupBy("doc_id").sum("n_tokens")
+    assert tuples(totals) == [(1, 0), (2, 0), (3, 1_000_000)]
+
+
+def test_sequences_hold_every_token_once(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    draw, costs, columns = random.Random(6), {16: 17, 64: 64}, "doc_id long, tokens array<int>"
+    rows = [(n, draw.choices(range(999), k=draw.randrange(90))) for n in range(600)]
+    rows += [(None, [1, 2]), (-1, None), (-2, [7]), (-2, [7]), (-3, list(range(5_000)))]
+    docs = frame(spark, columns, *rows).withColumn("partition", F.lit("clashes")).repartition(2)
+    sequences = pack_tokens(docs, F.col("tokens"), costs=costs, shard_tokens=4_000).collect()
+
+    found = Counter()
+    for row in sequences:
+        assert sum(piece.n_tokens for piece in row.pieces) == row.n_tokens == len(row.token_ids)
+        assert row.sequence_length == min(length for length in costs if length >= row.n_tokens)
+        for key, start, position, count in row.pieces:
+            found[key, start, *row.token_ids[position : position + count]] += 1
+    cuts = [(key, ids, start) for key, ids in rows for start in range(0, len(ids or ()), 64)]
+    assert found == Counter((key, start, *ids[start : start + 64]) for key, ids, start in cuts)
+    assert len({row.sequence_id for row in sequences}) == len(sequences)
+    assert sum(r.n_tokens for r in sequences) > 0.95 * sum(r.sequence_length for r in sequences)
+    assert pack_tokens(frame(spark, columns), F.col("tokens")).collect() == []
