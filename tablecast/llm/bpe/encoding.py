@@ -40,7 +40,8 @@ class BytePairEncoding:
     def encode(self, text: Column | str) -> Column:
         """The token ids of the whole ``text``; there are none for a null or empty one.
 
-        The names of special tokens are ordinary text.
+        The names of special tokens are ordinary text. A text of any length is encoded whole, and
+        the ids depend on nothing else: not on other rows, of which there may be none, or columns.
         """
         return self._udf(Codec.encode, "array<int>")(whole_text(text))
 

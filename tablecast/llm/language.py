@@ -66,8 +66,9 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from a sample of about ``docs_per_language`` distinct texts of each language.
 
-        Rows whose text or language is null are ignored. Each filter has ``2**slot_bits`` slots and
-        takes only n-grams with a share of at least one in that many, so it cannot fill up.
+        Rows whose text or language is null are ignored, as are all other columns, and a repeated
+        row counts once. Each filter has ``2**slot_bits`` slots and takes only n-grams with a share
+        of at least one in that many, so it cannot fill up.
         """
         if not 1 <= slot_bits <= _PROBE_BITS:
             raise ValueError(f"slot_bits must be from 1 to {_PROBE_BITS}")

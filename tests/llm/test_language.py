@@ -1,5 +1,7 @@
 """Language identification on invented languages."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -39,6 +41,33 @@ def test_unseen_texts_get_their_language(spark, model):
     assert all(0.6 < score <= 1 for _, score in found)
 
 
+def test_filters_decide_as_exact_sets_of_n_grams_do(spark):
+    def grams(text):
+        padded = [f" {word} " for word in set(text.split())]
+        found = (p[i : i + n] for p in padded for n in range(1, 6) for i in range(len(p) - n + 1))
+        return Counter(gram for gram in found if gram != " ")
+
+    # The last language is a twin of the first, so it ties with it on every text.
+    samples = {lang: text(7, 400, lang) for lang in SYLLABLES} | {"dd": text(7, 400, "aa")}
+    counts = {lang: grams(sample) for lang, sample in samples.items()}
+    totals = {lang: own.total() + 1_000 for lang, own in counts.items()}
+
+    def bits(lang, gram):
+        shares = {other: counts[other][gram] / totals[other] for other in counts}
+        top = max(shares.values())
+        return sum(shares[lang] >= level * top > 0 for level in (0.6, 0.25, 0.1, 0.03))
+
+    def winner(mixed):
+        return max(counts, key=lambda lang: sum(bits(lang, g) for g in grams(mixed).elements()))
+
+    sizes = np.random.default_rng(1).integers(1, 12, (40, len(SYLLABLES))).tolist()
+    texts = [" ".join(map(text, [seed] * 3, row, SYLLABLES)) for seed, row in enumerate(sizes)]
+    model = LanguageModel.fit(frame(spark, COLUMNS, *zip(samples.values(), samples)))
+    expected = list(map(winner, texts))
+    assert [lang for lang, _ in predictions(spark, model, texts)] == expected
+    assert set(expected) == set(SYLLABLES)
+
+
 def test_the_whole_text_decides(spark, model):
     long = text(1, 100, "bb") + " 12345" * 900_000 + " " + text(2, 2_000, "cc")
     assert predictions(spark, model, [long])[0][0] == "cc"

@@ -58,7 +58,7 @@ def test_a_very_common_line_and_very_long_texts(spark):
 
 def test_other_columns_stay_and_no_python_runs(spark):
     docs = frame(spark, COLUMNS, (1, "a\nb"), (2, "a"))
-    docs = docs.selectExpr("*", "1 AS doc", "2 AS dropped", "3 AS `row.x`", "4 AS lines", "5 AS out")
+    docs = docs.selectExpr("*", "1 doc", "2 dropped", "3 `row.x`", "4 lines", "5 out")
     result = drop_common_lines(docs, output_col="out", min_documents=2)
     assert result.columns == docs.columns
     assert sorted((*row[:-1], row.out.text) for row in result.collect()) == [
