@@ -84,18 +84,23 @@ class NamedTable:
     def reload(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite exactly the partitions that ``rows`` fall in; others are not even read.
 
-        ``merge`` is given the stored rows of those partitions together with ``rows``, and returns
-        their new contents. If it drops repeats, a reload can safely be run again.
+        ``merge`` is given the stored rows of those partitions together with ``rows``, whose omitted
+        columns have their defaults, and returns the new contents. If it drops repeats, a reload can
+        safely be run again.
         """
-        column = self._layout["partition_by"]
-        stored = self.read()
-        if column is not None:
-            # One value per partition, which the catalog keeps on the driver in any case.
-            key, data_type = F.col(quoted(column)), stored.schema[column].dataType
-            touched = {value for (value,) in rows.select(key.cast("string")).distinct().collect()}
-            listed = key.isin([F.lit(value).cast(data_type) for value in touched - {None}])
-            stored = stored.where(listed | key.isNull() if None in touched else listed)
-        self._insert("OVERWRITE", merge(stored.unionByName(rows, allowMissingColumns=True)))
+        column, stored = self._layout["partition_by"], self.read()
+        if column is None:
+            raise ValueError(f"{self.name} has no partitions; publish it again instead")
+        for field in stored.drop(*rows.columns).schema:
+            default = F.expr(field.metadata.get("CURRENT_DEFAULT", "NULL"))
+            rows = rows.withColumn(field.name, default.cast(field.dataType))
+
+        # One value per partition, which the catalog keeps on the driver in any case.
+        key, data_type = F.col(quoted(column)), stored.schema[column].dataType
+        touched = {value for (value,) in rows.select(key.cast("string")).distinct().collect()}
+        listed = key.isin([F.lit(value).cast(data_type) for value in touched - {None}])
+        stored = stored.where(listed | key.isNull() if None in touched else listed)
+        self._insert("OVERWRITE", merge(stored.unionByName(rows)))
 
     def location(self) -> str:
         """The folder of the current rows, for any Parquet reader."""

@@ -45,6 +45,8 @@ def test_plain_sql_gets_the_default_also_after_attaching(spark, tmp_path):
     store.attach_named_tables()
     table.append(frame(spark, "day string, id long", (None, 3)))
     assert tuples(table.read()) == [(1, "given", "a"), (2, "default", "b"), (3, "default", None)]
+    table.reload(frame(spark, "day string, id long", ("a", 4)), merge=lambda rows: rows)
+    assert tuples(table.read().where("day = 'a'")) == [(1, "given", "a"), (4, "default", "a")]
 
 
 def test_a_table_is_replaced_whole_or_not_at_all(spark, store):
