@@ -4,17 +4,23 @@
    one, its source, so a passage in ``n`` documents costs ``n`` seeds and not ``n**2``.
 2. Each seed is extended both ways along an excerpt of its source, and the matches that reach the
    length threshold are merged into maximal repeats.
-3. Two later documents may agree with each other where both differ from the source. The windows
-   that extension leaves open are therefore compared among themselves, which makes the result exact.
+3. Two later documents may agree with each other where both differ from the source. The runs that
+   extension leaves open therefore elect a new source and are extended along it, until none is
+   left. That makes the result exact; see :mod:`tablecast.llm.substrings.runs`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecast.llm.batches import map_slices
 from tablecast.llm.sparse_join import possible_matches, sparse_join
-from tablecast.llm.substrings.matching import RepeatMatcher, without_spans
+from tablecast.llm.substrings.matching import RepeatMatcher
+from tablecast.llm.substrings.runs import RUN_FIELDS, settle
 from tablecast.operators.joins import join_lookup
 from tablecast.sources.scratch import Keep, scratch_tables, written
 
@@ -48,13 +54,13 @@ def remove_repeats(
     with scratch_tables(docs.sparkSession) as keep:
         requests = keep(_requests(_seeds(texts, matcher, keep), matcher))
         extended = keep(_extended(texts, requests, matcher))
-        spans = extended.select("doc", F.inline("spans")).union(
-            _repeated_windows(extended.select("doc", F.inline("open")), matcher, keep)
-        )
+        spans = extended.select("doc", F.inline("spans"))
+        for more in _later_repeats(extended.select("doc", F.inline("open")), matcher, keep):
+            spans = spans.unionByName(more)
         spans = written(spans.groupBy("doc").agg(_set_of("start", "end").alias("spans")))
 
     rows = sparse_join(docs.select(doc, F.struct("*").alias("row")), spans, "doc", "left")
-    result = without_spans(F.col("row")[text_col].cast("string"), F.col("spans"))
+    result = matcher.cut(F.col("row")[text_col].cast("string"), F.col("spans"))
     names = [name for name in docs.columns if name.lower() != output_col.lower()]
     others = [F.col("row")[name].alias(name) for name in names]
     return rows.select(*others, result.alias(output_col))
@@ -81,7 +87,7 @@ def _requests(seeds: DataFrame, matcher: RepeatMatcher) -> DataFrame:
 
 
 def _extended(texts: DataFrame, requests: DataFrame, matcher: RepeatMatcher) -> DataFrame:
-    """The matches and open windows of every document that has a seed.
+    """The matches and open runs of every document that has a seed.
 
     Each list that is gathered here is in proportion to the length of one document.
     """
@@ -102,16 +108,32 @@ def _extended(texts: DataFrame, requests: DataFrame, matcher: RepeatMatcher) ->
     return texts.join(gathered, "doc").select("doc", found).select("doc", "found.*")
 
 
-def _repeated_windows(windows: DataFrame, matcher: RepeatMatcher, keep: Keep) -> DataFrame:
-    """The spans of those ``windows`` that an earlier document has among its own."""
-    keys = ["fingerprint", "anchor"]
-    holders = windows.groupBy(keys).agg(
-        F.min("doc.id").alias("first"), F.max("doc.id").alias("last"), F.count("*").alias("count")
-    )
-    shared = keep(holders.where(F.col("first") < F.col("last")))
-    later = join_lookup(windows, shared, keys, ["doc"], "inner", counted_in="count")
-    later = later.where(F.col("doc.id") > F.col("first"))
-    return later.select("doc", "start", (F.col("start") + matcher.min_words).alias("end"))
+def _later_repeats(runs: DataFrame, matcher: RepeatMatcher, keep: Keep) -> Iterator[DataFrame]:
+    """The spans in which open ``runs`` repeat each other, from one election after another.
+
+    An anchor with few holders is settled in one task. The holders of a frequent one are cut into
+    slices, each with a copy of the first, and what they leave open goes to the next election.
+    """
+    run, slice_count = F.struct(*runs.columns), F.ceil(F.col("count") / matcher.slice_runs)
+    schema = f"doc {dict(runs.dtypes)['doc']}, `end` bigint, {RUN_FIELDS}"
+    while not runs.isEmpty():
+        holders = runs.groupBy("anchor").agg(
+            F.min(run).alias("run"), F.max("doc.id").alias("last"), F.count("*").alias("count")
+        )
+        shared = keep(holders.where(F.col("run.doc.id") < F.col("last")).drop("last"))
+        sources = shared.withColumn("slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
+
+        counts, place = shared.drop("run"), ["doc", "start"]
+        members = join_lookup(runs, counts, ["anchor"], place, "inner", counted_in="count")
+        own_slice = F.pmod(F.xxhash64(*place), slice_count).alias("slice")
+        members = members.select("anchor", "count", own_slice, run.alias("run"))
+
+        groups = sources.unionByName(members).groupBy("anchor", "count", "slice")
+        groups = groups.agg(F.sort_array(F.collect_set("run")).alias("runs"))
+        groups = groups.select("runs", (slice_count == 1).alias("is_whole"))
+        settled = keep(map_slices(groups, partial(settle, width=matcher.min_words), schema))
+        yield settled.where(F.col("end").isNotNull()).select("doc", "start", "end")
+        runs = settled.where(F.col("end").isNull()).drop("end")
 
 
 def _set_of(*fields: Column | str) -> Column:

@@ -4,6 +4,9 @@ Anchors are chosen by winnowing (Schleimer, Wilkerson and Aiken, "Winnowing: Loc
 Document Fingerprinting", 2003): each window of ``min_words`` words picks its run of
 ``anchor_words`` words with the smallest hash. Equal windows pick the same anchor at the same place,
 so every repeat that is long enough holds a seed.
+
+A text that repeats a few words over and over picks a new anchor at every turn. So of equal runs
+within one document only the first is matched, and at the end equal windows share its fate.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -18,10 +22,10 @@ from pyspark.sql import functions as F
 
 from tablecast.llm import arrays
 from tablecast.llm.batches import sliced_udf
+from tablecast.llm.substrings.runs import RUN_FIELDS, Runs, extend
 from tablecast.llm.words import Words
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_WINDOWS = "array<struct<start: bigint, anchor: bigint, fingerprint: bigint>>"
 
 # A winnowing key holds the high half of a hash above the position, so ties go to the leftmost.
 _POSITION_MASK = np.uint64(2**32 - 1)
@@ -32,16 +36,18 @@ class RepeatMatcher:
     """Matches repeats of at least ``min_words`` words. Positions count words from 0.
 
     The other fields change the cost and never the result. Shorter anchors are fewer, but more of
-    them are shared by chance. A source text is sent to its matches in blocks of ``block_words``.
+    them are shared by chance. A source text is sent to its matches in blocks of ``block_words``,
+    and one task takes about ``slice_runs`` of the runs that a source leaves open.
     """
 
     min_words: int = 50
     anchor_words: int = 20
     block_words: int = 256
+    slice_runs: int = 4_096
 
     def __post_init__(self) -> None:
-        if not 1 <= self.anchor_words < self.min_words or self.block_words < 1:
-            raise ValueError("need 1 <= anchor_words < min_words, and block_words >= 1")
+        if min(self.anchor_words, self.flank, self.block_words, self.slice_runs) < 1:
+            raise ValueError("all sizes must be positive, and anchor_words less than min_words")
 
     @property
     def flank(self) -> int:
@@ -67,24 +73,42 @@ class RepeatMatcher:
 
         ``sources`` lists an ``excerpt``, whether it is from an ``earlier`` document, and its
         ``seeds`` as ``position`` and ``place``. The result holds the ``spans`` of the matches that
-        are long enough, and the ``open`` windows, which have a seed but differ from its source.
+        are long enough, and the ``open`` runs of windows that differ from their seed's source.
         """
-        return sliced_udf(self._extend, f"spans {_SPANS}, open {_WINDOWS}")(text, sources)
+        returns = f"spans {_SPANS}, open array<struct<{RUN_FIELDS}>>"
+        return sliced_udf(self._extend, returns)(text, sources)
+
+    def cut(self, text: Column, spans: Column) -> Column:
+        """Cut every window that equals one in ``spans`` out of ``text``, with the space after it.
 
-    def _winnow(self, hashes: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position and the hash of each window's anchor."""
-        runs = arrays.run_hashes(hashes, self.anchor_words)
-        keys = runs & ~_POSITION_MASK | np.arange(len(runs), dtype=np.uint64)
+        Gives the remaining ``text``, ``n_words``, ``n_removed`` and the maximal ``spans``.
+        """
+        returns = f"text string, n_words bigint, n_removed bigint, spans {_SPANS}"
+        return sliced_udf(self._cut, returns)(text, spans)
+
+    def _winnow(self, words: Words) -> Runs:
+        """The windows in runs by the anchor that they pick, without a text's repeated runs."""
+        hashes, (windows, _) = words.hashes(), words.windows(self.min_words)
+        anchors = arrays.run_hashes(hashes, self.anchor_words)
+        keys = anchors & ~_POSITION_MASK | np.arange(len(anchors), dtype=np.uint64)
         least = arrays.sliding(keys, self.flank + 1, np.minimum)[windows]
-        chosen = (least & _POSITION_MASK).view(np.int64)
-        return chosen, runs[chosen].view(np.int64)
+        is_first = arrays.run_starts(least)
+        seeds = (least[is_first] & _POSITION_MASK).view(np.int64)
+        starts, ends = windows[is_first], windows[np.roll(is_first, -1)] + self.min_words
+
+        text = words.offsets.searchsorted(starts, "right")
+        content = (text << 32 | ends - starts).view(np.uint64)
+        for skipped in range(0, self.min_words + self.flank, self.anchor_words):
+            part = anchors[np.minimum(starts + skipped, ends - self.anchor_words)]
+            content = arrays.mix(content * arrays.SPREAD + part)
+        runs = Runs(hashes, anchors[seeds].view(np.int64), seeds, starts, ends)
+        return runs[~pd.Index(content).duplicated()]
 
     def _anchors(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        chosen, anchors = self._winnow(words.hashes(), words.windows(self.min_words)[0])
-        new = arrays.run_starts(chosen)
-        offsets, positions = _by_text(words, chosen[new])
-        return arrays.as_lists(arrays.as_structs(anchor=anchors[new], position=positions), offsets)
+        runs = self._winnow(words)
+        offsets, positions = _by_text(words, runs.seeds)
+        return arrays.as_lists(arrays.as_structs(anchor=runs.anchors, position=positions), offsets)
 
     def _excerpts(self, texts: pa.Array, blocks: pa.Array) -> pa.Array:
         words, offsets = Words.of(texts), arrays.list_offsets(blocks)
@@ -97,58 +121,41 @@ class RepeatMatcher:
         return arrays.as_lists(excerpts, offsets)
 
     def _extend(self, texts: pa.Array, sources: pa.Array) -> pa.Array:
-        words = Words.of(texts)
-        hashes = words.hashes()
-        seeds, starts, ends = self._matches(words, hashes, sources)
-        repeated = arrays.covered(len(words), starts, ends - self.min_words + 1)
-
-        windows, _ = words.windows(self.min_words)
-        windows = windows[~repeated[windows]]
-        chosen, anchors = self._winnow(hashes, windows)
-        seeded = arrays.covered(len(words), seeds, seeds + 1)[chosen]
-        fingerprints = arrays.run_hashes(hashes, self.min_words)[windows[seeded]].view(np.int64)
-        offsets, positions = _by_text(words, windows[seeded])
-        rest = arrays.as_structs(start=positions, anchor=anchors[seeded], fingerprint=fingerprints)
-        return arrays.as_structs(
-            spans=_span_lists(words, *_maximal(words, starts, ends)),
-            open=arrays.as_lists(rest, offsets),
-        )
-
-    def _matches(
-        self, words: Words, hashes: np.ndarray, sources: pa.Array
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All seeds, then the starts and ends of the long matches with earlier documents."""
-        excerpts = sources.flatten()
-        theirs = Words.of(excerpts.field("excerpt"))
+        words, excerpts = Words.of(texts), sources.flatten()
         excerpt = arrays.owners(arrays.list_offsets(excerpts.field("seeds")))
         text = arrays.owners(arrays.list_offsets(sources))[excerpt]
         position, place = (part.to_numpy() for part in excerpts.field("seeds").flatten().flatten())
-        here, there = words.offsets[text] + position, theirs.offsets[excerpt] + place
-
-        before = np.minimum(position, place).clip(max=self.flank)
-        after = np.minimum(words.offsets[text + 1] - here, theirs.offsets[excerpt + 1] - there)
-        pair = hashes, theirs.hashes()
-        starts = here - _agreeing(*pair, here - 1, there - 1, before, step=-1)
-        ends = here + _agreeing(*pair, here, there, after.clip(max=self.min_words), step=1)
-        earlier = excerpts.field("earlier").to_numpy(zero_copy_only=False)[excerpt]
-        long = earlier & (ends - starts >= self.min_words)
-        return here, starts[long], ends[long]
-
-
-def without_spans(text: Column, spans: Column) -> Column:
-    """Cut ``spans`` of words, which may overlap, out of ``text`` with the white space after them.
-
-    Gives the remaining ``text``, ``n_words``, ``n_removed`` and the maximal ``spans``.
-    """
-    returns = f"text string, n_words bigint, n_removed bigint, spans {_SPANS}"
-    return sliced_udf(_without_spans, returns)(text, spans)
+        runs = self._winnow(words)
+        runs = runs[np.searchsorted(runs.seeds, words.offsets[text] + position)]
 
+        theirs = Words.of(excerpts.field("excerpt"))
+        begin, end = theirs.offsets[excerpt], theirs.offsets[excerpt + 1]
+        along = Runs(theirs.hashes(), runs.anchors, begin + place, begin, end)
+        starts, ends, rest, parents = extend(runs, along, self.min_words)
+
+        long = np.asarray(excerpts.field("earlier"))[excerpt] & (ends - starts >= self.min_words)
+        packed = arrays.as_structs(**rest.packed(rest.starts - words.offsets[text[parents]]))
+        # Matches merge only where their windows adjoin, so every window of a span is a repeat.
+        firsts, limits = _maximal(words, starts[long], ends[long] - self.min_words + 1)
+        return arrays.as_structs(
+            spans=_span_lists(words, firsts, limits + self.min_words - 1),
+            open=arrays.as_lists(packed, np.searchsorted(text[parents], np.arange(len(texts) + 1))),
+        )
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    words = Words.of(texts)
-    first_word = words.offsets[arrays.owners(arrays.list_offsets(spans))]
-    starts, ends = (first_word + bound.to_numpy() for bound in spans.flatten().flatten())
-    starts, ends = _maximal(words, starts, ends)
+    def _cut(self, texts: pa.Array, spans: pa.Array) -> pa.Array:
+        words = Words.of(texts)
+        first_word = words.offsets[arrays.owners(arrays.list_offsets(spans))]
+        starts, ends = (first_word + bound.to_numpy() for bound in spans.flatten().flatten())
+        if len(starts):
+            windows, by_text = words.windows(self.min_words)
+            is_matched = arrays.covered(len(words), starts, ends - self.min_words + 1)[windows]
+            content = arrays.run_hashes(words.hashes(), self.min_words)[windows]
+            content += arrays.owners(by_text).view(np.uint64)
+            starts = windows[pd.Index(content).isin(content[is_matched])]
+        return _without(texts, words, *_maximal(words, starts, starts + self.min_words))
+
+
+def _without(texts: pa.Array, words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     offsets = np.searchsorted(starts, words.offsets)
 
     cut_from = words.starts[starts]
@@ -165,25 +172,6 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     )
 
 
-def _agreeing(
-    ours: np.ndarray,
-    theirs: np.ndarray,
-    here: np.ndarray,
-    there: np.ndarray,
-    limits: np.ndarray,
-    step: int,
-) -> np.ndarray:
-    """For how many words, up to ``limits``, two sequences agree from ``here`` and ``there`` on."""
-    lengths = np.zeros(len(here), np.int64)
-    active = np.flatnonzero(limits > 0)
-    while len(active):
-        shift = step * lengths[active]
-        active = active[ours[here[active] + shift] == theirs[there[active] + shift]]
-        lengths[active] += 1
-        active = active[lengths[active] < limits[active]]
-    return lengths
-
-
 def _maximal(words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge ranges of words that overlap or touch within one text."""
     order = np.argsort(starts)

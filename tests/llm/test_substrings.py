@@ -3,7 +3,8 @@
 import random
 import re
 
-from tablecast.llm.substrings import RepeatMatcher, remove_repeats
+from tablecast.llm.substrings import RepeatMatcher, dedup, remove_repeats
+from tablecast.operators.joins import join_lookup
 from tests.helpers import frame
 from tests.llm.corpus import unique_words
 
@@ -43,6 +44,41 @@ def test_a_tiny_vocabulary_makes_every_kind_of_overlap(spark, shuffled_joins):
     assert_equals_brute_force(spark, texts, RepeatMatcher(11, anchor_words=3, block_words=7))
 
 
+def test_frequent_anchors_are_settled_in_slices(spark):
+    draw = random.Random(5)
+    texts = {n: " ".join(draw.choices("ab", k=draw.randint(5, 12))) for n in range(80)}
+    assert_equals_brute_force(spark, texts, RepeatMatcher(7, anchor_words=3, slice_runs=8))
+
+
+def test_near_copies_of_an_unusual_first_text_cost_a_few_rows_each(spark, monkeypatch):
+    draw, words, joined = random.Random(4), unique_words("copy", 200), []
+
+    def counted(*arguments, **options):
+        rows = join_lookup(*arguments, **options)
+        joined.append(rows.count() if "words" in rows.columns else 0)
+        return rows
+
+    def near_copy(number):
+        place = draw.randrange(200) if number else 100
+        return " ".join([*words[:place], f"own{number}", *words[place + 1 :]])
+
+    monkeypatch.setattr(dedup, "join_lookup", counted)
+    texts = {number: near_copy(number) for number in range(1_000)}
+    assert_equals_brute_force(spark, texts, RepeatMatcher())
+    # Fifty windows of every copy hold the first text's own word, but they form only a few runs.
+    assert 0 < sum(joined) <= 6 * len(texts)
+
+
+def test_an_endless_refrain_has_few_anchors_and_is_cut_whole(spark):
+    def refrain(number, turns):
+        return " ".join([*unique_words(number, 60), *["la", "di"] * turns, f"end{number}"])
+
+    texts = dict(enumerate(map(refrain, range(5), [24, 25, 26, 5_000, 300])))
+    anchors = frame(spark, COLUMNS, *texts.items()).select(RepeatMatcher().anchors("text"))
+    assert max(len(row[0]) for row in anchors.collect()) < 20
+    assert_equals_brute_force(spark, texts, RepeatMatcher())
+
+
 def test_passages_of_fifty_words(spark):
     draw = random.Random(3)
     passage, long = unique_words("passage", 400), unique_words("long", 200_000)
