@@ -4,6 +4,7 @@ A bucket of ``n`` sets gives a star of ``n - 1`` pairs around one hub. A star ca
 between two spokes that both differ from the hub. So the sets of buckets that stay divided are
 searched once more, exactly, by their rarest shingles (Xiao et al., "Efficient Similarity Joins for
 Near Duplicate Detection", 2008). Texts that only share boilerplate have no rare shingle in common.
+Where even the rarest shingles have many holders, :mod:`crowds` compares them without listing pairs.
 """
 
 from __future__ import annotations
@@ -52,26 +53,32 @@ def unsettled(spokes: DataFrame, components: DataFrame, keep: Keep) -> DataFrame
     return keep(found.select("id", "component").distinct())
 
 
-def rare_shingle_pairs(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
-    """Pairs ``(id, hub)`` that include every similar pair from different components.
+def contested_shingles(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
+    """One row per set and shingle through which it may be similar to a set of another component.
 
-    ``sets`` has the columns ``id``, ``component`` and ``shingles``. Only sets outside a shingle's
-    largest component act as hubs, so a large group is never paired with itself.
+    ``sets`` has the columns ``id``, ``component`` and ``shingles``. Each row names the shingle's
+    ``first`` holder and ``largest`` component, and counts the ``outsiders`` of that component.
     """
     prefixes = keep(_prefixes(sets, threshold, keep))
     shares = prefixes.groupBy("shingle", "component").agg(
-        F.count("*").alias("count"), F.max("leads").alias("leads")
+        F.count("*").alias("count"), F.max("leads").alias("leads"), F.min("id").alias("first")
     )
     contested = shares.groupBy("shingle").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.min("first").alias("first"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
         F.sum("count").alias("count"),
         ((F.count("*") > 1) & F.max("leads")).alias("contested"),
     )
     contested = keep(contested.where("contested"))
-    members = keep(
-        join_lookup(prefixes, contested, ["shingle"], ["id"], "inner", counted_in="count")
-    )
+    return keep(join_lookup(prefixes, contested, ["shingle"], ["id"], "inner", counted_in="count"))
+
 
+def rare_shingle_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair ``(id, hub)`` that may be similar through one of the :func:`contested_shingles`.
+
+    Every pair has an outsider in it, so a large group is never paired with itself.
+    """
     # One set of a similar pair must lead, so an outsider that does not meets only those that do.
     meets = F.when(F.col("leads"), F.lit([True, False])).otherwise(F.lit([True]))
     outsiders = members.where(F.col("component") != F.col("largest")).select(
@@ -84,7 +91,8 @@ def rare_shingle_pairs(sets: DataFrame, threshold: Fraction, keep: Keep) -> Data
         ((F.col("component") == F.col("largest")) | (F.col("component") > F.col("hub.component")))
         & is_similar(at_most_shared, F.col("size"), F.col("hub.size"), threshold)
     )
-    return pairs.select("id", F.col("hub.id").alias("hub")).distinct()
+    ends = F.col("id"), F.col("hub.id")
+    return pairs.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("hub")).distinct()
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:

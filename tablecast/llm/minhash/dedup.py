@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecast.llm.components import connected_components, merged_components, to_components
-from tablecast.llm.minhash import candidates
+from tablecast.llm.minhash import candidates, crowds
 from tablecast.llm.minhash.sketches import MinHash
 from tablecast.llm.sparse_join import possible_matches, sparse_join
 from tablecast.operators.joins import join_lookup
@@ -17,6 +17,9 @@ from tablecast.sources.scratch import Keep, scratch_tables, written
 # A row that carries a shingle set is wide, so a hub's pairs are split sooner than narrow rows.
 _PAIRS_PER_SLICE = 200
 
+# A shingle with up to this many outsiders gives as many stars. One with more makes a crowd.
+_STARS_PER_SHINGLE = 8
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -24,19 +27,21 @@ def near_duplicates(
     text_col: str = "text",
     threshold: float = 0.8,
     minhash: MinHash = MinHash(),
+    block_shingles: int = 2**19,
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Returns one row per input row: ``id_col``, ``n_shingles``, ``component_id`` (the smallest id
     reachable through links) and ``kept`` (whether that is the row's own id). Every link is
     confirmed on the full sets, and two similar sets that share a bucket always end up together.
+    Templated texts are compared in blocks of about ``block_shingles``, which affects only the cost.
 
     A null, empty or blank text links with nothing. Nor does a row without an id, which is kept and
     has no component. An id stands for one document, so repeated rows get equal results. Texts of
     any length count whole, other columns are ignored, and an empty table gives an empty result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
+    if not 0 < threshold <= 1 or block_shingles < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and block_shingles at least 1")
     similarity = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
@@ -53,7 +58,7 @@ def near_duplicates(
         )
         distinct = keep(distinct)
         entries = distinct.select(F.col("first").alias("id"), F.explode("buckets").alias("bucket"))
-        components = _components(texts, entries, minhash, similarity, keep)
+        components = _components(texts, entries, minhash, similarity, block_shingles, keep)
 
         copied = distinct.where(F.col("count") > 1).drop("buckets")
         rows = join_lookup(sketches, copied, ["digest"], ["id"], counted_in="count")
@@ -84,7 +89,12 @@ def drop_near_duplicates(
 
 
 def _components(
-    texts: DataFrame, entries: DataFrame, minhash: MinHash, threshold: Fraction, keep: Keep
+    texts: DataFrame,
+    entries: DataFrame,
+    minhash: MinHash,
+    threshold: Fraction,
+    block_shingles: int,
+    keep: Keep,
 ) -> DataFrame:
     spokes = candidates.stars(entries, keep)
     pairs = keep(spokes.select("id", "hub").distinct())
@@ -97,11 +107,28 @@ def _components(
     if unsettled.isEmpty():
         return components
     divided = keep(sparse_join(sets, unsettled, "id"))
-    pairs = keep(candidates.rare_shingle_pairs(divided, threshold, keep))
-    links = _confirmed(pairs, divided.drop("component"), threshold)
+    links = _links_between_spokes(divided, threshold, block_shingles, keep)
     return merged_components(components, links, keep)
 
 
+def _links_between_spokes(
+    sets: DataFrame, threshold: Fraction, block_shingles: int, keep: Keep
+) -> DataFrame:
+    """The links that the stars missed: as pairs for rare shingles, and by blocks in crowds."""
+    holders = candidates.contested_shingles(sets, threshold, keep)
+    is_crowded = F.col("outsiders") > _STARS_PER_SHINGLE
+    crowded = holders.where(is_crowded)
+    if crowded.isEmpty():
+        pairs = keep(candidates.rare_shingle_pairs(holders, threshold))
+        return _confirmed(pairs, sets.drop("component"), threshold)
+
+    placed = crowds.place_in_blocks(crowded, block_shingles, keep)
+    rest = keep(holders.where(~is_crowded).unionByName(crowded.join(placed, "id", "anti")))
+    pairs = keep(crowds.apart(candidates.rare_shingle_pairs(rest, threshold), placed))
+    links = _confirmed(pairs, sets.drop("component"), threshold)
+    return links.union(crowds.spanning_links(sets, placed, threshold))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs ``(id, hub)`` whose full sets are similar."""
     hubs = possible_matches(sets.toDF("hub", "hub_shingles"), pairs, "hub")

@@ -36,3 +36,16 @@ def brute_force_groups(items: dict, linked) -> dict[int, tuple[int, int]]:
                 merged = groups[one] | groups[other]
                 groups.update(dict.fromkeys(merged, merged))
     return {key: (links[key], min(groups[key])) for key in items}
+
+
+def count_rows(monkeypatch, module, name):
+    """A list that gets the size of each table that a function returns."""
+    counts, function = [], getattr(module, name)
+
+    def counted(*arguments):
+        rows = function(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(module, name, counted)
+    return counts

@@ -2,15 +2,16 @@
 
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablecast.llm.minhash import MinHash, candidates, drop_near_duplicates, near_duplicates
+from tablecast.llm.minhash import MinHash, candidates, crowds, drop_near_duplicates, near_duplicates
 from tablecast.sources.scratch import scratch_tables
 from tests.helpers import frame, tuples
-from tests.llm.corpus import brute_force_groups, unique_words
+from tests.llm.corpus import brute_force_groups, count_rows, unique_words
 
 
 def shingles(text, width):
@@ -42,15 +43,60 @@ def hard_texts():
     return dict(enumerate(texts, -5))
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_groups_equal_brute_force(spark, width):
-    texts = hard_texts()
+def templated_texts(count):
+    """One form whose 24 fields each take one of three values, so that no shingle is rare."""
+    draw = random.Random(2)
+    fields = [[f"a{n} b{n} c{n} d{n} value{n}.{value}" for value in range(3)] for n in range(24)]
+    return {key: " ".join(map(draw.choice, fields)) for key in range(count)}
+
+
+def assert_groups_equal_brute_force(spark, texts, width, **options):
     sets = {key: shingles(text, width) for key, text in texts.items()}
     groups = brute_force_groups(sets, lambda a, b: a and 100 * len(a & b) >= 80 * len(a | b))
     docs = frame(spark, "doc_id long, text string", *texts.items()).repartition(3)
-    found = near_duplicates(docs, minhash=MinHash(shingle_words=width)).collect()
+    found = near_duplicates(docs, minhash=MinHash(shingle_words=width), **options).collect()
     expected = [(key, len(sets[key]), group, key == group) for key, (_, group) in groups.items()]
     assert sorted(map(tuple, found)) == expected
+    assert 1 < sum(row.kept for row in found) < len(found)
+
+
+@pytest.mark.parametrize("width", [2, 5])
+def test_groups_equal_brute_force(spark, width):
+    assert_groups_equal_brute_force(spark, hard_texts(), width)
+
+
+@pytest.mark.parametrize("count", [300, 600])
+def test_templated_texts_are_shipped_once_and_not_paired(spark, monkeypatch, count):
+    pairs = count_rows(monkeypatch, candidates, "rare_shingle_pairs")
+    shipped = count_rows(monkeypatch, crowds, "meetings")
+    assert_groups_equal_brute_force(spark, templated_texts(count), 2)
+    assert pairs == [0] and 0 < sum(shipped) <= count
+
+
+@pytest.mark.parametrize("block_shingles", [3_000, 1], ids=["many blocks", "pairs are cheaper"])
+def test_the_block_size_changes_no_group(spark, monkeypatch, block_shingles):
+    shipped = count_rows(monkeypatch, crowds, "meetings")
+    texts = templated_texts(200)
+    texts |= {key: f"{texts[0]} copy{key}" for key in range(200, 300)}
+    assert_groups_equal_brute_force(spark, texts, 2, block_shingles=block_shingles)
+    assert (sum(shipped) > len(texts)) == (block_shingles > 1)
+
+
+def test_a_tile_gives_only_links_that_join_components():
+    draw = random.Random(3)
+    sets = {
+        key: {*draw.sample(range(70), 64), *draw.sample(range(key * 2 + 100, key * 2 + 120), 17)}
+        for key in range(700)
+    }
+    columns = {"id": list(sets), "component": list(sets), "block": [0] * len(sets)}
+    rows = pa.table(columns | {"shingles": [list(members) for members in sets.values()]})
+    links = [(row["id"], row["hub"]) for row in crowds.link_tile(rows, Fraction(4, 5)).to_pylist()]
+
+    expected = brute_force_groups(sets, lambda a, b: 5 * len(a & b) >= 4 * len(a | b))
+    linked = {*links, *(link[::-1] for link in links)}
+    found = brute_force_groups({key: key for key in sets}, lambda *pair: pair in linked)
+    assert [group for _, group in found.values()] == [group for _, group in expected.values()]
+    assert 0 < len(links) == len(sets) - len({group for _, group in expected.values()})
 
 
 @pytest.mark.parametrize("size", [4, 40, 2_000])
