@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tablecast.llm.batches import map_slices, sliced_udf
 from tablecast.llm.components import connected_components, to_components
@@ -16,6 +19,9 @@ from tablecast.operators.ordering import with_sorted_position
 from tablecast.session import shuffle_width
 from tablecast.sources.scratch import Keep, scratch_tables, written
 
+# The bytes of a row beside its components.
+_ROW_BYTES = 32
+
 
 def near_duplicate_vectors(
     rows: DataFrame,
@@ -23,7 +29,8 @@ def near_duplicate_vectors(
     vector_col: str = "embedding",
     label_col: str | None = None,
     threshold: float = 0.98,
-    tile_rows: int = 2_048,
+    tile_rows: int = 512,
+    block_bytes: int = 2**24,
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is ``threshold`` or more.
 
@@ -32,16 +39,17 @@ def near_duplicate_vectors(
     ``component_id`` (the smallest id reachable) and ``kept`` (whether that is the row's own id).
 
     Equal vectors are compared once. The rest are sorted along their first principal component and
-    cut into tiles of ``tile_rows``, so a large label spreads over many tasks, and tiles that lie
-    too far apart never meet. Links are counted inside the tiles and never listed.
+    cut into blocks of about ``block_bytes``, so a large label spreads over many tasks, and blocks
+    that lie too far apart never meet. A task cuts its two blocks into tiles of ``tile_rows`` along
+    several components. Links are counted inside the tiles and never listed.
 
     A row links with nothing if its id or vector is null, if the vector is zero, or if a component
     is null or not finite; without an id it is kept and has no component. Missing trailing
     components are zeros. Repeated rows count once and get equal results. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    if not 0 < threshold <= 1 or tile_rows < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and tile_rows at least 1")
+    if not 0 < threshold <= 1 or min(tile_rows, block_bytes) < 1:
+        raise ValueError("threshold must be above 0 and at most 1, and both sizes at least 1")
     named = rows.select(
         F.col(id_col).cast("bigint").alias("id"),
         F.col(vector_col).alias("vector"),
@@ -57,8 +65,8 @@ def near_duplicate_vectors(
             F.min("id").alias("id"), F.count("*").alias("copies")
         )
         distinct = keep(distinct)
-        comparer = TileComparer(_axes(distinct), threshold)
-        compared = keep(_compared(distinct, comparer, tile_rows, keep))
+        comparer = TileComparer(_axes(distinct), threshold, tile_rows)
+        compared = keep(_compared(meetings(distinct, comparer, block_bytes, keep), comparer))
         components = connected_components(compared.select("id", "root"), keep)
         counts = compared.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
 
@@ -93,26 +101,37 @@ def _axes(distinct: DataFrame) -> np.ndarray:
     return np.linalg.eigh(scatter[:-1, :-1]).eigenvectors[:, ::-1].copy()
 
 
-def _compared(distinct: DataFrame, comparer: TileComparer, tile_rows: int, keep: Keep) -> DataFrame:
-    """``(id, links, root)`` from every pair of tiles that lie within reach of each other."""
+def meetings(
+    distinct: DataFrame, comparer: TileComparer, block_bytes: int, keep: Keep
+) -> DataFrame:
+    """Each vector, once for every pair of blocks ``(low, high)`` that it takes part in."""
+    is_single = isinstance(distinct.schema["vector"].dataType.elementType, FloatType)
+    row_bytes = _ROW_BYTES + len(comparer.axes) * (4 if is_single else 8)
     placed = distinct.withColumn("lead", sliced_udf(comparer.leads, "double")("vector"))
-    placed = with_sorted_position(placed, [F.col("label"), F.col("lead"), F.col("id")], "tile")
-    placed = placed.withColumn("tile", F.floor(F.col("tile") / tile_rows))
+    placed = with_sorted_position(placed, [F.col("label"), F.col("lead"), F.col("id")], "block")
+    block = F.floor(F.col("block") / math.ceil(block_bytes / row_bytes))
+    placed = placed.withColumn("block", block)
+    copies = placed.join(keep(_block_pairs(placed, comparer.reach, keep)), ["label", "block"])
+    return copies.withColumn("second", F.col("block") > F.col("low")).drop("block", "lead")
 
-    meetings = placed.join(_tile_pairs(placed, comparer.reach, keep), ["label", "tile"])
-    meetings = meetings.withColumn("second", F.col("tile") > F.col("low_tile")).drop("tile", "lead")
-    keys = ["label", "low_tile", "high_tile"]
-    pairs = meetings.repartition(shuffle_width(distinct.sparkSession), *keys).groupBy(keys)
-    return pairs.applyInArrow(lambda rows: comparer.compare(rows), "id long, links long, root long")
 
+def _block_pairs(placed: DataFrame, reach: float, keep: Keep) -> DataFrame:
+    """For each block of a label, the pairs ``(low, high)`` within reach that it takes part in.
 
-def _tile_pairs(placed: DataFrame, reach: float, keep: Keep) -> DataFrame:
-    """For each tile of a label, the pairs ``(low_tile, high_tile)`` that it takes part in."""
-    extents = keep(placed.groupBy("label", "tile").agg(F.min("lead"), F.max("lead")))
-    low = extents.toDF("label", "low_tile", "low_start", "low_end")
-    high = extents.toDF("label", "high_tile", "high_start", "high_end")
-    pairs = join_lookup(low, high, ["label"], ["low_tile"], "inner", slice_rows=100)
-    within_reach = F.col("high_start") - F.col("low_end") <= reach
-    pairs = pairs.where((F.col("low_tile") <= F.col("high_tile")) & within_reach)
-    both = F.explode(F.array_distinct(F.array("low_tile", "high_tile")))
-    return pairs.select("label", "low_tile", "high_tile", both.alias("tile"))
+    A sweep along the axis, over two rows per block, finds the last block that each one reaches.
+    """
+    extents = placed.groupBy("label", "block").agg(F.min("lead"), F.max("lead") + reach)
+    extents = keep(extents.toDF("label", "block", "start", "stop"))
+    events = extents.unpivot(["label", "block"], ["start", "stop"], "event", "lead")
+    sweep = Window.partitionBy("label").orderBy("lead")
+    stops = events.withColumn("last", F.max("block").over(sweep)).where(F.col("event") == "stop")
+    high = F.explode(F.sequence("block", "last")).alias("high")
+    pairs = stops.select("label", F.col("block").alias("low"), high)
+    return pairs.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+
+
+def _compared(copies: DataFrame, comparer: TileComparer) -> DataFrame:
+    """``(id, links, root)`` from every pair of blocks."""
+    keys = ["label", "low", "high"]
+    pairs = copies.repartition(shuffle_width(copies.sparkSession), *keys).groupBy(keys)
+    return pairs.applyInArrow(lambda rows: comparer.compare(rows), "id long, links long, root long")

@@ -7,6 +7,7 @@ Fast Retrieval of Large Entries in a Matrix Product", 2015).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -19,7 +20,6 @@ from tablecast.llm.vectors import as_matrix, unit_rows
 _ROUNDING = 2 * float(np.finfo(np.float32).eps)
 
 _FIRST_DIMENSIONS = 16
-_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class TileComparer:
 
     axes: np.ndarray
     threshold: float
+    tile_rows: int
 
     @property
     def reach(self) -> float:
@@ -46,16 +47,18 @@ class TileComparer:
         """
         rows = rows.sort_by("id")
         ids, copies, second = (rows[name].to_numpy() for name in ("id", "copies", "second"))
-        vectors = scaled(rows["vector"], len(self.axes))
-        rotated = (unit_rows(vectors) @ self.axes).astype(np.float32)
+        vectors = as_matrix(rows["vector"], len(self.axes))
+        rotated = np.empty(vectors.shape, np.float32)
+        for start in range(0, len(ids), self.tile_rows):
+            part = slice(start, start + self.tile_rows)
+            rotated[part] = unit_rows(_in_range(vectors[part])) @ self.axes
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
-        firsts, seconds = np.flatnonzero(~second), np.flatnonzero(second)
-        for start in range(0, len(firsts), _ROWS_AT_ONCE):
-            left = firsts[start : start + _ROWS_AT_ONCE]
-            right = seconds if len(seconds) else firsts[start:]
-            wanted = second[right] | (left[:, None] < right)
+        for left, right in self.tile_pairs(rotated[:, :_FIRST_DIMENSIONS], second):
+            wanted = (left is not right) | (left[:, None] < right)
             left, right, possible = self._possible(rotated, left, right, wanted)
+            if not len(left):
+                continue
             linked = possible & (_cosines(vectors[left], vectors[right]) >= self.threshold)
             links[left] += linked @ copies[right]
             links[right] += copies[left] @ linked
@@ -63,6 +66,29 @@ class TileComparer:
             roots = _united(roots, left[ends[0]], right[ends[1]])
         return pa.table({"id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
+    def tile_pairs(
+        self, points: np.ndarray, second: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows of every two tiles whose boxes around ``points`` are within reach."""
+        firsts = self._tiles(points, np.flatnonzero(~second))
+        seconds = self._tiles(points, np.flatnonzero(second)) if second.any() else firsts
+        lows = np.array([points[tile].min(axis=0) for tile in seconds])
+        highs = np.array([points[tile].max(axis=0) for tile in seconds])
+        for number, tile in enumerate(firsts):
+            gaps = np.maximum(lows - points[tile].max(axis=0), points[tile].min(axis=0) - highs)
+            near = np.linalg.norm((gaps - _ROUNDING).clip(min=0), axis=1) <= self.reach
+            if seconds is firsts:
+                near[:number] = False
+            yield from ((tile, seconds[other]) for other in np.flatnonzero(near))
+
+    def _tiles(self, points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
+        """Halve ``rows`` along the axis on which they vary most, until each part fits a tile."""
+        if len(rows) <= self.tile_rows:
+            return [rows]
+        along = points[rows, points[rows].var(axis=0).argmax()]
+        halves = np.array_split(rows[along.argsort()], 2)
+        return [tile for half in halves for tile in self._tiles(points, half)]
+
     def _possible(
         self, rotated: np.ndarray, left: np.ndarray, right: np.ndarray, possible: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,11 +110,16 @@ class TileComparer:
 
 def scaled(vectors: pa.Array, width: int) -> np.ndarray:
     """The vectors as doubles, each scaled by a power of two so that its squares cannot overflow."""
-    matrix = as_matrix(vectors, width).astype(float)
+    return _in_range(as_matrix(vectors, width))
+
+
+def _in_range(vectors: np.ndarray) -> np.ndarray:
+    matrix = vectors.astype(float)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left, right = _in_range(left), _in_range(right)
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
 

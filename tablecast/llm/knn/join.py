@@ -9,21 +9,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import FloatType, IntegralType
 
 from tablecast.functions.literals import constant
 from tablecast.llm import arrays
 from tablecast.llm.batches import sliced_udf
 from tablecast.llm.knn import voronoi
+from tablecast.llm.knn.search import BlockSearch
 from tablecast.llm.sampling import draw
-from tablecast.llm.vectors import as_matrix, is_finite
+from tablecast.llm.vectors import is_finite
 from tablecast.session import shuffle_width
 from tablecast.sources.scratch import scratch_tables, written
 
 _SAMPLE_PER_PIVOT = 16
 
-# A tile's scores are worked out for this many queries at a time.
-_QUERIES_AT_ONCE = 256
+# The bytes of a row beside its components, and those of one neighbour in a query's list.
+_ROW_BYTES = 32
+_NEIGHBOR_BYTES = 24
+
+_INTEGER_BYTES = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
+_COMPONENT_BYTES = _INTEGER_BYTES | {"float": 4, "double": 8}
+
+# Each query is measured against the whole sample, so few are placed at a time.
+_QUERY_SLICE = 2**16
 
 
 def top_k_join(
@@ -35,6 +43,7 @@ def top_k_join(
     skip_own_id: bool = False,
     max_pivots: int = 512,
     tile_rows: int = 4_096,
+    block_bytes: int = 2**25,
 ) -> DataFrame:
     """For each query, the ``k`` rows of ``data`` with the highest inner product, exactly.
 
@@ -43,58 +52,90 @@ def top_k_join(
     keeps a query from finding itself. Integer vectors give exact integer scores, which stop at the
     ends of the 64-bit range; others give doubles.
 
-    Pivots are fitted on a sample of 16 rows each; they affect only the cost. Each task solves tiles
-    of about ``tile_rows`` queries by ``tile_rows`` data rows, however full a cell is.
+    Pivots are fitted on a sample of 16 rows each. Vectors travel in the narrowest type that holds
+    them exactly, in blocks of about ``block_bytes`` however full a cell is, and a task scores
+    ``tile_rows`` of them at a time. All of this affects only the cost.
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Missing
     trailing components are zeros. A repeated row counts once, other columns are ignored, and an
     empty table on either side gives an empty result.
     """
-    if min(k, max_pivots, tile_rows) < 1:
-        raise ValueError("k, max_pivots and tile_rows must be at least 1")
+    if min(k, max_pivots, tile_rows, block_bytes) < 1:
+        raise ValueError("k, max_pivots, tile_rows and block_bytes must be at least 1")
     sides = [_usable(rows, id_col, vector_col) for rows in (queries, data)]
-    integral = all(isinstance(s.schema["vector"].dataType.elementType, IntegralType) for s in sides)
-    score_type = "bigint" if integral else "double"
+    component = _narrowest_type(sides)
+    score_type = "bigint" if component in _INTEGER_BYTES else "double"
     schema = f"query_id bigint, neighbor_id bigint, score {score_type}"
-    spark = data.sparkSession
+    spark, wanted = data.sparkSession, k + skip_own_id
 
     with scratch_tables(spark) as keep:
-        typed = F.col("vector").cast(f"array<{score_type}>")
-        queries, data = (keep(rows.withColumn("vector", typed)) for rows in sides)
+        typed = F.col("vector").cast(f"array<{component}>")
+        queries, data = (keep(s.withColumn("vector", typed).dropDuplicates(["id"])) for s in sides)
         if queries.isEmpty() or data.isEmpty():
             return _best(spark.createDataFrame([], schema), k)
 
-        sphere, pivots = _fit_pivots(queries, data, max_pivots)
+        sphere, sample, pivots = _fit_pivots(queries, data, max_pivots)
         queries = keep(_with_cells(queries, sphere.queries, pivots))
         data = keep(_with_cells(data, sphere.data, pivots))
-        counts, bounds = _summarise(queries, data, pivots, k + skip_own_id)
-        groups = voronoi.group_cells(pivots, counts, tile_rows)
-        tiles = _tiles(queries, data, groups, counts, bounds, tile_rows)
+        reaching = queries.withColumn("reach", _reach(sphere, sample, wanted))
+        counts, bounds = _summarise(reaching, data, pivots, wanted)
 
-        def solve(tile_queries: pa.Table, tile_data: pa.Table) -> pa.Table:
-            return _solve_tile(tile_queries, tile_data, bounds, sphere.width, k, skip_own_id)
+        row_bytes = _ROW_BYTES + sphere.width * _COMPONENT_BYTES[component]
+        query_rows = math.ceil(block_bytes / (row_bytes + wanted * _NEIGHBOR_BYTES))
+        data_rows = math.ceil(block_bytes / row_bytes)
+        groups = voronoi.group_cells(pivots, counts, query_rows)
+        needed = needed_by_groups(data, groups, bounds)
+        blocks = _blocks(queries, needed, groups, counts, query_rows, data_rows)
 
+        search = BlockSearch(sphere, pivots, wanted, tile_rows)
         keys = ["group", "query_block", "data_block"]
-        left, right = (t.repartition(shuffle_width(spark), *keys).groupBy(keys) for t in tiles)
-        return written(_best(left.cogroup(right).applyInArrow(solve, schema), k))
+        left, right = (b.repartition(shuffle_width(spark), *keys).groupBy(keys) for b in blocks)
+        found = left.cogroup(right).applyInArrow(lambda a, b: search.solve(a, b), schema)
+        if skip_own_id:
+            found = found.where(F.col("query_id") != F.col("neighbor_id"))
+        return written(_best(found, k))
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     named = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
-    return named.where(F.col("id").isNotNull() & is_finite(F.col("vector"))).dropDuplicates(["id"])
+    return named.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
+
+
+def _narrowest_type(sides: list[DataFrame]) -> str:
+    """The smallest type that holds every component of both sides exactly."""
+    types = [side.schema["vector"].dataType.elementType for side in sides]
+    if not all(isinstance(each, IntegralType) for each in types):
+        return "float" if all(isinstance(each, FloatType) for each in types) else "double"
+    ends = [side.select(F.array_min("vector"), F.array_max("vector")) for side in sides]
+    low, high = ends[0].union(ends[1]).toDF("low", "high").agg(F.min("low"), F.max("high")).first()
+    largest = max(~(low or 0), high or 0)
+    return next(name for name, size in _INTEGER_BYTES.items() if largest < 2 ** (8 * size - 1))
 
 
 def _fit_pivots(
     queries: DataFrame, data: DataFrame, max_pivots: int
-) -> tuple[voronoi.Sphere, np.ndarray]:
+) -> tuple[voronoi.Sphere, np.ndarray, np.ndarray]:
+    """The sphere, a bounded sample of the data's points on it, and pivots among those."""
     squares = F.aggregate("vector", F.lit(0.0), lambda total, part: total + F.pow(part, 2))
     widest = F.max(F.size("vector"))
     count, width, radius = data.agg(F.count("*"), widest, F.sqrt(F.max(squares))).first()
     sphere = voronoi.Sphere(max(width, queries.agg(widest).first()[0]), radius)
 
     wanted = min(max_pivots, math.isqrt(count))
-    sample = draw(data, "id", wanted * _SAMPLE_PER_PIVOT).toArrow()
-    return sphere, voronoi.choose_pivots(sphere.data(sample["vector"]), wanted)
+    sample = sphere.data(draw(data, "id", wanted * _SAMPLE_PER_PIVOT).toArrow()["vector"])
+    return sphere, sample, voronoi.choose_pivots(sample, wanted)
+
+
+def _reach(sphere: voronoi.Sphere, sample: np.ndarray, k: int) -> Column:
+    """A distance within which a query has ``k`` rows: that of its k-th nearest in the sample."""
+    if len(sample) < k:
+        return F.lit(math.inf)
+
+    def kth_distances(vectors: pa.Array) -> pa.Array:
+        found = voronoi.distances(sphere.queries(vectors), sample)
+        return pa.array(np.partition(found, k - 1, axis=1)[:, k - 1])
+
+    return sliced_udf(kth_distances, "double", _QUERY_SLICE)("vector")
 
 
 def _with_cells(rows: DataFrame, to_points, pivots: np.ndarray) -> DataFrame:
@@ -114,38 +155,48 @@ def _summarise(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each cell's number of queries, and the bounds, from at most ``k + 1`` rows per cell."""
     counts, radii = np.zeros(len(pivots), np.int64), np.full(len(pivots), np.nan)
-    for cell, count, radius in queries.groupBy("cell").agg(F.count("*"), F.max("depth")).collect():
-        counts[cell], radii[cell] = count, radius
+    extents, extent = radii.copy(), F.max(F.col("depth") + F.col("reach"))
+    for cell, *row in queries.groupBy("cell").agg(F.count("*"), F.max("depth"), extent).collect():
+        counts[cell], radii[cell], extents[cell] = row
     place = F.row_number().over(Window.partitionBy("cell").orderBy("depth"))
     innermost = data.select("cell", "depth", place.alias("place")).where(F.col("place") <= k)
     innermost = [column.to_numpy() for column in innermost.drop("place").toArrow()]
-    return counts, voronoi.needed_beyond(pivots, radii, innermost, k)
+    bounds = voronoi.needed_beyond(pivots, radii, innermost, k)
+    return counts, np.fmax(bounds, voronoi.outside_balls(pivots, extents))
 
 
-def _tiles(
+def needed_by_groups(data: DataFrame, groups: np.ndarray, bounds: np.ndarray) -> DataFrame:
+    """Each row of ``data``, once for every ``group`` of cells whose queries may need it."""
+    numbers = range(groups.max() + 1)
+    group_bounds = np.array([bounds[groups == group].min(axis=0) for group in numbers])
+    needing = sliced_udf(partial(_needing_groups, group_bounds), "array<int>")("cell", "depth")
+    return data.withColumn("group", needing).withColumn("group", F.explode("group"))
+
+
+def _blocks(
     queries: DataFrame,
     data: DataFrame,
     groups: np.ndarray,
     counts: np.ndarray,
-    bounds: np.ndarray,
-    tile_rows: int,
+    query_rows: int,
+    data_rows: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides with their tiles. Data goes only to the groups that may need it."""
-    numbers = range(groups.max() + 1)
-    group_bounds = np.array([bounds[groups == group].min(axis=0) for group in numbers])
-    needing = sliced_udf(partial(_needing_groups, group_bounds), "array<int>")("cell", "depth")
-    data = data.withColumn("groups", needing).withColumn("group", F.explode("groups"))
-    queries = queries.withColumn("group", constant(groups.tolist(), "array<int>")[F.col("cell")])
+    """Both sides, with the pairs of blocks that they take part in within their group."""
 
-    def blocks(sizes) -> Column:
-        by_group = [max(1, math.ceil(size / tile_rows)) for size in sizes]
-        return constant(by_group, "array<int>")[F.col("group")]
+    def looked_up(values: np.ndarray, position: str) -> Column:
+        return constant(np.ceil(values).astype(int).tolist(), "array<int>")[F.col(position)]
 
+    by_queries = np.ceil(np.bincount(groups, counts) / query_rows)
     data_sizes = dict(data.groupBy("group").count().collect())
-    query_blocks = blocks(np.bincount(groups, counts))
-    data_blocks = blocks(data_sizes.get(group, 0) for group in numbers)
+    by_data = np.array([data_sizes.get(group, 0) for group in range(len(by_queries))]) / data_rows
+    # Data that would fit into fewer blocks is still cut finely enough to occupy every core.
+    at_least = 2 * data.sparkSession.sparkContext.defaultParallelism / by_queries.sum()
+    query_blocks = looked_up(by_queries, "group")
+    data_blocks = looked_up(by_data.clip(min=at_least), "group")
+
+    queries = queries.withColumn("group", looked_up(groups, "cell"))
     queries = queries.withColumn("query_block", _own(query_blocks))
-    data = data.drop("groups").withColumn("data_block", _own(data_blocks))
+    data = data.withColumn("data_block", _own(data_blocks))
     return (
         queries.withColumn("data_block", _every(data_blocks)),
         data.withColumn("query_block", _every(query_blocks)),
@@ -166,49 +217,6 @@ def _every(blocks: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), blocks - 1))
 
 
-def _solve_tile(
-    queries: pa.Table, data: pa.Table, bounds: np.ndarray, width: int, k: int, skip_own_id: bool
-) -> pa.Table:
-    """The best ``k`` of a tile's data for each query, skipping what its cell cannot need."""
-    queries, data = queries.sort_by("cell"), data.sort_by("id")
-    asking, vectors = as_matrix(queries["vector"], width), as_matrix(data["vector"], width)
-    query_ids, query_cells = queries["id"].to_numpy(), queries["cell"].to_numpy()
-    ids, cells, depths = (data[name].to_numpy() for name in ("id", "cell", "depth"))
-
-    found = [(query_ids[:0], ids[:0], np.zeros(0, vectors.dtype))]
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        part = slice(start, start + _QUERIES_AT_ONCE)
-        least = bounds[np.unique(query_cells[part])].min(axis=0)
-        needed = np.flatnonzero(depths >= least[cells])
-        scores = _inner_products(asking[part], vectors[needed])
-        rows, columns = np.nonzero(_highest(scores, k + skip_own_id))
-        found.append((query_ids[part][rows], ids[needed[columns]], scores[rows, columns]))
-    query_id, neighbor_id, score = map(np.concatenate, zip(*found))
-    result = pa.table({"query_id": query_id, "neighbor_id": neighbor_id, "score": score})
-    return result.filter(query_id != neighbor_id) if skip_own_id else result
-
-
-def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``left @ right.T``. Integers go through doubles only where those hold them exactly."""
-    if left.dtype.kind == "f":
-        return left @ right.T
-    doubles = left.astype(float), right.astype(float)
-    if math.prod(np.abs(side).max(initial=0) for side in doubles) * left.shape[1] < 2**53:
-        return (doubles[0] @ doubles[1].T).astype(np.int64)
-    exact = left.astype(object) @ right.astype(object).T
-    return exact.clip(-(2**63), 2**63 - 1).astype(np.int64)
-
-
-def _highest(scores: np.ndarray, k: int) -> np.ndarray:
-    """Mark the ``k`` highest scores of each row; of equal ones, the leftmost."""
-    if scores.shape[1] <= k:
-        return np.ones(scores.shape, bool)
-    bar = np.partition(scores, -k, axis=1)[:, [-k]]
-    above, level = scores > bar, scores == bar
-    places_left = k - above.sum(axis=1, keepdims=True)
-    return above | level & (level.cumsum(axis=1, dtype=np.int32) <= places_left)
-
-
 def _best(candidates: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbor_id")
     ranked = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

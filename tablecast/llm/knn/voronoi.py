@@ -38,6 +38,16 @@ class Sphere:
         """The points of query vectors. A zero vector is the centre, equally far from all data."""
         return unit_rows(as_matrix(vectors, self.width + 1).astype(float))
 
+    def highest_scores(
+        self, queries: np.ndarray, pivots: np.ndarray, radii: np.ndarray
+    ) -> np.ndarray:
+        """For each query vector, a score that no point within ``radii`` of each pivot exceeds."""
+        doubles = queries.astype(float)
+        lengths = np.hypot.reduce(doubles, axis=1, keepdims=True, initial=0)
+        ceilings = (doubles @ pivots[:, :-1].T + lengths * (radii + _SLACK)) * (self.radius or 1)
+        # Integer scores stop at the end of their range.
+        return ceilings.clip(min=-(2.0**63))
+
 
 def distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The Euclidean distance from each of ``points`` to each of ``others``."""
@@ -74,6 +84,11 @@ def needed_beyond(
     return bounds
 
 
+def outside_balls(pivots: np.ndarray, extents: np.ndarray) -> np.ndarray:
+    """Such bounds, if each cell's queries find their neighbours within ``extents`` of its pivot."""
+    return distances(pivots, pivots) - extents[:, None] - _SLACK
+
+
 def group_cells(pivots: np.ndarray, query_counts: np.ndarray, group_queries: int) -> np.ndarray:
     """A group for each cell: neighbours with up to ``group_queries`` queries, or one larger cell.
 

@@ -5,10 +5,12 @@ import math
 import numpy as np
 import pytest
 
-from tablecast.llm.cosine_dedup import near_duplicate_vectors
-from tablecast.llm.knn import top_k_join, voronoi
+from tablecast.llm.cosine_dedup import dedup, near_duplicate_vectors
+from tablecast.llm.cosine_dedup.tiles import TileComparer
+from tablecast.llm.knn import join, top_k_join, voronoi
+from tablecast.llm.vectors import unit_rows
 from tests.helpers import frame
-from tests.llm.corpus import brute_force_groups
+from tests.llm.corpus import brute_force_groups, count_rows
 
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf, 0.0], [1.0, -math.inf]]
 
@@ -29,16 +31,38 @@ def brute_force_top(queries, data, k, skip_own_id):
 
 
 @pytest.mark.parametrize("scale", [2, 200], ids=["many ties", "tight clusters"])
-def test_top_k_equals_brute_force(spark, scale):
+@pytest.mark.parametrize("block_bytes", [2_000, 2**25])
+def test_top_k_equals_brute_force(spark, scale, block_bytes):
     vectors = np.floor(scale * clustered(6, 900, 6, 12, 0.05)).astype(int).tolist()
     data = dict(enumerate([[0] * 6, *vectors, *[vectors[0]] * 300, [], [5]]))
     queries = {key: vector for key, vector in data.items() if key % 5 == 0}
     columns = "vec_id long, embedding array<long>"
     rows = [frame(spark, columns, *side.items()) for side in (queries, data)]
-    found = top_k_join(*rows, k=7, skip_own_id=True, tile_rows=40)
+    found = top_k_join(*rows, k=7, skip_own_id=True, tile_rows=40, block_bytes=block_bytes)
     assert sorted(map(tuple, found.collect())) == brute_force_top(queries, data, 7, True)
 
 
+def test_clustered_data_goes_only_to_the_groups_near_it(spark, monkeypatch):
+    shipped = count_rows(monkeypatch, join, "needed_by_groups")
+    vectors = np.floor(100 * unit_rows(clustered(8, 2_000, 16, 5, 0.03))).astype(int)
+    data = dict(enumerate(vectors.tolist()))
+    queries = {key: vector for key, vector in data.items() if key % 20 == 0}
+    columns = "vec_id long, embedding array<long>"
+    rows = [frame(spark, columns, *side.items()) for side in (queries, data)]
+    # A block holds ten queries, so without bounds each row would go to about ten groups.
+    found = top_k_join(*rows, k=3, block_bytes=1_200)
+    assert sorted(map(tuple, found.collect())) == brute_force_top(queries, data, 3, False)
+    assert sum(shipped) < 4 * len(data)
+
+
+@pytest.mark.parametrize("end", [-128, 128, -32_769])
+def test_components_at_the_ends_of_narrow_types(spark, end):
+    data = {1: [end, 127], 2: [end, end], 3: [127, -1], 4: []}
+    rows = frame(spark, "vec_id long, embedding array<long>", *data.items())
+    found = top_k_join(rows, rows, k=2)
+    assert sorted(map(tuple, found.collect())) == brute_force_top(data, data, 2, False)
+
+
 def test_distant_cells_are_not_needed():
     pivots = np.eye(3)
     innermost = np.repeat([0, 1, 2], 2), np.full(6, 0.1)
@@ -63,7 +87,8 @@ def test_integer_scores_are_exact_beyond_doubles(spark):
     assert sorted(map(tuple, found.collect())) == brute_force_top(data, data, 1, True)
 
 
-def test_near_duplicate_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block_bytes", [15_000, 2**24])
+def test_near_duplicate_vectors_equal_brute_force(spark, block_bytes):
     draw = np.random.default_rng(7)
     around_threshold = clustered(7, 400, 70, 8, 0.15) * draw.uniform(0.01, 100, (400, 1))
     arc = [[math.cos(step / 6), math.sin(step / 6)] + [0] * 68 for step in draw.permutation(30)]
@@ -75,12 +100,27 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
 
     rows = [(key, vector.tolist(), label) for key, (label, vector) in items.items()]
     table = frame(spark, "vec_id long, embedding array<float>, label int", *rows)
-    found = near_duplicate_vectors(table, label_col="label", tile_rows=37).collect()
+    sizes = {"tile_rows": 37, "block_bytes": block_bytes}
+    found = near_duplicate_vectors(table, label_col="label", **sizes).collect()
     groups = brute_force_groups(items, linked)
     expected = [(key, links, group, key == group) for key, (links, group) in groups.items()]
     assert sorted(map(tuple, found)) == expected
 
 
+def test_vectors_are_shipped_by_block_and_not_by_tile(spark, monkeypatch):
+    shipped = count_rows(monkeypatch, dedup, "meetings")
+    vectors = np.random.default_rng(9).normal(size=(1_000, 64)).tolist()
+    rows = frame(spark, "vec_id long, embedding array<double>", *enumerate(vectors))
+    assert near_duplicate_vectors(rows, tile_rows=50).where("kept").count() == len(vectors)
+    assert shipped == [len(vectors)]
+
+
+def test_tiles_that_differ_only_on_later_axes_never_meet():
+    points = np.repeat(np.array([[0, 1, 0], [0, -1, 0]], np.float32), 10, axis=0)
+    pairs = TileComparer(np.eye(3), 0.98, 10).tile_pairs(points, np.zeros(len(points), bool))
+    assert [left is right for left, right in pairs] == [True, True]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [(n, vector, "a") for n, vector in enumerate([*UNUSABLE, [0.0, -0.0], []] * 2, 10)]
     alone += [(5, [1.0, 1.0], None), (6, [1.0, 1.0], None), (7, [1.0, 1.0], "b")]
