@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from tablecast.llm import arrays
 from tablecast.llm.batches import map_slices, whole_text
 from tablecast.llm.tokens import TOKEN_SLICE_SIZE, Tokens, folded, is_word_character
+from tablecast.sources.scratch import scratch_tables
 
 ORDER = 5
 BREAK = ord(" ")
 
+# Every task that restores text holds the model, so it tells only so many n-grams apart.
+MAX_GRAMS = 2**20
+
 _SYMBOL_BITS = 12
 
 # Code points from here on share the upper half of the symbols.
@@ -57,14 +61,23 @@ class CharacterModel:
     counts: tuple[tuple[_Counts, _Counts], ...]
 
     @classmethod
-    def fit(cls, docs: DataFrame, text_col: str = "text") -> CharacterModel:
-        """Learn all n-grams of the plainly spelt words in ``docs``, which should be a sample.
+    def fit(
+        cls, docs: DataFrame, text_col: str = "text", max_grams: int = MAX_GRAMS
+    ) -> CharacterModel:
+        """Count all n-grams of the plainly spelt words in all ``docs``.
 
-        Without any words, all characters are equally likely.
+        If over ``max_grams`` differ, the rarest back off to shorter histories, so every use still
+        counts. Without any words, all characters are equally likely.
         """
         texts = docs.select(whole_text(text_col).alias("text"))
         counts = map_slices(texts, _gram_counts, "gram bigint, count double", TOKEN_SLICE_SIZE)
-        return cls.of(*map(np.asarray, counts.groupBy("gram").agg(F.sum("count")).toArrow()))
+        with scratch_tables(docs.sparkSession) as keep:
+            for length in range(ORDER, 0, -1):
+                counts = keep(counts.groupBy("gram").agg(F.sum("count").alias("count")))
+                if length == 1 or counts.count() <= max_grams:
+                    break
+                counts = _backed_off(counts, length - 1, spared=max_grams // 2)
+            return cls.of(*map(np.asarray, counts.toArrow()))
 
     @classmethod
     def of(cls, grams: np.ndarray, uses: np.ndarray) -> CharacterModel:
@@ -107,6 +120,16 @@ def _latest(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & (2 ** (_SYMBOL_BITS * length) - 1)
 
 
+def _backed_off(counts: DataFrame, length: int, spared: int) -> DataFrame:
+    """Shorten the n-grams to their latest ``length`` characters, except the commonest."""
+    uses, gram = F.col("count"), F.col("gram")
+    sizes = counts.groupBy(uses).agg(F.count("*")).collect()
+    levels, grams = np.array(sorted(sizes, reverse=True)).T
+    is_rare = uses <= float(levels[np.cumsum(grams) > spared][0])
+    ending = gram.bitwiseAND(2 ** (_SYMBOL_BITS * length) - 1)
+    return counts.withColumn("gram", F.when(is_rare, ending).otherwise(gram))
+
+
 def _gram_counts(texts: pa.Array) -> dict:
     """Count the n-grams of tokens that are only letters, none of them three times in a row."""
     tokens = Tokens.of(texts).once_per_text()

@@ -6,24 +6,30 @@ over to other endings, to compounds, and to text and scripts that are written wi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tablecast.functions.literals import constant
 from tablecast.llm import arrays
-from tablecast.llm.batches import map_slices
+from tablecast.llm.batches import map_slices, sliced_udf
+from tablecast.llm.sparse_join import sparse_join
 from tablecast.llm.tokens import TOKEN_SLICE_SIZE, Tokens
+from tablecast.sources.scratch import scratch_tables
 
 # Evidence is summed over passages of this length, so a long text neither dilutes nor inflates it.
 PASSAGE_CHARS = 1_200
 
+# Up to this many rows of evidence are weighed in memory, which spares a Spark pass for each cue.
+MAX_LOCAL_ROWS = 2_000_000
+
 _GRAM_LENGTHS = range(4, 9)
 _COUNTS = "documents double, toxic double, clean double"
 
@@ -49,25 +55,36 @@ class Cues:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, docs: DataFrame, toxic: int, clean: int) -> Cues:
-        """Choose among all n-grams of ``docs``, a sample of ``toxic`` and ``clean`` documents.
+    def fit(
+        cls, docs: DataFrame, toxic: int, clean: int, max_local_rows: int = MAX_LOCAL_ROWS
+    ) -> Cues:
+        """Choose among all n-grams of ``docs``, which has ``toxic`` and ``clean`` documents.
 
-        Its columns are the deobfuscated ``text`` and the boolean ``toxic``.
+        Its columns are the deobfuscated ``text`` and the boolean ``toxic``. The cues are the same
+        whatever ``max_local_rows`` is.
         """
         if not toxic or not clean:
             return cls({})
-        counts = docs.select("text", "toxic")
-        for count in (_word_counts, _gram_counts):
-            counts = map_slices(counts, count, f"key string, {_COUNTS}", TOKEN_SLICE_SIZE)
-            counts = counts.groupBy("key").sum().toDF(*counts.columns)
-        lifted = F.col("toxic") * clean > F.col("clean") * toxic * _LEAST_LIFT
-        found = counts.where(lifted & (F.col("documents") >= _LEAST_DOCUMENTS))
-        candidates = dict(sorted(found.select("key", "clean").collect(), key=_safest_first))
-
-        holders = partial(_holders, numbers={gram: place for place, gram in enumerate(candidates)})
-        schema = "words array<struct<uses: double, grams: array<int>>>"
-        words = map_slices(docs.where("toxic").select("text"), holders, schema).toArrow()["words"]
-        return cls(_chosen(candidates, words.combine_chunks(), clean))
+        with scratch_tables(docs.sparkSession) as keep:
+            words = keep(_summed(docs.select("text", "toxic"), _word_counts))
+            grams = _summed(words, _gram_counts).withColumnRenamed("key", "gram")
+            lifted = F.col("toxic") * clean > F.col("clean") * toxic * _LEAST_LIFT
+            candidates = keep(grams.where(lifted & (F.col("documents") >= _LEAST_DOCUMENTS)))
+
+            # The evidence: which words hold which candidates, and which toxic documents use them.
+            spoken = words.where(F.col("documents") > 0).select("key")
+            holds = map_slices(spoken, _word_grams, "word string, gram string")
+            holds = keep(holds.join(candidates.drop("documents"), "gram"))
+            numbered = docs.where("toxic").select("text", F.monotonically_increasing_id())
+            uses = map_slices(numbered, _document_uses, "doc bigint, word string, uses double")
+            uses = keep(sparse_join(uses, holds.select("word").distinct(), "word", "semi"))
+
+            holders = uses.join(holds, "word").select("gram", "doc").distinct().groupBy("gram")
+            attested = holders.count().where(F.col("count") >= _LEAST_DOCUMENTS)
+            holds = keep(holds.join(attested, "gram", "semi"))
+            if uses.count() + holds.count() <= max_local_rows:
+                return cls(_chosen(uses.toArrow(), holds.toArrow(), toxic, clean))
+            return cls(_chosen_in_passes(uses, holds, toxic, clean))
 
     def worst_passage(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the most cue weight in any one passage, and that passage's length."""
@@ -102,24 +119,27 @@ def _grams(word: str) -> set[str]:
     return {closed[at : at + n] for n in _GRAM_LENGTHS for at in range(len(closed) - n + 1)}
 
 
-def _safest_first(candidate: tuple[str, float]) -> tuple:
+def _safest_first(gram: str) -> tuple:
     """Of n-grams that gain alike: one that needs no space, and is least often an accident."""
-    gram, _ = candidate
     return gram.count(" "), -len(gram), gram
 
 
 def _uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words, then ``(text, word, uses)``. A repeated phrase is one use."""
     tokens = Tokens.of(texts)
-    phrases = {
-        "text": arrays.owners(tokens.offsets),
-        "word": tokens.indices,
-        "before": np.roll(tokens.indices, 1),
-    }
-    phrases["before"][tokens.offsets[:-1]] = -1
-    text, word, _ = pd.DataFrame(phrases).drop_duplicates().to_numpy().T
-    pairs, counts = np.unique(text << 32 | word, return_counts=True)
-    return tokens.spellings, pairs >> 32, pairs & 0xFFFFFFFF, counts**_USE_DAMPING
+    size = len(tokens.spellings) + 1
+    before = np.roll(tokens.indices, 1) + 1
+    before[tokens.offsets[:-1]] = 0
+    phrases = np.sort((arrays.owners(tokens.offsets) * size + tokens.indices) * size + before)
+    pairs = phrases[arrays.run_starts(phrases)] // size
+    firsts = np.flatnonzero(arrays.run_starts(pairs))
+    counts = np.diff(firsts, append=len(pairs))
+    return tokens.spellings, *np.divmod(pairs[firsts], size), counts**_USE_DAMPING
+
+
+def _summed(rows: DataFrame, count: Callable[..., dict]) -> DataFrame:
+    counts = map_slices(rows, count, f"key string, {_COUNTS}", TOKEN_SLICE_SIZE)
+    return counts.groupBy("key").sum().toDF(*counts.columns)
 
 
 def _word_counts(texts: pa.Array, labels: pa.Array) -> dict:
@@ -128,9 +148,15 @@ def _word_counts(texts: pa.Array, labels: pa.Array) -> dict:
     return _sums(words, word, toxic, uses * toxic, uses * ~toxic)
 
 
-def _gram_counts(words: pa.Array, *counts: pa.Array) -> dict:
+def _all_grams(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The n-grams of all ``words``, and the word that each comes from."""
     grams = pa.array(map(_grams, words.to_pylist()), pa.list_(pa.string()))
-    coded, word = grams.flatten().dictionary_encode(), arrays.owners(arrays.list_offsets(grams))
+    return grams.flatten(), arrays.owners(arrays.list_offsets(grams))
+
+
+def _gram_counts(words: pa.Array, *counts: pa.Array) -> dict:
+    grams, word = _all_grams(words)
+    coded = grams.dictionary_encode()
     return _sums(coded.dictionary, coded.indices.to_numpy(), *(c.to_numpy()[word] for c in counts))
 
 
@@ -139,39 +165,80 @@ def _sums(keys: pa.Array, index: np.ndarray, *counts: np.ndarray) -> dict:
     return dict(zip(("key", "documents", "toxic", "clean"), (keys, *sums)))
 
 
-def _holders(texts: pa.Array, numbers: dict[str, int]) -> dict:
-    """Per text, its words that hold a candidate: their ``uses``, and those candidates' numbers."""
-    words, text, word, uses = _uses(texts)
-    held = [[numbers[gram] for gram in _grams(w) if gram in numbers] for w in words.to_pylist()]
-    holds = np.array(list(map(bool, held)), bool)[word]
-    grams = pa.array(held, pa.list_(pa.int32())).take(word[holds])
-    offsets = text[holds].searchsorted(np.arange(len(texts) + 1))
-    return {"words": arrays.as_lists(arrays.as_structs(uses=uses[holds], grams=grams), offsets)}
+def _word_grams(words: pa.Array) -> dict:
+    grams, word = _all_grams(words)
+    return {"word": words.take(word), "gram": grams}
 
 
-def _chosen(candidates: dict[str, float], toxic_docs: pa.Array, clean: int) -> dict[str, float]:
-    """Take the n-gram with the highest gain, again and again; its words count for no later one."""
-    grams, clean_uses = list(candidates), np.fromiter(candidates.values(), float)
-    words, doc = toxic_docs.flatten(), arrays.owners(arrays.list_offsets(toxic_docs))
-    word = arrays.owners(arrays.list_offsets(words.field("grams")))
-    gram, uses = words.field("grams").flatten().to_numpy(), np.array(words.field("uses"))
+def _document_uses(texts: pa.Array, numbers: pa.Array) -> dict:
+    words, text, word, uses = _uses(texts)
+    return {"doc": numbers.take(text), "word": words.take(word), "uses": uses}
 
-    def per_gram(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(gram, weights[word], len(grams))
 
-    precision = per_gram(uses) / (per_gram(uses) + clean_uses + 1)
-    holders = np.bincount(np.unique(doc[word] << 32 | gram) & 0xFFFFFFFF, minlength=len(grams))
-    cues, unexplained = {}, np.ones(len(toxic_docs))
+def _chosen(uses: pa.Table, holds: pa.Table, toxic: int, clean: int) -> dict[str, float]:
+    """Take the n-gram with the highest gain, again and again; its words count for no later one."""
+    grams = pa.array(sorted(holds["gram"].unique().to_pylist(), key=_safest_first), pa.string())
+    words, docs = uses["word"].unique(), uses["doc"].unique()
+    doc, word = _places(uses["doc"], docs), _places(uses["word"], words)
+    holder, gram = _places(holds["word"], words), _places(holds["gram"], grams)
+    totals = holds.take(_places(grams, holds["gram"].combine_chunks()))
+    all_toxic_uses, clean_uses = totals["toxic"].to_numpy(), totals["clean"].to_numpy()
+
+    cues, left, unexplained = {}, np.array(uses["uses"]), np.ones(toxic)
     while True:
-        toxic_uses, toxic = per_gram(uses * unexplained[doc]), max(unexplained.sum(), 1)
-        gains = _gain(toxic_uses, clean_uses, toxic, clean).round(4) * (holders >= _LEAST_DOCUMENTS)
+        per_word = np.bincount(word, left * unexplained[doc], len(words))
+        toxic_uses = np.bincount(gram, per_word[holder], len(grams))
+        gains = _gain(toxic_uses, clean_uses, max(unexplained.sum(), 1), clean).round(4)
         if gains.max(initial=0) < _LEAST_GAIN:
             return cues
         best = gains.argmax()
-        cues[grams[best]] = round(float(precision[best]), 4)
-        explained = word[gram == best]
-        unexplained *= _EXPLAINED ** np.bincount(doc[explained], uses[explained], len(unexplained))
-        uses[explained] = 0
+        cues[grams[best].as_py()] = _precision(all_toxic_uses[best], clean_uses[best])
+        explained = np.isin(word, holder[gram == best])
+        unexplained *= _EXPLAINED ** np.bincount(doc[explained], left[explained], toxic)
+        left = np.where(explained, 0, left)
+
+
+def _chosen_in_passes(
+    uses: DataFrame, holds: DataFrame, toxic: int, clean: int
+) -> dict[str, float]:
+    """As :func:`_chosen`, for evidence of any size."""
+    cues = {}
+    while best := _next_cue(uses, holds, list(cues), toxic, clean):
+        cues[best.gram] = _precision(best.toxic, best.clean)
+    return cues
+
+
+def _next_cue(
+    uses: DataFrame, holds: DataFrame, cues: list[str], toxic: int, clean: int
+) -> Row | None:
+    closed, gram = F.concat(F.lit(" "), "word", F.lit(" ")), F.col("gram")
+    is_explained = F.exists(constant(cues, "array<string>"), lambda cue: closed.contains(cue))
+    share = F.pow(_EXPLAINED, F.sum("uses")).alias("share")
+    shares = uses.where(is_explained).groupBy("doc").agg(share)
+    unexplained = max(toxic - (shares.agg(F.sum(1 - F.col("share"))).first()[0] or 0), 1)
+
+    def gains(toxic_uses: pa.Array, clean_uses: pa.Array) -> pa.Array:
+        found = _gain(toxic_uses.to_numpy(), clean_uses.to_numpy(), unexplained, clean)
+        return pa.array(found.round(4))
+
+    left = F.sum(F.col("uses") * F.coalesce("share", F.lit(1.0))).alias("left")
+    per_word = uses.where(~is_explained).join(shares, "doc", "left").groupBy("word").agg(left)
+    per_gram = per_word.join(holds, "word").groupBy("gram", "toxic", "clean")
+    return (
+        per_gram.agg(F.sum("left").alias("left"))
+        .withColumn("gain", sliced_udf(gains, "double")("left", "clean"))
+        .where(F.col("gain") >= _LEAST_GAIN)
+        .orderBy(F.desc("gain"), F.regexp_count(gram, F.lit(" ")), -F.length(gram), gram)
+        .first()
+    )
+
+
+def _places(values: pa.Array, among: pa.Array) -> np.ndarray:
+    return pc.index_in(values, among).to_numpy().astype(np.int64)
+
+
+def _precision(toxic_uses: float, clean_uses: float) -> float:
+    return round(float(toxic_uses / (toxic_uses + clean_uses + 1)), 4)
 
 
 def _gain(toxic_uses: np.ndarray, clean_uses: np.ndarray, toxic: float, clean: float) -> np.ndarray:

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from tablecast.llm.toxicity import ToxicityModel, deobfuscate
-from tablecast.llm.toxicity.characters import grams_at
+from tablecast.llm.toxicity.characters import CharacterModel, grams_at
+from tablecast.llm.toxicity.cues import Cues
 from tablecast.llm.toxicity.deobfuscation import readings, restore
 from tests.helpers import frame
 from tests.llm.corpus import prose
@@ -116,3 +117,32 @@ def test_a_passage_at_the_end_of_a_long_text_is_found(spark, model):
 def test_nothing_is_toxic_without_both_classes(spark, labels):
     model = ToxicityModel.fit(frame(spark, DOCS, (1, "idiot")), frame(spark, LABELS, *labels))
     assert max(applied(spark, model.score("text"), ["idiot", "1d10t", None])) < 0.5
+
+
+def test_every_label_of_a_large_table_is_learnt_from(spark):
+    # Each made-up insult is in just two documents, and is no cue if either is left out.
+    insults = [f"z{one}{two}q{one}{two}" for one, two in product("bcdf", "ghkw")]
+    toxic = [f"{' '.join(prose(n, 8))} {insult}" for n, insult in enumerate(insults * 2)]
+    texts = [*toxic, *(" ".join(prose(n, 8)) for n in range(100, 30_000))]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    model = ToxicityModel.fit(frame(spark, DOCS, *enumerate(texts)), frame(spark, LABELS, *labels))
+    assert set(insults) <= set(model.cues.weights)
+    assert min(applied(spark, model.score("text"), toxic)) > 0.5
+
+
+def test_cues_chosen_in_passes_equal_those_chosen_in_memory(spark):
+    draw = random.Random(3)
+    insults = [draw.choices(INSULTS[:3], k=3 * (n < 30)) for n in range(150)]
+    rows = [(document(n, some), bool(some)) for n, some in enumerate(insults)]
+    docs = frame(spark, "text string, toxic boolean", *rows)
+    in_memory, in_passes = Cues.fit(docs, 30, 120), Cues.fit(docs, 30, 120, max_local_rows=0)
+    assert len(in_memory.weights) >= 3
+    assert list(in_passes.weights.items()) == list(in_memory.weights.items())
+
+
+def test_a_character_model_that_backs_off_still_counts_every_character(spark):
+    docs = frame(spark, "text string", *[(document(n, INSULTS),) for n in range(20)])
+    whole, small = CharacterModel.fit(docs), CharacterModel.fit(docs, max_grams=100)
+    assert len(small.counts[-1][0].keys) <= 100 < len(whole.counts[-1][0].keys)
+    letters = np.arange(128)
+    assert small.counts[0][0][letters].tolist() == whole.counts[0][0][letters].tolist()
