@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablecast.llm.batches import ArrayFunction, ColumnFunction, partition_udf, whole_text
+from tablecast.llm.batches import ArrayFunction, ColumnFunction, Opener, partition_udf, whole_text
 from tablecast.llm.bpe.codec import Codec
 
 
@@ -45,6 +45,10 @@ class BytePairEncoding:
         """
         return self._udf(Codec.encode, "array<int>")(whole_text(text))
 
+    def encoder(self) -> Opener:
+        """:meth:`encode` for Arrow arrays, to be opened by a task that goes on with the ids."""
+        return self._opener(Codec.encode)
+
     def decode(self, ids: Column | str) -> Column:
         """The bytes that a list of ids stands for; null is an empty list.
 
@@ -69,6 +73,9 @@ class BytePairEncoding:
         return pa.table(dict(zip(("left_id", "right_id", "rank"), columns)))
 
     def _udf(self, method: Callable[[Codec, pa.Array], pa.Array], returns: str) -> ColumnFunction:
+        return partition_udf(self._opener(method), returns)
+
+    def _opener(self, method: Callable[[Codec, pa.Array], pa.Array]) -> Opener:
         merges = self.merges()
 
         @contextmanager
@@ -77,4 +84,4 @@ class BytePairEncoding:
             with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as database:
                 yield partial(method, Codec(self.ranks, merges, database))
 
-        return partition_udf(opened, returns)
+        return opened

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import nullcontext
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecast.llm import arrays
+from tablecast.llm.batches import Opener, map_partitions, whole_text
 from tablecast.sources.scratch import written
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -119,27 +121,57 @@ def pack_tokens(
     are packed like any other, and equal lengths go in the order in which they are read. Other
     columns are ignored, whatever their names, and an empty table gives no sequences.
     """
+    tokens = token_ids.cast("array<int>")
+    return _packed(docs, tokens, lambda: nullcontext(lambda ids: ids), id_col, costs, shard_tokens)
+
+
+def pack_texts(
+    docs: DataFrame,
+    encoder: Opener,
+    text_col: str = "text",
+    id_col: str = "doc_id",
+    costs: Mapping[int, float] | None = None,
+    shard_tokens: int = 2**21,
+) -> DataFrame:
+    """As :func:`pack_tokens`, for the ids that ``encoder`` gives each whole text.
+
+    One Python worker encodes and packs. With a separate UDF each core would need two, and Spark
+    keeps both, with their memory, for the jobs that follow.
+    """
+    return _packed(docs, whole_text(text_col), encoder, id_col, costs, shard_tokens)
+
+
+def _packed(
+    docs: DataFrame,
+    content: Column,
+    encoder: Opener,
+    id_col: str,
+    costs: Mapping[int, float] | None,
+    shard_tokens: int,
+) -> DataFrame:
     costs = _checked_costs(costs, shard_tokens)
     rows = docs.select(
+        content.alias("content"),
         F.col(id_col).alias("id"),
-        token_ids.cast("array<int>").alias("tokens"),
         F.spark_partition_id().alias("partition"),
     )
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_partition(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = 0
-        for shard in _shards(batches, shard_tokens):
-            first_id = (shard["partition"][0].as_py() << _SHARD_SHIFT) + packed
-            sequences = _assemble(shard["id"], shard["tokens"], id_col, costs, first_id)
-            packed += len(sequences)
-            yield sequences
+        with encoder() as encode:
+            batches = (part.set_column(0, "tokens", encode(part["content"])) for part in slices)
+            for shard in _shards(batches, shard_tokens):
+                first_id = (shard["partition"][0].as_py() << _SHARD_SHIFT) + packed
+                sequences = _assemble(shard["id"], shard["tokens"], id_col, costs, first_id)
+                packed += len(sequences)
+                yield sequences
 
     key = rows.select(F.col("id").alias(id_col)).schema.toNullable().toDDL()
     schema = (
         "sequence_id bigint, sequence_length bigint, n_tokens bigint, token_ids array<int>, "
         f"pieces array<struct<{key}, token_start bigint, position bigint, n_tokens bigint>>"
     )
-    return rows.mapInArrow(pack_partition, schema)
+    return map_partitions(rows, pack_partition, schema)
 
 
 def best_fit(
