@@ -13,6 +13,7 @@ from pyspark.sql.types import BooleanType, NumericType
 from tablecast.functions.literals import quoted
 from tablecast.functions.numbers import finite
 from tablecast.operators.forecast.steps import Step
+from tablecast.sources.sizing import partition_by
 
 # The ways in which the rows of one period can give one value of a feature.
 _COMBINERS = {"sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max}
@@ -98,7 +99,7 @@ class SeriesSpec:
 
     def gather(self, totals: DataFrame) -> DataFrame:
         """Bring each series' rows together now, before they are widened or repeated for fitting."""
-        return totals.repartition(*self.series) if self.series else totals
+        return partition_by(totals, *self.series) if self.series else totals
 
     def terms(self) -> list[Term]:
         """The model's terms, shared by fitting and predicting. The season comes last.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecast.functions.nulls import all_present
 from tablecast.operators.calendar import Calendar
+from tablecast.sources.sizing import partition_by
 
 # The date that jobs take for today unless given another; sales are known up to the day before.
 BUSINESS_DATE = date(2024, 7, 1)
@@ -65,12 +66,15 @@ def rule_value(field: str, rules: Sequence[TicketRule] = TICKET_RULES) -> Column
     return F.create_map(*pairs)[F.col("ticket_type")]
 
 
-def once_each(postings: DataFrame, *columns: str) -> DataFrame:
+def once_each(
+    postings: DataFrame, *columns: str, together: Sequence[str] = ("posting_id",)
+) -> DataFrame:
     """The id and ``columns`` of each posting, once. Only these columns are shuffled.
 
-    Filter first: a resent posting is an exact copy, so all copies pass or fail together.
+    Filter first: a resent posting is an exact copy, so all copies pass or fail together. Naming
+    the keys of a later sum as ``together`` spares that sum its shuffle.
     """
-    return postings.select("posting_id", *columns).distinct()
+    return partition_by(postings.select("posting_id", *columns), *together).distinct()
 
 
 def is_sale(today: date, by: Sequence[str] = CINEMA_SERIES) -> Column:
@@ -84,8 +88,9 @@ def daily_tickets(postings: DataFrame, today: date, by: Sequence[str] = CINEMA_S
 
     A day without a counted posting has no row: it is missing, not zero.
     """
-    sales = once_each(postings.where(is_sale(today, by)), *by, "ticket_date", "qty")
-    daily = sales.groupBy(*by, "ticket_date").agg(F.sum("qty").alias("qty"))
+    keys = [*by, "ticket_date"]
+    sales = once_each(postings.where(is_sale(today, by)), *keys, "qty", together=keys)
+    daily = sales.groupBy(keys).agg(F.sum("qty").alias("qty"))
     return daily.withColumns(holiday_feature())
 
 
