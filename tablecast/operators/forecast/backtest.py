@@ -111,11 +111,10 @@ def seasonal_naive_errors(history: DataFrame, spec: SeriesSpec, cutoff: date) ->
     """Per series, the errors after ``cutoff`` of repeating each weekday's last value up to it."""
     day, actual = F.col(spec.time), F.col(spec.target)
     last_value = F.max_by(actual, F.when(day <= cutoff, day))
-    # All days up to the cutoff fall into one group per weekday, before anything is shuffled again.
+    totals = replace(spec, step=DAY).totals(history).where(actual.isNotNull())
+    # All days up to the cutoff fall into one group per weekday.
     condensed = (
-        replace(spec, step=DAY)
-        .totals(history)
-        .where(actual.isNotNull())
+        spec.gather(totals)
         .groupBy(*spec.series, F.weekday(day).alias("_weekday"), F.greatest(day, F.lit(cutoff)))
         .agg(F.max(day).alias(spec.time), F.max_by(actual, day).alias(spec.target))
     )
