@@ -399,7 +399,7 @@ def refresh_cinema_models(
         return ForecastModel.fit(history, WITH_HOLIDAYS, "skip").save(store.forecasts, name)
     model = ForecastModel.load(store.forecasts, name)
     with scratch_tables(store.spark) as keep:
-        history = keep(history)
+        history = model.spec.gather(keep(history))
         outdated = keep(model.outdated(history))
         if outdated.isEmpty():
             return model
