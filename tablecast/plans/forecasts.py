@@ -317,11 +317,11 @@ def forecast_series_status(
     With ``on_error="abort"``, a series that cannot be fitted stops the job instead.
     """
     postings = read_input(spark, data_dir, "ticket_sales").where(all_present(CINEMA_SERIES))
-    day = F.col("ticket_date")
+    day, keys = F.col("ticket_date"), [*CINEMA_SERIES, "ticket_date"]
     # Other days are blanked rather than left out, so that their series are still reported.
     training_day = F.when(day.between(CALENDAR.first_day, TimeSplit(today).last_training_day), day)
     history = (
-        once_each(postings, *CINEMA_SERIES, "ticket_date", "qty")
+        FROM_DATES.gather(FROM_DATES.totals(once_each(postings, *keys, "qty", together=keys)))
         .withColumn("ticket_date", training_day)
         .withColumns(holiday_feature())
     )
