@@ -34,13 +34,13 @@ def backtest(
     """
     spec = spec.with_step(history)
     day, cutoff = F.col(spec.time).cast("date"), F.col("cutoff")
-    each_cutoff = F.explode(F.lit(sorted(set(cutoffs))))
+    cutoffs = sorted(set(cutoffs))
+    each_cutoff = F.explode(F.lit(cutoffs))
     by_cutoff = replace(spec, series=(*spec.series, "cutoff"))
     totals = written(spec.totals(history).dropna(subset=spec.target))
 
     training = spec.gather(totals.where(day <= max(cutoffs)))
-    training = training.withColumn("cutoff", each_cutoff).where(day <= cutoff)
-    models = ForecastModel(by_cutoff, fit_each_series(training, by_cutoff))
+    models = ForecastModel(by_cutoff, fit_each_series(training, spec, cutoffs))
 
     tested = (
         totals.where((day > min(cutoffs)) & (day <= max(cutoffs) + timedelta(horizon_days)))

@@ -19,6 +19,9 @@ from its past errors; see :mod:`.calibration`.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
+from datetime import date
+from functools import lru_cache
 from itertools import compress, islice
 from statistics import NormalDist
 from typing import Any, NamedTuple
@@ -83,8 +86,11 @@ _TO_BEAT_RULE = 0.9
 _LINEAR_UNIT = 1e6
 
 
-def fit_each_series(totals: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """The model table for rows from :meth:`SeriesSpec.totals`: a row per series, fitted or not."""
+def fit_each_series(totals: DataFrame, spec: SeriesSpec, cutoffs: Sequence[date] = ()) -> DataFrame:
+    """The model table for rows from :meth:`SeriesSpec.totals`: a row per series, fitted or not.
+
+    With ``cutoffs``, a series is read once and gets a row per ``cutoff``, fitted up to that day.
+    """
     columns = [
         F.col(spec.time).cast("timestamp_ntz").alias("_time"),
         F.col(spec.target).alias("_target"),
@@ -95,19 +101,27 @@ def fit_each_series(totals: DataFrame, spec: SeriesSpec) -> DataFrame:
         if term.value is not None:
             columns.append(F.expr(term.value).alias(f"_value{index}"))
 
-    model_schema = StructType.fromDDL(_MODEL_COLUMNS)
+    model_schema = StructType.fromDDL("cutoff date," * bool(cutoffs) + _MODEL_COLUMNS)
     arrow_schema = to_arrow_schema(model_schema)
     series, min_points = list(spec.series), max(spec.min_points, 1)
     is_column = [term.name in spec.exogenous for term in spec.terms()]
     step_days = spec.step.days
 
+    def described(periods: pa.Table) -> dict[str, Any]:
+        row = _describe(periods.drop_null(), is_column, min_points, step_days)
+        return row | {"fingerprint": np.bitwise_xor.reduce(periods["_hash"].to_numpy())}
+
     def fit_one(periods: pa.Table) -> pa.Table:
-        usable = periods.drop_columns(series).drop_null().sort_by("_time")
-        row = _describe(usable, is_column, min_points, step_days)
-        row["fingerprint"] = np.bitwise_xor.reduce(periods["_hash"].to_numpy())
-        model = pa.Table.from_pylist([row], arrow_schema)
+        ordered = periods.drop_columns(series).sort_by("_time")
+        if cutoffs:
+            days = ordered["_time"].to_numpy().astype("datetime64[D]")
+            ends = days.searchsorted(np.array(cutoffs, days.dtype), "right")
+            rows = [described(ordered[:end]) | {"cutoff": day} for day, end in zip(cutoffs, ends)]
+        else:
+            rows = [described(ordered)]
+        model = pa.Table.from_pylist(rows, arrow_schema)
         for name in reversed(series):
-            model = model.add_column(0, name, periods[name].slice(0, 1))
+            model = model.add_column(0, name, periods[name].take([0] * len(rows)))
         return model
 
     key_fields = totals.select(series).schema.toNullable().fields
@@ -148,9 +162,9 @@ class _Effects:
         """The degrees of freedom that the shrunken effects take up."""
         return np.sum(np.clip(1 - self.variance / self.prior, 0, 1))
 
-    def pattern(self) -> bytes:
-        """Which periods this term cannot tell apart; terms with one pattern say the same."""
-        return _pattern(self.index, np.broadcast_to(self.values, self.index.shape))
+    def inputs(self) -> tuple[np.ndarray, ...]:
+        """The columns by which this term tells periods apart."""
+        return (self.index,) if self.learns_prior else (self.index, self.values)
 
     def stored(self) -> dict[str, Any]:
         """The term as it is kept in the model table."""
@@ -199,7 +213,7 @@ class _Season(_Effects):
         mean = np.bincount(self.cell_group, yearly) / self.years
         scatter = np.bincount(self.cell_group, (yearly - mean[self.cell_group]) ** 2)
         doubt = (scatter + scatter.sum() / repeats.sum()) / self.years**2
-        self.prior = max(np.average(mean**2 - doubt, weights=repeats), _MIN_VARIANCE)
+        self.prior = max(_weighted_mean(mean**2 - doubt, repeats), _MIN_VARIANCE)
         trust = self.prior / (self.prior + doubt)
         self.effect, self.variance = trust * mean, trust * doubt
         self.fitted = self.effect[self.index]
@@ -266,13 +280,13 @@ def _backfit(
     *terms, season = sorted(all_terms, key=lambda term: not term.leads)
     unit = _unit(target)
     scaled = np.arcsinh(target / unit)
-    base = np.median(scaled)
+    base = _median(scaled)
     time = age.mean() - age
 
     residual, weight, slope = scaled - base, np.ones(len(target)), 0.0
     noise = _noise_variance(residual)
     for done in range(_PASSES):
-        shift = np.average(residual, weights=weight)
+        shift = _weighted_mean(residual, weight)
         base, residual = base + shift, residual - shift
         for term in terms:
             residual = term.refit(residual, weight, noise)
@@ -367,15 +381,28 @@ def _share_credit(
 
     The trend goes to the columns that tell the years apart, and nothing else.
     """
-    patterns = [term.pattern() for term in terms]
-    years, weekdays = times.astype("datetime64[Y]"), np.is_busday(times.astype("datetime64[D]"))
-    yearly = {_pattern(years), _pattern(years, weekdays)} if years[0] != years[-1] else set()
+    if not any(is_column):
+        return
+    days = times.astype("datetime64[D]")
+    years = days.astype("datetime64[Y]")
+    by_year = [(years,), (years, np.is_busday(days))] if years[0] != years[-1] else []
+    patterns = _patterns([term.inputs() for term in terms] + by_year)
+    yearly = patterns[len(terms) :]
     claims = Counter(compress(patterns, is_column))
     for term, own in compress(zip(terms, patterns), is_column):
         joint = sum(other.fitted for other, pattern in zip(terms, patterns) if pattern == own)
         term.credit = np.std(joint + trend * (own in yearly)) / claims[own]
 
 
+def _patterns(inputs: list[tuple[np.ndarray, ...]]) -> list[bytes]:
+    """A key for each set of columns, which is equal for those that tell the same periods apart.
+
+    Most already differ in which periods are like the first, and that is quick to see.
+    """
+    likes = [np.logical_and.reduce([c == c[0] for c in columns]).tobytes() for columns in inputs]
+    return [_pattern(*own) if likes.count(key) > 1 else key for own, key in zip(inputs, likes)]
+
+
 def _pattern(*columns: np.ndarray) -> bytes:
     codes = 0
     for column in columns:
@@ -386,7 +413,19 @@ def _pattern(*columns: np.ndarray) -> bytes:
 def _unit(values: np.ndarray) -> float:
     """The size below which the scale turns from logarithmic to linear."""
     sizes = np.abs(values[values != 0])
-    return np.median(sizes) / 10 if len(sizes) else 1.0
+    return _median(sizes) / 10 if len(sizes) else 1.0
+
+
+def _median(values: np.ndarray) -> float:
+    """As ``np.median``, whose checks take longer than sorting a series does."""
+    ordered, middle = np.sort(values), len(values) // 2
+    if np.isnan(ordered[-1]):
+        return ordered[-1]
+    return ordered[middle] if len(values) % 2 else (ordered[middle - 1] + ordered[middle]) / 2
+
+
+def _weighted_mean(values: np.ndarray, weight: np.ndarray) -> float:
+    return (values * weight).sum() / weight.sum()
 
 
 def _correlation(x: np.ndarray, y: np.ndarray) -> float:
@@ -402,8 +441,13 @@ def _noise_variance(residual: np.ndarray, kept: float = 0.9) -> float:
 
 def _yearly_median(levels: np.ndarray) -> np.ndarray:
     """A running median, which follows lasting jumps but not seasons."""
-    padded = np.pad(levels, _LEVELS_PER_YEAR // 2, mode="reflect")
-    return np.sort(sliding_window_view(padded, _LEVELS_PER_YEAR))[:, _LEVELS_PER_YEAR // 2]
+    return np.sort(levels[_yearly_windows(len(levels))])[:, _LEVELS_PER_YEAR // 2]
+
+
+@lru_cache(maxsize=256)
+def _yearly_windows(count: int) -> np.ndarray:
+    padded = np.pad(np.arange(count), _LEVELS_PER_YEAR // 2, mode="reflect")
+    return sliding_window_view(padded, _LEVELS_PER_YEAR)
 
 
 def _steady_slope(
@@ -416,5 +460,5 @@ def _steady_slope(
     steps = (np.diff(mean_value) / np.diff(mean_time))[:_LEVELS_PER_YEAR]
     if len(steps) < _MIN_TREND_STEPS:
         return 0.0
-    slope = np.median(steps)
+    slope = _median(steps)
     return slope**3 / (slope**2 + steps.var()) if slope else 0.0
