@@ -260,10 +260,10 @@ def takings_forecast_given_tickets(
     split, day, amounts = TimeSplit(today), F.col("ticket_date"), ("qty", "total_amount")
     keys = [*CINEMA_SERIES, "ticket_date"]
     sales = read_input(spark, data_dir, "ticket_sales").where(is_sale(today) & all_present(amounts))
-    days = once_each(sales, *keys, *amounts).groupBy(keys)
+    days = once_each(sales, *keys, *amounts, together=keys).groupBy(keys)
     days = written(days.agg(*[F.sum(name).alias(name) for name in amounts]))
 
-    history = days.withColumns(CALENDAR.fields(day))
+    history = FROM_DATES.gather(days).withColumns(CALENDAR.fields(day))
     spec = SeriesSpec.of_table(history, "ticket_date", "total_amount", CINEMA_SERIES, step=DAY)
     model = fit_and_store(Store(spark, store_dir), "cinema_takings", history, spec, split)
 
