@@ -32,6 +32,9 @@ _WIDTH = normal_width_sql("level")
 _RESULTS = ("forecast", "lower_bound", "upper_bound")
 _TABLE_OPTIONS = ("series_cols", "time_col", "level")
 
+# Spark makes an Arrow batch of what each call yields, which is slow for one row at a time.
+_ROWS_PER_BATCH = 1_000
+
 
 def register_stored_forecast(
     registry: DatasetRegistry, name: str, version_name: str | None = None
@@ -145,6 +148,9 @@ def _table_function(name: str, spec: SeriesSpec):
     """
 
     class Predictions:
+        def __init__(self) -> None:
+            self.waiting = []
+
         @staticmethod
         def analyze(input_data: AnalyzeArgument, **options: AnalyzeArgument) -> AnalyzeResult:
             if not input_data.isTable or not set(options) <= set(_TABLE_OPTIONS):
@@ -162,7 +168,13 @@ def _table_function(name: str, spec: SeriesSpec):
 
         def eval(self, input_data: Row, **options: object) -> Iterator[tuple]:
             *given, result = input_data
-            yield *given, *result
+            self.waiting.append((*given, *result))
+            if len(self.waiting) == _ROWS_PER_BATCH:
+                yield from self.terminate()
+
+        def terminate(self) -> Iterator[tuple]:
+            rows, self.waiting = self.waiting, []
+            yield from rows
 
     return F.udtf(Predictions, useArrow=True)
 

@@ -36,7 +36,7 @@ from tablecast.plans.cinema import (
     is_sale,
     once_each,
 )
-from tablecast.session import materialize
+from tablecast.session import materialize, shuffle_width
 from tablecast.sources.inputs import read_input
 from tablecast.sources.scratch import scratch_tables, written
 from tablecast.sources.store import Store
@@ -547,12 +547,14 @@ def sql_stored_forecast_rows(
     """
     split, history = TimeSplit(today), written(_cinema_history(spark, data_dir, today))
     store = Store(spark, store_dir)
-    fit_and_store(store, CINEMA_MODELS, history, WITH_HOLIDAYS, split)
+    fit_and_store(store, CINEMA_MODELS, WITH_HOLIDAYS.gather(history), WITH_HOLIDAYS, split)
     model = register_stored_forecast(store.forecasts, CINEMA_MODELS)
 
     days = each_day(F.lit(split.first_predicting_day), F.lit(split.last_predicting_day))
     actuals = history.where(split.is_predicting(F.col("ticket_date"))).drop("holiday")
-    future = history.select(*CINEMA_SERIES).distinct().withColumn("ticket_date", days)
+    # The list of series is so short that Spark would leave all their days to one task.
+    series = history.select(*CINEMA_SERIES).distinct().repartition(shuffle_width(spark))
+    future = series.withColumn("ticket_date", days)
     future = future.join(actuals, future.columns, "left").withColumns(holiday_feature())
     model.predict(future, level={}).withColumnsRenamed(
         {"ticket_date": "forecast_date", "forecast": "direct_forecast"}
