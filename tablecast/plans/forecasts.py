@@ -292,11 +292,11 @@ def running_total_forecast(
     store, name, day = Store(spark, store_dir), "running_tickets", F.col("ticket_date")
     split = TimeSplit(today, holdout_days=periods + 1, horizon_days=-1)
     so_far = F.sum("qty").over(Window.partitionBy(*CINEMA_SERIES).orderBy(day))
-    history = _cinema_history(spark, data_dir, today)
+    history = FROM_DATES.gather(_cinema_history(spark, data_dir, today))
     history = written(history.select(*CINEMA_SERIES, day, so_far.alias("running_qty")))
 
     spec = replace(FROM_DATES, target="running_qty")
-    ahead = run_forecast_job(store, name, history, spec, split, level)
+    ahead = run_forecast_job(store, name, spec.gather(history), spec, split, level)
     beside = ahead.join(history.where(split.is_predicting(day)), [*spec.series, spec.time], "left")
     step = F.datediff(day, F.lit(split.last_training_day)).alias("step")
     result = beside.select(*CINEMA_SERIES, step, _forecast_date(), spec.target, *_INTERVAL)
