@@ -223,12 +223,12 @@ def weekly_ticket_forecast(
     ``_skipped`` are replaced.
     """
     store, name, week = Store(spark, store_dir), "weekly_tickets", F.col("week_start")
-    weeks = _cinema_history(spark, data_dir, today).groupBy(
+    weeks = FROM_DATES.gather(_cinema_history(spark, data_dir, today)).groupBy(
         *CINEMA_SERIES, F.expr(WEEK.start("ticket_date")).alias("week_start"), "holiday"
     )
     weeks = written(weeks.agg(F.sum("qty").alias("qty")).where(week >= CALENDAR.first_day))
     training = weeks.where(TimeSplit(today).is_training(F.date_add(week, 6)))
-    training = training.withColumnRenamed("week_start", "ticket_date")
+    training = FROM_DATES.gather(training.withColumnRenamed("week_start", "ticket_date"))
 
     rhythm = Step.parse(step) if step else Step.infer(training, "ticket_date", CINEMA_SERIES, WEEK)
     spec = replace(WITH_HOLIDAYS, min_points=12, step=rhythm, combine={"holiday": "mean"})
