@@ -18,7 +18,7 @@ from tablecast.operators import text
 from tablecast.operators.changes import latest_per_key, update_by_key
 from tablecast.operators.completion import report_failures
 from tablecast.operators.joins import fan_out
-from tablecast.operators.saved_answers import SavedAnswers
+from tablecast.operators.saved_answers import SavedAnswers, with_prompt_hash
 from tablecast.operators.word_lists import WordList
 from tablecast.plans.reviews import (
     REVIEW_ID,
@@ -289,7 +289,7 @@ def offer_model_fan_out(
     prompt = fill_template(OFFER_EMAIL_TEMPLATE, review=F.col("review_en")).alias("prompt")
     details, table = ("name", "email", "sentiment"), store.table("model_comparison")
     with scratch_tables(spark) as keep:
-        prompts = keep(reviews.select("review_id", *details, prompt))
+        prompts = keep(with_prompt_hash(reviews.select("review_id", *details, prompt)))
         requests = fan_out(prompts, completion_models(spark, data_dir))
         answered = SavedAnswers(store.table("saved_emails")).ask(requests, model, REVIEW_ID)
         table.replace(answered.select("review_id", "model_name", *details, "completion", "error"))
