@@ -94,7 +94,7 @@ class ReviewEnricher:
             results = dict(zip(ENRICHED_COLUMNS, values))
             return update_where(enriched, is_due, results).select(stored.columns)
 
-        return table.rewrite(enrich_due, affected=lambda rows: rows.where(is_due))
+        return table.rewrite(enrich_due, lambda rows: rows.where(is_due), spread_by=REVIEW_ID)
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,16 @@ def partition_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores * math.ceil(tasks / cores), *keys)
 
 
+def deal_out(rows: DataFrame, file_bytes: int, *keys: str) -> DataFrame:
+    """Give every core an equal share of ``rows`` by ``keys``, unless they are very few.
+
+    ``file_bytes`` is the size of the files that they come from, which may be few and uneven.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = file_bytes / FILE_BYTES_PER_TASK
+    return rows if tasks < 1 else rows.repartition(cores * math.ceil(tasks / cores), *keys)
+
+
 def _file_bytes(rows: DataFrame) -> int:
     """At least the size of the files that ``rows`` read, from one request per folder."""
     folders = defaultdict(list)

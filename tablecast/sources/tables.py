@@ -25,6 +25,7 @@ from tablecast.session import run_concurrently
 from tablecast.sources.files import Folder, Manifest, Revisions
 from tablecast.sources.schemas import conform
 from tablecast.sources.scratch import scratch_tables
+from tablecast.sources.sizing import deal_out
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -32,6 +33,7 @@ Change = Callable[[DataFrame], DataFrame]
 MAX_PENDING = 15
 
 _FILE_NAME = "_metadata.file_name"
+_FILE_SIZE = "_metadata.file_size"
 
 
 class Table:
@@ -101,20 +103,27 @@ class Table:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._replace(self._revisions.latest(), rows, self.declared)
 
-    def rewrite(self, change: Change, affected: Change | None = None) -> DataFrame:
+    def rewrite(
+        self, change: Change, affected: Change | None = None, spread_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace the rows by ``change`` of them; fail rather than undo a write made meanwhile.
 
         ``affected`` filters out the rows that a row-by-row ``change`` would leave as they are.
-        Files without an affected row are then neither passed to ``change`` nor written.
+        Files without an affected row are then neither passed to ``change`` nor written. For a
+        costly ``change``, ``spread_by`` names columns that deal the other files over all cores.
         """
         manifest = self._revisions.latest()
         current, schema = self._rows(manifest), StructType.fromJson(manifest["schema"])
         if affected is None or manifest.get("keys"):
             return self._replace(manifest, change(current), schema)
 
-        located = affected(current.withColumn("_file", F.col(_FILE_NAME)))
-        files = [name for (name,) in located.select("_file").distinct().collect()]
-        changed = conform(change(current.where(F.col(_FILE_NAME).isin(files))), schema)
+        located = affected(current.withColumn("_file", F.struct(_FILE_NAME, _FILE_SIZE)))
+        sizes = dict(located.select("_file.*").distinct().collect())
+        files = list(sizes)
+        rows = current.where(F.col(_FILE_NAME).isin(files))
+        if spread_by:
+            rows = deal_out(rows, sum(sizes.values()), *spread_by)
+        changed = conform(change(rows), schema)
         if not files:
             return current
         return self._rows(self._publish(manifest, manifest["folders"], self._write(changed), files))
