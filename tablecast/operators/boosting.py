@@ -9,9 +9,12 @@ stops growing with the table; with many, boosting is still distributed and no sl
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from tablecast.functions.literals import quoted
 from tablecast.functions.numbers import finite, is_finite
 from tablecast.operators.binning import MAX_CODES, fit_bins
+from tablecast.operators.summaries import summarize
 from tablecast.session import materialize
 from tablecast.sources.scratch import scratch_tables
 
@@ -30,6 +34,14 @@ _WEIGHT = "_weight"
 # Boosting starts a job per tree level, so its tasks should not be much smaller than this.
 _CELLS_PER_TASK = 25_000
 
+_LOSSES = {"squared": np.square, "absolute": np.abs}
+
+# A split or a leaf in the description of a tree, which lists its nodes depth first.
+_TREE_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+# The feature and threshold of a split, or else the prediction of a leaf; the others are empty.
+TreeNode = tuple[str, str, str]
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -121,15 +133,39 @@ class TrainingSet:
 def staged_errors(
     model: PipelineModel, rows: DataFrame, loss: str, weight: Column | None = None
 ) -> list[float]:
-    """The weighted mean ``squared`` or ``absolute`` error after each tree, in one pass."""
-    *before, booster, _ = model.stages
-    if not isinstance(booster, GBTRegressionModel):
+    """The weighted mean ``squared`` or ``absolute`` error after each tree, in one pass.
+
+    Every row's error counts, but neighbours that share all their bins go down the trees together.
+    """
+    if not isinstance(model.stages[-2], GBTRegressionModel):
         raise TypeError("the pipeline does not end in boosted trees")
-    labelled = rows.where(is_finite(F.col(booster.getLabelCol())))
-    if labelled.isEmpty():
-        return [math.nan] * booster.getNumTrees
-    weighted = labelled.withColumn(_WEIGHT, F.lit(1.0) if weight is None else weight)
-    return list(booster.evaluateEachIteration(PipelineModel(before).transform(weighted), loss))
+    if loss not in _LOSSES:
+        raise ValueError(f"loss must be one of {list(_LOSSES)}, not {loss!r}")
+    *before, assemble, booster, _ = model.stages
+    label, names = F.col(booster.getLabelCol()), assemble.getInputCols()
+    nodes, tree_weights, measure = tree_nodes(booster), list(booster.treeWeights), _LOSSES[loss]
+
+    def summed(*columns: pa.Array) -> np.ndarray:
+        labels, weights, *bins = (column.to_numpy() for column in columns)
+        bins = np.stack(bins)
+        starts = np.flatnonzero(np.r_[True, np.diff(bins).any(axis=0)])
+        cells, sizes = bins[:, starts], np.diff(starts, append=len(labels))
+        remaining, predicted, sums = iter(nodes), np.zeros(len(starts)), [weights.sum()]
+        for tree_weight in tree_weights:
+            predicted += tree_weight * _leaf_values(remaining, cells)
+            sums.append(measure(labels - predicted.repeat(sizes)) @ weights)
+        return np.array(sums)
+
+    weight = F.lit(1.0) if weight is None else weight.cast("double")
+    labelled = rows.where(is_finite(label)).withColumn(_WEIGHT, weight)
+    binned = PipelineModel(before).transform(labelled).select(label.cast("double"), _WEIGHT, *names)
+    sums = summarize(binned.sortWithinPartitions(F.xxhash64(*names)), summed)
+    return [math.nan] * len(tree_weights) if sums is None else (sums[1:] / sums[0]).tolist()
+
+
+def tree_nodes(booster: GBTRegressionModel) -> list[TreeNode]:
+    """The nodes of one tree after another, each depth first and left before right."""
+    return _TREE_NODE.findall(booster.toDebugString)
 
 
 def mean_model(rows: DataFrame, label: str, output: str = "prediction") -> PipelineModel:
@@ -139,3 +175,12 @@ def mean_model(rows: DataFrame, label: str, output: str = "prediction") -> Pipel
         raise ValueError(f"no row has a finite {label} to learn from")
     statement = f"SELECT *, {mean!r}D AS {quoted(output)} FROM __THIS__"
     return PipelineModel([SQLTransformer(statement=statement)])
+
+
+def _leaf_values(nodes: Iterator[TreeNode], cells: np.ndarray) -> np.ndarray | float:
+    """What the next tree of ``nodes`` predicts for ``cells``, which has a row per input."""
+    feature, threshold, prediction = next(nodes)
+    if prediction:
+        return float(prediction)
+    goes_left = cells[int(feature)] <= float(threshold)
+    return np.where(goes_left, _leaf_values(nodes, cells), _leaf_values(nodes, cells))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 from pyspark.ml import Transformer
@@ -10,14 +9,12 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel
 
 from tablecast.functions.literals import quoted
+from tablecast.operators.boosting import TreeNode, tree_nodes
 from tablecast.operators.encoding import OrdinalEncoderModel
 from tablecast.sources.registry import ModelRegistry
 
 _SQL_TYPES = {str: "string", bool: "boolean", int: "bigint", float: "double"}
 
-# A split or a leaf in the description of a tree, which lists its nodes depth first.
-_TREE_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
 
 def register_model(
     models: ModelRegistry,
@@ -76,11 +73,11 @@ def _statement(step: Transformer, types: dict[str, str]) -> str:
 
 
 def _ensemble_sql(booster: GBTRegressionModel) -> str:
-    nodes = iter(_TREE_NODE.findall(booster.toDebugString))
+    nodes = iter(tree_nodes(booster))
     return " + ".join(f"{_tree_sql(nodes)} * {weight!r}D" for weight in booster.treeWeights)
 
 
-def _tree_sql(nodes: Iterator[tuple[str, str, str]]) -> str:
+def _tree_sql(nodes: Iterator[TreeNode]) -> str:
     feature, threshold, prediction = next(nodes)
     if prediction:
         return f"{prediction}D"

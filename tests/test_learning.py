@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tablecast.functions.draws import uniform_int
-from tablecast.operators import statistics, tuning
+from tablecast.operators import boosting, statistics, tuning
 from tablecast.operators.boosting import BoostedTrees
 from tablecast.operators.encoding import OrdinalEncoder, fit_steps
 from tests.helpers import assert_same, frame, tuples
@@ -143,6 +143,26 @@ def test_curve_points_equal_the_errors_of_smaller_models(planted):
     assert [point.train_rmse, point.test_rmse] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("loss", ["squared", "absolute"])
+def test_staged_errors_count_every_row_but_send_only_cells_down_the_trees(
+    spark, planted, monkeypatch, loss
+):
+    model, weight = TREES.fit(planted), 1 / F.col("y")
+    features = PipelineModel(model.stages[:2]).transform(planted.withColumn("_weight", weight))
+    expected = list(model.stages[2].evaluateEachIteration(features, loss))
+    assert boosting.staged_errors(model, planted, loss, weight) == pytest.approx(expected, 1e-12)
+
+    descents = spark.sparkContext.accumulator(0)
+
+    def counting(nodes, cells):
+        descents.add(cells.shape[1])
+        return 0.0
+
+    monkeypatch.setattr(boosting, "_leaf_values", counting)
+    boosting.staged_errors(model, planted.coalesce(1), loss, weight)
+    assert descents.value == TREES.n_estimators * planted.select(*TREES.inputs).distinct().count()
+
+
 def test_permutation_importance_ranks_noise_last_however_rows_are_divided(planted):
     model = TREES.fit(planted)
     ranked = tuning.permutation_importance(TREES, model, planted, ["id"])
