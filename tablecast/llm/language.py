@@ -9,7 +9,7 @@ The language with the most bits over a text, less those expected by chance, wins
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from tablecast.functions.literals import constant
 from tablecast.llm import arrays
 from tablecast.llm.batches import map_slices, sliced_udf, whole_text
+from tablecast.llm.sparse_join import certain_misses, possible_matches
 from tablecast.llm.tokens import TOKEN_SLICE_SIZE, Tokens, folded, is_word_character
-from tablecast.session import shuffle_width
-from tablecast.sources.scratch import scratch_tables
+from tablecast.sources.scratch import Keep, scratch_tables
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -61,10 +61,9 @@ class LanguageModel:
         docs: DataFrame,
         text_col: str = "text",
         lang_col: str = "lang",
-        docs_per_language: int = 4_000,
         slot_bits: int = 19,
     ) -> LanguageModel:
-        """Learn from a sample of about ``docs_per_language`` distinct texts of each language.
+        """Learn from the whole of every text that has a language.
 
         Rows whose text or language is null are ignored, as are all other columns, and a repeated
         row counts once. Each filter has ``2**slot_bits`` slots and takes only n-grams with a share
@@ -80,11 +79,10 @@ class LanguageModel:
 
         slices = np.zeros((2**slot_bits, -(-len(sizes) // _LANGUAGES_PER_BYTE)), np.uint8)
         if sizes:
-            sample = _sample(labelled, sizes, docs_per_language)
-            schema = "gram bigint, language int, count double"
-            counts = map_slices(sample, _gram_counts, schema, TOKEN_SLICE_SIZE)
-            counts = counts.groupBy("gram", "language").agg(F.sum("count").alias("count"))
             with scratch_tables(docs.sparkSession) as keep:
+                texts = _distinct_texts(labelled, list(sizes), keep)
+                uses = _summed(texts, _spelling_counts, "spelling string")
+                counts = _summed(uses, _gram_counts, "gram bigint")
                 slot, byte, bits = _filter_bytes(keep(counts), len(sizes), len(slices)).toArrow()
             slices[slot.to_numpy(), byte.to_numpy()] = bits.to_numpy()
         return cls(tuple(sizes), slices)
@@ -165,25 +163,41 @@ def _letter_grams(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield arrays.mix(grams[starts]), spelling[starts]
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], docs_per_language: int) -> DataFrame:
-    """Distinct texts drawn by their own hash, each with the number of its language."""
-    language = F.array_position(constant(list(sizes), "array<string>"), F.col("lang")) - 1
+def _distinct_texts(labelled: DataFrame, languages: list[str], keep: Keep) -> DataFrame:
+    """Each distinct pair of a text and its language's number. Only repeats have to meet."""
+    language = F.array_position(constant(languages, "array<string>"), F.col("lang")) - 1
     numbered = labelled.select(whole_text("text").alias("text"), language.cast("int").alias("lang"))
-    size = constant(list(sizes.values()), "array<bigint>")[F.col("lang")]
-    drawn = numbered.where(F.pmod(F.xxhash64("text"), size) < docs_per_language).distinct()
-    tasks = min(shuffle_width(labelled.sparkSession), 4 * len(sizes))
-    return drawn.coalesce(tasks).sortWithinPartitions("lang")
+    keyed = numbered.withColumn("key", F.xxhash64("text", "lang"))
+    repeated = keep(keyed.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    once_each = possible_matches(keyed, repeated, "key").distinct()
+    return certain_misses(keyed, repeated, "key").union(once_each).drop("key")
 
 
-def _gram_counts(texts: pa.Array, languages: pa.Array) -> dict:
-    """How often each language has each n-gram in these texts."""
+def _summed(rows: DataFrame, count_slice: Callable[..., dict], item: str) -> DataFrame:
+    """The total ``count`` of each ``item`` in each ``language``, over all slices of ``rows``."""
+    counts = map_slices(rows, count_slice, f"{item}, language int, count double", TOKEN_SLICE_SIZE)
+    return counts.groupBy(counts.columns[:2]).agg(F.sum("count").alias("count"))
+
+
+def _spelling_counts(texts: pa.Array, languages: pa.Array) -> dict:
+    """How many of each language's texts have each spelling."""
     parts = []
     for language in languages.unique():
         tokens = Tokens.of(texts.filter(pc.equal(languages, language))).once_per_text()
-        uses = np.bincount(tokens.indices, minlength=len(tokens.spellings))
-        for grams, spelling in _letter_grams(tokens.spellings):
+        uses = np.bincount(tokens.indices, minlength=len(tokens.spellings)).astype(float)
+        parts.append((tokens.spellings, pa.repeat(language, len(uses)), pa.array(uses)))
+    return dict(zip(("spelling", "language", "count"), map(pa.concat_arrays, zip(*parts))))
+
+
+def _gram_counts(spellings: pa.Array, languages: pa.Array, uses: pa.Array) -> dict:
+    """How often each language has each n-gram, given its ``uses`` of these spellings."""
+    parts = []
+    for language in languages.unique():
+        is_own = pc.equal(languages, language)
+        own_uses = uses.filter(is_own).to_numpy()
+        for grams, spelling in _letter_grams(spellings.filter(is_own).cast(pa.string())):
             index, distinct = pd.factorize(grams.view(np.int64))
-            counts = np.bincount(index, uses[spelling]).astype(float)
+            counts = np.bincount(index, own_uses[spelling]).astype(float)
             parts.append((distinct, np.full(len(distinct), language.as_py(), np.int32), counts))
     return dict(zip(("gram", "language", "count"), map(np.concatenate, zip(*parts))))
 

@@ -97,3 +97,13 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert predictions(spark, LanguageModel.fit(frame(spark, COLUMNS)), ["word"]) == [("und", 0.0)]
     blank = LanguageModel.fit(frame(spark, COLUMNS, (None, "aa"), ("12", "aa")))
     assert predictions(spark, blank, ["word"]) == [("aa", 0.0)]
+
+
+def test_every_text_of_a_large_language_is_learnt_once(spark):
+    # Made-up texts of one letter each, which no other text has.
+    texts = [chr(0x4E00 + number) for number in range(9_000)]
+    rows = [(letter, "aa") for letter in texts]
+    model = LanguageModel.fit(frame(spark, COLUMNS, *rows, *[(texts[0], "bb")] * 50))
+    assert predictions(spark, model, texts[1:]) == [("aa", pytest.approx(0.917, abs=0.001))] * 8_999
+    once = LanguageModel.fit(frame(spark, COLUMNS, *rows, (texts[0], "bb")))
+    assert np.array_equal(model.slices, once.slices)
